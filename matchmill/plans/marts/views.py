@@ -1,0 +1,112 @@
+"""The matches mart regrouped by match, lane duel, team and lobby, as the reports need it.
+
+Nothing guarantees that a match has only ten rows, so none of these gathers a match's rows
+without a bound: each aggregates, or limits, before its shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchmill.functions.game import FULL_GAME_MINUTES, MATCH_SIZE, TEAM_SIZE
+from matchmill.operators.top import top_rows
+from matchmill.plans.marts.matches import load_matches
+
+
+def whole_matches(matches: DataFrame, *more: Column) -> DataFrame:
+    """One row per match with its start, length and ``surrender`` flag, and any ``more`` aggregates.
+
+    Where a match's rows disagree, the greatest value counts.
+    """
+    return matches.groupBy("match_id").agg(*(F.max(name).alias(name) for name in ("game_start_time", "duration_min", "surrender")), *more)
+
+
+def is_short() -> Column:
+    """Whether a game was abandoned in its first minutes."""
+    return F.col("duration_min") < FULL_GAME_MINUTES
+
+
+def is_spoilt() -> Column:
+    """Whether a match was given up or abandoned."""
+    return F.col("surrender") | is_short()
+
+
+def duels(matches: DataFrame, *columns: str) -> DataFrame:
+    """Each match and ``lane`` with exactly one ``winner`` and one ``loser``, both as structs of ``columns``."""
+    side = F.struct(*columns)
+    return (
+        matches.groupBy("match_id", "lane")
+        .agg(
+            F.count("*").alias("players"),
+            F.max(F.when(F.col("win"), side)).alias("winner"),
+            F.max(F.when(~F.col("win"), side)).alias("loser"),
+        )
+        .where((F.col("players") == 2) & F.col("winner").isNotNull() & F.col("loser").isNotNull())
+        .select("lane", "winner", "loser")
+    )
+
+
+def teams(matches: DataFrame) -> DataFrame:
+    """Both sides of each match that has two: ``win``, the number of ``players`` and the sorted distinct ``champions``."""
+
+    def side(won: bool) -> Column:
+        on_side = F.col("win") == won
+        champions = F.sort_array(F.collect_set(F.when(on_side, F.col("champion"))))
+        return F.struct(F.lit(won).alias("win"), F.count_if(on_side).alias("players"), champions.alias("champions"))
+
+    sides = matches.groupBy("match_id").agg(F.array(side(True), side(False)).alias("sides"))
+    return sides.where(F.array_min("sides.players") > 0).select(F.inline("sides"))
+
+
+def lobbies(matches: DataFrame, *columns: str) -> DataFrame:
+    """One row per match with its ``seats`` in player order, its number of ``winners`` and whether it is ``crowded``.
+
+    A seat has ``summoner_puuid``, ``win`` and ``columns``. Of a crowded match, one with more
+    than ten rows, only enough seats are gathered to tell that it is; read its rows from the mart.
+    """
+    seat = F.struct("summoner_puuid", "win", *columns)
+    return (
+        top_rows(matches, ["match_id"], ["summoner_puuid"], MATCH_SIZE + 1, "seat_number")
+        .groupBy("match_id")
+        .agg(
+            F.sort_array(F.collect_list(seat)).alias("seats"),
+            F.count_if("win").alias("winners"),
+            (F.count("*") > MATCH_SIZE).alias("crowded"),
+        )
+    )
+
+
+def full_lobbies(matches: DataFrame, *columns: str) -> DataFrame:
+    """The ``seats`` and ``game_start_time`` of the matches with exactly five winners and five losers."""
+    return (
+        lobbies(matches, "game_start_time", *columns)
+        .where((F.size("seats") == MATCH_SIZE) & (F.col("winners") == TEAM_SIZE))
+        .select("match_id", "seats", F.array_max("seats.game_start_time").alias("game_start_time"))
+    )
+
+
+def summaries(matches: DataFrame) -> DataFrame:
+    """One row per match, with how far the winners were ahead and who dealt the most damage."""
+    five_a_side = (F.count("*") == MATCH_SIZE) & (F.count_if("win") == TEAM_SIZE)
+
+    def gap(counter: str) -> Column:
+        return F.when(five_a_side, F.sum(F.when(F.col("win"), F.col(counter)).otherwise(-F.col(counter))))
+
+    summary = whole_matches(
+        matches,
+        F.count("*").alias("players"),
+        F.count_if("win").alias("winners"),
+        F.sum("kills").alias("total_kills"),
+        gap("kills").alias("kill_gap"),
+        gap("gold").alias("gold_gap"),
+        F.min(F.struct(-F.col("damage_dealt"), "summoner_puuid"))["summoner_puuid"].alias("top_damage_puuid"),
+        F.try_divide(F.max("damage_dealt"), F.sum("damage_dealt")).alias("top_damage_share"),
+    )
+    leading = ["match_id", "game_start_time", "duration_min", "players", "winners", "surrender"]
+    return summary.select(*leading, *summary.drop(*leading).columns)
+
+
+def match_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the participants into one row per match."""
+    return summaries(load_matches(spark, data_dir))

@@ -1,0 +1,139 @@
+"""Rolling champion counts and players' sittings, from a stream of raw rows in the order of their loads.
+
+Both count a game as it was first loaded and ignore later corrections, so that published
+figures only ever grow.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from matchmill.functions.clock import day_number, hour_number, start_of_hour, timestamp
+from matchmill.functions.game import has_champion
+from matchmill.operators.checkpoints import materialize
+from matchmill.operators.joins import restrict
+from matchmill.plans.marts.matches import has_lane
+from matchmill.sources.layout import Table, by_day
+from matchmill.sources.tables import COPY_SCHEMA, RAW_MATCHES
+from matchmill.sources.upsert import partitions_of
+from matchmill.sources.warehouse import Draft, Warehouse
+from matchmill.streaming.first_sightings import first_sightings
+from matchmill.streaming.runner import process_landed, replay
+
+CHAMPION_WINDOWS = Table(
+    "live.champion_windows",
+    "Games and wins per champion in windows of seven days, one starting at every midnight.",
+    "window_start timestamp_ntz, window_end timestamp_ntz, champion string, games bigint, wins bigint, win_rate double",
+    clustering=("window_start", "champion"),
+)
+LATE_GAMES = Table("live.late_games", "Rows that were loaded too long after their game to join a champion window.", COPY_SCHEMA)
+SESSIONS = Table(
+    "live.sessions",
+    "Each player's sittings: games that start soon after one another.",
+    "summoner_puuid string, first_start timestamp_ntz, last_start timestamp_ntz, games bigint, wins bigint, minutes_played double",
+    by_day("last_start"),
+    ("summoner_puuid",),
+)
+
+WINDOW_DAYS = 7
+TOO_LATE_AFTER = timedelta(hours=72)
+SESSION_GAP = timedelta(minutes=90)
+
+
+def _new_games(draft: Draft, job: str, batch: DataFrame) -> DataFrame:
+    seen = Table(f"live.{job}_seen", "The participants that the job already counts.", "match_id string, summoner_puuid string", clustering=("match_id",))
+    return first_sightings(draft, seen, batch.where(has_lane()), seen.columns, "retrieve_time")
+
+
+def follow_champion_windows(warehouse: Warehouse, raw_matches: DataFrame) -> None:
+    """Add newly landed games to the champion windows, and set aside those that came too late."""
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        games = _new_games(draft, "champion_windows", batch)
+        too_late = F.col("retrieve_time") > F.col("game_start_time") + F.lit(TOO_LATE_AFTER)
+        # Days are counted first and only their counts are copied to seven windows. The table has
+        # one row per day and champion at any scale, so it is simply rewritten.
+        added = (
+            games.where(~too_late & has_champion())
+            .groupBy(day_number("game_start_time").alias("day"), "champion")
+            .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
+            .withColumn("day", F.explode(F.sequence(F.col("day") - WINDOW_DAYS + 1, "day")))
+            .select(start_of_hour(F.col("day") * 24).alias("window_start"), "champion", "games", "wins")
+        )
+        windows = (
+            added.unionByName(draft.read(CHAMPION_WINDOWS).select(*added.columns))
+            .groupBy("window_start", "champion")
+            .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+            .withColumns({"window_end": F.col("window_start") + F.lit(timedelta(WINDOW_DAYS)), "win_rate": F.col("wins") / F.col("games")})
+        )
+        draft.replace(CHAMPION_WINDOWS, windows)
+        draft.append(LATE_GAMES, games.where(too_late))
+
+    process_landed(warehouse, "champion_windows", raw_matches, apply)
+
+
+def _fold(sessions: DataFrame, part: Column) -> DataFrame:
+    return (
+        sessions.groupBy("summoner_puuid", part.alias("part"))
+        .agg(
+            F.min("first_start").alias("first_start"),
+            F.max("last_start").alias("last_start"),
+            *(F.sum(name).alias(name) for name in ("games", "wins", "minutes_played")),
+        )
+        .drop("part")
+    )
+
+
+def _join_touching(sessions: DataFrame) -> DataFrame:
+    """Merge each player's sessions that overlap or lie within the gap of each other."""
+    in_order = Window.partitionBy("summoner_puuid").orderBy("first_start", "last_start")
+    reach = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(SESSION_GAP)
+    numbered = sessions.withColumn("opens", F.col("first_start") > reach).withColumn("number", F.count_if("opens").over(in_order))
+    return _fold(numbered, F.col("number"))
+
+
+def _days_within_reach(draft: Draft, pieces: DataFrame) -> set[str]:
+    """The partitions with a stored session that one of the new pieces may extend."""
+    if not draft.partitions(SESSIONS):
+        return set()
+    gap = F.lit(SESSION_GAP)
+    days = F.sequence(day_number(F.col("first_start") - gap), day_number(F.col("last_start") + gap))
+    (earliest,) = pieces.agg(F.min("first_start") - gap).first()
+    stored = draft.read(SESSIONS).where(F.col("last_start") >= timestamp(earliest)).select("summoner_puuid", "last_start", F.explode(days).alias("day"))
+    return partitions_of(SESSIONS, restrict(stored, pieces.withColumn("day", day_number("first_start")), ["summoner_puuid", "day"]))
+
+
+def follow_sessions(warehouse: Warehouse, raw_matches: DataFrame) -> None:
+    """Add newly landed games to the players' sessions. A late game may extend one or join two."""
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        batch = batch.select("summoner_puuid", "match_id", "retrieve_time", "lane", "game_start_time", "win", "duration_min")
+        singles = _new_games(draft, "sessions", batch).selectExpr(
+            "summoner_puuid", "game_start_time as first_start", "game_start_time as last_start", "1 as games", "int(win) as wins", "duration_min as minutes_played"
+        )
+        # Games of one clock hour always share a session. Folding them before the shuffle leaves
+        # even the busiest account 24 rows a day to be sorted.
+        pieces = materialize(_fold(singles, hour_number("first_start")))
+        days = _days_within_reach(draft, pieces)
+        draft.replace(SESSIONS, _join_touching(draft.read(SESSIONS, days).unionByName(pieces)), days)
+
+    process_landed(warehouse, "sessions", raw_matches, apply)
+
+
+def stream_champion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw rows into new rolling seven-day counts per champion and return them."""
+    warehouse = Warehouse.scratch(spark)
+    for stream in replay(spark, data_dir, RAW_MATCHES, "retrieve_time"):
+        follow_champion_windows(warehouse, stream)
+    return warehouse.read(CHAMPION_WINDOWS)
+
+
+def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw rows into a new table of players' sittings and return it."""
+    warehouse = Warehouse.scratch(spark)
+    for stream in replay(spark, data_dir, RAW_MATCHES, "retrieve_time"):
+        follow_sessions(warehouse, stream)
+    return warehouse.read(SESSIONS)
