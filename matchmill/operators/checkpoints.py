@@ -15,7 +15,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and take the named aggregates over the rows in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))

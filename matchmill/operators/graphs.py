@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = write_scratch_table(edges.select("source", "target"))
     while not merges or not edges.isEmpty():
-        lots = F.transform(ends, lambda end: F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), end.alias("node")))
+        seed = F.lit(len(merges))
+        lots = F.array(*(F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in ("source", "target")))
         leaders = (
             edges.select(F.explode(ends).alias("node"), F.array_min(lots).alias("drawn"))
             .groupBy("node")

@@ -11,7 +11,6 @@ class Folders:
     """The few Hadoop file system calls that PySpark has no API for."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
         self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsc.hadoopConfiguration()
 
@@ -20,10 +19,7 @@ class Folders:
         file_system, path = self._locate(folder)
         if not file_system.exists(path):
             return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-        # Joined inside the JVM: one call, where thousands of partitions would need three each.
-        listing = self._hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
-        return [line.rpartition("/")[2] for line in listing.splitlines()]
+        return [status.getPath().getName() for status in file_system.listStatus(path)]
 
     def read_text(self, file: str) -> str:
         """A small file's contents."""
