@@ -11,7 +11,7 @@ RANKED = "ranked"
 
 # Anchored at the right end, because an account id may itself hold hyphens.
 _RANKED_HISTORY = rf"(?s)\Amatch-history/(.+)-{RANKED}-([0-9]{{14}}-[0-9]{{14}})\.json\z"
-_MATCH = r"(?s)\Amatches/(.+)\.json\z"
+_MATCH = r"(?s)\Amatches/(.*)\.json\z"
 
 
 def player_blob_name(summoner_name: Column | str, summoner_id: Column | str) -> Column:
@@ -34,20 +34,16 @@ def history_blob_name(puuid: Column | str, match_type: Column | str, window: Col
     return F.concat(F.lit("match-history/"), puuid, F.lit("-"), match_type, F.lit("-"), window, F.lit(".json"))
 
 
-def _part(name: Column | str, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(name, pattern, group), F.lit(""))
-
-
 def match_id_in(name: Column | str) -> Column:
     """The id in a match blob's name; null for any other name."""
-    return _part(name, _MATCH, 1)
+    return F.when(F.regexp_like(name, F.lit(_MATCH)), F.regexp_extract(name, _MATCH, 1))
 
 
 def ranked_history_puuid(name: Column | str) -> Column:
-    """The account in a ranked history's name; null for any other name."""
-    return _part(name, _RANKED_HISTORY, 1)
+    """The account in a ranked history's name; empty for any other name."""
+    return F.regexp_extract(name, _RANKED_HISTORY, 1)
 
 
 def ranked_history_window(name: Column | str) -> Column:
-    """The ``window_label`` in a ranked history's name; null for any other name."""
-    return _part(name, _RANKED_HISTORY, 2)
+    """The ``window_label`` in a ranked history's name; empty for any other name."""
+    return F.regexp_extract(name, _RANKED_HISTORY, 2)

@@ -1,60 +1,87 @@
-"""Graph algorithms as repeated joins. Each step is stored, so a lost executor costs one step."""
+"""Graph algorithms as repeated joins. Progress is stored as they go, so a lost executor costs a few steps."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.operators.checkpoints import materialize, materialize_with, write_scratch_table
 from matchmill.operators.joins import KeyJoin, attach, byte_size
 
+_ENDS = ("source", "target")
+_STEPS_PER_CHECKPOINT = 5
+_BYTES_PER_SCORE = 32
+
 
 def _relabel(edges: DataFrame, labels: DataFrame, labels_bytes: int) -> DataFrame:
     """Replace ``source`` and ``target`` by their values in a table of (node, label)."""
     relabelled = edges
-    for end in ("source", "target"):
+    for end in _ENDS:
         join = KeyJoin(edges, [end], labels_bytes)
         relabelled = join(relabelled, labels.toDF(end, "label")).drop(end).withColumnRenamed("label", end)
     return relabelled
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with, as its ``component``, whichever of itself and its neighbours draws the smallest lot."""
+    lots = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in _ENDS)
+    return (
+        edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*lots).alias("drawn"))
+        .groupBy("node")
+        .agg(F.min("drawn")["node"].alias("component"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected (``source``, ``target``) edges with its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the smallest hash. The graph shrinks by a constant factor per step, so even
     a long chain takes a logarithmic number of steps. The label is some node of the component.
+    The edges are read several times and should be materialized.
     """
-    ends = F.array("source", "target")
     merges = []
-    edges = write_scratch_table(edges.select("source", "target"))
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        lots = F.array(*(F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in ("source", "target")))
-        leaders = (
-            edges.select(F.explode(ends).alias("node"), F.array_min(lots).alias("drawn"))
-            .groupBy("node")
-            .agg(F.min("drawn")["node"].alias("component"))
-        )
+        leaders = _leaders(edges, seed=len(merges))
         leaders, measured = materialize_with(leaders, size=byte_size(leaders))
         merges.append(leaders)
         edges = write_scratch_table(
             _relabel(edges, leaders, measured["size"])
             .where(F.col("source") != F.col("target"))
-            .select(F.array_min(ends).alias("source"), F.array_max(ends).alias("target"))
+            .select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target"))
             .distinct()
         )
 
     labels = merges.pop()
     for leaders in reversed(merges):
-        labels = attach(leaders, labels.toDF("component", "merged_into"), ["component"], "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        merged = attach(leaders, labels.toDF("component", "merged_into"), ["component"], "left")
+        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the summed weights of the edges into it and out of it."""
+    return (
+        edges.select(F.col("source").alias("node"), F.lit(0).alias("weight_in"), F.col("weight").alias("weight_out"))
+        .union(edges.select("target", "weight", F.lit(0)))
+        .groupBy("node")
+        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+    )
+
+
+def _links(edges: DataFrame, nodes: DataFrame, nodes_bytes: int) -> DataFrame:
+    """The edges between ids, each with the ``share`` of its source's score that it carries.
+
+    Every node also gets a link to itself that carries nothing. It keeps nodes without incoming
+    edges in the result, and it is the only link on which ``dead_end`` is not null.
+    """
+    between = _relabel(edges, nodes.select("node", F.struct("id", "weight_out")), nodes_bytes).selectExpr(
+        "source.id as source", "target.id as target", "weight / source.weight_out as share"
+    )
+    own = nodes.selectExpr("id as source", "id as target", "0D as share", "weight_out = 0 as dead_end")
+    return own.unionByName(between, allowMissingColumns=True)
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank of (``source``, ``target``, ``weight``) edges, scaled so that scores average 1.
 
@@ -63,37 +90,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     ``weight_out`` and ``score``.
     """
     edges = materialize(edges)
-    nodes, graph = materialize_with(
-        edges.select(F.col("source").alias("node"), F.lit(0).alias("weight_in"), F.col("weight").alias("weight_out"))
-        .union(edges.select("target", "weight", F.lit(0)))
-        .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
-        .withColumn("id", F.monotonically_increasing_id()),
-        nodes=F.count("*"),
-        dead_ends=F.count_if(F.col("weight_out") == 0),
-        size=F.coalesce(F.sum(F.octet_length(F.col("node").cast("string")) + 32), F.lit(0)),
-    )
-    # The loop moves 8-byte ids, fixed by the checkpoint above, in place of the nodes' long names.
-    links = materialize(_relabel(edges, nodes.select("node", "id"), graph["size"]))
-    scores = nodes.select("id", "weight_out", F.lit(1.0).alias("score"))
-    join = KeyJoin(links, ["source"], 32 * graph["nodes"])
-    stranded, size = graph["dead_ends"], max(graph["nodes"], 1)
-    # The total error starts below 2 * size and shrinks by `damping` in each step, so this many always suffice.
-    enough_steps = math.ceil(math.log(tolerance * (1 - damping) / (2 * size), damping))
+    # The loop moves 8-byte ids, fixed by this checkpoint, in place of the nodes' long names.
+    nodes = _degrees(edges).withColumn("id", F.monotonically_increasing_id())
+    nodes, graph = materialize_with(nodes, nodes=F.count("*"), size=byte_size(nodes))
+    if not graph["nodes"]:
+        return nodes.drop("id").withColumn("score", F.lit(1.0))
 
+    score = F.col("score")
+    # What every node gets alike, from teleports and dead ends, only sets the scale of the scores.
+    # It is held at 1, so that a step needs no total over all nodes and several can share one job.
+    new_scores = (
+        (1 + damping * F.sum(F.col("share") * score)).alias("score"),
+        F.max(F.when(F.col("dead_end").isNotNull(), score)).alias("previous"),
+        F.max("dead_end").alias("dead_end"),
+    )
+    figures = {
+        "moved": F.max(F.abs(1 - F.col("previous") / score)),
+        "mean": F.avg(score),
+        "shared": F.avg(F.when(F.col("dead_end"), score).otherwise((1 - damping) * score)),
+    }
+    links = materialize(_links(edges, nodes, graph["size"]))
+    join = KeyJoin(links, ["source"], _BYTES_PER_SCORE * graph["nodes"])
+    scores, found = nodes.select("id", F.lit(1.0).alias("score")), {"moved": 1.0, "shared": 1 - damping}
     with join.pinned(links) as pinned_links:
-        for _ in range(enough_steps):
-            shares = scores.select(F.col("id").alias("source"), F.try_divide("score", "weight_out").alias("share"))
-            inflow = join(pinned_links, shares).select(F.col("target").alias("id"), (F.col("share") * F.col("weight")).alias("inflow"))
-            score = (1 - damping) + damping * (F.coalesce(F.sum("inflow"), F.lit(0.0)) + stranded / size)
-            scores, step = materialize_with(
-                scores.unionByName(inflow, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(F.max("weight_out").alias("weight_out"), score.alias("score"), F.max("score").alias("previous")),
-                moved=F.max(F.abs(1 - F.col("previous") / F.col("score"))),
-                stranded=F.sum(F.when(F.col("weight_out") == 0, F.col("score"))),
-            )
-            stranded = step["stranded"] or 0.0
-            if (step["moved"] or 0.0) <= tolerance:
-                break
-    return nodes.join(scores.select("id", "score"), "id").drop("id")
+        while found["moved"] > tolerance:
+            scores = scores.withColumn("score", score / found["shared"])
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                flows = join(pinned_links, scores.selectExpr("id as source", "score"))
+                scores = flows.groupBy(F.col("target").alias("id")).agg(*new_scores)
+            scores, found = materialize_with(scores, **figures)
+    return nodes.join(scores.select("id", (score / found["mean"]).alias("score")), "id").drop("id")

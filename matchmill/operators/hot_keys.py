@@ -6,14 +6,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.operators.checkpoints import materialize_with
 from matchmill.session import HOT_KEY_ROWS, setting
 
 _PIECES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+SAMPLED_ROWS_PER_PIECE = 100
 
 
 @dataclass(frozen=True)
@@ -34,26 +33,29 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
+def piece_count(spark: SparkSession) -> int:
+    """Into how many equal pieces a table must be cut for a shuffle to spread them evenly."""
+    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would fill more than a quarter of an average shuffle partition.
 
     By that definition there are fewer than four per partition, whatever the size of the data.
     Sizes are estimated from a sample: they decide how work is divided, never what it returns.
     """
-    spark = rows.sparkSession
-    least = setting(spark, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
-    sizes, found = materialize_with(
+    least, most_pieces = setting(rows.sparkSession, HOT_KEY_ROWS), piece_count(rows.sparkSession)
+    fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / least)
+    largest = dict(
         rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(fraction, seed=0)
-        .groupBy("hash")
-        .agg((F.count("*") / fraction).alias("size")),
-        total=F.sum("size"),
-        largest=F.max("size"),
+        .rollup("hash")
+        .agg((F.count("*") / fraction).alias("size"))
+        .orderBy(F.desc("size"))
+        .limit(most_pieces + 1)
+        .collect()
     )
-    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(least, math.ceil((found["total"] or 0) / most_pieces))
-    if (found["largest"] or 0) <= piece_rows:
-        return HotKeys(keys)
-    hashes = [row.hash for row in sizes.where(F.col("size") > piece_rows).collect()]
-    return HotKeys(keys, hashes, piece_rows, math.ceil(found["largest"] / piece_rows))
+    all_rows = largest.pop(None, 0)
+    piece_rows = max(least, math.ceil(all_rows / most_pieces))
+    hot = {key_hash: size for key_hash, size in largest.items() if size > piece_rows}
+    return HotKeys(keys, list(hot), piece_rows, math.ceil(max(hot.values(), default=1) / piece_rows))

@@ -41,10 +41,11 @@ def with_latest_run(rows: DataFrame, time: str, run_times: DataFrame, name: str)
         return rows.withColumn(name, timestamp(None))
     first, last = F.lit(span["first"]), F.lit(span["last"])
     start, end = F.col(name), F.col("_end")
+    days = F.sequence(F.coalesce(day_number(start), first), F.coalesce(day_number(end), last))
     periods = (
         starts.union(rows.sparkSession.range(1, numPartitions=1).select(timestamp(None)))
         .withColumn("_end", F.lead(name).over(Window.orderBy(start.asc_nulls_first())))
-        .withColumn(_DAY, F.explode(F.sequence(F.coalesce(day_number(start), first), F.coalesce(day_number(end), last))))
+        .withColumn(_DAY, F.explode(days))
     )
     return (
         attach(rows.withColumn(_DAY, F.greatest(first, F.least(last, day_number(time)))), periods, [_DAY])

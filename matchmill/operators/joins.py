@@ -65,7 +65,9 @@ class KeyJoin:
         return rows.withColumn(_SALT, F.when(self._hot.is_hot, salt).otherwise(0))
 
 
-def attach(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+def attach(
+    rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``values`` to ``rows``, any share of which may have the same key.
 
     Looking for hot keys reads the rows once more. If that is costly, give as ``like`` a cheaper

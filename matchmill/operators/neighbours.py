@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmill.operators.checkpoints import materialize, materialize_with
@@ -33,6 +33,8 @@ _TRIAL_QUERIES = 400
 _TILE_QUERIES, _TILE_MEMBERS = 16_384, 4_096
 _ROWS_PER_PRODUCT = 1_024
 
+_HITS = "query string, neighbour string, cell int, similarity double"
+
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, _ROWS_PER_PRODUCT) for start in range(0, len(batch), _ROWS_PER_PRODUCT))
@@ -45,7 +47,7 @@ def _largest(scores: np.ndarray, count: int) -> np.ndarray:
 
 
 def _closest_members(queries: pa.RecordBatch, members: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
-    """For each query its ``count`` most similar members: ``query``, ``neighbour``, ``cell`` and ``similarity``."""
+    """For each query its ``count`` most similar members, as rows of ``_HITS``."""
     used_codes = np.unique(coordinates(members)[1])
 
     def as_matrix(vectors: pa.RecordBatch) -> np.ndarray:
@@ -69,7 +71,21 @@ def _closest_members(queries: pa.RecordBatch, members: pa.RecordBatch, count: in
         )
 
 
-_FOUND = "query string, neighbour string, cell int, similarity double"
+def _best_hits(hits: DataFrame, count: int) -> DataFrame:
+    return top_rows(hits, ["query"], [F.desc("similarity"), "neighbour"], count, "rank")
+
+
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The vectors at length 1, with a ``direction`` that is the same for all multiples of one vector."""
+
+    def scaled(by: Column) -> Column:
+        return F.zip_with("values", F.array_repeat(by, F.size("values")), lambda value, scale: value / scale)
+
+    total = partial(F.aggregate, "values", F.lit(0.0))
+    shares = scaled(total(lambda so_far, value: so_far + value))
+    unit = scaled(F.sqrt(total(lambda so_far, value: so_far + F.pow(value, 2))))
+    direction = F.md5(F.to_json(F.struct("codes", shares)))
+    return vectors.select("id", "codes", unit.alias("values"), direction.alias("direction"))
 
 
 def _train_centres(points: DataFrame, size: int) -> np.ndarray:
@@ -81,9 +97,10 @@ def _train_centres(points: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             yield pa.record_batch({"dense": pa.array(list(to_dense(batch, _WIDTH)))})
 
-    training = points.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / size), seed=0).mapInArrow(densify, "dense array<double>")
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=0).fit(materialize(training).select(array_to_vector("dense").alias("features")))
-    centres = np.array(model.clusterCenters())
+    sample = points.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / size), seed=0)
+    training = materialize(sample.mapInArrow(densify, "dense array<double>"))
+    learner = KMeans(k=cells, initMode="random", maxIter=4, seed=0)
+    centres = np.array(learner.fit(training.select(array_to_vector("dense").alias("features"))).clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
@@ -102,8 +119,9 @@ def _with_nearest_cells(points: DataFrame, centres: np.ndarray, open_cells: np.n
 
 
 def _cells_to_search(members: DataFrame, centres: np.ndarray, count: int, recall: float, slack: float) -> int:
-    """Search a few queries exhaustively, and see how many cells it takes to find ``recall`` of their good neighbours."""
-    trials = members.where("copy = 1").orderBy("direction").limit(_TRIAL_QUERIES).toArrow().combine_chunks().to_batches()[0]
+    """Search a fixed few queries exhaustively, and see in how many cells ``recall`` of their good neighbours lie."""
+    chosen = members.where("copy = 1").orderBy("direction").limit(_TRIAL_QUERIES)
+    (trials,) = chosen.toArrow().combine_chunks().to_batches()
     wanted, examined = count + 1, 10 * count
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,72 +130,69 @@ def _cells_to_search(members: DataFrame, centres: np.ndarray, count: int, recall
 
     last_wanted = F.min(F.when(F.col("rank") <= wanted, F.col("similarity"))).over(Window.partitionBy("query"))
     good_cells = dict(
-        top_rows(members.mapInArrow(search, _FOUND), ["query"], [F.desc("similarity"), "neighbour"], examined, "rank")
+        _best_hits(members.mapInArrow(search, _HITS), examined)
         .withColumn("good", F.col("similarity") >= last_wanted - slack)
         .where("good")
         .groupBy("query")
         .agg(F.collect_list("cell"))
         .collect()
     )
-    depth_of_cell = np.argsort(np.argsort(-to_dense(trials, _WIDTH) @ centres.T, axis=1), axis=1) + 1
+    depths_of_cells = np.argsort(np.argsort(-to_dense(trials, _WIDTH) @ centres.T, axis=1), axis=1) + 1
     # The first hit is the query itself.
-    depths = [np.sort(row[good_cells[query]])[1:wanted] for query, row in zip(trials["direction"].to_pylist(), depth_of_cell)]
+    depths = [
+        np.sort(depth_of_cell[good_cells[query]])[1:wanted]
+        for query, depth_of_cell in zip(trials["direction"].to_pylist(), depths_of_cells)
+    ]
     return math.ceil(np.quantile(np.concatenate(depths), recall))
 
 
-def _search_tile(tile: pa.Table, count: int) -> pa.Table:
-    queries, members = (tile.filter(side).combine_chunks().to_batches() for side in (tile["asks"], pc.invert(tile["asks"])))
-    if not (queries and members):
-        return pa.table({})
-    return pa.Table.from_batches(_closest_members(queries[0], members[0], count))
+def _search_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Each query's best hits in each ``cell`` that it visits. A large cell is cut into tiles that cover it exactly."""
 
+    def search(tile: pa.Table) -> pa.Table:
+        sides = [tile.filter(side).combine_chunks().to_batches() for side in (tile["asks"], pc.invert(tile["asks"]))]
+        return pa.Table.from_batches(_closest_members(sides[0][0], sides[1][0], count)) if all(sides) else pa.table({})
 
-def _search_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Compare the queries and members of each ``cell``, in tiles that together cover all of its pairs."""
     rows = queries.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
     asks = F.col("asks")
     # One row per cell.
     tiling = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(asks) / _TILE_QUERIES).alias("query_strips"), F.ceil(F.count_if(~asks) / _TILE_MEMBERS).alias("member_strips")
+        F.ceil(F.count_if(asks) / _TILE_QUERIES).alias("query_strips"),
+        F.ceil(F.count_if(~asks) / _TILE_MEMBERS).alias("member_strips"),
     )
     rows = rows.join(F.broadcast(tiling.where("query_strips > 0")), "cell")
     for strips, is_cut in (("query_strips", asks), ("member_strips", ~asks)):
         own, every = F.array(F.pmod(F.xxhash64("id"), F.col(strips))), F.sequence(F.lit(0), F.col(strips) - 1)
         rows = rows.withColumn(strips, F.explode(F.when(is_cut, own).otherwise(every)))
-    return rows.groupBy("cell", "query_strips", "member_strips").applyInArrow(lambda tile: _search_tile(tile, count), _FOUND)
+    return rows.groupBy("cell", "query_strips", "member_strips").applyInArrow(search, _HITS)
+
+
+def _search(points: DataFrame, size: int, count: int, recall: float, slack: float) -> DataFrame:
+    """Hits for the first ``copy`` of each direction, among which are ``count`` good ones besides itself."""
+    centres = _train_centres(points, size)
+    placed = _with_nearest_cells(points, centres, np.arange(len(centres)), 1).withColumn("cell", F.col("cells")[0])
+    members, found = materialize_with(placed.drop("cells"), cells=F.collect_set("cell"))
+    open_cells = np.array(sorted(found["cells"]), dtype=int)
+    # Every open cell has a member, so this many always hold enough neighbours.
+    probes = count + 1
+    if len(open_cells) > probes:
+        probes = max(probes, _cells_to_search(members, centres, count, recall, slack))
+    queries = materialize(_with_nearest_cells(points.where("copy = 1"), centres, open_cells, probes))
+    return _search_cells(queries.withColumn("cell", F.explode("cells")).drop("cells"), members, count + 1)
 
 
 def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.98, slack: float = 0.01) -> DataFrame:
-    """For each of the (``id``, ``codes``, ``values``) vectors, ``count`` others: ``rank``, ``neighbour`` and ``similarity``.
+    """For each (``id``, ``codes``, ``values``) vector, ``count`` others: ``rank``, ``neighbour`` and ``similarity``.
 
     Codes must be sorted and values positive. About ``recall`` of the neighbours are within
     ``slack`` of the similarity of the true last one.
     """
-
-    def scaled(by):
-        return F.zip_with("values", F.array_repeat(by, F.size("values")), lambda value, scale: value / scale)
-
-    total = partial(F.aggregate, "values", F.lit(0.0))
-    shares = scaled(total(lambda so_far, value: so_far + value))
-    unit = scaled(F.sqrt(total(lambda so_far, value: so_far + F.pow(value, 2))))
-    points = materialize(vectors.select("id", "codes", unit.alias("values"), F.md5(F.to_json(F.struct("codes", shares))).alias("direction")))
+    points = materialize(_unit_vectors(vectors))
     # Vectors that point the same way are interchangeable: one asks for all of them, and a
     # handful can fill any list. So a huge group of equal vectors costs no more than a small one.
     distinct, found = materialize_with(top_rows(points, ["direction"], ["id"], count + 1, "copy"), size=F.count("*"))
-
-    centres = _train_centres(distinct, found["size"])
-    members = _with_nearest_cells(distinct, centres, np.arange(len(centres)), 1)
-    members, found = materialize_with(members.withColumn("cell", F.col("cells")[0]).drop("cells"), cells=F.collect_set("cell"))
-    open_cells = np.array(sorted(found["cells"]), dtype=int)
-    # Every open cell has a member, so this many always hold enough neighbours.
-    probes = count + 1
-    if len(open_cells) > probes:
-        probes = max(probes, _cells_to_search(members, centres, count, recall, slack))
-    queries = materialize(_with_nearest_cells(distinct.where("copy = 1"), centres, open_cells, probes))
-    hits = _search_cells(queries.withColumn("cell", F.explode("cells")).drop("cells"), members, count + 1)
-
     best = (
-        top_rows(hits, ["query"], [F.desc("similarity"), "neighbour"], count + 1, "rank")
+        _best_hits(_search(distinct, found["size"], count, recall, slack), count + 1)
         .groupBy(F.col("query").alias("direction"))
         .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
     )

@@ -36,12 +36,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     # One row per shuffle partition, which bounds both the window and the broadcast.
-    shifts = (
-        ordered.groupBy("_part")
-        .agg(F.count("*").alias("size"), F.min(name).alias("first"))
-        .select("_part", (_or_zero(F.sum("size").over(_earlier(Window.orderBy("_part")))) - F.col("first")).alias("_shift"))
-    )
-    return ordered.join(F.broadcast(shifts), "_part").withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
+    parts = ordered.groupBy("_part").agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    rows_before = _or_zero(F.sum("size").over(_earlier(Window.orderBy("_part"))))
+    shifts = parts.select("_part", (rows_before - F.col("first")).alias("_shift"))
+    shifted = ordered.join(F.broadcast(shifts), "_part").withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop("_part", "_shift")
 
 
 class OrderedGroups:
@@ -145,11 +144,8 @@ class OrderedGroups:
         """Add to each page the aggregates of the rows that it cannot see."""
         group = Window.partitionBy(*self._keys)
         earlier_pages = _earlier(group.orderBy(_PAGE))
-        carried = [
-            (name, value, aggregate, frame)
-            for values, aggregate, frame in ((sums, F.sum, earlier_pages), (maxima, F.max, earlier_pages), (totals, F.sum, group))
-            for name, value in values.items()
-        ]
+        kinds = ((sums, F.sum, earlier_pages), (maxima, F.max, earlier_pages), (totals, F.sum, group))
+        carried = [(*column, aggregate, frame) for columns, aggregate, frame in kinds for column in columns.items()]
         if not carried:
             return pages.drop(_LAST_PAGE)
         # One row per page and hot key; there are only a few of either per shuffle partition.

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmill.operators.checkpoints import materialize_with
+from matchmill.operators.hot_keys import SAMPLED_ROWS_PER_PIECE, piece_count
+from matchmill.operators.joins import KeyJoin, byte_size
 from matchmill.operators.ordered import OrderedGroups
 
 
@@ -23,7 +28,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str |
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
-    """Each group's exact median: its middle value, or the mean of its middle two.
+    """Each group's ``rows_in_group`` and exact median: its middle value, or the mean of its middle two.
 
     Spark's own ``median`` holds all of a group's distinct values in one task's memory.
     """
@@ -31,6 +36,57 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight:
     return (
         value_ranks(rows, keys, value, weight)
         .where(half.between(F.col("rows_below"), F.col("rows_below") + F.col("rows_at")))
-        .groupBy(*keys)
+        .groupBy(*keys, "rows_in_group")
         .agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
     )
+
+
+def _band(value: str) -> str:
+    return f"_band_of_{value}"
+
+
+def _with_bands(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Number the rows by narrow ranges of each value. A value that is too frequent for one band gets its own."""
+    rows, found = materialize_with(rows, size=F.count("*"))
+    bands = piece_count(rows.sparkSession)
+    sample = rows.sample(min(1.0, SAMPLED_ROWS_PER_PIECE * bands / max(found["size"], 1)), seed=0)
+    quantiles = sample.approxQuantile(list(values), [band / bands for band in range(bands)], 0.1 / bands)
+    splits = [
+        sorted({-math.inf, 0.0, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)})
+        for edges in quantiles
+    ]
+    return Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=list(map(_band, values))).transform(rows)
+
+
+def percent_ranks(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace each of the non-null double columns ``values`` by its exact ``percent_rank`` in the row's group.
+
+    A row is ranked only within its band of values, and the rows of the lower bands are added
+    as a count. So no task sorts a whole group, and each column costs one shuffle.
+    """
+    banded = _with_bands(rows, values)
+    cells = (cell for value in values for cell in (F.lit(value), _band(value), value))
+    group = Window.partitionBy("column", *keys)
+    bands = (
+        banded.select(*keys, F.stack(F.lit(len(values)), *cells).alias("column", "band", "value"))
+        .groupBy("column", "band", *keys)
+        .agg(F.count("*").alias("size"), (F.min("value") == F.max("value")).alias("_flat"))
+        .withColumn("_below", F.sum("size").over(group.orderBy("band")) - F.col("size"))
+        .withColumn("_others", F.greatest(F.lit(1), F.sum("size").over(group) - 1))
+        .drop("size")
+    )
+    bands, measured = materialize_with(bands, size=byte_size(bands))
+
+    ranked = banded
+    for value in values:
+        on = [_band(value), *keys]
+        own_bands = bands.where(F.col("column") == value).drop("column").withColumnRenamed("band", _band(value))
+        # The rows of a band with a single value all rank first in it, however they are divided.
+        place = F.rank().over(Window.partitionBy(*on, "_part").orderBy(value)) - 1
+        ranked = (
+            KeyJoin(banded, on, measured["size"])(ranked, own_bands)
+            .withColumn("_part", F.when(F.col("_flat"), F.spark_partition_id()))
+            .withColumn(value, (F.col("_below") + place) / F.col("_others"))
+            .drop(_band(value), "_flat", "_below", "_others", "_part")
+        )
+    return ranked.select(*rows.columns)

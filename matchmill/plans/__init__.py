@@ -1 +1,5 @@
-"""The jobs and reports, by subject. Each is a function of DataFrames with a ``(spark, data_dir)`` entry point beside it."""
+"""The jobs and reports, by subject.
+
+Each is a function of DataFrames. Beside it stands an entry point that takes ``(spark, data_dir)``,
+reads the tables there and leaves them as they are: whatever it writes goes to a scratch warehouse.
+"""

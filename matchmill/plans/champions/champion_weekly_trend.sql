@@ -13,4 +13,5 @@ WITH picks AS (
 )
 SELECT weekly.*, earlier.pick_share AS previous_share,
     rank() OVER (PARTITION BY weekly.week_start ORDER BY weekly.games DESC) AS pick_rank
-FROM weekly LEFT JOIN weekly earlier ON earlier.champion = weekly.champion AND earlier.week_start = weekly.week_start - 7
+FROM weekly
+LEFT JOIN weekly earlier ON earlier.champion = weekly.champion AND earlier.week_start = weekly.week_start - 7

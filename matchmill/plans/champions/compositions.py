@@ -15,15 +15,16 @@ from matchmill.plans.marts.views import teams
 
 
 def synergy(matches: DataFrame) -> DataFrame:
-    """Each pair of champions that shared a team: its win rate beside theirs apart, and how much likelier than chance it is.
+    """Each pair of champions that shared a team: its win rate beside their own, and its lift over chance picks.
 
     A team holds each champion once, so its pairs are bounded by the roster even if its rows are not.
     """
     sides, found = materialize_with(teams(matches), teams=F.count("*"))
     picks = sides.select("*", F.posexplode("champions").alias("index", "champion_a"))
     alone = picks.groupBy("champion_a").agg(F.count("*").cast("double"), share("win"))
+    later_picks = F.slice("champions", F.col("index") + 2, F.size("champions"))
     together = (
-        picks.select("win", "champion_a", F.explode(F.slice("champions", F.col("index") + 2, F.size("champions"))).alias("champion_b"))
+        picks.select("win", "champion_a", F.explode(later_picks).alias("champion_b"))
         .groupBy("champion_a", "champion_b")
         .agg(F.count("*").alias("teams"), F.count_if("win").alias("wins"))
     )
@@ -54,16 +55,18 @@ def team_cores(matches: DataFrame, smallest: int = 3, one_team_in: int = 5_000)
         sides.select("win", F.explode(F.array(*subsets)).alias("champions"))
         .where(F.col("champions").isNotNull())
         .groupBy("champions")
-        .agg(F.size("champions").cast("long").alias("size"), F.count("*").alias("teams"), share("win").alias("win_rate"))
+        .agg(
+            F.size("champions").cast("long").alias("size"), F.count("*").alias("teams"), share("win").alias("win_rate")
+        )
         .where((F.col("teams") >= 2) & (F.col("teams") * one_team_in >= found["teams"]))
     )
 
 
 def champion_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of champions that are picked together, or win together, more often than they do apart."""
-    return synergy(load_matches(spark, data_dir))
+    return synergy(load_matches(spark, data_dir, by_match=True))
 
 
 def frequent_team_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sets of three to five champions that keep appearing on one team, and how often they win."""
-    return team_cores(load_matches(spark, data_dir))
+    return team_cores(load_matches(spark, data_dir, by_match=True))

@@ -1,6 +1,8 @@
 -- The frequent sets of three to five champions, grown one champion at a time.
 WITH RECURSIVE picks AS (
-    SELECT DISTINCT match_id, win, champion FROM {{two_sided_rows}} QUALIFY count(*) OVER (PARTITION BY match_id, win) <= 5
+    SELECT DISTINCT match_id, win, champion
+    FROM {{two_sided_rows}}
+    QUALIFY count(*) OVER (PARTITION BY match_id, win) <= 5
 ), cores AS (
     SELECT match_id, win, [champion] AS champions FROM picks WHERE champion IS NOT NULL
     UNION ALL

@@ -12,15 +12,17 @@ from matchmill.plans.marts.views import duels
 
 _LEADS = {"avg_gold_lead": "gold", "avg_cs_lead": "cs", "avg_kill_lead": "kills"}
 _MAX_NEWTON_STEPS = 200
+_SETTLED = 1e-11
 
 
 def matchups(matches: DataFrame) -> DataFrame:
     """Per lane, ``champion`` and ``opponent``: their duels from the champion's side, with the mean leads."""
     own, other = F.col("own"), F.col("other")
+    both_views = F.stack(F.lit(2), "winner", "loser", F.lit(True), "loser", "winner", F.lit(False))
     return (
         duels(matches, "champion", *_LEADS.values())
         .where(F.col("winner.champion").isNotNull() & F.col("loser.champion").isNotNull())
-        .select("lane", F.stack(F.lit(2), "winner", "loser", F.lit(True), "loser", "winner", F.lit(False)).alias("own", "other", "won"))
+        .select("lane", both_views.alias("own", "other", "won"))
         .groupBy("lane", own["champion"].alias("champion"), other["champion"].alias("opponent"))
         .agg(
             F.count("*").alias("games"),
@@ -31,25 +33,36 @@ def matchups(matches: DataFrame) -> DataFrame:
     )
 
 
-def _fit_lane(results: pd.DataFrame) -> pd.DataFrame:
-    """Maximise one lane's likelihood over the log strengths with damped Newton steps."""
-    codes, champions = pd.factorize(pd.concat([results["winner"], results["loser"]]), sort=True)
-    (winner, loser), count, size = codes.reshape(2, -1), results["count"].to_numpy(float), len(champions)
-    log_strength = np.zeros(size)
+def _log_strengths(wins: np.ndarray) -> np.ndarray:
+    """Maximise the likelihood of ``wins[a, b]`` wins of a over b with damped Newton steps."""
+    meetings, log_strength = wins + wins.T, np.zeros(len(wins))
     for _ in range(_MAX_NEWTON_STEPS):
-        upset = 1 / (1 + np.exp(log_strength[winner] - log_strength[loser]))
+        beats = 1 / (1 + np.exp(log_strength - log_strength[:, None]))
         beats_anchor = 1 / (1 + np.exp(-log_strength))
-        gradient = np.bincount(winner, count * upset, size) - np.bincount(loser, count * upset, size) + 1 - 2 * beats_anchor
-        coupling = np.zeros((size, size))
-        coupling[winner, loser] = count * upset * (1 - upset)
-        coupling += coupling.T
-        step = np.linalg.solve(np.diag(coupling.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)) - coupling, gradient)
+        gradient = (wins * beats.T - wins.T * beats).sum(axis=1) + 1 - 2 * beats_anchor
+        coupling = meetings * beats * beats.T
+        curvature = np.diag(coupling.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)) - coupling
+        step = np.linalg.solve(curvature, gradient)
         log_strength += step / max(1.0, 2 * np.abs(step).max())
-        if np.abs(step).max() < 1e-11:
+        if np.abs(step).max() < _SETTLED:
             break
-    wins = np.bincount(winner, count, size).astype("int64")
-    fought = wins + np.bincount(loser, count, size).astype("int64")
-    return pd.DataFrame({"lane": results["lane"].iloc[0], "champion": champions, "duels": fought, "wins": wins, "strength": np.exp(log_strength)})
+    return log_strength
+
+
+def _fit_lane(results: pd.DataFrame) -> pd.DataFrame:
+    """One lane's rows, from the ``count`` of duels for each ``winner`` and ``loser``."""
+    codes, champions = pd.factorize(pd.concat([results["winner"], results["loser"]]), sort=True)
+    wins = np.zeros((len(champions), len(champions)), dtype="int64")
+    wins[tuple(codes.reshape(2, -1))] = results["count"]
+    return pd.DataFrame(
+        {
+            "lane": results["lane"].iloc[0],
+            "champion": champions,
+            "duels": (wins + wins.T).sum(axis=1),
+            "wins": wins.sum(axis=1),
+            "strength": np.exp(_log_strengths(wins)),
+        }
+    )
 
 
 def strengths(matches: DataFrame) -> DataFrame:
@@ -72,9 +85,9 @@ def strengths(matches: DataFrame) -> DataFrame:
 
 def lane_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each champion fares against each direct opponent in the same lane."""
-    return matchups(load_matches(spark, data_dir))
+    return matchups(load_matches(spark, data_dir, by_match=True))
 
 
 def champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each champion's strength in a lane, allowing for the opponents that it met."""
-    return strengths(load_matches(spark, data_dir))
+    return strengths(load_matches(spark, data_dir, by_match=True))

@@ -13,13 +13,18 @@ from matchmill.plans.marts.matches import load_matches
 
 
 def tier_list(matches: DataFrame) -> DataFrame:
-    """Each lane's champions, ranked by the lower bound of their win rate so that a few lucky games don't top the list."""
+    """Each lane's champions by the lower bound of their win rate, so that a few lucky games don't top the list."""
     lane = Window.partitionBy("lane")
+    best_first = lane.orderBy(F.desc("win_rate_low"), F.desc("games"), "champion")
     games, wins = F.col("games"), F.col("wins")
     return (
         matches.where(has_champion())
         .groupBy("lane", "champion")
-        .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"), kill_ratio(F.sum(takedowns()), F.sum("deaths")).alias("kda"))
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if("win").alias("wins"),
+            kill_ratio(F.sum(takedowns()), F.sum("deaths")).alias("kda"),
+        )
         .select(
             "lane",
             "champion",
@@ -30,7 +35,7 @@ def tier_list(matches: DataFrame) -> DataFrame:
             "kda",
             wilson_lower_bound(wins, games).alias("win_rate_low"),
         )
-        .withColumn("lane_rank", F.row_number().over(lane.orderBy(F.desc("win_rate_low"), games.desc(), "champion")).cast("long"))
+        .withColumn("lane_rank", F.row_number().over(best_first).cast("long"))
     )
 
 
@@ -42,7 +47,8 @@ def weekly_trend(matches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("games"), share("win").alias("win_rate"))
     )
     weeks = played.agg(F.collect_set("week_start")).scalar()
-    grid = played.select("champion").distinct().withColumn("weeks", weeks).select(F.explode("weeks").alias("week_start"), "champion")
+    roster = played.select("champion").distinct().withColumn("weeks", weeks)
+    grid = roster.select(F.explode("weeks").alias("week_start"), "champion")
     week = Window.partitionBy("week_start")
     week_before = Window.partitionBy("champion").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return (
@@ -50,7 +56,8 @@ def weekly_trend(matches: DataFrame) -> DataFrame:
         .fillna({"games": 0})
         .withColumn("pick_share", F.col("games") / F.sum("games").over(week))
         .withColumn("pick_rank", F.rank().over(week.orderBy(F.desc("games"))).cast("long"))
-        .select("week_start", "champion", "games", "pick_share", "win_rate", F.max("pick_share").over(week_before).alias("previous_share"), "pick_rank")
+        .withColumn("previous_share", F.max("pick_share").over(week_before))
+        .select("week_start", "champion", "games", "pick_share", "win_rate", "previous_share", "pick_rank")
     )
 
 

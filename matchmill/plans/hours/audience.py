@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,14 +32,16 @@ _PRECISION = 15
 _TASKS_PER_MERGE = 1_000
 
 
-def _sketches(raw_matches: DataFrame, key: Column, build: Callable[[Column], Column], merge: Callable[[str], Column]) -> DataFrame:
+def _sketches(
+    raw_matches: DataFrame, key: Column, build: Callable[[Column, int], Column], merge: Callable[[str], Column]
+) -> DataFrame:
     """One ``sketch`` of the players per ``key``, merged in two levels: there are few keys and very many scan tasks."""
     return (
         raw_matches.where(has_lane())
         .select(key.alias("key"), F.xxhash64("summoner_puuid").alias("player"))
         .withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
         .groupBy("key", "branch")
-        .agg(build(F.col("player")).alias("sketch"))
+        .agg(build(F.col("player"), _PRECISION).alias("sketch"))
         .groupBy("key")
         .agg(merge("sketch").alias("sketch"))
     )
@@ -46,7 +49,7 @@ def _sketches(raw_matches: DataFrame, key: Column, build: Callable[[Column], Col
 
 def daily_sketches(raw_matches: DataFrame) -> DataFrame:
     """The rows of ``DAILY_PLAYER_SKETCHES``."""
-    sketches = _sketches(raw_matches, date_of("game_start_time"), lambda player: F.hll_sketch_agg(player, _PRECISION), F.hll_union_agg)
+    sketches = _sketches(raw_matches, date_of("game_start_time"), F.hll_sketch_agg, F.hll_union_agg)
     return sketches.toDF("game_date", "sketch")
 
 
@@ -77,27 +80,24 @@ def rolling_players(sketches: DataFrame, periods: Sequence[int] = (1, 7, 30)) ->
         .groupBy("day", "period")
         .agg(_players(F.col("sketch")).alias("players"))
     )
+    all_days = spans.select(F.explode(F.sequence("played", "gap_end")).alias("day"))
+    columns = (F.when(F.col("period") == days, F.col("players")).otherwise(0) for days in periods)
     return (
-        estimates.unionByName(spans.select(F.explode(F.sequence("played", "gap_end")).alias("day")), allowMissingColumns=True)
+        estimates.unionByName(all_days, allowMissingColumns=True)
         .groupBy(F.date_from_unix_date("day").alias("game_date"))
-        .agg(*(F.max(F.when(F.col("period") == days, F.col("players")).otherwise(0)).alias(f"players_{days}d") for days in periods))
+        .agg(*(F.max(column).alias(f"players_{days}d") for days, column in zip(periods, columns)))
     )
 
 
 def hour_overlap(raw_matches: DataFrame) -> DataFrame:
     """For each two hours of the day: the players seen in either, and the share of those seen in both."""
-    hours = materialize(
-        _sketches(
-            raw_matches,
-            start_hour(),
-            lambda player: F.theta_sketch_agg(player, _PRECISION),
-            lambda sketch: F.theta_union_agg(sketch, _PRECISION),
-        )
-    )
+    merge = partial(F.theta_union_agg, lgNomEntries=_PRECISION)
+    hours = materialize(_sketches(raw_matches, start_hour(), F.theta_sketch_agg, merge))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     # Both set differences are sampled at the same threshold as the intersection, so most of the error cancels.
-    only_one = F.theta_sketch_estimate(F.theta_difference("a", "b")) + F.theta_sketch_estimate(F.theta_difference("b", "a"))
+    only_one = sum(F.theta_sketch_estimate(F.theta_difference(*sides)) for sides in (("a", "b"), ("b", "a")))
+    # There are 24 sketches of a fixed size, and so 276 pairs.
     return (
         hours.toDF("hour_a", "a")
         .where(F.col("hour_a") < 23)

@@ -2,41 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import RATES, per_minute, start_hour
 from matchmill.operators.checkpoints import materialize
 from matchmill.plans.marts.matches import load_matches
+from matchmill.sources.tables import PARTICIPANT_KEY
 
 # The dashboard's filters, each with the bit that marks it as rolled up.
 _DIMENSIONS = {"game_start_hour": 4, "lane": 2, "champion": 1}
 _CELL = ["rolled_up", *_DIMENSIONS]
+_HOURS = 24
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def _in_every_rollup(rows: DataFrame) -> DataFrame:
-    """Each row once per subset of the dimensions. Unlike ``cube``, this keeps the rows' partitioning."""
-    rollups = rows.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(_DIMENSIONS.values())).cast("long"))))
-    return rollups.withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _DIMENSIONS.items()})
+def _in_every_rollup(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per subset of the last few dimensions. Unlike ``cube``, this keeps the rows' partitioning."""
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1).cast("long"))
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(_DIMENSIONS[name]) == 0, F.col(name)) for name in dimensions}
+    return rows.withColumn("rolled_up", F.explode(subsets)).withColumns(kept)
 
 
 def _distinct_per_cell(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Count a column's distinct values in all cells without shuffling the rows eight times.
 
-    After the first ``distinct`` a value has at most one row per finest cell, however hot it
-    is. Once those rows are together, the rollups are made distinct where they lie.
+    The hours in which a value occurs are the bits of one number, which leaves even a hot value
+    one row per lane and champion. Once those rows are together, they are rolled up where they lie.
     """
-    finest = rows.select(column, *_DIMENSIONS).distinct().repartition(column)
-    return _in_every_rollup(finest).distinct().groupBy(*_CELL).agg(F.count("*").alias(name))
+    picks, hours = ["lane", "champion"], F.col("hours")
+    finest = rows.groupBy(column, *picks).agg(F.expr("bit_or(shiftleft(1, game_start_hour)) as hours"))
+    # The count after those of the 24 hours is that of any hour.
+    counts = F.array(*(F.sum(F.getbit(hours, F.lit(hour))) for hour in range(_HOURS)), F.count("*"))
+    any_hour = F.col("index") == _HOURS
+    return (
+        _in_every_rollup(finest.repartition(column), picks)
+        .groupBy(column, "rolled_up", *picks)
+        .agg(F.bit_or(hours).alias("hours"))
+        .groupBy("rolled_up", *picks)
+        .agg(counts.alias("counts"))
+        .select("rolled_up", *picks, F.posexplode("counts").alias("index", name))
+        .where(F.col(name) > 0)
+        .withColumn("rolled_up", F.col("rolled_up") + F.when(any_hour, _DIMENSIONS["game_start_hour"]).otherwise(0))
+        .select("rolled_up", F.when(~any_hour, F.col("index")).alias("game_start_hour"), *picks, name)
+    )
 
 
 def cube(matches: DataFrame) -> DataFrame:
-    """The dashboard's figures for every combination of hour, lane and champion; ``rolled_up`` tells subtotals from nulls."""
-    means = {"win_rate": F.col("win").cast("int"), "avg_kills": "kills", "avg_deaths": "deaths", "avg_assists": "assits"}
-    rows = materialize(
-        matches.select(start_hour(), "lane", "champion", "match_id", "summoner_puuid", "win", "kills", "deaths", "assits", per_minute("gold").alias("gold_min"))
-    )
+    """The figures for every combination of hour, lane and champion; ``rolled_up`` tells subtotals from nulls."""
+    means = {"win_rate": "won", "avg_kills": "kills", "avg_deaths": "deaths", "avg_assists": "assits"}
+    derived = start_hour(), F.col("win").cast("int").alias("won"), per_minute("gold").alias("gold_min")
+    rows = materialize(matches.select(*PARTICIPANT_KEY, "lane", "champion", "kills", "deaths", "assits", *derived))
     sums = rows.groupBy(*_DIMENSIONS).agg(
         F.count("*").alias("player_rows"),
         F.count("gold_min").alias("timed_rows"),
@@ -44,7 +62,7 @@ def cube(matches: DataFrame) -> DataFrame:
         *(F.sum(value).alias(name) for name, value in means.items()),
     )
     return (
-        _in_every_rollup(sums)
+        _in_every_rollup(sums, list(_DIMENSIONS))
         .unionByName(_distinct_per_cell(rows, "match_id", "matches"), allowMissingColumns=True)
         .unionByName(_distinct_per_cell(rows, "summoner_puuid", "players"), allowMissingColumns=True)
         .groupBy(*_CELL)
@@ -58,16 +76,18 @@ def cube(matches: DataFrame) -> DataFrame:
 
 def hourly_quantiles(matches: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Quantiles of each per-minute ``metric`` by hour and lane, off by at most ``1 / accuracy`` in rank."""
-    sketches = [
-        F.struct(F.lit(metric).alias("metric"), F.percentile_approx(per_minute(counter), list(_QUANTILES.values()), accuracy).alias("values"))
+    levels = list(_QUANTILES.values())
+    sketches = (
+        F.struct(F.lit(metric).alias("metric"), F.percentile_approx(per_minute(counter), levels, accuracy).alias("at"))
         for metric, counter in RATES.items()
-    ]
+    )
+    quantiles = (F.col("at")[index].alias(name) for index, name in enumerate(_QUANTILES))
     return (
         matches.where(F.col("duration_min") > 0)
         .groupBy(start_hour(), "lane")
         .agg(F.count("*").alias("player_rows"), F.array(*sketches).alias("metrics"))
         .select("*", F.inline("metrics"))
-        .select("game_start_hour", "lane", "metric", "player_rows", *(F.col("values")[i].alias(name) for i, name in enumerate(_QUANTILES)))
+        .select("game_start_hour", "lane", "metric", "player_rows", *quantiles)
     )
 
 

@@ -47,10 +47,14 @@ def hour_effects(matches: DataFrame, ridge: float = 1.0) -> DataFrame:
         .groupBy("summoner_puuid", F.col("codes").alias("code"))
         .agg(F.sum("values").alias("value"))
         .groupBy("summoner_puuid")
-        .agg(F.collect_list(F.struct("code", "value")).alias("vector"), F.sum(F.when(F.col("code") < _HOURS, F.col("value"))).alias("rows"))
+        .agg(
+            F.collect_list(F.struct("code", "value")).alias("vector"),
+            F.sum(F.when(F.col("code") < _HOURS, F.col("value"))).alias("rows"),
+        )
+        .select("vector.code", "vector.value", 1 / (F.col("rows") + ridge))
     )
     plain = gram_matrix(by_cell.select("codes", values, 1 / F.col("rows")), levels + 1)
-    system = plain - gram_matrix(by_player.select("vector.code", "vector.value", 1 / (F.col("rows") + ridge)), levels + 1)
+    system = plain - gram_matrix(by_player, levels + 1)
     effects = np.linalg.solve(system[:levels, :levels] + ridge * np.eye(levels), system[:levels, levels])[:_HOURS]
     adjusted = mean + effects - effects @ plain.diagonal()[:_HOURS] / (overall["rows"] or 1)
     return cells.groupBy("game_start_hour").agg(

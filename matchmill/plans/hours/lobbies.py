@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import interval
 from matchmill.functions.game import start_hour
-from matchmill.operators.checkpoints import materialize
+from matchmill.operators.checkpoints import materialize, materialize_with
 from matchmill.operators.intervals import interval_join
-from matchmill.operators.joins import attach
+from matchmill.operators.joins import KeyJoin, byte_size
 from matchmill.plans.ladder.snapshots import in_solo_queue
 from matchmill.plans.marts.matches import load_matches
 from matchmill.sources.tables import RAW_PLAYERS, load
@@ -30,14 +30,20 @@ def _standings(raw_players: DataFrame) -> DataFrame:
 
 
 def lobby_strength(matches: DataFrame, raw_players: DataFrame) -> DataFrame:
-    """Per hour: the mean ladder points that players had when their match began, and their mean spread within a match."""
+    """Per hour: the mean ladder points that players had when their match began, and their mean spread in a match."""
     seats = materialize(matches.select("match_id", "summoner_puuid", "game_start_time"))
-    starts = materialize(seats.groupBy("match_id").agg(F.max("game_start_time").alias("game_start_time"), F.count("*").alias("players")))
-    seated = attach(seats.drop("game_start_time"), starts.drop("players"), ["match_id"])
+    start = F.max("game_start_time").alias("game_start_time")
+    starts = seats.groupBy("match_id").agg(start, F.count("*").alias("players"))
+    starts, measured = materialize_with(starts, size=byte_size(starts))
+    seated = KeyJoin(seats, ["match_id"], measured["size"])(seats.drop("game_start_time"), starts.drop("players"))
     ratings = (
         interval_join(seated, _standings(raw_players), ["summoner_puuid"], "game_start_time")
         .groupBy("match_id", "game_start_time")
-        .agg(F.count("*").alias("rated"), F.sum("points").alias("points"), (F.max("points") - F.min("points")).alias("spread"))
+        .agg(
+            F.count("*").alias("rated"),
+            F.sum("points").alias("points"),
+            (F.max("points") - F.min("points")).alias("spread"),
+        )
     )
     return (
         starts.unionByName(ratings, allowMissingColumns=True)
@@ -54,4 +60,4 @@ def lobby_strength(matches: DataFrame, raw_players: DataFrame) -> DataFrame:
 
 def hourly_lobby_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how strong and how evenly matched lobbies are at each hour."""
-    return lobby_strength(load_matches(spark, data_dir), load(spark, data_dir, RAW_PLAYERS))
+    return lobby_strength(load_matches(spark, data_dir, by_match=True), load(spark, data_dir, RAW_PLAYERS))

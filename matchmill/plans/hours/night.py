@@ -40,7 +40,7 @@ def compare_night_and_day(matches: DataFrame) -> DataFrame:
 
 
 def surrender_trend(matches: DataFrame) -> DataFrame:
-    """For every date, the surrender rates of all night and all day matches so far, and the z value of their difference."""
+    """For every date, the surrender rates of all night and all day matches so far, and the z value of the gap."""
     night = is_night("game_start_time")
     counts = {
         "night_matches": F.count_if(night),
@@ -48,6 +48,7 @@ def surrender_trend(matches: DataFrame) -> DataFrame:
         "night_surrenders": F.count_if(night & F.col("surrender")),
         "day_surrenders": F.count_if(~night & F.col("surrender")),
     }
+    z_value = two_proportion_z(*map(F.col, ("night_surrenders", "night_matches", "day_surrenders", "day_matches")))
     # The window sees one row per date.
     by_date = Window.orderBy("day")
     return (
@@ -63,7 +64,7 @@ def surrender_trend(matches: DataFrame) -> DataFrame:
             "day_matches",
             F.try_divide("night_surrenders", "night_matches").alias("night_rate"),
             F.try_divide("day_surrenders", "day_matches").alias("day_rate"),
-            two_proportion_z(*map(F.col, ("night_surrenders", "night_matches", "day_surrenders", "day_matches"))).alias("z_value"),
+            z_value.alias("z_value"),
         )
     )
 
@@ -75,4 +76,4 @@ def night_vs_day_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_effect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow day by day whether the higher surrender rate of night games holds up."""
-    return surrender_trend(load_matches(spark, data_dir))
+    return surrender_trend(load_matches(spark, data_dir, by_match=True))

@@ -11,6 +11,7 @@ WITH games AS (
     GROUP BY game_date
 )
 SELECT * EXCLUDE (pooled),
-    (night_rate - day_rate)
-        / nullif(sqrt(pooled * (1 - pooled) * (1 / nullif(night_matches, 0) + 1 / nullif(day_matches, 0))), 0) AS z_value
+    (night_rate - day_rate) / nullif(
+        sqrt(pooled * (1 - pooled) * (1 / nullif(night_matches, 0) + 1 / nullif(day_matches, 0))), 0
+    ) AS z_value
 FROM totals

@@ -24,13 +24,15 @@ def rank_hours(matches: DataFrame) -> DataFrame:
         "short_matches": F.count_if(is_short()),
         "spoilt": F.count_if(is_spoilt()),
     }
-    by_length = materialize(whole_matches(matches).groupBy(start_hour(), "duration_min").agg(*(n.alias(name) for name, n in counts.items())))
+    lengths = whole_matches(matches).groupBy(start_hour(), "duration_min")
+    by_length = materialize(lengths.agg(*(count.alias(name) for name, count in counts.items())))
+    middles = medians(by_length, ["game_start_hour"], "duration_min", "median_length", weight="matches")
     # From here on there are at most 24 rows.
     return (
         by_length.groupBy("game_start_hour")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("spoilt_share", F.col("spoilt") / F.col("matches"))
-        .join(F.broadcast(medians(by_length, ["game_start_hour"], "duration_min", "median_length", weight="matches")), "game_start_hour")
+        .join(F.broadcast(middles.drop("rows_in_group")), "game_start_hour")
         .withColumn("hour_rank", F.rank().over(Window.orderBy("spoilt_share")).cast("long"))
     )
 
@@ -41,7 +43,8 @@ def rank_stability(matches: DataFrame, resamples: int = 10_000, seed: int = 0) -
     Drawing an hour's matches with replacement gives a binomial number of spoilt ones, so the
     resamples are drawn from each hour's two counts and cost the same for any amount of data.
     """
-    hours = whole_matches(matches).groupBy(start_hour()).agg(F.count("*").alias("matches"), F.count_if(is_spoilt()).alias("spoilt"))
+    counts = F.count("*").alias("matches"), F.count_if(is_spoilt()).alias("spoilt")
+    hours = whole_matches(matches).groupBy(start_hour()).agg(*counts)
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +62,8 @@ def rank_stability(matches: DataFrame, resamples: int = 10_000, seed: int = 0) -
     return (
         hours.mapInArrow(resample, f"{hours.schema.toDDL()}, shares array<double>")
         .select(*hours.columns, F.posexplode("shares").alias("draw", "share"))
-        .withColumns({"best": F.col("share") == F.min("share").over(draw), "worst": F.col("share") == F.max("share").over(draw)})
+        .withColumn("best", F.col("share") == F.min("share").over(draw))
+        .withColumn("worst", F.col("share") == F.max("share").over(draw))
         .withColumns({"best": credit("best"), "worst": credit("worst")})
         .groupBy(*hours.columns)
         .agg(F.avg("best").alias("chance_best"), F.avg("worst").alias("chance_worst"))
@@ -68,9 +72,9 @@ def rank_stability(matches: DataFrame, resamples: int = 10_000, seed: int = 0) -
 
 def best_hours_to_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hours of the day by how often their matches are spoilt by a surrender or an early end."""
-    return rank_hours(load_matches(spark, data_dir))
+    return rank_hours(load_matches(spark, data_dir, by_match=True))
 
 
 def hour_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how certain it is that an hour is the best or the worst time to play."""
-    return rank_stability(load_matches(spark, data_dir))
+    return rank_stability(load_matches(spark, data_dir, by_match=True))

@@ -21,17 +21,18 @@ def heatmap(matches: DataFrame, time_zones: Sequence[str] = TIME_ZONES) -> DataF
     """Matches, their mean length and surrender rate in all 168 hours of the week (Monday is 1), in each time zone."""
     zones = F.explode(F.lit(list(time_zones))).alias("time_zone")
     local = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "game_start_time")
-    played = (
-        whole_matches(matches)
-        .select("*", zones)
-        .select("time_zone", (F.weekday(date_of(local)) + 1).alias("weekday"), hour_of_day(local).alias("local_hour"), "duration_min", "surrender")
-    )
+    cell = "time_zone", (F.weekday(date_of(local)) + 1).alias("weekday"), hour_of_day(local).alias("local_hour")
+    played = whole_matches(matches).select("*", zones).select(*cell, "duration_min", "surrender")
     week = matches.sparkSession.range(7 * 24, numPartitions=1)
     cells = week.select(zones, (F.floor(F.col("id") / 24) + 1).alias("weekday"), (F.col("id") % 24).alias("local_hour"))
     return (
         played.unionByName(cells, allowMissingColumns=True)
         .groupBy(*cells.columns)
-        .agg(F.count("duration_min").alias("matches"), F.avg("duration_min").alias("avg_game_length"), share("surrender").alias("surrender_rate"))
+        .agg(
+            F.count("duration_min").alias("matches"),
+            F.avg("duration_min").alias("avg_game_length"),
+            share("surrender").alias("surrender_rate"),
+        )
     )
 
 
@@ -71,9 +72,9 @@ def concurrency(matches: DataFrame) -> DataFrame:
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give match volume and quality by weekday and hour, in UTC and in players' local time."""
-    return heatmap(load_matches(spark, data_dir))
+    return heatmap(load_matches(spark, data_dir, by_match=True))
 
 
 def concurrent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every clock hour how many matches were under way and the most that ran at once."""
-    return concurrency(load_matches(spark, data_dir))
+    return concurrency(load_matches(spark, data_dir, by_match=True))

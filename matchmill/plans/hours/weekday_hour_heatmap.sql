@@ -2,7 +2,8 @@
 WITH zones(time_zone, winter_offset, summer_offset) AS (
     VALUES ('UTC', 0, 0), ('Europe/London', 0, 1), ('Europe/Berlin', 1, 2)
 ), seasons AS (
-    SELECT *, make_timestamp(year(started), 3, 31, 1, 0, 0) AS march, make_timestamp(year(started), 10, 31, 1, 0, 0) AS october,
+    SELECT *, make_timestamp(year(started), 3, 31, 1, 0, 0) AS march,
+        make_timestamp(year(started), 10, 31, 1, 0, 0) AS october,
         started >= march - to_days(dayofweek(march)) AND started < october - to_days(dayofweek(october)) AS summer
     FROM {{whole_matches}}
 ), placed AS (

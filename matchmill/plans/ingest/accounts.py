@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.blob_names import player_blob_name
@@ -15,62 +15,71 @@ from matchmill.sources.upsert import overwrite_keys
 from matchmill.sources.warehouse import Draft, Warehouse
 
 LADDER_IDENTITY = ["summoner_name", "summoner_id"]
-UNRESOLVED = "none"
+CACHE, BY_NAME, BY_ID, UNRESOLVED = "cache", "name", "id", "none"
 
 
 def entries_of(ladders: DataFrame) -> DataFrame:
     """One row per entry of accepted ladder documents, repeats included."""
-    return ladders.select("run_id", F.explode("document.entries").alias("entry")).select(
+    return ladders.select("run_id", F.explode("document.entries").alias("entry")).selectExpr(
         "run_id",
-        F.col("entry.summonerName").alias("summoner_name"),
-        F.col("entry.summonerId").alias("summoner_id"),
-        F.col("entry.leaguePoints").alias("leaguepoints"),
-        F.col("entry.wins").alias("wins"),
-        F.col("entry.losses").alias("losses"),
+        "entry.summonerName as summoner_name",
+        "entry.summonerId as summoner_id",
+        "entry.leaguePoints as leaguepoints",
+        "entry.wins as wins",
+        "entry.losses as losses",
     )
 
 
-def _account(source: str, lookup_id: Column) -> Column:
-    return F.struct(
-        F.lit(source).alias("source"),
-        F.col("document.puuid").alias("puuid"),
-        F.col("document.summonerLevel").alias("summoner_level"),
-        lookup_id.cast("long").alias("lookup_id"),
-    ).alias(f"_by_{source}")
+def _known_accounts(cached: DataFrame, answers: DataFrame) -> DataFrame:
+    """One account per ``source`` and ``key``: the cached one, or the latest answer."""
+    answers = answers.where(F.col("lookup_by").isin(BY_NAME, BY_ID))
+    latest = first_row(answers, ["lookup_key", "lookup_by"], F.desc("fetched_at"), F.desc("lookup_id"))
+    account = ["document.puuid", "document.summonerLevel as summoner_level"]
+    return latest.selectExpr("lookup_by as source", "lookup_key as key", *account, "lookup_id").unionByName(
+        cached.selectExpr(f"'{CACHE}' as source", "blob_name as key", *account), allowMissingColumns=True
+    )
 
 
-def with_account(entries: DataFrame, cached: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add each entry's ``puuid`` and ``summoner_level``, their ``source`` and its ``lookup_id``.
+def resolve(entries: DataFrame, cached: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each distinct name and id with its ``puuid`` and ``summoner_level``, their ``source`` and its ``lookup_id``.
 
     The cache comes first, then the latest answer for the name, then that for the id. Both
     values always come from the same document. ``cached`` and ``answers`` are accepted rows.
     """
-    latest = first_row(answers, ["lookup_by", "lookup_key"], F.desc("fetched_at"), F.desc("lookup_id"))
-    rows = entries.withColumn("blob_name", player_blob_name(*LADDER_IDENTITY))
-    rows = attach(rows, cached.select("blob_name", _account("cache", F.lit(None))), ["blob_name"], "left")
-    for kind, key in (("name", "summoner_name"), ("id", "summoner_id")):
-        found = latest.where(F.col("lookup_by") == kind)
-        rows = attach(rows, found.select(F.col("lookup_key").alias(key), _account(kind, F.col("lookup_id"))), [key], "left")
-    return (
-        rows.withColumn("account", F.coalesce("_by_cache", "_by_name", "_by_id"))
-        .select(*entries.columns, "account.*")
-        .fillna({"source": UNRESOLVED})
+    keys = {CACHE: player_blob_name(*LADDER_IDENTITY), BY_NAME: F.col("summoner_name"), BY_ID: F.col("summoner_id")}
+    ways = F.posexplode(F.create_map(*(part for source, key in keys.items() for part in (F.lit(source), key))))
+    questions = entries.select(*LADDER_IDENTITY).distinct().select("*", ways.alias("preference", "source", "key"))
+    found = attach(questions, _known_accounts(cached, answers), ["source", "key"], "left")
+    is_missing = F.col("puuid").isNull()
+    return first_row(found, LADDER_IDENTITY, is_missing, "preference").select(
+        *LADDER_IDENTITY,
+        F.when(is_missing, UNRESOLVED).otherwise(F.col("source")).alias("source"),
+        "puuid",
+        "summoner_level",
+        "lookup_id",
     )
 
 
+def resolve_with_cache(draft: Draft, entries: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``resolve`` against the warehouse's cache and unchecked lookups, materialized."""
+    cached = accepted(check_accounts(draft.read(PLAYER_BLOBS)))
+    return materialize(resolve(entries, cached, accepted(check_lookups(lookups))))
+
+
 def cache_accounts(draft: Draft, entries: DataFrame, lookups: DataFrame) -> DataFrame:
     """Resolve each distinct name and id, and put the answers that were needed into the cache.
 
     A new find takes the place of a damaged cache entry. Sound entries stay as they are, and
     a pair that nothing resolves is not cached, so that it is asked for again next time.
     """
-    cached = accepted(check_accounts(draft.read(PLAYER_BLOBS)))
-    pairs = entries.select(*LADDER_IDENTITY).distinct()
-    resolved = materialize(with_account(pairs, cached, accepted(check_lookups(lookups))))
-    finds = resolved.where(F.col("lookup_id").isNotNull()).select(player_blob_name(*LADDER_IDENTITY).alias("blob_name"), "lookup_id")
-    answers = lookups.select("lookup_id", F.col("fetched_at").alias("landed_at"), "payload")
+    resolved = resolve_with_cache(draft, entries, lookups)
     # Names and ids may both hold underscores, so two pairs can share one blob name.
-    blobs = attach(finds.groupBy("blob_name").agg(F.max("lookup_id").alias("lookup_id")), answers, ["lookup_id"])
+    finds = (
+        resolved.where(F.col("lookup_id").isNotNull())
+        .groupBy(player_blob_name(*LADDER_IDENTITY).alias("blob_name"))
+        .agg(F.max("lookup_id").alias("lookup_id"))
+    )
+    blobs = attach(finds, lookups.selectExpr("lookup_id", "fetched_at as landed_at", "payload"), ["lookup_id"])
     overwrite_keys(draft, PLAYER_BLOBS, materialize(blobs.drop("lookup_id")), ["blob_name"])
     return resolved.drop("lookup_id")
 

@@ -10,7 +10,7 @@ from matchmill.plans.ingest.matches import participants_as_landed
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
 from matchmill.plans.marts.matches import write_matches
-from matchmill.sources.tables import COPY_COLUMNS, MATCH_BLOBS, RAW_MATCHES, import_tables, load
+from matchmill.sources.tables import COPY_COLUMNS, MATCH_BLOBS, RAW_MATCHES, load
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
@@ -18,7 +18,7 @@ def _append_unless_loaded(draft: Draft, match_blobs: DataFrame, loaded: DataFram
     """Append the sound blobs that agree with no row of ``loaded``, whose first column is ``match_id``."""
     gate = Gate()
     sound = gate.admit(MATCH_BLOBS, match_blobs).withColumn("match_id", F.col("document.metadata.matchId"))
-    known = restrict(loaded.distinct(), sound, loaded.columns)
+    known = restrict(loaded, sound, loaded.columns).distinct()
     rows = participants_as_landed(sound.join(known, loaded.columns, "left_anti"))
     draft.append(RAW_MATCHES, rows)
     gate.quarantine(draft)
@@ -34,19 +34,26 @@ def backfill(warehouse: Warehouse, match_blobs: DataFrame) -> DataFrame:
 def refresh_from_lake(warehouse: Warehouse, match_blobs: DataFrame) -> None:
     """Append every landed document once, also as a further copy of a known match, and rebuild the match marts."""
     with warehouse.draft() as draft:
-        loaded = draft.read(RAW_MATCHES).where("from_lake").select("match_id", F.col("retrieve_time").alias("landed_at"))
+        loaded = draft.read(RAW_MATCHES).where("from_lake").selectExpr("match_id", "retrieve_time as landed_at")
         _append_unless_loaded(draft, match_blobs, loaded)
     with warehouse.draft() as draft:
         write_game_statistics(draft, write_matches(draft, draft.read(RAW_MATCHES)))
 
 
+def _copy_of_raw_matches(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    with warehouse.draft() as draft:
+        draft.append_unsorted(RAW_MATCHES, load(spark, data_dir, RAW_MATCHES))
+    return warehouse
+
+
 def backfill_unloaded_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover never-loaded matches into a copy of the raw matches table and return their rows."""
-    return backfill(import_tables(Warehouse.scratch(spark), data_dir, RAW_MATCHES), load(spark, data_dir, MATCH_BLOBS))
+    return backfill(_copy_of_raw_matches(spark, data_dir), load(spark, data_dir, MATCH_BLOBS))
 
 
 def landing_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landed matches to a copy of the raw table, rebuild the marts and return the game statistics."""
-    warehouse = import_tables(Warehouse.scratch(spark), data_dir, RAW_MATCHES)
+    warehouse = _copy_of_raw_matches(spark, data_dir)
     refresh_from_lake(warehouse, load(spark, data_dir, MATCH_BLOBS))
     return warehouse.read(GAME_STATISTICS)

@@ -33,7 +33,9 @@ OK, FAILED = "ok", "failed"
 def _log_of(runs: DataFrame, players: DataFrame, listed: DataFrame) -> DataFrame:
     player_counts = players.groupBy("run_id").agg(F.count("*").alias("player_rows"))
     match_counts = listed.groupBy("run_id").agg(
-        F.count("*").alias("match_ids"), F.count("participants").alias("matches_loaded"), F.sum("participants").alias("match_rows")
+        F.count("*").alias("match_ids"),
+        F.count("participants").alias("matches_loaded"),
+        F.sum("participants").alias("match_rows"),
     )
     return (
         runs.select("run_id", "window_start", "window_end")

@@ -18,65 +18,96 @@ from matchmill.functions.clock import timestamp
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach, restrict
 from matchmill.operators.top import first_row
-from matchmill.plans.ingest.accounts import LADDER_IDENTITY, UNRESOLVED, cache_accounts, entries_of, with_account
-from matchmill.plans.ingest.histories import INCOMPLETE_HISTORIES, land_histories, pending_matches, unusable_histories
+from matchmill.plans.ingest import accounts, histories
+from matchmill.plans.ingest.accounts import LADDER_IDENTITY
 from matchmill.plans.ingest.runs import with_window
-from matchmill.sources.documents import accepted, check_accounts, check_histories, check_ladders, check_lookups, succeeded
+from matchmill.sources.documents import accepted, check_histories, check_ladders, check_lookups, succeeded
 from matchmill.sources.service import GameService
-from matchmill.sources.tables import HISTORY_BLOBS, HISTORY_PAGES, LADDER_DOCS, MATCH_BLOBS, PLAYER_BLOBS, SUMMONER_LOOKUPS
-from matchmill.sources.warehouse import Draft, Release, Warehouse
+from matchmill.sources.tables import HISTORY_BLOBS, HISTORY_PAGES, LADDER_DOCS, MATCH_BLOBS, SUMMONER_LOOKUPS
+from matchmill.sources.warehouse import Draft, Warehouse
 
 
 def _answer_id(now: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(now, "url", "answer_number"), 1)
 
 
-def _ladder_entries(release: Release, runs: DataFrame) -> DataFrame:
-    return entries_of(accepted(check_ladders(restrict(release.read(LADDER_DOCS), runs, ["run_id"]))))
-
-
-def _fetch_ladders(draft: Draft, service: GameService, runs: DataFrame, now: Column) -> DataFrame:
-    without_ladder = runs.join(_ladder_entries(draft, runs).select("run_id").distinct(), "run_id", "left_anti")
-    answers = service.get(without_ladder.select("run_id", service.ladder_url("leauge", "queue")))
-    draft.append(LADDER_DOCS, answers.withColumn("doc_id", _answer_id(now)))
-    return answers
-
-
-def _fetch_accounts(draft: Draft, service: GameService, entries: DataFrame, now: Column) -> DataFrame:
-    """Ask by name for the entries that nothing resolves, then by id for those that are left."""
-    unresolved = entries.select(*LADDER_IDENTITY).distinct()
-    cached = accepted(check_accounts(draft.read(PLAYER_BLOBS)))
-    all_answers = []
-    for kind, key, url in (("name", "summoner_name", service.account_by_name_url), ("id", "summoner_id", service.account_by_id_url)):
-        accounts = with_account(unresolved, cached, accepted(check_lookups(draft.read(SUMMONER_LOOKUPS))))
-        unresolved = materialize(accounts.where(F.col("source") == UNRESOLVED).select(*LADDER_IDENTITY))
-        answers = service.get(unresolved.select(F.lit(kind).alias("lookup_by"), F.col(key).alias("lookup_key"), url(key)).distinct())
-        draft.append(SUMMONER_LOOKUPS, answers.withColumns({"lookup_id": _answer_id(now), "fetched_at": now}))
-        all_answers.append(answers)
-    return reduce(DataFrame.union, all_answers)
-
-
-def _fetch_histories(draft: Draft, service: GameService, needed: DataFrame, now: Column) -> DataFrame:
-    landed = restrict(draft.read(HISTORY_BLOBS), needed, ["blob_name"])
-    missing = unusable_histories(needed, landed.join(draft.read(INCOMPLETE_HISTORIES), "blob_name", "left_anti"))
-    request = ["puuid", "match_type", "start_time", "end_time"]
-    answers = service.get(missing.select(*request, service.history_url(*request)), paged=True)
-    pages = check_histories(answers).withColumns({"page_id": _answer_id(now), "fetched_at": now, "match_ids": F.col("document")})
-    draft.append(HISTORY_PAGES, pages)
-    land_histories(draft, pages)
-    return answers
+def _members(ladder_docs: DataFrame) -> DataFrame:
+    return materialize(accounts.entries_of(accepted(check_ladders(ladder_docs))).select("run_id", *LADDER_IDENTITY))
+
+
+class _Fetch:
+    """The four steps of one fetch job, and the outcomes of their calls."""
+
+    def __init__(self, service: GameService, fetched_at: datetime):
+        self._service, self._now = service, timestamp(fetched_at)
+        self._outcomes: list[DataFrame] = []
+
+    def ladders(self, draft: Draft, runs: DataFrame) -> DataFrame:
+        """Fetch the ladder of each run that has no usable one. Returns all the runs' ladder members."""
+        landed = _members(restrict(draft.read(LADDER_DOCS), runs, ["run_id"]))
+        without_ladder = runs.join(landed.select("run_id").distinct(), "run_id", "left_anti")
+        answers = self._get("ladder", without_ladder.select("run_id", self._service.ladder_url("leauge", "queue")))
+        draft.append(LADDER_DOCS, answers.withColumn("doc_id", _answer_id(self._now)))
+        return landed.union(_members(answers))
+
+    def accounts(self, draft: Draft, members: DataFrame) -> DataFrame:
+        """Ask by name for the members that nothing resolves, then by id. Returns each ``run_id`` with its puuids."""
+        known = accounts.resolve_with_cache(draft, members, draft.read(SUMMONER_LOOKUPS))
+        unknown = known.where(F.col("source") == accounts.UNRESOLVED)
+        by_name = self._look_up(unknown, accounts.BY_NAME, "summoner_name")
+        found = accepted(check_lookups(by_name)).selectExpr("lookup_key as summoner_name")
+        by_id = self._look_up(attach(unknown, found, ["summoner_name"], "left_anti"), accounts.BY_ID, "summoner_id")
+        draft.append(SUMMONER_LOOKUPS, by_name.union(by_id))
+        resolved = accounts.cache_accounts(draft, known, draft.read(SUMMONER_LOOKUPS))
+        puuids = resolved.select(*LADDER_IDENTITY, "puuid").dropna()
+        return attach(members, puuids, LADDER_IDENTITY).select("run_id", "puuid")
+
+    def histories(self, draft: Draft, needed: DataFrame) -> None:
+        """Fetch the needed histories that are absent, malformed or marked as incomplete."""
+        landed = restrict(draft.read(HISTORY_BLOBS), needed, ["blob_name"])
+        complete = landed.join(draft.read(histories.INCOMPLETE_HISTORIES), "blob_name", "left_anti")
+        missing = histories.unusable_histories(needed, complete).select(*histories.REQUEST)
+        answers = self._get("history", missing.select("*", self._service.history_url(*histories.REQUEST)), paged=True)
+        pages = check_histories(answers).withColumns(
+            {"page_id": _answer_id(self._now), "fetched_at": self._now, "match_ids": F.col("document")}
+        )
+        draft.append(HISTORY_PAGES, pages)
+        histories.land_histories(draft, pages)
+
+    def matches(self, draft: Draft, needed: DataFrame) -> None:
+        """Fetch the matches that the needed histories list and that have no blob."""
+        listing = restrict(draft.read(HISTORY_BLOBS), needed, ["blob_name"])
+        pending = histories.pending_matches(listing, draft.read(MATCH_BLOBS))
+        questions = pending.select(match_blob_name("match_id").alias("blob_name"), self._service.match_url("match_id"))
+        draft.append(MATCH_BLOBS, self._get("match", questions).where(succeeded()).withColumn("landed_at", self._now))
+
+    def report(self) -> DataFrame:
+        """The answers so far, counted by ``kind`` of document."""
+        return (
+            reduce(DataFrame.union, self._outcomes)
+            .groupBy("kind")
+            .agg(
+                F.count("*").alias("answers"),
+                F.count_if(succeeded()).alias("succeeded"),
+                F.count_if(~succeeded()).alias("failed"),
+                F.sum("retries").alias("retries"),
+            )
+        )
 
+    def _look_up(self, members: DataFrame, by: str, key: str) -> DataFrame:
+        url = self._service.account_by_name_url if by == accounts.BY_NAME else self._service.account_by_id_url
+        questions = members.select(F.lit(by).alias("lookup_by"), F.col(key).alias("lookup_key"), url(key)).distinct()
+        answers = self._get("account", questions)
+        return answers.withColumns({"lookup_id": _answer_id(self._now), "fetched_at": self._now})
 
-def _fetch_matches(draft: Draft, service: GameService, needed: DataFrame, now: Column) -> DataFrame:
-    pending = pending_matches(restrict(draft.read(HISTORY_BLOBS), needed, ["blob_name"]), draft.read(MATCH_BLOBS))
-    answers = service.get(pending.select(match_blob_name("match_id").alias("blob_name"), service.match_url("match_id")))
-    draft.append(MATCH_BLOBS, answers.where(succeeded()).withColumn("landed_at", now))
-    return answers
+    def _get(self, kind: str, questions: DataFrame, paged: bool = False) -> DataFrame:
+        answers = self._service.get(questions, paged)
+        self._outcomes.append(answers.select(F.lit(kind).alias("kind"), "http_status", "retries"))
+        return answers
 
 
-def _needed_histories(entries: DataFrame, accounts: DataFrame, runs: DataFrame) -> DataFrame:
-    """One request per resolved ladder member and distinct window."""
-    players = attach(entries, accounts.select(*LADDER_IDENTITY, "puuid").dropna(), LADDER_IDENTITY).select("run_id", "puuid")
+def _needed_histories(players: DataFrame, runs: DataFrame) -> DataFrame:
+    """One request per player and distinct window."""
     requests = attach(players, with_window(runs), ["run_id"]).select(
         history_blob_name("puuid", F.lit(RANKED), F.col("window")).alias("blob_name"),
         "puuid",
@@ -84,35 +115,21 @@ def _needed_histories(entries: DataFrame, accounts: DataFrame, runs: DataFrame)
         F.col("window_start").alias("start_time"),
         F.col("window_end").alias("end_time"),
     )
-    return materialize(first_row(requests, ["blob_name"], "start_time", "end_time"))
+    return materialize(first_row(requests, ["puuid", "blob_name"], "start_time", "end_time"))
 
 
 def fetch_missing(warehouse: Warehouse, service: GameService, runs: DataFrame, fetched_at: datetime) -> DataFrame:
     """Land the documents that the runs need, and report the answers by ``kind`` of document.
 
-    A failed fetch never stops the job and lands no blob that would hide the gap, so the
-    next call asks for it again.
+    A failed fetch never stops the job and hides no gap, so the next call asks for it again.
     """
-    now, answers = timestamp(fetched_at), {}
+    fetch = _Fetch(service, fetched_at)
     with warehouse.draft() as draft:
-        answers["ladder"] = _fetch_ladders(draft, service, runs, now)
+        members = fetch.ladders(draft, runs)
     with warehouse.draft() as draft:
-        entries = materialize(_ladder_entries(draft, runs).select("run_id", *LADDER_IDENTITY))
-        answers["account"] = _fetch_accounts(draft, service, entries, now)
-        needed = _needed_histories(entries, cache_accounts(draft, entries, draft.read(SUMMONER_LOOKUPS)), runs)
+        needed = _needed_histories(fetch.accounts(draft, members), runs)
     with warehouse.draft() as draft:
-        answers["history"] = _fetch_histories(draft, service, needed, now)
+        fetch.histories(draft, needed)
     with warehouse.draft() as draft:
-        answers["match"] = _fetch_matches(draft, service, needed, now)
-
-    outcomes = (rows.select(F.lit(kind).alias("kind"), "http_status", "retries") for kind, rows in answers.items())
-    return (
-        reduce(DataFrame.union, outcomes)
-        .groupBy("kind")
-        .agg(
-            F.count("*").alias("answers"),
-            F.count_if(succeeded()).alias("succeeded"),
-            F.count_if(~succeeded()).alias("failed"),
-            F.sum("retries").alias("retries"),
-        )
-    )
+        fetch.matches(draft, needed)
+    return fetch.report()

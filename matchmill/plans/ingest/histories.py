@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmill.functions.blob_names import RANKED, history_blob_name, match_blob_name, ranked_history_puuid, window_label
+from matchmill.functions.blob_names import (
+    RANKED,
+    history_blob_name,
+    match_blob_name,
+    ranked_history_puuid,
+    window_label,
+)
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach
 from matchmill.operators.top import first_row
@@ -23,7 +29,7 @@ INCOMPLETE_HISTORIES = Table(
     "blob_name string, pages_read bigint",
 )
 
-_REQUEST = ["puuid", "match_type", "start_time", "end_time"]
+REQUEST = ["puuid", "match_type", "start_time", "end_time"]
 
 
 def assemble_histories(pages: DataFrame) -> DataFrame:
@@ -32,49 +38,55 @@ def assemble_histories(pages: DataFrame) -> DataFrame:
     Retries and repeats of a page are reduced to its latest answer before a request's pages
     meet. A history is ``complete`` if it ended on a short page rather than at a gap.
     """
-    answered = succeeded() & F.col("match_ids").isNotNull() & (F.col("page_start") >= 0) & (F.col("page_start") % PAGE_SIZE == 0)
+    offset = F.col("page_start")
+    answered = succeeded() & F.col("match_ids").isNotNull() & (offset >= 0) & (offset % PAGE_SIZE == 0)
     # All of a request's unusable rows collapse into one without a page, which keeps the request in the result.
     answers = pages.select(
-        *_REQUEST,
+        *REQUEST,
         "fetched_at",
         "page_id",
-        F.when(answered, (F.col("page_start") / PAGE_SIZE).cast("long")).alias("page"),
+        F.when(answered, (offset / PAGE_SIZE).cast("long")).alias("page"),
         F.when(answered, F.col("match_ids")).alias("ids"),
     )
-    latest = first_row(answers, [*_REQUEST, "page"], F.desc("fetched_at"), F.desc("page_id"))
+    latest = first_row(answers, [*REQUEST, "page"], F.desc("fetched_at"), F.desc("page_id"))
 
     is_short = F.array_size("ids") < PAGE_SIZE
-    earlier = Window.partitionBy(*_REQUEST).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*REQUEST).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     # Page n is reached exactly if n full pages come before it.
     reached = F.col("page") == F.count_if(~is_short).over(earlier)
+    pages_in_order = F.sort_array(F.collect_list(F.when(F.col("reached"), F.struct("page", "ids"))))
     return (
         latest.withColumn("reached", reached)
-        .groupBy(*_REQUEST)
+        .groupBy(*REQUEST)
         .agg(
             history_blob_name("puuid", "match_type", window_label("start_time", "end_time")).alias("blob_name"),
             F.count_if("reached").alias("pages_read"),
             (F.count_if(F.col("reached") & is_short) > 0).alias("complete"),
-            F.flatten(F.sort_array(F.collect_list(F.when(F.col("reached"), F.struct("page", "ids"))))["ids"]).alias("match_ids"),
+            F.flatten(pages_in_order["ids"]).alias("match_ids"),
             F.max("fetched_at").alias("landed_at"),
         )
     )
 
 
 def land_histories(draft: Draft, pages: DataFrame) -> DataFrame:
-    """Land the histories in ``pages`` as JSON lists under their names, mark the incomplete ones, and return them all."""
+    """Land the histories in ``pages`` as JSON lists under their names, mark the incomplete ones, and return all."""
     histories = materialize(assemble_histories(pages))
     # Windows that differ only by fractions of a second share a name; the fullest history gets it.
-    best = first_row(histories, ["blob_name"], F.desc("complete"), F.desc("pages_read"), F.desc("end_time"), "start_time")
-    best = materialize(best.select("blob_name", "landed_at", F.to_json("match_ids").alias("payload"), "complete", "pages_read"))
-    overwrite_keys(draft, HISTORY_BLOBS, best.drop("complete", "pages_read"), ["blob_name"])
+    fullest_first = F.desc("complete"), F.desc("pages_read"), F.desc("end_time"), "start_time"
+    best = first_row(histories, ["blob_name"], *fullest_first).withColumn("payload", F.to_json("match_ids"))
+    best = materialize(best.select(*HISTORY_BLOBS.columns, "complete", "pages_read"))
+    overwrite_keys(draft, HISTORY_BLOBS, best.select(*HISTORY_BLOBS.columns), ["blob_name"])
     still_marked = draft.read(INCOMPLETE_HISTORIES).join(best, "blob_name", "left_anti")
-    draft.replace(INCOMPLETE_HISTORIES, still_marked.union(best.where(~F.col("complete")).select("blob_name", "pages_read")))
+    newly_marked = best.where(~F.col("complete")).select(*INCOMPLETE_HISTORIES.columns)
+    draft.replace(INCOMPLETE_HISTORIES, still_marked.union(newly_marked).hint("rebalance"))
     return histories.drop("landed_at")
 
 
 def listings(history_blobs: DataFrame) -> DataFrame:
     """One row per usable ranked history and distinct id in it: ``match_id``, ``puuid`` and ``listed_at``."""
-    ranked = history_blobs.withColumn("puuid", ranked_history_puuid("blob_name")).where(F.col("puuid").isNotNull())
+    # Most histories are empty, and are passed over without being parsed.
+    filled = history_blobs.where(F.col("payload") != "[]")
+    ranked = filled.withColumn("puuid", ranked_history_puuid("blob_name")).where(F.col("puuid") != "")
     return accepted(check_histories(ranked)).select(
         F.explode(F.array_distinct("document")).alias("match_id"), "puuid", F.col("landed_at").alias("listed_at")
     )
@@ -85,7 +97,11 @@ def pending_matches(history_blobs: DataFrame, match_blobs: DataFrame) -> DataFra
     return (
         listings(history_blobs)
         .groupBy("match_id")
-        .agg(F.countDistinct("puuid").alias("players"), F.count("*").alias("histories"), F.min("listed_at").alias("first_listed_at"))
+        .agg(
+            F.countDistinct("puuid").alias("players"),
+            F.count("*").alias("histories"),
+            F.min("listed_at").alias("first_listed_at"),
+        )
         .join(match_blobs, F.col("blob_name") == match_blob_name("match_id"), "left_anti")
     )
 
@@ -118,7 +134,8 @@ def histories_of_open_runs(runs: DataFrame, raw_players: DataFrame) -> DataFrame
     )
     members = raw_players.select(*snapshot, F.col("summonerpuuid").alias("puuid"))
     name = history_blob_name("puuid", F.lit(RANKED), F.col("window")).alias("blob_name")
-    return attach(members, open_runs, snapshot).select("run_id", "puuid", "window").distinct().select("run_id", "puuid", name)
+    players = attach(members, open_runs, snapshot).select("run_id", "puuid", "window").distinct()
+    return players.select("run_id", "puuid", name)
 
 
 def land_match_histories(spark: SparkSession, data_dir: str) -> DataFrame:

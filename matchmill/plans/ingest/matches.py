@@ -61,7 +61,7 @@ def participants_of(loads: DataFrame) -> DataFrame:
 
 def participants_as_landed(sound_blobs: DataFrame) -> DataFrame:
     """Raw rows for documents that are loaded outside any run; they count as retrieved when they landed."""
-    return participants_of(sound_blobs.withColumns({"retrieve_time": F.col("landed_at"), "run_id": F.lit(None).cast("long")}))
+    return participants_of(sound_blobs.selectExpr("document", "landed_at as retrieve_time", "bigint(null) as run_id"))
 
 
 def load_listed_matches(draft: Draft, gate: Gate, lake: Lake, wanted_histories: DataFrame) -> DataFrame:
@@ -94,14 +94,17 @@ def landed_histories_of(puuids: DataFrame, runs: DataFrame, history_blobs: DataF
     Found by taking the existing names apart, not by pairing every player with every run.
     """
     names = history_blobs.select(
-        "blob_name", ranked_history_puuid("blob_name").alias("puuid"), ranked_history_window("blob_name").alias("window")
+        "blob_name",
+        ranked_history_puuid("blob_name").alias("puuid"),
+        ranked_history_window("blob_name").alias("window"),
     )
     windows = with_window(runs).select("run_id", "run_time", "window")
-    return attach(attach(names, puuids.toDF("puuid").distinct(), ["puuid"], "left_semi"), windows, ["window"])
+    own_names = attach(names, puuids.toDF("puuid").distinct(), ["puuid"], "left_semi")
+    return attach(own_names, windows, ["window"])
 
 
 def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the matches of the latest ladder's players in every run's window to a new raw table, and return its rows."""
+    """Append the matches of the latest ladder's players in every run's window to a new raw table, and return it."""
     warehouse, gate, lake = Warehouse.scratch(spark), Gate(), Lake.at(spark, data_dir)
     players = latest_snapshot(spark, data_dir).select("summonerpuuid")
     wanted = landed_histories_of(players, load(spark, data_dir, INGEST_RUNS), lake.history_blobs)

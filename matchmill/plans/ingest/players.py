@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach, restrict
-from matchmill.plans.ingest.accounts import entries_of, with_account
+from matchmill.plans.ingest.accounts import LADDER_IDENTITY, entries_of, resolve
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.sources.layout import Table
@@ -23,13 +23,10 @@ ENTRY_RESOLUTION = Table(
 
 def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataFrame:
     """Append the runs' ladder entries that have an account. Returns those rows with their ``run_id``."""
-    entries = materialize(
-        with_account(
-            entries_of(gate.admit(LADDER_DOCS, restrict(lake.ladder_docs, runs, ["run_id"]))),
-            gate.admit(PLAYER_BLOBS, lake.player_blobs),
-            gate.admit(SUMMONER_LOOKUPS, lake.summoner_lookups),
-        )
-    )
+    entries = entries_of(gate.admit(LADDER_DOCS, restrict(lake.ladder_docs, runs, ["run_id"])))
+    cached, answers = gate.admit(PLAYER_BLOBS, lake.player_blobs), gate.admit(SUMMONER_LOOKUPS, lake.summoner_lookups)
+    accounts = resolve(entries, cached, answers).select(*LADDER_IDENTITY, "puuid", "summoner_level")
+    entries = materialize(attach(entries, accounts, LADDER_IDENTITY, "left"))
     games = F.try_add("wins", "losses")
     resolved = entries.where(F.col("puuid").isNotNull())
     snapshots = attach(resolved, runs.select("run_id", "leauge", "queue", "run_time"), ["run_id"]).select(
@@ -48,7 +45,8 @@ def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataF
         F.col("run_time").alias("retrivetime"),
     )
     draft.append(RAW_PLAYERS, snapshots)
-    draft.append(ENTRY_RESOLUTION, entries.groupBy("run_id").agg(F.count("*").alias("entries"), F.count("puuid").alias("resolved")))
+    counts = F.count("*").alias("entries"), F.count("puuid").alias("resolved")
+    draft.append(ENTRY_RESOLUTION, entries.groupBy("run_id").agg(*counts))
     return snapshots
 
 

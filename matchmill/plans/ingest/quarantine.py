@@ -67,8 +67,9 @@ class Gate:
         rejected = self._rejected
         if draft.has(QUARANTINE):
             arrival = F.to_json(F.struct("source", "document_key", "landed_at")).alias("arrival")
-            rejected = attach(rejected.select("*", arrival), draft.read(QUARANTINE).select(arrival), ["arrival"], "left_anti")
-        draft.append(QUARANTINE, rejected)
+            set_aside = draft.read(QUARANTINE).select(arrival)
+            rejected = attach(rejected.select("*", arrival), set_aside, ["arrival"], "left_anti")
+        draft.append(QUARANTINE, rejected.hint("rebalance"))
 
 
 def sort_match_blobs(warehouse: Warehouse, match_blobs: DataFrame) -> None:

@@ -20,14 +20,16 @@ def expire_blobs(warehouse: Warehouse, run_time: datetime, max_age: timedelta =
     """Take blobs that are ``max_age`` old or older out of the lake, and count what went and stays per table and day.
 
     Days before the cutoff are dropped whole and only the cutoff's own day is rewritten.
-    ``Warehouse.unlisted_folders`` then names the folders whose space can be reclaimed.
+    Their files are deleted if this same ``warehouse`` object wrote them. All others are left to
+    the storage's owner, for whom ``Warehouse.unlisted_folders`` names them.
     """
     cutoff = as_utc(run_time) - max_age
     cutoff_day = cutoff.date().isoformat()
     expired = F.col("landed_at") <= timestamp(cutoff)
     size = F.coalesce(F.octet_length("payload"), F.lit(0))
     with warehouse.draft() as draft:
-        blobs = reduce(DataFrame.union, (draft.read(table).withColumn("source", F.lit(export_name(table))) for table in BLOB_TABLES))
+        sources = (draft.read(table).withColumn("source", F.lit(export_name(table))) for table in BLOB_TABLES)
+        blobs = reduce(DataFrame.union, sources)
         report = materialize(
             blobs.groupBy("source", date_of("landed_at").alias("landed_date")).agg(
                 F.count_if(expired).alias("blobs_removed"),
@@ -39,6 +41,8 @@ def expire_blobs(warehouse: Warehouse, run_time: datetime, max_age: timedelta =
         for table in BLOB_TABLES:
             if old_days := {day for day in draft.partitions(table) if day <= cutoff_day}:
                 draft.replace(table, draft.read(table, {cutoff_day}).where(~expired), old_days)
+    for table in BLOB_TABLES:
+        warehouse.delete_own_unlisted(table)
     return report
 
 

@@ -17,7 +17,7 @@ def _members(raw_players: DataFrame, *columns: str) -> DataFrame:
 
 
 def _own_snapshots() -> WindowSpec:
-    return Window.partitionBy(*MEMBER).orderBy("retrivetime")
+    return Window.partitionBy("summonerid", *LADDER).orderBy("retrivetime")
 
 
 def _snapshots_since_last_seen() -> Column:
@@ -69,6 +69,7 @@ def spells(raw_players: DataFrame) -> DataFrame:
 def turnover(raw_players: DataFrame) -> DataFrame:
     """Per snapshot: its size, its points, who joined, returned and left, and the accounts that it lists twice."""
     members = materialize(_members(raw_players, "summonerpuuid").drop("next_snapshot"))
+    in_order = Window.partitionBy(*LADDER).orderBy("retrivetime")
     counts = (
         members.withColumn("absence", _snapshots_since_last_seen())
         .groupBy(*SNAPSHOT)
@@ -80,13 +81,15 @@ def turnover(raw_players: DataFrame) -> DataFrame:
             F.count_if(F.col("absence") > 1).alias("returners"),
             F.count_if(F.col("absence") == 1).alias("stayers"),
         )
-        .withColumn("leavers", F.lag("members", 1, 0).over(Window.partitionBy(*LADDER).orderBy("retrivetime")) - F.col("stayers"))
+        .withColumn("leavers", F.lag("members", 1, 0).over(in_order) - F.col("stayers"))
     )
-    shared = members.groupBy(*SNAPSHOT, "summonerpuuid").count().groupBy(*SNAPSHOT).agg(F.count_if(F.col("count") > 1).alias("shared_puuids"))
+    holders = members.groupBy(*SNAPSHOT, "summonerpuuid").count()
+    shared = holders.groupBy(*SNAPSHOT).agg(F.count_if(F.col("count") > 1).alias("shared_puuids"))
+    points = "cutoff_points", "top_points", "median_points"
     return (
         counts.join(medians(members, SNAPSHOT, "leaguepoints", "median_points"), SNAPSHOT)
         .join(shared, SNAPSHOT)
-        .select(*SNAPSHOT, "members", "cutoff_points", "top_points", "median_points", "newcomers", "returners", "leavers", "shared_puuids")
+        .select(*SNAPSHOT, "members", *points, "newcomers", "returners", "leavers", "shared_puuids")
     )
 
 

@@ -9,8 +9,10 @@ WITH members AS (
     GROUP BY leauge, queue, summonerid, stay
 )
 SELECT leauge, queue, summonerid, first_seen, last_seen,
-    (SELECT min(retrivetime) FROM raw_players p WHERE p.leauge = s.leauge AND p.queue = s.queue AND retrivetime > last_seen)
-        AS left_at,
+    (
+        SELECT min(retrivetime) FROM raw_players p
+        WHERE p.leauge = s.leauge AND p.queue = s.queue AND retrivetime > last_seen
+    ) AS left_at,
     row_number() OVER (PARTITION BY leauge, queue, summonerid ORDER BY first_seen) AS spell_number,
     snapshots, entry_points, peak_points
 FROM spells s

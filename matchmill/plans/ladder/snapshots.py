@@ -28,4 +28,6 @@ def snapshot_calendar(raw_players: DataFrame) -> DataFrame:
     """One row per snapshot with its ``snapshot_number`` on its ladder and the time of the ``next_snapshot``."""
     in_order = Window.partitionBy(*LADDER).orderBy("retrivetime")
     snapshots = raw_players.select(*SNAPSHOT).distinct()
-    return snapshots.withColumns({"snapshot_number": F.row_number().over(in_order), "next_snapshot": F.lead("retrivetime").over(in_order)})
+    return snapshots.withColumns(
+        {"snapshot_number": F.row_number().over(in_order), "next_snapshot": F.lead("retrivetime").over(in_order)}
+    )

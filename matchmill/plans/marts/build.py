@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
 from matchmill.plans.marts.matches import MATCHES, write_matches
-from matchmill.plans.marts.players import PLAYERS, write_players
+from matchmill.plans.marts.players import PLAYERS, latest_snapshot, write_players
 from matchmill.sources.catalog import publish_views
-from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS, load
+from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.warehouse import Warehouse
 
 # Each mart with the column whose sum is compared from one build to the next.
@@ -20,16 +20,18 @@ _CONTROL_COLUMNS = {MATCHES: "kills", PLAYERS: "lp", GAME_STATISTICS: "games_pla
 MARTS = tuple(_CONTROL_COLUMNS)
 
 
-def build_marts(warehouse: Warehouse, raw_matches: DataFrame, raw_players: DataFrame, database: str | None = None) -> DataFrame:
+def build_marts(
+    warehouse: Warehouse, raw_matches: DataFrame, snapshot: DataFrame, database: str | None = None
+) -> DataFrame:
     """Replace the three marts, and report each one's ``row_count`` and ``control_total``.
 
-    The matches mart is written first and the other two read it. All three are published
-    together, so the dashboard never sees half a build. With ``database`` they also become
-    views of that name in Spark's catalog.
+    ``snapshot`` is the latest load of the raw players. The matches mart is written first and the
+    other two read it. All three are published together, so the dashboard never sees half a
+    build. With ``database`` they also become views in that database of Spark's catalog.
     """
     with warehouse.draft() as draft:
         matches = write_matches(draft, raw_matches)
-        write_players(draft, raw_players, matches)
+        write_players(draft, snapshot, matches)
         write_game_statistics(draft, matches)
     if database:
         publish_views(draft, database, MARTS)
@@ -46,5 +48,5 @@ def build_marts(warehouse: Warehouse, raw_matches: DataFrame, raw_players: DataF
 
 def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all three marts in a new warehouse and catalog database, and report on each."""
-    raw = load(spark, data_dir, RAW_MATCHES), load(spark, data_dir, RAW_PLAYERS)
+    raw = load(spark, data_dir, RAW_MATCHES), latest_snapshot(spark, data_dir)
     return build_marts(Warehouse.scratch(spark), *raw, database=f"marts_{uuid.uuid4().hex[:12]}")

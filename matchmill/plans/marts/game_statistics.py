@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.game import RATES, per_minute, start_hour
 from matchmill.operators.checkpoints import materialize
-from matchmill.plans.marts.matches import kept_rows, load_matches
+from matchmill.plans.marts.matches import kept_rows, load_matches, partitioned_by_match
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.warehouse import Draft, Warehouse
@@ -25,7 +25,8 @@ _INPUTS = ["match_id", "game_start_time", "lane", "kills", "deaths", "assits", "
 def averaged_measures() -> dict[str, Column]:
     """The mart's averages, each with the value per row that it is the mean of."""
     plain = {"avg_kills": "kills", "avg_deaths": "deaths", "avg_assists": "assits", "avg_game_length": "duration_min"}
-    return {name: F.col(column) for name, column in plain.items()} | {f"avg_{rate}": per_minute(counter) for rate, counter in RATES.items()}
+    rates = {f"avg_{rate}": per_minute(counter) for rate, counter in RATES.items()}
+    return {name: F.col(column) for name, column in plain.items()} | rates
 
 
 def matches_per_hour(matches: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def matches_per_hour(matches: DataFrame) -> DataFrame:
 
 def game_statistics(matches: DataFrame) -> DataFrame:
     """The mart's rows. Rates are means of each row's own rate, and games of no length have none."""
-    averages = matches.groupBy(start_hour(), "lane").agg(*(F.avg(value).alias(name) for name, value in averaged_measures().items()))
+    means = (F.avg(value).alias(name) for name, value in averaged_measures().items())
+    averages = matches.groupBy(start_hour(), "lane").agg(*means)
     # At most 24 rows are broadcast.
     return averages.join(F.broadcast(matches_per_hour(matches)), "game_start_hour")
 
@@ -49,11 +51,12 @@ def write_game_statistics(draft: Draft, matches: DataFrame) -> None:
 def game_statistics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the game statistics mart and return it."""
     warehouse = Warehouse.scratch(spark)
+    matches = kept_rows(partitioned_by_match(load(spark, data_dir, RAW_MATCHES)))
     with warehouse.draft() as draft:
-        write_game_statistics(draft, materialize(kept_rows(load(spark, data_dir, RAW_MATCHES)).select(*_INPUTS)))
+        write_game_statistics(draft, materialize(matches.select(*_INPUTS)))
     return warehouse.read(GAME_STATISTICS)
 
 
 def hourly_match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the matches that start in each hour of the day."""
-    return matches_per_hour(load_matches(spark, data_dir))
+    return matches_per_hour(load_matches(spark, data_dir, by_match=True))

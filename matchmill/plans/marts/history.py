@@ -13,9 +13,9 @@ from matchmill.operators.intervals import with_latest_run
 from matchmill.operators.joins import attach
 from matchmill.operators.top import first_row
 from matchmill.plans.ladder.snapshots import distinct_members
-from matchmill.plans.marts.matches import has_lane, load_matches
+from matchmill.plans.marts.matches import has_lane, load_matches, newest_first
 from matchmill.plans.marts.players import choices, favourite
-from matchmill.sources.tables import PARTICIPANT_KEY, RAW_MATCHES, RAW_PLAYERS, load
+from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS, load
 
 _CELL = ["game_start_hour", "lane"]
 
@@ -29,8 +29,9 @@ def statistics_by_load_date(raw_matches: DataFrame) -> DataFrame:
     copies = raw_matches.withColumn("day", day_number("retrieve_time"))
     load_days, span = materialize_with(copies.select("day").distinct(), last=F.max("day"))
     # At most one copy per day is left of a participant, however often it was loaded.
-    versions = first_row(copies.where(has_lane()), [*PARTICIPANT_KEY, "day"], F.desc("retrieve_time"))
-    versions = versions.withColumn("replaced_on", F.lead("day").over(Window.partitionBy(*PARTICIPANT_KEY).orderBy("day")))
+    participant = ["match_id", "summoner_puuid"]
+    versions = first_row(copies.where(has_lane()), [*participant, "day"], *newest_first(copies))
+    versions = versions.withColumn("replaced_on", F.lead("day").over(Window.partitionBy(*participant).orderBy("day")))
 
     sums = {
         "player_rows": F.count("*"),
@@ -80,9 +81,10 @@ def players_by_snapshot(raw_players: DataFrame, matches: DataFrame) -> DataFrame
     # A snapshot has no facet and so sorts before the games of the stretch that it opens.
     timeline = played.unionByName(members.select("puuid", "retrivetime").distinct(), allowMissingColumns=True)
     so_far = Window.partitionBy("puuid").orderBy("retrivetime", "facet").rowsBetween(Window.unboundedPreceding, 0)
+    same_choice_so_far = Window.partitionBy("puuid", "facet", "choice").orderBy("retrivetime")
     figures = (
         timeline.repartition("puuid")
-        .withColumn("games", F.sum("new_games").over(Window.partitionBy("puuid", "facet", "choice").orderBy("retrivetime")))
+        .withColumn("games", F.sum("new_games").over(same_choice_so_far))
         .select(
             "puuid",
             "retrivetime",
@@ -93,7 +95,11 @@ def players_by_snapshot(raw_players: DataFrame, matches: DataFrame) -> DataFrame
         )
         .where(F.col("facet").isNull() & (F.col("games") > 0))
         .selectExpr(
-            "puuid", "retrivetime", "games", "lane.value as lane", "champion.value as champion",
+            "puuid",
+            "retrivetime",
+            "games",
+            "lane.value as lane",
+            "champion.value as champion",
             "-champion.shortfall as games_played_with_champion",
         )
     )

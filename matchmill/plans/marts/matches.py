@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.clock import as_utc, timestamp
+from matchmill.operators.hot_keys import find_hot_keys
 from matchmill.operators.top import first_row
 from matchmill.sources.layout import Table, by_hour
-from matchmill.sources.tables import PARTICIPANT_COLUMNS, PARTICIPANT_KEY, PARTICIPANT_SCHEMA, RAW_MATCHES, load
+from matchmill.sources.tables import PARTICIPANT_COLUMNS, PARTICIPANT_SCHEMA, RAW_MATCHES, load
 from matchmill.sources.warehouse import Draft, Warehouse
 
 MATCHES = Table(
@@ -33,9 +34,15 @@ def newest_first(copies: DataFrame) -> list[Column]:
     return [F.desc(column) for column in ("retrieve_time", "from_lake") if column in copies.columns]
 
 
+def first_copies(copies: DataFrame, *order: Column | str) -> DataFrame:
+    """One copy per player and match: the first in the given order."""
+    # Loads arrive nearly in the order of their match ids, which makes this sort a cheap one.
+    return first_row(copies, ["match_id", "summoner_puuid"], *order)
+
+
 def latest_copies(copies: DataFrame) -> DataFrame:
     """The newest copy per player and match."""
-    return first_row(copies, PARTICIPANT_KEY, *newest_first(copies))
+    return first_copies(copies, *newest_first(copies))
 
 
 def kept_rows(raw_matches: DataFrame) -> DataFrame:
@@ -43,10 +50,24 @@ def kept_rows(raw_matches: DataFrame) -> DataFrame:
     return latest_copies(raw_matches.where(has_lane())).select(*PARTICIPANT_COLUMNS)
 
 
-def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches mart: as stored if ``data_dir`` is a warehouse that has built it, else derived from the raw rows."""
+def partitioned_by_match(raw_matches: DataFrame) -> DataFrame:
+    """Bring each match's copies together, so that choosing among them and grouping by match share one shuffle.
+
+    If some match is too large for a task, the rows stay as they are and each step reduces them before its own shuffle.
+    """
+    return raw_matches if find_hot_keys(raw_matches, ["match_id"]) else raw_matches.repartition("match_id")
+
+
+def load_matches(spark: SparkSession, data_dir: str, by_match: bool = False) -> DataFrame:
+    """The matches mart: as stored if ``data_dir`` is a warehouse that has built it, else derived from the raw rows.
+
+    Pass ``by_match`` if the next step groups the rows by match.
+    """
     release = Warehouse(spark, data_dir).current()
-    return release.read(MATCHES) if release.has(MATCHES) else kept_rows(load(spark, data_dir, RAW_MATCHES))
+    if release.has(MATCHES):
+        return release.read(MATCHES)
+    raw_matches = load(spark, data_dir, RAW_MATCHES)
+    return kept_rows(partitioned_by_match(raw_matches) if by_match else raw_matches)
 
 
 def write_matches(draft: Draft, raw_matches: DataFrame) -> DataFrame:
@@ -56,7 +77,11 @@ def write_matches(draft: Draft, raw_matches: DataFrame) -> DataFrame:
 
 
 def read_window(
-    warehouse: Warehouse, start: datetime, end: datetime, hours: Collection[int] = range(24), lanes: Collection[str] | None = None
+    warehouse: Warehouse,
+    start: datetime,
+    end: datetime,
+    hours: Collection[int] = range(24),
+    lanes: Collection[str] | None = None,
 ) -> DataFrame:
     """The mart's rows from ``start`` up to but not including ``end``, in the given hours of the day and lanes.
 

@@ -10,6 +10,10 @@ WITH latest AS (
     SELECT * EXCLUDE (retrieve_time, is_new) FROM latest WHERE is_new
 )
 SELECT batch.summoner_puuid, batch.match_id,
-    CASE WHEN mart.lane IS NULL THEN 'insert' WHEN batch IS DISTINCT FROM mart THEN 'update' ELSE 'unchanged' END AS action,
+    CASE
+        WHEN mart.lane IS NULL THEN 'insert'
+        WHEN batch IS DISTINCT FROM mart THEN 'update'
+        ELSE 'unchanged'
+    END AS action,
     batch.game_start_time, mart.game_start_time AS old_game_start_time
 FROM batch LEFT JOIN mart ON mart.summoner_puuid = batch.summoner_puuid AND mart.match_id = batch.match_id

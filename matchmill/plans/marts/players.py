@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matchmill.functions.clock import timestamp
 from matchmill.functions.stats import most_frequent_first
 from matchmill.operators.joins import attach
-from matchmill.sources.layout import Table
 from matchmill.plans.marts.matches import kept_rows
+from matchmill.sources.layout import Table
 from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS, load
 from matchmill.sources.warehouse import Draft, Warehouse
 
@@ -29,7 +29,6 @@ REPEATED_ACCOUNTS = Table(
 def newest_snapshot(raw_players: DataFrame) -> DataFrame:
     """The rows of the last run that loaded any, whatever its league and queue."""
     (newest,) = raw_players.agg(F.max("retrivetime")).first()
-    # As a literal the time reaches the Parquet scan, which then skips all other snapshots.
     return raw_players.where(F.col("retrivetime") == timestamp(newest))
 
 
@@ -67,19 +66,23 @@ def players(snapshot: DataFrame, matches: DataFrame) -> DataFrame:
             (-F.col("champion.shortfall") * F.col("snapshot_rows")).alias("games_played_with_champion"),
         )
     )
-    standings = snapshot.selectExpr("summonerpuuid as puuid", "summonername", "leaguepoints as lp", "wins", "losses", "winrate as win_rate")
+    standings = snapshot.selectExpr(
+        "summonerpuuid as puuid", "summonername", "leaguepoints as lp", "wins", "losses", "winrate as win_rate"
+    )
     return attach(standings, favourites, ["puuid"])
 
 
-def write_players(draft: Draft, raw_players: DataFrame, matches: DataFrame) -> None:
+def write_players(draft: Draft, snapshot: DataFrame, matches: DataFrame) -> None:
     """Replace the mart in full, and the list of accounts that its snapshot repeats."""
-    snapshot = newest_snapshot(raw_players)
     draft.replace(PLAYERS, players(snapshot, matches))
     draft.replace(REPEATED_ACCOUNTS, _rows_per_account(snapshot).where(F.col("snapshot_rows") > 1))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ladder as the last run loaded it."""
+    release = Warehouse(spark, data_dir).current()
+    if days := release.partitions(RAW_PLAYERS):
+        return newest_snapshot(release.read(RAW_PLAYERS, {max(days)}))
     return newest_snapshot(load(spark, data_dir, RAW_PLAYERS))
 
 
@@ -87,5 +90,5 @@ def players_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the players mart and return it."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.draft() as draft:
-        write_players(draft, load(spark, data_dir, RAW_PLAYERS), kept_rows(load(spark, data_dir, RAW_MATCHES)))
+        write_players(draft, latest_snapshot(spark, data_dir), kept_rows(load(spark, data_dir, RAW_MATCHES)))
     return warehouse.read(PLAYERS)

@@ -32,10 +32,13 @@ def merge_into_matches(warehouse: Warehouse, new_copies: DataFrame) -> DataFrame
         outdated = partitions_of(MATCHES, changes.where(F.col("action") == "update").select("old.*"))
         changed = changes.where(F.col("action") != "unchanged").select(*PARTICIPANT_COLUMNS)
         overwrite_keys(draft, MATCHES, changed, PARTICIPANT_KEY, outdated)
-    return changes.select(*PARTICIPANT_KEY, "action", "game_start_time", F.col("old.game_start_time").alias("old_game_start_time"))
+    old_start = F.col("old.game_start_time").alias("old_game_start_time")
+    return changes.select(*PARTICIPANT_KEY, "action", "game_start_time", old_start)
 
 
-def matches_mart_upsert(spark: SparkSession, data_dir: str, built_at: datetime = datetime(2024, 3, 31, 12)) -> DataFrame:
+def matches_mart_upsert(
+    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2024, 3, 31, 12)
+) -> DataFrame:
     """Build the mart from the rows loaded before ``built_at``, merge in the later ones and report the changes."""
     raw = load(spark, data_dir, RAW_MATCHES)
     is_new = F.col("retrieve_time") >= timestamp(built_at)

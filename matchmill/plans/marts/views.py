@@ -19,7 +19,8 @@ def whole_matches(matches: DataFrame, *more: Column) -> DataFrame:
 
     Where a match's rows disagree, the greatest value counts.
     """
-    return matches.groupBy("match_id").agg(*(F.max(name).alias(name) for name in ("game_start_time", "duration_min", "surrender")), *more)
+    greatest = (F.max(name).alias(name) for name in ("game_start_time", "duration_min", "surrender"))
+    return matches.groupBy("match_id").agg(*greatest, *more)
 
 
 def is_short() -> Column:
@@ -48,7 +49,7 @@ def duels(matches: DataFrame, *columns: str) -> DataFrame:
 
 
 def teams(matches: DataFrame) -> DataFrame:
-    """Both sides of each match that has two: ``win``, the number of ``players`` and the sorted distinct ``champions``."""
+    """Both sides of each match that has two: ``win``, the count of ``players`` and sorted distinct ``champions``."""
 
     def side(won: bool) -> Column:
         on_side = F.col("win") == won
@@ -109,4 +110,4 @@ def summaries(matches: DataFrame) -> DataFrame:
 
 def match_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the participants into one row per match."""
-    return summaries(load_matches(spark, data_dir))
+    return summaries(load_matches(spark, data_dir, by_match=True))

@@ -1,5 +1 @@
 """Models that are learned from the matches mart. Predictive ones learn only from games before a cutoff."""
-
-from datetime import datetime
-
-TRAIN_BEFORE = datetime(2024, 3, 25)

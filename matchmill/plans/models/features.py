@@ -1,4 +1,4 @@
-"""A player's own figures in a game, as inputs to a model."""
+"""What the models learn from: which games, and which of a player's figures in them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchmill.functions.clock import timestamp
 from matchmill.functions.game import per_minute
 
+TRAIN_BEFORE = datetime(2024, 3, 25)
 COUNTERS = ("kills", "deaths", "assits", "cs", "gold", "damage_dealt", "damage_taken", "vision_score")
 
 

@@ -21,7 +21,8 @@ def forecast_volume(matches: DataFrame, first_day: date, days: int = 14, half_li
     """
     hour = F.col("hour")
     day, first = F.floor(hour / 24), F.unix_date(F.lit(first_day))
-    hourly = materialize(whole_matches(matches).groupBy(hour_number("game_start_time").alias("hour")).agg(F.count("*").alias("actual")))
+    by_hour = whole_matches(matches).groupBy(hour_number("game_start_time").alias("hour"))
+    hourly = materialize(by_hour.agg(F.count("*").alias("actual")))
     past = hourly.where(day < first)
     daily = past.groupBy(day.alias("day")).agg(F.sum("actual").alias("matches"))
     age = daily.agg(F.max("day")).scalar() - F.col("day")
@@ -48,4 +49,4 @@ def forecast_volume(matches: DataFrame, first_day: date, days: int = 14, half_li
 
 def match_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 4, 1)) -> DataFrame:
     """Forecast how many matches will start in each hour of two weeks."""
-    return forecast_volume(load_matches(spark, data_dir), first_day)
+    return forecast_volume(load_matches(spark, data_dir, by_match=True), first_day)

@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import LANES
-from matchmill.operators.checkpoints import materialize
+from matchmill.operators.checkpoints import collect_at_most, materialize
 from matchmill.operators.joins import attach
-from matchmill.operators.top import first_row
-from matchmill.plans.marts.matches import has_lane, newest_first
+from matchmill.plans.marts.matches import first_copies, has_lane, newest_first
 from matchmill.plans.marts.views import is_short
-from matchmill.plans.models import TRAIN_BEFORE
-from matchmill.plans.models.features import COUNTERS, log_rates, started_before
+from matchmill.plans.models.features import COUNTERS, TRAIN_BEFORE, log_rates, started_before
 from matchmill.sources.tables import PARTICIPANT_KEY, RAW_MATCHES, load
 
+_INPUTS = ["champion", "duration_min", *COUNTERS]
 _UNSEEN_PICKS = 0.5
 _VARIANCE_FLOOR = 1e-4
 
@@ -29,30 +28,36 @@ def _log_likelihood(profile: Row) -> Column:
     return F.when(is_short(), 0.0).otherwise(-(misfit + sum(map(math.log, variances))) / 2)
 
 
+def _likeliest_lane(training: DataFrame) -> Column:
+    """The prediction for a row that has, in a column named after each lane, its champion's games there."""
+    means, variances = (F.array(*map(moment, log_rates())) for moment in (F.avg, F.var_pop))
+    profiles = training.groupBy("lane").agg(means.alias("means"), variances.alias("variances"))
+    scores = []
+    for profile in collect_at_most(profiles, len(LANES), "lanes"):
+        log_prior = F.log(F.coalesce(profile.lane, F.lit(0)) + _UNSEEN_PICKS)
+        score = log_prior + _log_likelihood(profile)
+        scores.append(F.struct(score.alias("score"), F.lit(profile.lane).alias("lane")))
+    return F.array_max(F.array(*scores))["lane"] if scores else F.lit(LANES[0])
+
+
 def predict_lanes(raw_matches: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """A ``predicted_lane`` for rows of ``kind`` blank, which have no lane, and test, whose ``true_lane`` was held out.
 
     Naive Bayes: how often the champion is played in a lane, times a normal density for each of
     the player's rates. Training is two aggregations.
     """
-    latest = first_row(raw_matches, PARTICIPANT_KEY, F.coalesce(has_lane(), F.lit(False)).desc(), *newest_first(raw_matches))
-    rows = materialize(latest.select(*PARTICIPANT_KEY, "game_start_time", "duration_min", "champion", F.when(has_lane(), F.col("lane")).alias("lane"), *COUNTERS))
+    copies = raw_matches.withColumn("lane", F.when(has_lane(), F.col("lane")))
+    latest = first_copies(copies, F.col("lane").isNull(), *newest_first(copies))
+    rows = materialize(latest.select(*PARTICIPANT_KEY, "game_start_time", "lane", *_INPUTS))
     is_labelled = F.col("lane").isin(*LANES) & ~is_short()
     training = rows.where(is_labelled & started_before(train_before))
-
-    # At most five rows, one per lane.
-    profiles = training.groupBy("lane").agg(F.array(*map(F.avg, log_rates())).alias("means"), F.array(*map(F.var_pop, log_rates())).alias("variances"))
     picks = training.groupBy("champion").agg(*(F.count_if(F.col("lane") == lane).alias(lane) for lane in LANES))
-    scores = [
-        F.struct((F.log(F.coalesce(profile.lane, F.lit(0)) + _UNSEEN_PICKS) + _log_likelihood(profile)).alias("score"), F.lit(profile.lane).alias("lane"))
-        for profile in profiles.collect()
-    ]
     wanted = rows.where(F.col("lane").isNull() | (is_labelled & ~started_before(train_before)))
     return attach(wanted, picks, ["champion"], "left").select(
         *PARTICIPANT_KEY,
         F.when(F.col("lane").isNull(), "blank").otherwise("test").alias("kind"),
         F.col("lane").alias("true_lane"),
-        (F.array_max(F.array(*scores))["lane"] if scores else F.lit(LANES[0])).alias("predicted_lane"),
+        _likeliest_lane(training).alias("predicted_lane"),
     )
 
 

@@ -30,7 +30,8 @@ def cluster_styles(matches: DataFrame, styles: int = 6, min_games: int = 5, atte
         .agg(F.count("*").alias("games"), *((F.sum(name) / F.sum("duration_min")).alias(name) for name in _FIGURES))
         .where(F.col("games") >= min_games)
     )
-    players, overall = materialize_with(players, size=F.count("*"), **{name: F.array(F.avg(name), F.stddev_pop(name)) for name in _FIGURES})
+    moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in _FIGURES}
+    players, overall = materialize_with(players, size=F.count("*"), **moments)
 
     def standardised(name: str) -> Column:
         mean, spread = overall[name]
@@ -43,7 +44,8 @@ def cluster_styles(matches: DataFrame, styles: int = 6, min_games: int = 5, atte
         .sortWithinPartitions("summoner_puuid")
     ).withColumn("features", array_to_vector(F.array(*_FIGURES)))
     if overall["size"]:
-        fits = (KMeans(k=styles, seed=seed, maxIter=20, tol=1e-2, predictionCol="cluster").fit(points) for seed in range(attempts))
+        learner = KMeans(k=styles, maxIter=20, tol=1e-2, predictionCol="cluster")
+        fits = (learner.setSeed(seed).fit(points) for seed in range(attempts))
         points = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         points = points.withColumn("cluster", F.lit(0))
@@ -51,7 +53,8 @@ def cluster_styles(matches: DataFrame, styles: int = 6, min_games: int = 5, atte
     # One row per style.
     centres = points.groupBy("cluster").agg(F.array(*map(F.avg, _FIGURES)).alias("centre"))
     distance = F.sqrt(sum((F.col(name) - F.col("centre")[index]) ** 2 for index, name in enumerate(_FIGURES)))
-    return points.join(F.broadcast(centres), "cluster").select("summoner_puuid", "games", "cluster", distance.alias("distance"))
+    placed = points.join(F.broadcast(centres), "cluster")
+    return placed.select("summoner_puuid", "games", "cluster", distance.alias("distance"))
 
 
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,13 @@ from matchmill.operators.joins import attach
 from matchmill.operators.neighbours import nearest_neighbours
 from matchmill.operators.vectors import MAX_MATRIX_SIZE, encode, gram_matrix, to_dense
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.models import TRAIN_BEFORE
-from matchmill.plans.models.features import started_before
+from matchmill.plans.models.features import TRAIN_BEFORE, started_before
 
 
 def _pick_vectors(matches: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each player's ``picks``, a sorted array of (code, games); then the champions' codes, by popularity, and their number."""
-    counts = materialize(matches.where(has_champion()).groupBy("summoner_puuid", "champion").agg(F.count("*").alias("games")))
+    """Each player's ``picks``, a sorted array of (code, games); then the champions' codes and their number."""
+    played = matches.where(has_champion()).groupBy("summoner_puuid", "champion")
+    counts = materialize(played.agg(F.count("*").alias("games")))
     champions, roster = encode(counts, "champion")
     picks = F.sort_array(F.collect_list(F.struct("code", "games"))).alias("picks")
     return attach(counts, champions, ["champion"]).groupBy("summoner_puuid").agg(picks), champions, roster
@@ -31,7 +31,8 @@ def _pick_vectors(matches: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 def most_similar(matches: DataFrame, count: int = 5, min_games: int = 10) -> DataFrame:
     """For each regular player, the ``count`` others whose games per champion have the greatest cosine with theirs."""
     players, _, _ = _pick_vectors(matches)
-    regulars = players.where(F.aggregate("picks.games", F.lit(0).cast("long"), lambda total, games: total + games) >= min_games)
+    all_games = F.aggregate("picks.games", F.lit(0).cast("long"), lambda total, games: total + games)
+    regulars = players.where(all_games >= min_games)
     vectors = regulars.selectExpr("summoner_puuid as id", "picks.code as codes", "picks.games as values")
     return nearest_neighbours(vectors, count).toDF("summoner_puuid", "neighbour_rank", "neighbour_puuid", "similarity")
 
@@ -43,7 +44,9 @@ def _champion_affinities(gram: np.ndarray, shrinkage: float) -> np.ndarray:
     return np.eye(len(gram)) - precision / precision.diagonal()
 
 
-def suggest_champions(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, count: int = 5, shrinkage: float = 3.0) -> DataFrame:
+def suggest_champions(
+    matches: DataFrame, train_before: datetime = TRAIN_BEFORE, count: int = 5, shrinkage: float = 3.0
+) -> DataFrame:
     """For each player, ``count`` champions that they had not played by the cutoff, best first.
 
     A linear model over the champions' co-occurrence, which takes a single pass to learn. Every
@@ -53,25 +56,28 @@ def suggest_champions(matches: DataFrame, train_before: datetime = TRAIN_BEFORE,
     players, champions, roster = _pick_vectors(matches.where(started_before(train_before)))
     modelled = max(1, min(roster, MAX_MATRIX_SIZE))
     known = F.filter("picks", lambda pick: pick["code"] < modelled)
-    tastes = materialize(
-        players.select("summoner_puuid", F.col("picks.code").alias("played"), known["code"].alias("codes"), F.transform(known["games"], F.log1p).alias("values"))
-    )
+    taste = known["code"].alias("codes"), F.transform(known["games"], F.log1p).alias("values")
+    tastes = materialize(players.select("summoner_puuid", F.col("picks.code").alias("played"), *taste))
     weight = 1 / F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value)
     gram = gram_matrix(tastes.where(F.size("codes") > 0).select("codes", "values", weight), modelled)
     affinities = matches.sparkSession.sparkContext.broadcast(_champion_affinities(gram, shrinkage))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            taste = to_dense(batch, modelled)
-            scores = np.where(taste > 0, -np.inf, np.round(taste @ affinities.value, 10))
+            liking = to_dense(batch, modelled)
+            # Scores that differ only by floating-point error tie, and the more popular champion goes first.
+            scores = np.where(liking > 0, -np.inf, np.around(liking @ affinities.value, 10))
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count].astype("int32")
             yield batch.select(["summoner_puuid", "played"]).append_column("best", pa.array(list(best)))
 
     unmodelled = F.sequence(F.lit(modelled), F.size("played") + modelled + count) if roster > modelled else F.array()
-    suggestions = tastes.mapInArrow(rank, "summoner_puuid string, played array<int>, best array<int>").select(
-        "summoner_puuid", F.posexplode(F.slice(F.array_except(F.concat("best", unmodelled), "played"), 1, count)).alias("index", "code")
+    unplayed = F.slice(F.array_except(F.concat("best", unmodelled), "played"), 1, count)
+    suggestions = (
+        tastes.mapInArrow(rank, "summoner_puuid string, played array<int>, best array<int>")
+        .select("summoner_puuid", F.posexplode(unplayed).alias("index", "code"))
+        .withColumn("suggestion_rank", (F.col("index") + 1).cast("long"))
     )
-    return attach(suggestions, champions, ["code"]).select("summoner_puuid", (F.col("index") + 1).cast("long").alias("suggestion_rank"), "champion")
+    return attach(suggestions, champions, ["code"]).select("summoner_puuid", "suggestion_rank", "champion")
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

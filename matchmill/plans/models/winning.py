@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,48 +15,66 @@ from matchmill.functions.stats import probability
 from matchmill.operators.checkpoints import materialize_with
 from matchmill.plans.marts.matches import load_matches
 from matchmill.plans.marts.views import full_lobbies, is_short
-from matchmill.plans.models import TRAIN_BEFORE
-from matchmill.plans.models.features import COUNTERS, log_rates, started_before
+from matchmill.plans.models.features import COUNTERS, TRAIN_BEFORE, log_rates, started_before
 from matchmill.sources.tables import PARTICIPANT_KEY
 
-# Champions beyond this many, the rarest ones, are treated like unseen ones.
-_MODELLED_CHAMPIONS = 2_048
 
+def _performance_log_odds(training: DataFrame, games: int) -> Column:
+    """Fit a logistic regression to rows with both results, and return it as an expression."""
+    features = [*log_rates(), F.log("duration_min"), *((F.col("lane") == lane).cast("double") for lane in LANES)]
+    examples = training.select(array_to_vector(F.array(*features)), F.col("win").cast("double"))
+    model = LogisticRegression(regParam=1 / games).fit(examples.toDF("features", "label"))
+    weights = model.coefficients.toArray().tolist()
+    return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(model.intercept))
 
-def score_performances(matches: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
-    """A ``win_probability`` for each full-length game from the cutoff on, by logistic regression on the player's own figures.
 
-    With so few features, reweighted least squares converges in a handful of passes over the data.
-    """
+def score_performances(matches: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+    """A ``win_probability`` for each full-length game from the cutoff on, from the player's own figures."""
     is_training = started_before(train_before)
+    columns = *PARTICIPANT_KEY, "game_start_time", "duration_min", "lane", "win", *COUNTERS
     rows, found = materialize_with(
-        matches.where(~is_short()).select(*PARTICIPANT_KEY, "game_start_time", "duration_min", "lane", "win", *COUNTERS),
+        matches.where(~is_short()).select(*columns),
         games=F.count_if(is_training),
         wins=F.count_if(is_training & F.col("win")),
     )
-    features = [*log_rates(), F.log("duration_min"), *((F.col("lane") == lane).cast("double") for lane in LANES)]
-    log_odds = F.log(F.lit((found["wins"] + 1) / (found["games"] - found["wins"] + 1)))
     if 0 < found["wins"] < found["games"]:
-        training = rows.where(is_training).select(array_to_vector(F.array(*features)).alias("features"), F.col("win").cast("double").alias("label"))
-        model = GeneralizedLinearRegression(family="binomial", regParam=1 / found["games"]).fit(training)
-        log_odds = sum((weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features)), F.lit(model.intercept))
+        log_odds = _performance_log_odds(rows.where(is_training), found["games"])
+    else:
+        log_odds = F.log(F.lit((found["wins"] + 1) / (found["games"] - found["wins"] + 1)))
     return rows.where(~is_training).select(*PARTICIPANT_KEY, "win", probability(log_odds).alias("win_probability"))
 
 
+def _picks_seen_by(own: str, other: str) -> Column:
+    """A draft as one team sees it: ``+champion`` for its own picks and ``-champion`` for those against it."""
+
+    def marked(side: str, sign: str) -> Column:
+        return F.transform(side, lambda pick: F.concat(F.lit(sign), pick))
+
+    return F.concat(marked(own, "+"), marked(other, "-"))
+
+
 def _champion_effects(drafts: DataFrame, size: int, ridge: float) -> dict[str, float]:
     """What each champion adds to its team's log odds.
 
     Every match is shown from both sides, so the model cannot learn which side is listed first.
     """
+    won, lost = _picks_seen_by("winners", "losers"), _picks_seen_by("losers", "winners")
+    views = drafts.select(F.stack(F.lit(2), F.lit(1.0), won, F.lit(0.0), lost).alias("label", "picks"))
+    picks = CountVectorizer(inputCol="picks", outputCol="features").fit(views)
+    learner = LogisticRegression(regParam=ridge / (2 * size), fitIntercept=False, standardization=False)
+    weights = dict(zip(picks.vocabulary, learner.fit(picks.transform(views)).coefficients.toArray().tolist()))
+    champions = sorted({pick[1:] for pick in weights})
+    return {name: (weights.get(f"+{name}", 0.0) - weights.get(f"-{name}", 0.0)) / 2 for name in champions}
 
-    def seen_by(own: str, other: str) -> Column:
-        return F.concat(*(F.transform(side, lambda pick: F.concat(F.lit(sign), pick)) for side, sign in ((own, "+"), (other, "-"))))
 
-    views = drafts.select(F.stack(F.lit(2), F.lit(1.0), seen_by("winners", "losers"), F.lit(0.0), seen_by("losers", "winners")).alias("label", "picks"))
-    picks = CountVectorizer(inputCol="picks", outputCol="features", vocabSize=2 * _MODELLED_CHAMPIONS).fit(views)
-    model = LogisticRegression(regParam=ridge / (2 * size), fitIntercept=False, standardization=False, tol=1e-10).fit(picks.transform(views))
-    weights = dict(zip(picks.vocabulary, model.coefficients.toArray().tolist()))
-    return {pick[1:]: (weight - weights.get(f"-{pick[1:]}", -weight)) / 2 for pick, weight in weights.items() if pick[0] == "+"}
+def _winners_lead(effects: dict[str, float]) -> Column:
+    """The winners' log odds going into the match. An unseen champion has no effect."""
+    effect = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+
+    def strength(side: str) -> Column:
+        return F.aggregate(side, F.lit(0.0), lambda total, pick: total + F.coalesce(effect[pick], F.lit(0.0)))
+
+    return strength("winners") - strength("losers")
 
 
 def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridge: float = 20.0) -> DataFrame:
@@ -70,22 +87,18 @@ def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridg
         return F.sort_array(F.array_compact(F.filter("seats", lambda seat: seat["win"] == won)["champion"]))
 
     is_training = started_before(train_before)
+    sides = champions(True).alias("winners"), champions(False).alias("losers")
     drafts, found = materialize_with(
-        full_lobbies(matches, "champion").select("match_id", "game_start_time", champions(True).alias("winners"), champions(False).alias("losers")),
+        full_lobbies(matches, "champion").select("match_id", "game_start_time", *sides),
         matches=F.count_if(is_training),
-        picks=F.count_if(is_training & (F.size("winners") + F.size("losers") > 0)),
-    )
-    winners_lead = F.lit(0.0)
-    if found["picks"]:
-        effects = _champion_effects(drafts.where(is_training), found["matches"], ridge)
-        effect = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-        winners, losers = (F.aggregate(side, F.lit(0.0), lambda total, pick: total + F.coalesce(effect[pick], F.lit(0.0))) for side in ("winners", "losers"))
-        winners_lead = winners - losers
-    return (
-        drafts.where(~is_training)
-        .select("match_id", winners_lead.alias("lead"))
-        .select("match_id", F.stack(F.lit(2), F.lit(True), probability(F.col("lead")), F.lit(False), probability(-F.col("lead"))).alias("win", "win_probability"))
+        with_picks=F.count_if(is_training & (F.size("winners") + F.size("losers") > 0)),
     )
+    lead = F.lit(0.0)
+    if found["with_picks"]:
+        lead = _winners_lead(_champion_effects(drafts.where(is_training), found["matches"], ridge))
+    both_teams = F.stack(F.lit(2), F.lit(True), probability(F.col("lead")), F.lit(False), probability(-F.col("lead")))
+    later = drafts.where(~is_training).withColumn("lead", lead)
+    return later.select("match_id", both_teams.alias("win", "win_probability"))
 
 
 def win_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +108,4 @@ def win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict later matches' winners from the champions picked."""
-    return score_drafts(load_matches(spark, data_dir))
+    return score_drafts(load_matches(spark, data_dir, by_match=True))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.functions.game import has_champion, per_minute, rates_by_metric
-from matchmill.operators.checkpoints import materialize
-from matchmill.operators.joins import attach
-from matchmill.operators.ranks import medians, value_ranks
+from matchmill.functions.game import has_champion, per_minute
+from matchmill.operators.checkpoints import materialize, materialize_with
+from matchmill.operators.joins import KeyJoin, attach, byte_size
+from matchmill.operators.ranks import medians, percent_ranks
 from matchmill.plans.marts.matches import load_matches
 from matchmill.sources.tables import PARTICIPANT_KEY
 
@@ -18,20 +18,10 @@ _MAD_TO_SIGMA = 0.6745
 
 
 def percentile_ranks(matches: DataFrame) -> DataFrame:
-    """Each row's exact percentile in its lane for minions, gold and damage per minute.
-
-    Only the distinct rates are ranked, and rows then look theirs up, so a lane's rows are never sorted.
-    """
-    rows = materialize(matches.where(F.col("duration_min") > 0).select(*PARTICIPANT_KEY, "lane", "duration_min", *_PERCENTILES.values()))
-    percentile = F.col("rows_below") / F.greatest(F.lit(1), F.col("rows_in_group") - 1)
-    ranks = value_ranks(rows.select("lane", rates_by_metric(_PERCENTILES)), ["lane", "metric"], "rate")
-    ranks = materialize(ranks.select("metric", "lane", "rate", percentile.alias("percentile")))
-    graded = rows
-    for name, counter in _PERCENTILES.items():
-        scale = ranks.where(F.col("metric") == name).select("lane", "rate", F.col("percentile").alias(name))
-        rate = {"rate": per_minute(counter)}
-        graded = attach(graded.withColumns(rate), scale, ["lane", "rate"], like=rows.withColumns(rate))
-    return graded.select(*PARTICIPANT_KEY, "lane", *_PERCENTILES)
+    """Each row's exact percentile in its lane for minions, gold and damage per minute."""
+    rates = (per_minute(counter).alias(name) for name, counter in _PERCENTILES.items())
+    rows = matches.where(F.col("duration_min") > 0).select(*PARTICIPANT_KEY, "lane", *rates)
+    return percent_ranks(rows, ["lane"], list(_PERCENTILES))
 
 
 def outliers(matches: DataFrame, threshold: float = 3.5, min_minutes: float = 10, min_games: int = 10) -> DataFrame:
@@ -40,17 +30,18 @@ def outliers(matches: DataFrame, threshold: float = 3.5, min_minutes: float = 10
     Median and median absolute deviation are exact, and are taken from counts of distinct values.
     """
     group = ["lane", "champion"]
-    rows = materialize(
-        matches.where(has_champion() & (F.col("duration_min") >= min_minutes)).select(*PARTICIPANT_KEY, *group, per_minute("deaths").alias("deaths_min"))
-    )
+    comparable = matches.where(has_champion() & (F.col("duration_min") >= min_minutes))
+    rows = materialize(comparable.select(*PARTICIPANT_KEY, *group, per_minute("deaths").alias("deaths_min")))
     counts = materialize(rows.groupBy(*group, "deaths_min").count())
-    large_groups = counts.groupBy(*group).agg(F.sum("count").alias("games")).where(F.col("games") >= min_games)
-    centres = materialize(medians(counts, group, "deaths_min", "group_median", weight="count").join(large_groups, group, "left_semi"))
+    centres = medians(counts, group, "deaths_min", "group_median", weight="count")
+    centres, measured = materialize_with(centres.where(F.col("rows_in_group") >= min_games), size=byte_size(centres))
     excess = F.col("deaths_min") - F.col("group_median")
-    spreads = medians(attach(counts, centres, group).withColumn("deviation", F.abs(excess)), group, "deviation", "group_mad", weight="count")
+    deviations = KeyJoin(counts, group, measured["size"])(counts, centres).withColumn("deviation", F.abs(excess))
+    spreads = medians(deviations, [*group, "group_median"], "deviation", "group_mad", weight="count")
     return (
-        attach(rows, centres.join(spreads.where(F.col("group_mad") > 0), group), group)
-        .select(*rows.columns, "group_median", "group_mad", (_MAD_TO_SIGMA * excess / F.col("group_mad")).alias("score"))
+        attach(rows, spreads.where(F.col("group_mad") > 0), group)
+        .select(*rows.columns, "group_median", "group_mad")
+        .withColumn("score", _MAD_TO_SIGMA * excess / F.col("group_mad"))
         .where(F.col("score") > threshold)
     )
 

@@ -1,6 +1,7 @@
 -- Each player's three most played champions.
 WITH picks AS (
-    SELECT *, count(*) OVER (PARTITION BY summoner_puuid) AS all_games, entropy(champion) OVER (PARTITION BY summoner_puuid) AS bits
+    SELECT *, count(*) OVER (PARTITION BY summoner_puuid) AS all_games,
+        entropy(champion) OVER (PARTITION BY summoner_puuid) AS bits
     FROM {{matches_mart}}
     WHERE champion IS NOT NULL
 )

@@ -27,7 +27,7 @@ def profiles(matches: DataFrame, raw_players: DataFrame) -> DataFrame:
         kill_ratio(F.sum(takedowns()), F.sum("deaths")).alias("kda"),
         share(is_night("game_start_time")).alias("night_share"),
     )
-    peaks = raw_players.groupBy(F.col("summonerpuuid").alias("summoner_puuid")).agg(F.max("leaguepoints").alias("peak_lp"))
+    peaks = raw_players.groupBy("summonerpuuid").agg(F.max("leaguepoints")).toDF("summoner_puuid", "peak_lp")
     return careers.join(peaks, "summoner_puuid", "left")
 
 

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import week_start
 from matchmill.functions.game import TEAM_SIZE
-from matchmill.operators.checkpoints import materialize_with, write_scratch_table
+from matchmill.operators.checkpoints import collect_at_most, materialize_with, write_scratch_table
 from matchmill.operators.graphs import pagerank
 from matchmill.operators.joins import KeyJoin, byte_size
 from matchmill.plans.marts.matches import load_matches
 from matchmill.plans.marts.views import duels, full_lobbies
+from matchmill.sources.warehouse import no_rows_query
 
 INITIAL_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
 _POINTS_PER_TENFOLD_ODDS = 400
+_MAX_WEEKS = 10_000
+_RECORD = "summoner_puuid string, games bigint, weeks bigint, rating double, peak_rating double"
 
 
 def win_rank(matches: DataFrame) -> DataFrame:
@@ -25,7 +28,9 @@ def win_rank(matches: DataFrame) -> DataFrame:
         .groupBy(F.col("loser.summoner_puuid").alias("source"), F.col("winner.summoner_puuid").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    return pagerank(votes).selectExpr("node as summoner_puuid", "weight_in + weight_out as duels", "weight_in as duels_won", "score")
+    return pagerank(votes).selectExpr(
+        "node as summoner_puuid", "weight_in + weight_out as duels", "weight_in as duels_won", "score"
+    )
 
 
 def _after_week(ratings: DataFrame, rated_seats: DataFrame, k_factor: float) -> DataFrame:
@@ -34,7 +39,8 @@ def _after_week(ratings: DataFrame, rated_seats: DataFrame, k_factor: float) ->
     opening = F.coalesce("rating", F.lit(INITIAL_RATING))
     # The window sees the ten seats of a match. Winners gain the chance that they had of losing.
     winners_lead = F.sum(sign * opening).over(Window.partitionBy("match_id")) / TEAM_SIZE
-    surprises = rated_seats.select("summoner_puuid", (sign / (1 + F.pow(10.0, winners_lead / _POINTS_PER_TENFOLD_ODDS))).alias("surprise"))
+    surprise = sign / (1 + F.pow(10.0, winners_lead / _POINTS_PER_TENFOLD_ODDS))
+    surprises = rated_seats.select("summoner_puuid", surprise.alias("surprise"))
     games = F.count("surprise")
     rating = F.coalesce(F.max("rating"), F.lit(INITIAL_RATING)) + k_factor * F.coalesce(F.avg("surprise"), F.lit(0.0))
     return (
@@ -61,9 +67,8 @@ def weekly_ratings(matches: DataFrame, k_factor: float = 64.0) -> DataFrame:
         .hint("rebalance", "week"),
         "week",
     )
-    ratings = seats.limit(0).selectExpr("summoner_puuid", "0L as games", "0L as weeks", "0D as rating", "0D as peak_rating")
-    measured = {"size": 0}
-    for week in sorted(row.week for row in seats.select("week").distinct().collect()):
+    ratings, measured = matches.sparkSession.sql(no_rows_query(_RECORD)), {"size": 0}
+    for (week,) in sorted(collect_at_most(seats.select("week").distinct(), _MAX_WEEKS, "weeks")):
         played = seats.where(F.col("week") == week).drop("week")
         join = KeyJoin(played, ["summoner_puuid"], measured["size"])
         ratings = _after_week(ratings, join(played, ratings.select("summoner_puuid", "rating"), "left"), k_factor)
@@ -73,9 +78,9 @@ def weekly_ratings(matches: DataFrame, k_factor: float = 64.0) -> DataFrame:
 
 def player_win_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score players by whom they beat in their lane, so that wins over strong opponents count for more."""
-    return win_rank(load_matches(spark, data_dir))
+    return win_rank(load_matches(spark, data_dir, by_match=True))
 
 
 def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every player from team results, week by week."""
-    return weekly_ratings(load_matches(spark, data_dir))
+    return weekly_ratings(load_matches(spark, data_dir, by_match=True))

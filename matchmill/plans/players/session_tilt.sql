@@ -1,12 +1,15 @@
 -- Results by place in the sitting and by the result before.
-WITH flagged AS (
-    SELECT *, coalesce(
-        game_start_time - INTERVAL 30 MINUTE > max(game_start_time + to_seconds(floor(duration_min * 60 + 0.5)::BIGINT)) OVER (
-            PARTITION BY summoner_puuid ORDER BY game_start_time, match_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ), true) AS opens
-    FROM {{matches_mart}}
+WITH timed AS (
+    SELECT *, game_start_time + to_seconds(floor(duration_min * 60 + 0.5)::BIGINT) AS ended FROM {{matches_mart}}
+), flagged AS (
+    SELECT *, coalesce(game_start_time - INTERVAL 30 MINUTE > max(ended) OVER earlier, true) AS opens
+    FROM timed
+    WINDOW earlier AS (
+        PARTITION BY summoner_puuid ORDER BY game_start_time, match_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 ), numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY summoner_puuid ORDER BY game_start_time, match_id) AS sitting FROM flagged
+    SELECT *, sum(opens::INT) OVER (PARTITION BY summoner_puuid ORDER BY game_start_time, match_id) AS sitting
+    FROM flagged
 ), placed AS (
     SELECT summoner_puuid, win, deaths, least(row_number() OVER games, 6) AS game_in_session,
         CASE lag(win) OVER games WHEN true THEN 'win' WHEN false THEN 'loss' ELSE 'none' END AS previous_result,

@@ -5,114 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.functions.game import MATCH_SIZE
-from matchmill.operators.checkpoints import materialize, materialize_with
+from matchmill.operators.checkpoints import materialize
 from matchmill.operators.graphs import connected_components
-from matchmill.operators.joins import attach, restrict
-from matchmill.operators.top import top_rows
+from matchmill.operators.joins import attach
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import lobbies
+from matchmill.plans.players.meetings import regular_teammates
 
 MIN_GAMES_TOGETHER = 5
 
-_PAIR = ["puuid_a", "puuid_b"]
-_SEAT = ["summoner_puuid", "win", "game_start_time"]
-
-
-def _meeting(a: Column, b: Column) -> list[Column]:
-    """What two seats of one match say about their players."""
-    return [
-        F.least(a["summoner_puuid"], b["summoner_puuid"]).alias("puuid_a"),
-        F.greatest(a["summoner_puuid"], b["summoner_puuid"]).alias("puuid_b"),
-        (a["win"] == b["win"]).alias("together"),
-        (a["win"] & b["win"]).alias("won"),
-        F.greatest(a["game_start_time"], b["game_start_time"]).alias("started"),
-    ]
-
-
-def _pairs_seen_only_in_crowds(crowd: DataFrame, min_games: int) -> DataFrame:
-    """A superset of the pairs that share ``min_games`` crowded teams, by prefix filtering.
-
-    The smallest of the teams that such a pair shares is not among the ``min_games - 1`` largest
-    of either player. So these are left out, which in practice leaves nothing to be paired.
-    """
-    team = ["match_id", "win"]
-    members = attach(crowd.select("summoner_puuid", *team), crowd.groupBy(*team).count(), team)
-    largest = top_rows(members, ["summoner_puuid"], [F.desc("count"), *team], min_games - 1, "rank")
-    rest = materialize(crowd.join(largest, ["summoner_puuid", "match_id"], "left_anti").select(*team, "summoner_puuid"))
-    return attach(rest.toDF(*team, "puuid_a"), rest.toDF(*team, "puuid_b"), team).where("puuid_a < puuid_b").select(*_PAIR)
-
-
-def _meetings_in_crowds(crowd: DataFrame, regular_meetings: DataFrame, min_games: int) -> DataFrame:
-    """The meetings in crowded matches of every pair that could reach ``min_games`` together.
-
-    Instead of pairing up a crowd, each candidate pair takes the crowded matches of its less
-    active player and looks the other player up in them.
-    """
-    activity = crowd.groupBy("summoner_puuid").count()
-    candidates = (
-        regular_meetings.where("together")
-        .unionByName(_pairs_seen_only_in_crowds(crowd, min_games), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.count_if("together").alias("regular_games"))
-    )
-    for side in "ab":
-        candidates = materialize(attach(candidates, activity.toDF(f"puuid_{side}", f"crowded_{side}"), [f"puuid_{side}"]))
-    less_active_first = F.when(F.col("crowded_a") <= F.col("crowded_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
-    probes = candidates.where(F.col("regular_games") + F.least("crowded_a", "crowded_b") >= min_games).select(
-        less_active_first[0].alias("player"), less_active_first[1].alias("partner")
-    )
-    seats = crowd.select("summoner_puuid", "match_id", F.struct(*_SEAT))
-    visits = attach(seats.toDF("player", "match_id", "a"), probes, ["player"])
-    return attach(visits, seats.toDF("partner", "match_id", "b"), ["partner", "match_id"]).select(*_meeting(F.col("a"), F.col("b")))
-
-
-def regular_teammates(matches: DataFrame, min_games: int = MIN_GAMES_TOGETHER) -> DataFrame:
-    """The pairs who were teammates at least ``min_games`` times in matches with two sides.
-
-    Beside their meetings, a row has each player's games and wins in all such matches. A regular
-    match has a fixed 45 pairs at most. The rows of a crowded one are never all paired, but count in full.
-    """
-    seated, found = materialize_with(lobbies(matches, "game_start_time"), crowded=F.count_if("crowded"))
-    regular = seated.where(~F.col("crowded") & F.col("winners").between(1, F.size("seats") - 1))
-    games = regular.select(F.inline("seats"))
-    meetings = (
-        regular.select("seats", F.posexplode("seats").alias("index", "a"))
-        .select("a", F.explode(F.slice("seats", F.col("index") + 2, MATCH_SIZE)).alias("b"))
-        .select(*_meeting(F.col("a"), F.col("b")))
-    )
-    if found["crowded"]:
-        crowd = materialize(restrict(matches.select("match_id", *_SEAT), seated.where("crowded"), ["match_id"]))
-        sides = crowd.groupBy("match_id").agg(F.countDistinct("win").alias("sides"))
-        crowd = materialize(restrict(crowd, sides.where("sides = 2"), ["match_id"]))
-        games = games.unionByName(crowd.drop("match_id"))
-        meetings = meetings.union(_meetings_in_crowds(crowd, meetings, min_games))
-
-    pairs = materialize(
-        meetings.groupBy(*_PAIR)
-        .agg(
-            F.count_if("together").alias("games_together"),
-            F.count_if("won").alias("wins_together"),
-            F.count_if(~F.col("together")).alias("games_against"),
-            F.max(F.when(F.col("together"), F.col("started"))).alias("last_together"),
-        )
-        .where(F.col("games_together") >= min_games)
-    )
-    records = games.groupBy("summoner_puuid").agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
-    records = materialize(records.where(F.col("games") >= min_games))
-    described = pairs
-    for side in "ab":
-        described = attach(described, records.toDF(f"puuid_{side}", f"games_{side}", f"wins_{side}"), [f"puuid_{side}"], like=pairs)
-    return described
-
 
 def duos(matches: DataFrame, min_games: int = MIN_GAMES_TOGETHER) -> DataFrame:
     """Regular teammates' results together, beside each one's win rate without the other."""
-    apart = (
-        F.try_divide(F.col(f"wins_{side}") - F.col("wins_together"), F.col(f"games_{side}") - F.col("games_together")).alias(f"win_rate_{side}_apart")
-        for side in "ab"
-    )
-    return regular_teammates(matches, min_games).select(*_PAIR, "games_together", "wins_together", "games_against", "last_together", *apart)
+
+    def apart(side: str) -> Column:
+        wins, games = (F.col(f"{count}_{side}") - F.col(f"{count}_together") for count in ("wins", "games"))
+        return F.try_divide(wins, games).alias(f"win_rate_{side}_apart")
+
+    meetings = "games_together", "wins_together", "games_against", "last_together"
+    return regular_teammates(matches, min_games).select("puuid_a", "puuid_b", *meetings, apart("a"), apart("b"))
 
 
 def circles(matches: DataFrame, min_games: int = MIN_GAMES_TOGETHER, one_game_in: int = 10) -> DataFrame:
@@ -125,21 +35,24 @@ def circles(matches: DataFrame, min_games: int = MIN_GAMES_TOGETHER, one_game_in
     links = materialize(
         regular_teammates(matches, min_games)
         .where(F.col("games_together") * one_game_in >= F.greatest("games_a", "games_b"))
-        .select(F.col("puuid_a").alias("source"), F.col("puuid_b").alias("target"))
+        .selectExpr("puuid_a as source", "puuid_b as target")
     )
-    degrees = links.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    ends = links.select(F.explode(F.array("source", "target")).alias("node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"))
     members = materialize(connected_components(links).join(degrees, "node"))
     groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.shiftright(F.sum("links"), 1).alias("group_links")
+        F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.expr("sum(links) div 2 as group_links")
+    )
+    return attach(members, groups, ["component"]).selectExpr(
+        "node as summoner_puuid", "group_id", "group_size", "links", "group_links"
     )
-    return attach(members, groups, ["component"]).select(F.col("node").alias("summoner_puuid"), "group_id", "group_size", "links", "group_links")
 
 
 def duo_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of players who are often teammates, and compare their results together and apart."""
-    return duos(load_matches(spark, data_dir))
+    return duos(load_matches(spark, data_dir, by_match=True))
 
 
 def premade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find circles of players who queue together."""
-    return circles(load_matches(spark, data_dir))
+    return circles(load_matches(spark, data_dir, by_match=True))

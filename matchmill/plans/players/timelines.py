@@ -16,7 +16,8 @@ from matchmill.sources.tables import PARTICIPANT_KEY, RAW_MATCHES, RAW_PLAYERS,
 
 
 def _games_in_order(matches: DataFrame, *columns: Column | str) -> OrderedGroups:
-    games = matches.select(*PARTICIPANT_KEY, "game_start_time", epoch_micros("game_start_time").alias("start_micros"), "win", *columns)
+    start_micros = epoch_micros("game_start_time").alias("start_micros")
+    games = matches.select(*PARTICIPANT_KEY, "game_start_time", start_micros, "win", *columns)
     return OrderedGroups(games, ["summoner_puuid"], ["start_micros", "match_id"])
 
 
@@ -25,7 +26,8 @@ def streaks(matches: DataFrame) -> DataFrame:
     win, length = F.col("win"), F.col("length")
     games = _games_in_order(matches).scan(sums={"wins_before": win.cast("int"), "losses_before": (~win).cast("int")})
     # The count of opposite results stands still for exactly as long as a streak lasts.
-    runs = games.groupBy("summoner_puuid", "win", F.when(win, F.col("losses_before")).otherwise(F.col("wins_before"))).agg(
+    opposite_results = F.when(win, F.col("losses_before")).otherwise(F.col("wins_before"))
+    runs = games.groupBy("summoner_puuid", "win", opposite_results).agg(
         F.count("*").alias("length"),
         F.min("game_start_time").alias("began"),
         F.min(F.col("wins_before") + F.col("losses_before")).alias("position"),
@@ -60,22 +62,26 @@ def recent_form(matches: DataFrame, recent_games: int = 20) -> DataFrame:
         reach=recent_games,
     )
     game_number = (F.col("games_before") + 1).alias("game_number")
-    return form.select(*PARTICIPANT_KEY, game_number, "recent_win_rate", "recent_kda", "games_last_week", "previous_start")
+    return form.select(
+        *PARTICIPANT_KEY, game_number, "recent_win_rate", "recent_kda", "games_last_week", "previous_start"
+    )
 
 
 def tilt(matches: DataFrame, pause: timedelta = timedelta(minutes=30), last_place: int = 6) -> DataFrame:
-    """Results by a game's place in its sitting, ``last_place`` standing for all later ones, and by the result before it.
+    """Results by a game's place in its sitting and by the result before it.
 
+    ``last_place`` stands for all later places too.
     A sitting ends when more than ``pause`` passes after all of the player's games have ended.
     """
 
     def place_in_sitting(games: DataFrame, in_order: WindowSpec) -> DataFrame:
         opens = F.col("busy_until").isNull() | (F.col("game_start_time") > F.col("busy_until") + F.lit(pause))
         places = (F.when(F.lag("opens", place - 1).over(in_order), place) for place in range(1, last_place))
+        result_before = F.when(F.lag("win").over(in_order), "win").otherwise("loss")
         return games.withColumn("opens", opens).withColumns(
             {
                 "game_in_session": F.coalesce(*places, F.lit(last_place)).cast("long"),
-                "previous_result": F.when(F.col("opens"), "none").when(F.lag("win").over(in_order), "win").otherwise("loss"),
+                "previous_result": F.when(F.col("opens"), "none").otherwise(result_before),
                 "closes": F.lead("opens", 1, True).over(in_order),
             }
         )
@@ -114,8 +120,9 @@ def name_history(raw_players: DataFrame, raw_matches: DataFrame) -> DataFrame:
         )
         .where(~F.col("name").eqNullSafe(F.col("old_name")))
     )
+    next_rename = F.lead(F.struct("valid_from", "position"))
     periods = OrderedGroups(renames, ["puuid"], ["valid_from"]).scan(
-        derive=lambda rows, in_order: rows.withColumn("next", F.lead(F.struct("valid_from", "position")).over(in_order)), reach=1
+        derive=lambda rows, in_order: rows.withColumn("next", next_rename.over(in_order)), reach=1
     )
     return periods.select(
         "puuid",

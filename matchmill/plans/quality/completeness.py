@@ -23,9 +23,10 @@ LATE_AFTER_HOURS = 48
 
 def reconcile(history_blobs: DataFrame, match_blobs: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """Count match ids by whether they are ``listed``, and by their state in the ``lake`` and the ``warehouse``."""
+    landed = match_blobs.withColumn("match_id", match_id_in("blob_name")).where(F.col("match_id") != "")
     traces = (
         listings(history_blobs).select("match_id", F.lit(True).alias("listed")),
-        check_matches(match_blobs).select(match_id_in("blob_name").alias("match_id"), F.col("reason").isNull().alias("sound")).dropna(),
+        check_matches(landed).select("match_id", F.col("reason").isNull().alias("sound")),
         raw_matches.select("match_id", F.coalesce(has_lane(), F.lit(False)).alias("usable")),
     )
     sound, usable = F.col("sound"), F.col("usable")
@@ -47,17 +48,22 @@ def account_for_runs(runs: DataFrame, raw_players: DataFrame, raw_matches: DataF
 
     A raw match row belongs to the last run that began before it was retrieved.
     """
-    snapshot_sizes = raw_players.groupBy("leauge", "queue", F.col("retrivetime").alias("run_time")).agg(F.count("*").alias("player_rows"))
-    rows = with_latest_run(
-        raw_matches.select("match_id", "retrieve_time", "game_start_time"), "retrieve_time", runs.select("run_time"), "run_time"
-    )
+    snapshots = raw_players.groupBy("leauge", "queue", F.col("retrivetime").alias("run_time"))
+    snapshot_sizes = snapshots.agg(F.count("*").alias("player_rows"))
+    copies = raw_matches.select("match_id", "retrieve_time", "game_start_time")
+    rows = with_latest_run(copies, "retrieve_time", runs.select("run_time"), "run_time")
+    late_after = interval(hours=LATE_AFTER_HOURS)
     # One row per run that loaded the match, however many rows the match has.
     all_loads = Window.partitionBy("match_id")
     loads = (
         rows.groupBy("match_id", "run_time")
-        .agg(F.count("*").alias("rows"), F.min("retrieve_time").alias("retrieved"), F.min("game_start_time").alias("started"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("retrieve_time").alias("retrieved"),
+            F.min("game_start_time").alias("started"),
+        )
         .withColumn("is_new", F.col("retrieved") == F.min("retrieved").over(all_loads))
-        .withColumn("is_late", F.col("retrieved") > F.min("started").over(all_loads) + interval(hours=LATE_AFTER_HOURS))
+        .withColumn("is_late", F.col("retrieved") > F.min("started").over(all_loads) + late_after)
         .groupBy("run_time")
         .agg(
             F.sum("rows").alias("match_rows"),
@@ -76,7 +82,7 @@ def account_for_runs(runs: DataFrame, raw_players: DataFrame, raw_matches: DataF
 
 
 def game_coverage(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per solo-queue snapshot: the games that members' counters gained since their last one, and how many were collected."""
+    """Per solo-queue snapshot: the games that members' counters gained since their last one, and those collected."""
     member = Window.partitionBy("summonerid").orderBy("retrivetime")
     steps = materialize(
         distinct_members(raw_players.where(in_solo_queue()), "summonerpuuid", "totalgames")
@@ -90,11 +96,13 @@ def game_coverage(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
         .where(F.col("ladder_games") >= 0)
     )
     span = ["summoner_puuid", "since", "retrivetime"]
-    ends = steps.select(*span).distinct().select(*span, F.stack(F.lit(2), "since", F.lit(-1), "retrivetime", F.lit(1)).alias("time", "sign"))
+    both_ends = F.stack(F.lit(2), "since", F.lit(-1), "retrivetime", F.lit(1)).alias("time", "sign")
+    ends = steps.select(*span).distinct().select(*span, both_ends)
     # Games are counted per stretch between two runs, which leaves even the busiest account one row
     # per run. A span's games are then the difference of the running count at its two ends.
     snapshot_times = steps.select(F.explode(F.array("since", "retrivetime")))
-    games = with_latest_run(matches.select("summoner_puuid", "game_start_time"), "game_start_time", snapshot_times, "time")
+    starts = matches.select("summoner_puuid", "game_start_time")
+    games = with_latest_run(starts, "game_start_time", snapshot_times, "time")
     before = Window.partitionBy("summoner_puuid").orderBy("time", F.col("sign").isNull())
     collected = (
         ends.unionByName(games.groupBy("summoner_puuid", "time").count(), allowMissingColumns=True)

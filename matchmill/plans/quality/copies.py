@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.game import LANES, MATCH_SIZE, TEAM_SIZE
 from matchmill.operators.joins import attach
-from matchmill.plans.marts.matches import latest_copies
+from matchmill.plans.marts.matches import latest_copies, partitioned_by_match
 from matchmill.sources.tables import COPY_COLUMNS, PARTICIPANT_COLUMNS, PARTICIPANT_KEY, RAW_MATCHES, load
 
 
@@ -21,12 +21,12 @@ def broken_rules(raw_matches: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("win") == won, F.col(counter)).otherwise(0))
 
     rows = F.count("*")
-    seat_taken_twice = (F.count_if((F.col("win") == won) & (F.col("lane") == lane)) > 1 for won in (True, False) for lane in LANES)
+    seats = ((F.col("win") == won) & (F.col("lane") == lane) for won in (True, False) for lane in LANES)
     rules = {
         "size": rows != MATCH_SIZE,
         "winners": F.count_if("win") != TEAM_SIZE,
         "lane": F.count_if(F.col("lane").isin(*LANES)) < rows,
-        "lane_twice": reduce(or_, seat_taken_twice),
+        "lane_twice": reduce(or_, (F.count_if(seat) > 1 for seat in seats)),
         "champion": F.size(F.collect_set("champion")) < rows,
         "start": F.min("game_start_time") < F.max("game_start_time"),
         "duration": F.bool_or(F.col("duration_min") == 0),
@@ -34,7 +34,7 @@ def broken_rules(raw_matches: DataFrame) -> DataFrame:
     }
     broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
     return (
-        latest_copies(raw_matches)
+        latest_copies(partitioned_by_match(raw_matches))
         .groupBy("match_id")
         .agg(broken.alias("rules"), rows.alias("player_rows"))
         .select("match_id", F.explode("rules").alias("rule"), "player_rows")
@@ -53,7 +53,7 @@ def conflicts(raw_matches: DataFrame) -> DataFrame:
         .where(F.col("first_retrieved") < F.col("last_retrieved"))
         .select(*PARTICIPANT_KEY)
     )
-    copies = attach(raw_matches.select(*COPY_COLUMNS), reloaded, PARTICIPANT_KEY, "left_semi")
+    copies = attach(raw_matches.select(*COPY_COLUMNS), reloaded, PARTICIPANT_KEY, "left_semi").distinct()
 
     def varies(column: str) -> Column:
         return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
@@ -62,7 +62,7 @@ def conflicts(raw_matches: DataFrame) -> DataFrame:
     return (
         copies.groupBy(*PARTICIPANT_KEY)
         .agg(
-            F.countDistinct("retrieve_time").alias("copies"),
+            F.count("*").alias("copies"),
             F.min("retrieve_time").alias("first_retrieved"),
             F.max("retrieve_time").alias("last_retrieved"),
             F.concat_ws(",", *(F.when(varies(column), column) for column in compared)).alias("changed_columns"),

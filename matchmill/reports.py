@@ -45,10 +45,11 @@ from matchmill.plans.players.timelines import player_name_history, player_recent
 from matchmill.plans.quality.completeness import ladder_game_coverage, lake_warehouse_reconcile, run_audit
 from matchmill.plans.quality.copies import copy_conflicts, raw_match_audit
 from matchmill.plans.quality.documents import lake_document_health, match_schema_drift
-from matchmill.streaming.activity import stream_champion_windows, stream_player_sessions
+from matchmill.streaming.champions import stream_champion_windows
 from matchmill.streaming.documents import stream_fetch_tracking, stream_match_ingest
 from matchmill.streaming.ladder import stream_ladder_state
 from matchmill.streaming.marts import stream_game_statistics, stream_matches_mart
+from matchmill.streaming.sessions import stream_player_sessions
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report

@@ -10,10 +10,14 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+# The largest measured size of a table that is broadcast.
 BROADCAST_BYTES = "spark.matchmill.broadcastBytes"
+# A key with no more rows than this is never split.
 HOT_KEY_ROWS = "spark.matchmill.hotKeyRows"
+# How much of a backlog a stream takes on in one batch.
+BATCH_BYTES = "spark.matchmill.batchBytes"
 
-_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 10_000}
+_DEFAULTS = {BROADCAST_BYTES: 32 * 1024**2, HOT_KEY_ROWS: 100_000, BATCH_BYTES: 1024**4}
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:

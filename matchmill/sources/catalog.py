@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from matchmill.sources.layout import Table
-from matchmill.sources.warehouse import Release, batched_listing
+from matchmill.sources.warehouse import Release, batched_listing, no_rows_query
 
 
 def _name(text: str) -> str:
@@ -16,14 +16,24 @@ def _text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _view_query(release: Release, table: Table) -> str:
+    """One ``SELECT`` per written folder. A partitioned table also shows its partition column, to filter on."""
+    columns, schema = ", ".join(map(_name, table.columns)), table.schema
+    partition = table.partitioning and table.partitioning.column
+    if partition:
+        columns, schema = f"{columns}, CAST({partition} AS string) AS {partition}", f"{schema}, {partition} string"
+    selects = []
+    for folder, labels in release.folders(table).items():
+        wanted = "true" if labels is None else f"{partition} IN ({', '.join(map(_text, labels))})"
+        selects.append(f"SELECT * FROM (SELECT {columns} FROM parquet.{_name(folder)}) WHERE {wanted}")
+    return " UNION ALL ".join(selects) or no_rows_query(schema)
+
+
 def publish_views(release: Release, database: str, tables: Iterable[Table]) -> None:
     """Point one described view per table, in Spark's catalog, at that table's files in the release."""
-    spark = release.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(f'{release.root}/_catalog/{database}')}")
+    spark, location = release.spark, f"{release.root}/_catalog/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(location)}")
     for table in tables:
-        columns = ", ".join(map(_name, table.columns))
-        selects = [f"SELECT {columns} FROM parquet.{_name(path)}" for path in release.paths(table)]
-        query = " UNION ALL ".join(selects) or f"SELECT inline(CAST(array() AS array<struct<{table.schema}>>))"
-        view = f"{_name(database)}.{_name(table.short_name)}"
+        view = f"{_name(database)}.{_name(table.short_name)} COMMENT {_text(table.description)}"
         with batched_listing(spark):
-            spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_text(table.description)} AS {query}")
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_query(release, table)}")

@@ -18,8 +18,12 @@ HTTP_OK = 200
 _TEXT, _INTEGER, _NUMBER, _FLAG = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType()
 
 # The fields that are read from each kind of document, as the game's service names them.
-_LADDER_ENTRY = record({"summonerId": _TEXT, "summonerName": _TEXT, "leaguePoints": _INTEGER, "wins": _INTEGER, "losses": _INTEGER})
-_CHALLENGES = record({}, {"kda": _NUMBER, "damagePerMinute": _NUMBER, "goldPerMinute": _NUMBER, "visionScorePerMinute": _NUMBER})
+_LADDER_ENTRY = record(
+    {"summonerId": _TEXT, "summonerName": _TEXT, "leaguePoints": _INTEGER, "wins": _INTEGER, "losses": _INTEGER}
+)
+_CHALLENGES = record(
+    {}, {"kda": _NUMBER, "damagePerMinute": _NUMBER, "goldPerMinute": _NUMBER, "visionScorePerMinute": _NUMBER}
+)
 _PARTICIPANT = record(
     {
         "puuid": _TEXT,
@@ -35,7 +39,13 @@ _PARTICIPANT = record(
         "win": _FLAG,
         "gameEndedInSurrender": _FLAG,
     },
-    {"summonerId": _TEXT, "summonerName": _TEXT, "championName": _TEXT, "teamPosition": _TEXT, "challenges": _CHALLENGES},
+    {
+        "summonerId": _TEXT,
+        "summonerName": _TEXT,
+        "championName": _TEXT,
+        "teamPosition": _TEXT,
+        "challenges": _CHALLENGES,
+    },
 )
 LADDER = record({"entries": T.ArrayType(_LADDER_ENTRY)})
 ACCOUNT = record({"puuid": _TEXT, "summonerLevel": _INTEGER})

@@ -42,6 +42,11 @@ class Folders:
         if file_system.exists(path) or not file_system.rename(pending, path):
             raise FileExistsError(file)
 
+    def delete(self, folder: str) -> None:
+        """Remove a folder with all that is in it."""
+        file_system, path = self._locate(folder)
+        file_system.delete(path, True)
+
     def _locate(self, location: str):
         path = self._hadoop.fs.Path(location)
         return path.getFileSystem(self._settings), path

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The partition of the rows without a time, and that of the rows that were taken over in bulk.
 NO_TIME = "unknown"
+UNSORTED = "unsorted"
 
 
 @dataclass(frozen=True)
@@ -54,26 +57,42 @@ class Table:
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
-        return T.StructType.fromDDL(self.schema).names
+        return self._fields.fieldNames()
 
     @property
     def folder(self) -> str:
         """Where the table lies below a warehouse's root."""
         return self.name.replace(".", "/")
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Arrange rows in the table's layout. Missing columns and wrong types fail here.
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the table's columns. A missing column or a wrong type fails here."""
+        return rows.selectExpr(*self.columns).to(self._fields)
+
+    def partition_folder(self, folder: str, label: str) -> str:
+        """Where one partition of the rows written to ``folder`` lies."""
+        return f"{folder}/{self.partitioning.column}={label}"
+
+    def write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows to a new folder in the table's layout, and return the labels of their partitions.
 
         Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
         Each file is sorted by the clustering columns, so that filters on them skip pages.
         """
-        schema = T.StructType.fromDDL(self.schema)
-        rows = rows.select(*schema.names).to(schema)
-        folders = []
-        if self.partitioning:
-            folders.append(self.partitioning.column)
-            rows = rows.withColumn(self.partitioning.column, self.partitioning.label)
-        rows = rows.hint("rebalance", *folders)
-        if folders or self.clustering:
-            rows = rows.sortWithinPartitions(*folders, *self.clustering)
-        return rows.write.partitionBy(*folders)
+        rows = self.conform(rows)
+        if not self.partitioning:
+            (rows.sortWithinPartitions(*self.clustering) if self.clustering else rows).write.parquet(folder)
+            return []
+        column, written = self.partitioning.column, Observation()
+        (
+            rows.withColumn(column, self.partitioning.label)
+            .hint("rebalance", column)
+            .observe(written, F.collect_set(column).alias("labels"))
+            .sortWithinPartitions(column, *self.clustering)
+            .write.partitionBy(column)
+            .parquet(folder)
+        )
+        return sorted(written.get["labels"])
+
+    @cached_property
+    def _fields(self) -> T.StructType:
+        return T.StructType.fromDDL(self.schema)

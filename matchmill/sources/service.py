@@ -25,6 +25,7 @@ PAGE_SIZE = 100
 THROTTLED = 429
 UNREACHABLE = 0
 
+_QUESTIONS_PER_BATCH = 100
 _ANSWER_COLUMNS = "page_start int, http_status int, payload string, retries int"
 
 
@@ -41,6 +42,10 @@ def _url(host: str, route: str, *values: Column | str) -> Column:
     return F.concat(F.lit(host.rstrip("/")), F.format_string(route, *escaped)).alias("url")
 
 
+def _epoch_seconds(time: str) -> Column:
+    return F.call_function("div", epoch_micros(time), F.lit(1_000_000)).cast("string")
+
+
 def _is_full_page(reply: Reply) -> bool:
     try:
         ids = json.loads(reply.body or "")
@@ -87,8 +92,8 @@ class GameService:
 
     def history_url(self, puuid: str, match_type: str, start: str, end: str) -> Column:
         """The paged ``url`` of an account's match ids in a window."""
-        seconds = (F.call_function("div", epoch_micros(bound), F.lit(1_000_000)).cast("string") for bound in (start, end))
-        return _url(self.regional_url, "/lol/match/v5/matches/by-puuid/%s/ids?type=%s&startTime=%s&endTime=%s", puuid, match_type, *seconds)
+        route = "/lol/match/v5/matches/by-puuid/%s/ids?type=%s&startTime=%s&endTime=%s"
+        return _url(self.regional_url, route, puuid, match_type, _epoch_seconds(start), _epoch_seconds(end))
 
     def match_url(self, match_id: str) -> Column:
         """The ``url`` of a match's detail document."""
@@ -112,23 +117,27 @@ class GameService:
             response = self._connection.get(url, headers=dict(self.headers), timeout=self.timeout_seconds)
         except requests.RequestException:
             return Reply(UNREACHABLE)
-        wait = response.headers.get("Retry-After", "")
-        return Reply(response.status_code, response.content.decode(errors="replace"), float(wait) if wait.isdigit() else 0.0)
+        body, wait = response.content.decode(errors="replace"), response.headers.get("Retry-After", "")
+        return Reply(response.status_code, body, float(wait) if wait.isdigit() else 0.0)
 
     @cached_property
     def _connection(self) -> requests.Session:
         return requests.Session()
 
-    def _answer_all(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema, paged: bool) -> Iterator[pa.RecordBatch]:
+    def _answer_all(
+        self, batches: Iterator[pa.RecordBatch], schema: pa.Schema, paged: bool
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for offset in range(0, batch.num_rows, PAGE_SIZE):
-                questions = batch.slice(offset, PAGE_SIZE).to_pylist()
-                yield pa.RecordBatch.from_pylist([answer for question in questions for answer in self._answer(question, paged)], schema)
+            for offset in range(0, batch.num_rows, _QUESTIONS_PER_BATCH):
+                questions = batch.slice(offset, _QUESTIONS_PER_BATCH).to_pylist()
+                answers = [question | answer for question in questions for answer in self._answer(question, paged)]
+                yield pa.RecordBatch.from_pylist(answers, schema)
 
     def _answer(self, question: dict, paged: bool) -> Iterator[dict]:
         for start in count(0, PAGE_SIZE):
-            reply, retries = self._send_patiently(question["url"] + (f"&start={start}&count={PAGE_SIZE}" if paged else ""), question)
-            yield question | {"page_start": start, "http_status": reply.status, "payload": reply.body, "retries": retries}
+            page = f"&start={start}&count={PAGE_SIZE}" if paged else ""
+            reply, retries = self._send_patiently(question["url"] + page, question)
+            yield {"page_start": start, "http_status": reply.status, "payload": reply.body, "retries": retries}
             if not (paged and _is_full_page(reply)):
                 return
 

@@ -29,7 +29,8 @@ def _blobs(name: str, description: str) -> Table:
 INGEST_RUNS = Table(
     "lake.ingest_runs",
     "One row per call of the ingest job, with the match window if one was given.",
-    "run_id bigint, leauge string, queue string, run_time timestamp_ntz, start_time timestamp_ntz, end_time timestamp_ntz",
+    """run_id bigint, leauge string, queue string,
+    run_time timestamp_ntz, start_time timestamp_ntz, end_time timestamp_ntz""",
 )
 LADDER_DOCS = Table(
     "lake.ladder_docs",
@@ -65,7 +66,7 @@ RAW_PLAYERS = Table(
 )
 RAW_MATCHES = Table(
     "raw.matches",
-    "One row per participant and load of a match. Only ever appended to. run_id and from_lake are null in imported rows.",
+    "One row per participant and load of a match, only ever appended to. Imported rows have no run_id or from_lake.",
     f"{COPY_SCHEMA}, run_id bigint, from_lake boolean",
     by_hour("game_start_time"),
     ("lane", "champion"),

@@ -6,14 +6,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from matchmill.operators.checkpoints import collect_at_most
 from matchmill.operators.joins import restrict
 from matchmill.sources.layout import Table
 from matchmill.sources.warehouse import Draft, Release
 
+# A century of hours.
+_MAX_PARTITIONS = 1_000_000
 
-def partitions_of(table: Table, stored: DataFrame) -> set[str]:
-    """The partitions in which some of a table's own rows lie: never more than its release lists."""
-    return {label for (label,) in stored.select(table.partitioning.label).distinct().collect()}
+
+def partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    """The partitions of the table that the rows belong to."""
+    labels = rows.select(table.partitioning.label).distinct()
+    return {label for (label,) in collect_at_most(labels, _MAX_PARTITIONS, f"partitions of {table.name}")}
 
 
 def partitions_holding(release: Release, table: Table, batch: DataFrame, on: Sequence[str]) -> set[str]:
@@ -23,21 +28,26 @@ def partitions_holding(release: Release, table: Table, batch: DataFrame, on: Seq
     return partitions_of(table, restrict(release.read(table), batch, on))
 
 
-def upsert(draft: Draft, table: Table, batch: DataFrame, on: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Add a batch to a table; ``reduce`` folds the stored and new rows of each key into one.
+def upsert(
+    draft: Draft, table: Table, batch: DataFrame, on: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add a batch to a table; ``fold`` reduces the stored and new rows of each key to those that stay.
 
     A row may move to another partition. Rows with new keys go to new files, so a batch
-    without known keys rewrites nothing. The batch is read twice and should be materialized.
+    without known keys rewrites nothing. The batch is read twice and should be cheap to read.
     """
     partitions = partitions_holding(draft, table, batch, on)
-    draft.replace(table, reduce(draft.read(table, partitions).unionByName(batch)), partitions)
+    draft.replace(table, fold(draft.read(table, partitions).unionByName(batch)), partitions)
 
 
-def overwrite_keys(draft: Draft, table: Table, batch: DataFrame, on: Sequence[str], partitions: set[str] | None = None) -> None:
-    """Like ``upsert``, for a batch whose rows simply take the place of the stored rows with their keys.
+def overwrite_keys(
+    draft: Draft, table: Table, batch: DataFrame, on: Sequence[str], partitions: set[str] | None = None
+) -> None:
+    """Like ``upsert``, for a unique key whose new row simply takes the place of its stored one.
 
     Pass ``partitions`` if it is already known where those stored rows lie.
     """
     if partitions is None:
         partitions = partitions_holding(draft, table, batch, on)
-    draft.replace(table, draft.read(table, partitions).join(batch, list(on), "left_anti").unionByName(batch), partitions)
+    untouched = draft.read(table, partitions).join(batch, list(on), "left_anti")
+    draft.replace(table, untouched.unionByName(batch), partitions)

@@ -1,9 +1,9 @@
 """Parquet tables under one root folder, changed by writing first and publishing afterwards.
 
-Every write goes to a new folder. A small numbered release file lists the folders that make up
-each table, and a job's writes become visible together when it adds the next release. A job that
-stops midway has therefore changed nothing and can simply run again. No file is ever overwritten
-or deleted, so readers are never disturbed; ``unlisted_folders`` names what may be cleared away.
+Spark writes every result to a new folder. A small numbered release file lists the folders that
+make up each table, and a job's writes become visible together when it adds the next release. A
+job that stops midway has therefore changed nothing and can simply run again, which ``append`` and
+``overwrite`` on plain Parquet cannot promise. One job at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -14,16 +14,21 @@ from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchmill.session import scoped_setting, scratch_folder
 from matchmill.sources.folders import Folders
-from matchmill.sources.layout import Table
+from matchmill.sources.layout import UNSORTED, Table
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List files with one task per core. Left alone, Spark starts one for each of thousands of hourly folders."""
-    return scoped_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    tasks = spark.sparkContext.defaultParallelism
+    return scoped_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def no_rows_query(schema: str) -> str:
+    """SQL for an empty result with the given columns."""
+    return f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0"
 
 
 class Release:
@@ -40,23 +45,26 @@ class Release:
         """The labels of the table's partitions that hold rows."""
         return {label for write in self._writes(table) for label in write["partitions"]}
 
+    def folders(self, table: Table, partitions: Collection[str] | None = None) -> dict[str, list[str] | None]:
+        """The table's written folders, each with those of its partitions that count, or ``None`` if all do."""
+        folders = {}
+        for write in self._writes(table):
+            labels = [label for label in write["partitions"] if partitions is None or label in partitions]
+            folders[self._folder(table, write["folder"])] = None if partitions is None and write["whole"] else labels
+        return folders
+
     def paths(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table, or just the given partitions of it."""
+        """The paths that hold the table, or just the given partitions of it."""
         paths = []
-        for write in self._writes(table):
-            folder = f"{self.root}/{table.folder}/{write['folder']}"
-            if partitions is None and write["whole"]:
-                paths.append(folder)
-            else:
-                labels = (label for label in write["partitions"] if partitions is None or label in partitions)
-                paths.extend(f"{folder}/{table.partitioning.column}={label}" for label in labels)
+        for folder, labels in self.folders(table, partitions).items():
+            paths += [folder] if labels is None else [table.partition_folder(folder, label) for label in labels]
         return paths
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows. With ``partitions``, no other partition is opened or even listed."""
         paths = self.paths(table, partitions)
         if not paths:
-            return self.spark.range(0).limit(0).select(F.lit(None).cast(f"struct<{table.schema}>").alias("row")).select("row.*")
+            return self.spark.sql(no_rows_query(table.schema))
         with batched_listing(self.spark):
             return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
@@ -67,14 +75,30 @@ class Release:
     def _writes(self, table: Table) -> list[dict]:
         return self.contents["tables"].get(table.name, {}).get("writes", [])
 
+    def _folder(self, table: Table, name: str) -> str:
+        return f"{self.root}/{table.folder}/{name}"
+
 
 class Draft(Release):
     """The next release while a job builds it. Only that job sees its writes."""
 
+    def __init__(self, current: Release):
+        super().__init__(current.spark, current.root, current.number + 1, current.contents)
+        self.new_folders: list[str] = []
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, keeping those that the table has."""
         self._list(table, self._writes(table) + self._write(table, rows))
 
+    def append_unsorted(self, table: Table, rows: DataFrame) -> None:
+        """Add rows in bulk, without a shuffle, to a partitioned table that is only ever read whole.
+
+        They form the partition ``UNSORTED``; compacting it moves them to where they belong.
+        """
+        name = self._new_name(table)
+        table.conform(rows).write.parquet(table.partition_folder(self._folder(table, name), UNSORTED))
+        self._list(table, [*self._writes(table), {"folder": name, "partitions": [UNSORTED], "whole": True}])
+
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put rows in place of the whole table, or of just the given partitions."""
         written = self._write(table, rows)
@@ -91,15 +115,18 @@ class Draft(Release):
         writes = []
         for write in self._writes(table):
             left = [label for label in write["partitions"] if label not in partitions]
-            if left:
+            if left or not table.partitioning:
                 writes.append(write | {"partitions": left, "whole": write["whole"] and left == write["partitions"]})
         return writes
 
-    def _write(self, table: Table, rows: DataFrame) -> list[dict]:
+    def _new_name(self, table: Table) -> str:
         name = f"{self.number:08d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.root}/{table.folder}/{name}"
-        table.writer(rows).parquet(folder)
-        labels = sorted(child.split("=")[1] for child in Folders(self.spark).children(folder) if "=" in child)
+        self.new_folders.append(self._folder(table, name))
+        return name
+
+    def _write(self, table: Table, rows: DataFrame) -> list[dict]:
+        name = self._new_name(table)
+        labels = table.write(rows, self._folder(table, name))
         return [{"folder": name, "partitions": labels, "whole": True}] if labels or not table.partitioning else []
 
 
@@ -110,6 +137,7 @@ class Warehouse:
         self.spark, self.root = spark, root.rstrip("/")
         self._folders = Folders(spark)
         self._releases = f"{self.root}/_releases"
+        self._own_folders: list[str] = []
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -118,11 +146,11 @@ class Warehouse:
 
     def current(self) -> Release:
         """The latest release; number 0, without tables, before the first is published."""
-        numbers = [int(name.removesuffix(".json")) for name in self._folders.children(self._releases) if name.endswith(".json")]
-        if not numbers:
+        files = (name for name in self._folders.children(self._releases) if name.endswith(".json"))
+        number = max((int(name.removesuffix(".json")) for name in files), default=0)
+        if not number:
             return Release(self.spark, self.root, 0, {"tables": {}, "streams": {}})
-        contents = json.loads(self._folders.read_text(self._release_file(max(numbers))))
-        return Release(self.spark, self.root, max(numbers), contents)
+        return Release(self.spark, self.root, number, json.loads(self._folders.read_text(self._release_file(number))))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as the latest release has it."""
@@ -135,10 +163,10 @@ class Warehouse:
         Raises:
             FileExistsError: another job published in the meantime. Run this one again.
         """
-        current = self.current()
-        draft = Draft(self.spark, self.root, current.number + 1, current.contents)
+        draft = Draft(self.current())
         yield draft
         self._folders.publish_text(self._release_file(draft.number), json.dumps(draft.contents))
+        self._own_folders += draft.new_folders
 
     def compact(self, table: Table, partitions: Collection[str] | None = None) -> None:
         """Rewrite a table, or some partitions of it, to merge the files that many appends have left."""
@@ -163,5 +191,11 @@ class Warehouse:
                 unlisted.append(folder)
         return sorted(set(unlisted) - listed)
 
+    def delete_own_unlisted(self, table: Table) -> None:
+        """Delete those ``unlisted_folders`` that were written through this very object, and no others."""
+        for folder in self.unlisted_folders(table):
+            if folder.startswith(tuple(self._own_folders)):
+                self._folders.delete(folder)
+
     def _release_file(self, number: int) -> str:
         return f"{self._releases}/{number:08d}.json"

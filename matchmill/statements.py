@@ -19,4 +19,5 @@ def statement_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """A statement's complete text."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", statement_files()[name].read_text())
+    text = statement_files()[name].read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", text)

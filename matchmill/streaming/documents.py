@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.functions.blob_names import match_blob_name
+from matchmill.functions.blob_names import match_id_in
 from matchmill.functions.clock import interval
 from matchmill.operators.checkpoints import materialize
 from matchmill.plans.ingest.histories import listings
@@ -13,17 +13,17 @@ from matchmill.plans.ingest.matches import participants_as_landed
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.sources.files import read_landed_files
 from matchmill.sources.layout import Table, by_day
-from matchmill.sources.tables import COPY_COLUMNS, HISTORY_BLOBS, MATCH_BLOBS, RAW_MATCHES
+from matchmill.sources.tables import COPY_COLUMNS, HISTORY_BLOBS, MATCH_BLOBS, RAW_MATCHES, load
 from matchmill.sources.upsert import overwrite_keys, upsert
 from matchmill.sources.warehouse import Draft, Warehouse
 from matchmill.streaming.runner import process_landed, replay
 
 FETCH_TRACKING = Table(
     "live.fetch_tracking",
-    "When each match was first listed and when its document landed. A document that nobody has listed yet has no status.",
-    "blob_name string, match_id string, first_listed_at timestamp_ntz, landed_at timestamp_ntz, status string",
+    "When each match was first listed and when its document landed. One that nobody has listed yet has no status.",
+    "match_id string, first_listed_at timestamp_ntz, landed_at timestamp_ntz, status string",
     by_day("least(first_listed_at, landed_at)"),
-    ("blob_name",),
+    ("match_id",),
 )
 ON_TIME_HOURS = 6
 
@@ -34,7 +34,8 @@ def gather_files(warehouse: Warehouse, bucket: str, table: Table) -> None:
     def apply(draft: Draft, blobs: DataFrame) -> None:
         overwrite_keys(draft, table, materialize(blobs), ["blob_name"])
 
-    process_landed(warehouse, f"files_{table.short_name}", read_landed_files(warehouse.spark.readStream, bucket, table), apply)
+    files = read_landed_files(warehouse.spark.readStream, bucket, table)
+    process_landed(warehouse, f"files_{table.short_name}", files, apply)
 
 
 def follow_match_blobs(warehouse: Warehouse, match_blobs: DataFrame) -> None:
@@ -49,7 +50,7 @@ def follow_match_blobs(warehouse: Warehouse, match_blobs: DataFrame) -> None:
 
 
 def _track(events: DataFrame) -> DataFrame:
-    """Fold what is known of each document into one row. The order of folding doesn't matter."""
+    """Fold what is known of each match into one row. The order of folding doesn't matter."""
     listed, landed = F.col("first_listed_at"), F.col("landed_at")
     status = (
         F.when(landed.isNull(), "missing")
@@ -57,17 +58,18 @@ def _track(events: DataFrame) -> DataFrame:
         .when(landed <= listed + interval(hours=ON_TIME_HOURS), "on_time")
         .when(listed.isNotNull(), "late")
     )
-    known = events.groupBy("blob_name").agg(*(F.min(name).alias(name) for name in ("match_id", "first_listed_at", "landed_at")))
-    return known.withColumn("status", status)
+    earliest = (F.min(name).alias(name) for name in ("first_listed_at", "landed_at"))
+    return events.groupBy("match_id").agg(*earliest).withColumn("status", status)
 
 
 def follow_fetches(warehouse: Warehouse, history_blobs: DataFrame, match_blobs: DataFrame) -> None:
     """Keep the tracking table current from both streams, whichever of them runs ahead."""
-    listed = listings(history_blobs).select(match_blob_name("match_id").alias("blob_name"), "match_id", F.col("listed_at").alias("first_listed_at"))
-    events = listed.unionByName(match_blobs.select("blob_name", "landed_at"), allowMissingColumns=True)
+    listed = listings(history_blobs).selectExpr("match_id", "listed_at as first_listed_at")
+    landed = match_blobs.select(match_id_in("blob_name").alias("match_id"), "landed_at").dropna()
+    events = listed.unionByName(landed, allowMissingColumns=True)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        upsert(draft, FETCH_TRACKING, materialize(_track(batch)), ["blob_name"], _track)
+        upsert(draft, FETCH_TRACKING, materialize(_track(batch)), ["match_id"], _track)
 
     process_landed(warehouse, "fetch_tracking", events, apply)
 
@@ -75,7 +77,7 @@ def follow_fetches(warehouse: Warehouse, history_blobs: DataFrame, match_blobs:
 def stream_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed match documents into a new raw matches table and return it."""
     warehouse = Warehouse.scratch(spark)
-    for stream in replay(spark, data_dir, MATCH_BLOBS, "landed_at"):
+    for stream in replay(load(spark, data_dir, MATCH_BLOBS), "landed_at"):
         follow_match_blobs(warehouse, stream)
     return warehouse.read(RAW_MATCHES).select(*COPY_COLUMNS)
 
@@ -83,6 +85,7 @@ def stream_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream histories and match documents, and tell for each listed match whether it came on time, late or never."""
     warehouse = Warehouse.scratch(spark)
-    for streams in zip(*(replay(spark, data_dir, table, "landed_at") for table in (HISTORY_BLOBS, MATCH_BLOBS))):
+    histories, matches = load(spark, data_dir, HISTORY_BLOBS), load(spark, data_dir, MATCH_BLOBS).drop("payload")
+    for streams in zip(replay(histories, "landed_at"), replay(matches, "landed_at")):
         follow_fetches(warehouse, *streams)
-    return warehouse.read(FETCH_TRACKING).where(F.col("status").isNotNull()).drop("blob_name")
+    return warehouse.read(FETCH_TRACKING).where(F.col("status").isNotNull())

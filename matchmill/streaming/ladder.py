@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.operators.checkpoints import materialize
-from matchmill.plans.ladder.snapshots import MEMBER
+from matchmill.plans.ladder.snapshots import LADDER
 from matchmill.sources.layout import Table, by_day
-from matchmill.sources.tables import RAW_PLAYERS
-from matchmill.sources.upsert import partitions_of, upsert
+from matchmill.sources.tables import RAW_PLAYERS, load
+from matchmill.sources.upsert import upsert
 from matchmill.sources.warehouse import Draft, Warehouse
 from matchmill.streaming.first_sightings import first_sightings
 from matchmill.streaming.runner import process_landed, replay
@@ -17,8 +16,9 @@ from matchmill.streaming.runner import process_landed, replay
 STANDINGS = Table(
     "live.standings",
     "Everyone ever seen on each ladder, with their latest standing and their peak.",
-    """leauge string, queue string, summonerid string, puuid string, summonername string, lp bigint, wins bigint, losses bigint,
-    first_seen timestamp_ntz, last_seen timestamp_ntz, snapshots bigint, peak_lp bigint, peak_at timestamp_ntz""",
+    """leauge string, queue string, summonerid string, puuid string, summonername string,
+    lp bigint, wins bigint, losses bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,
+    snapshots bigint, peak_lp bigint, peak_at timestamp_ntz""",
     by_day("last_seen"),
     ("summonerid",),
 )
@@ -29,13 +29,20 @@ SEEN_SNAPSHOTS = Table(
     by_day("retrivetime"),
 )
 
+_KEY = ["summonerid", *LADDER]
 # The columns of a standing that come from the member's latest row, with their raw names.
-_LATEST = {"puuid": "summonerpuuid", "summonername": "summonername", "lp": "leaguepoints", "wins": "wins", "losses": "losses"}
+_LATEST = {
+    "puuid": "summonerpuuid",
+    "summonername": "summonername",
+    "lp": "leaguepoints",
+    "wins": "wins",
+    "losses": "losses",
+}
 
 
 def _as_standings(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(
-        *MEMBER,
+        *_KEY,
         *(F.col(raw).alias(name) for name, raw in _LATEST.items()),
         *(F.col("retrivetime").alias(name) for name in ("first_seen", "last_seen", "peak_at")),
         F.lit(1).alias("snapshots"),
@@ -45,7 +52,7 @@ def _as_standings(snapshots: DataFrame) -> DataFrame:
 
 def _combine(standings: DataFrame) -> DataFrame:
     """Fold standings that cover different snapshots into one per member."""
-    return standings.groupBy(*MEMBER).agg(
+    return standings.groupBy(*_KEY).agg(
         *(F.max_by(name, "last_seen").alias(name) for name in _LATEST),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
@@ -59,9 +66,8 @@ def follow_ladders(warehouse: Warehouse, raw_players: DataFrame) -> None:
     """Upsert newly landed snapshots into the standings. Former members' partitions are left alone."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        days = partitions_of(SEEN_SNAPSHOTS, batch)
-        fresh = first_sightings(draft, SEEN_SNAPSHOTS, batch, ["summonerid", "retrivetime"], "retrivetime", days)
-        upsert(draft, STANDINGS, materialize(_combine(_as_standings(fresh))), MEMBER[::-1], _combine)
+        fresh = first_sightings(draft, SEEN_SNAPSHOTS, batch, "retrivetime")
+        upsert(draft, STANDINGS, _as_standings(fresh), _KEY, _combine)
 
     process_landed(warehouse, "standings", raw_players, apply)
 
@@ -69,6 +75,6 @@ def follow_ladders(warehouse: Warehouse, raw_players: DataFrame) -> None:
 def stream_ladder_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ladder snapshots into a new standings table and return it."""
     warehouse = Warehouse.scratch(spark)
-    for stream in replay(spark, data_dir, RAW_PLAYERS, "retrivetime"):
+    for stream in replay(load(spark, data_dir, RAW_PLAYERS), "retrivetime"):
         follow_ladders(warehouse, stream)
     return warehouse.read(STANDINGS)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import start_hour
 from matchmill.functions.stats import exact
 from matchmill.operators.checkpoints import materialize
+from matchmill.operators.joins import restrict
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, averaged_measures
 from matchmill.plans.marts.matches import has_lane, latest_copies
 from matchmill.sources.layout import Table, by_day
-from matchmill.sources.tables import COPY_COLUMNS, COPY_SCHEMA, RAW_MATCHES
-from matchmill.sources.upsert import partitions_holding, upsert
+from matchmill.sources.tables import COPY_COLUMNS, COPY_SCHEMA, RAW_MATCHES, load
+from matchmill.sources.upsert import upsert
 from matchmill.sources.warehouse import Draft, Warehouse
 from matchmill.streaming.runner import process_landed, replay
 
@@ -25,13 +26,13 @@ LIVE_MATCHES = Table(
     by_day("game_start_time"),
     ("match_id",),
 )
-COUNTED_ROWS = Table(
-    "live.counted_rows",
-    "The copy of each participant that the live statistics count, so that it can be taken back.",
-    """summoner_puuid string, match_id string, retrieve_time timestamp_ntz, from_lake boolean, game_start_time timestamp_ntz,
-    lane string, duration_min double, kills bigint, deaths bigint, assits bigint, cs bigint, gold bigint, damage_dealt bigint""",
-    by_day("game_start_time"),
-    ("match_id",),
+COUNTED_COPIES = Table(
+    "live.counted_copies",
+    "Every copy that the live statistics have counted at some time. A participant's latest one still counts.",
+    """summoner_puuid string, match_id string, retrieve_time timestamp_ntz, from_lake boolean,
+    game_start_time timestamp_ntz, lane string, duration_min double,
+    kills bigint, deaths bigint, assits bigint, cs bigint, gold bigint, damage_dealt bigint""",
+    clustering=("match_id",),
 )
 RUNNING_TOTALS = Table(
     "live.running_totals",
@@ -50,17 +51,20 @@ def follow_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
     process_landed(warehouse, "matches", raw_matches, apply)
 
 
+def _signed_total(measure: str, value: Column) -> Column:
+    """Aggregate: a measure's sum and count, each row taken with its ``sign``."""
+    sign = F.when(value.isNotNull(), F.col("sign"))
+    total, rows = F.sum(exact(sign * value)), F.sum(sign)
+    return F.struct(F.lit(measure).alias("measure"), total.alias("total"), rows.alias("rows"))
+
+
 def _change_in_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     """The totals of ``after`` less those of ``before``. Fixed-point sums let a replaced copy vanish exactly."""
-    sign, measures = F.col("sign"), averaged_measures()
     rows = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    sums = (
-        F.struct(F.lit(name).alias("measure"), F.sum(exact(sign * value)).alias("total"), F.sum(F.when(value.isNotNull(), sign)).alias("rows"))
-        for name, value in measures.items()
-    )
-    by_lane = rows.groupBy(start_hour(), "lane").agg(F.array(*sums).alias("sums")).select("game_start_hour", "lane", F.inline("sums"))
+    totals = F.array(*(_signed_total(*measure) for measure in averaged_measures().items())).alias("totals")
+    by_lane = rows.groupBy(start_hour(), "lane").agg(totals).select("game_start_hour", "lane", F.inline("totals"))
     starts = rows.groupBy("match_id", "sign").agg(F.max("game_start_time").alias("game_start_time"))
-    return by_lane.unionByName(starts.groupBy(start_hour()).agg(F.sum(sign).alias("rows")), allowMissingColumns=True)
+    return by_lane.unionByName(starts.groupBy(start_hour()).agg(F.sum("sign").alias("rows")), allowMissingColumns=True)
 
 
 def _statistics(totals: DataFrame) -> DataFrame:
@@ -78,11 +82,11 @@ def follow_game_statistics(warehouse: Warehouse, raw_matches: DataFrame) -> None
     """Bring the live statistics up to date with newly landed raw rows, without aggregating the history again."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        batch = batch.where(has_lane()).select(*COUNTED_ROWS.columns)
-        # These days hold every row of the batch's matches. Whatever else is in them cancels out.
-        days = partitions_holding(draft, COUNTED_ROWS, batch, ["match_id"])
-        before = draft.read(COUNTED_ROWS, days)
-        after = materialize(latest_copies(before.unionByName(batch)))
+        # Only the batch's own matches can change, so only they are compared before and after it.
+        before = draft.read(COUNTED_COPIES).withColumn("is_new", F.lit(False))
+        if draft.has(COUNTED_COPIES):
+            before = materialize(latest_copies(restrict(before, batch, ["match_id"])))
+        after = materialize(latest_copies(before.unionByName(batch.withColumn("is_new", F.lit(True)))))
         totals = (
             draft.read(RUNNING_TOTALS)
             .unionByName(_change_in_totals(before, after))
@@ -90,17 +94,17 @@ def follow_game_statistics(warehouse: Warehouse, raw_matches: DataFrame) -> None
             .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
             .where(F.col("rows") > 0)
         )
-        draft.replace(COUNTED_ROWS, after, days)
+        draft.append(COUNTED_COPIES, after.where("is_new"))
         draft.replace(RUNNING_TOTALS, totals)
         draft.replace(LIVE_GAME_STATISTICS, _statistics(draft.read(RUNNING_TOTALS)))
 
-    process_landed(warehouse, "game_statistics", raw_matches, apply)
+    process_landed(warehouse, "game_statistics", raw_matches.where(has_lane()).select(*COUNTED_COPIES.columns), apply)
 
 
 def stream_matches_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw rows into a new live matches mart and return it."""
     warehouse = Warehouse.scratch(spark)
-    for stream in replay(spark, data_dir, RAW_MATCHES, "retrieve_time"):
+    for stream in replay(load(spark, data_dir, RAW_MATCHES), "retrieve_time"):
         follow_matches(warehouse, stream)
     return warehouse.read(LIVE_MATCHES).select(*COPY_COLUMNS)
 
@@ -108,6 +112,6 @@ def stream_matches_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_game_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw rows into new live game statistics and return them."""
     warehouse = Warehouse.scratch(spark)
-    for stream in replay(spark, data_dir, RAW_MATCHES, "retrieve_time"):
+    for stream in replay(load(spark, data_dir, RAW_MATCHES).select(*COUNTED_COPIES.columns), "retrieve_time"):
         follow_game_statistics(warehouse, stream)
     return warehouse.read(LIVE_GAME_STATISTICS)

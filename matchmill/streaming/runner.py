@@ -6,20 +6,22 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchmill.functions.clock import epoch_micros
-from matchmill.session import scratch_folder
-from matchmill.sources.layout import Table
-from matchmill.sources.tables import load
+from matchmill.session import BATCH_BYTES, scratch_folder, setting
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
-def watch(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The stream of rows in the Parquet files that land anywhere below ``inbox``, with a table's declared schema."""
-    return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
+def watch(spark: SparkSession, inbox: str, schema: T.StructType | str) -> DataFrame:
+    """The stream of rows in the Parquet files that land anywhere below ``inbox``."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": setting(spark, BATCH_BYTES)}
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
-def process_landed(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> None:
+def process_landed(
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]
+) -> None:
     """Apply what has landed since the job called ``name`` last ran, then stop.
 
     A batch's writes are published together with its number. If Spark repeats the batch after
@@ -37,16 +39,16 @@ def process_landed(warehouse: Warehouse, name: str, stream: DataFrame, apply: Ca
     writer.foreachBatch(apply_once).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(spark: SparkSession, data_dir: str, table: Table, arrival: str, deliveries: int = 3) -> Iterator[DataFrame]:
-    """Feed a stored table to a streaming job, for example to build the job's tables from history.
+def replay(rows: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[DataFrame]:
+    """Feed stored rows to a streaming job, for example to build the job's tables from history.
 
     The rows land unchanged, in ``deliveries`` equal spans of their ``arrival`` time. The stream
-    is yielded after each delivery, so the job resumes from its checkpoint every time.
+    is yielded again with each further delivery, so the job resumes from its checkpoint every time.
     """
-    rows, inbox, time = load(spark, data_dir, table), scratch_folder(spark, "inbox"), epoch_micros(arrival)
-    first, last = (bound or 0 for bound in rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival))).first())
-    span = (last - first) // deliveries + 1
-    for number in range(deliveries):
-        start = first + number * span
-        rows.where(time.between(start, start + span - 1)).write.parquet(f"{inbox}/{number:04d}")
-        yield watch(spark, inbox, table)
+    spark, time = rows.sparkSession, epoch_micros(arrival)
+    first, last = (bound or 0 for bound in rows.agg(F.min(time), F.max(time)).first())
+    delivery = F.call_function("div", time - first, F.lit((last - first) // deliveries + 1))
+    inbox = scratch_folder(spark, "inbox")
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
+    for landed in range(1, deliveries + 1):
+        yield watch(spark, inbox + "/delivery={" + ",".join(map(str, range(landed))) + "}", rows.schema)

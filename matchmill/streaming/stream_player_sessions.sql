@@ -4,7 +4,8 @@ WITH flagged AS (
         > lag(game_start_time) OVER (PARTITION BY summoner_puuid ORDER BY game_start_time) AS opens
     FROM {{first_usable_copies}}
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY summoner_puuid ORDER BY game_start_time) AS sitting FROM flagged
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY summoner_puuid ORDER BY game_start_time) AS sitting
+    FROM flagged
 )
 SELECT summoner_puuid, min(game_start_time) AS first_start, max(game_start_time) AS last_start,
     count(*) AS games, count(*) FILTER (win) AS wins, sum(duration_min) AS minutes_played
