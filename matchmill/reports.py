@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmill.plans.champions.compositions import champion_synergy, frequent_team_cores
+from matchmill.plans.champions.curves import champion_learning_curves, champion_power_curves
 from matchmill.plans.champions.matchups import champion_strength, lane_matchups
 from matchmill.plans.champions.popularity import champion_tier_list, champion_weekly_trend
 from matchmill.plans.hours.audience import approx_active_players, approx_hour_overlap
 from matchmill.plans.hours.dashboard import approx_hourly_quantiles, dashboard_cube
 from matchmill.plans.hours.effects import adjusted_hour_effects
+from matchmill.plans.hours.habits import hourly_off_lane_share, player_best_times
 from matchmill.plans.hours.lobbies import hourly_lobby_strength
 from matchmill.plans.hours.night import night_effect_trend, night_vs_day_test
 from matchmill.plans.hours.ranking import best_hours_to_play, hour_rank_stability
@@ -42,9 +44,11 @@ from matchmill.plans.players.profiles import player_champion_pools, player_profi
 from matchmill.plans.players.ratings import player_ratings, player_win_rank
 from matchmill.plans.players.teammates import duo_partners, premade_groups
 from matchmill.plans.players.timelines import player_name_history, player_recent_form, player_streaks, session_tilt
+from matchmill.plans.quality.columns import raw_column_checks
 from matchmill.plans.quality.completeness import ladder_game_coverage, lake_warehouse_reconcile, run_audit
 from matchmill.plans.quality.copies import copy_conflicts, raw_match_audit
 from matchmill.plans.quality.documents import lake_document_health, match_schema_drift
+from matchmill.plans.quality.freshness import load_latency
 from matchmill.streaming.champions import stream_champion_windows
 from matchmill.streaming.documents import stream_fetch_tracking, stream_match_ingest
 from matchmill.streaming.ladder import stream_ladder_state
@@ -85,6 +89,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         copy_conflicts,
         match_schema_drift,
         lake_document_health,
+        load_latency,
+        raw_column_checks,
         approx_active_players,
         approx_hour_overlap,
         dashboard_cube,
@@ -97,12 +103,16 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         hour_rank_stability,
         weekday_hour_heatmap,
         concurrent_games,
+        player_best_times,
+        hourly_off_lane_share,
         champion_synergy,
         frequent_team_cores,
         lane_matchups,
         champion_strength,
         champion_tier_list,
         champion_weekly_trend,
+        champion_power_curves,
+        champion_learning_curves,
         lane_percentile_ranks,
         unusual_performances,
         player_profiles,
