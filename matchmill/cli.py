@@ -20,6 +20,7 @@ from matchmill.plans.marts.upsert import merge_into_matches
 from matchmill.reports import REPORTS
 from matchmill.session import build_session
 from matchmill.sources import tables
+from matchmill.sources.files import kinds_in
 from matchmill.sources.service import GameService
 from matchmill.sources.warehouse import Warehouse
 from matchmill.streaming.champions import follow_champion_windows
@@ -61,7 +62,7 @@ def _import(args: argparse.Namespace) -> None:
 def _gather(args: argparse.Namespace) -> None:
     """Take a bucket's new JSON files into the lake."""
     warehouse = _warehouse(args)
-    for table in tables.BLOB_TABLES:
+    for table in kinds_in(warehouse.spark, args.bucket):
         gather_files(warehouse, args.bucket, table)
 
 

@@ -6,6 +6,7 @@ value, turns any value into text for a string field and leaves required fields n
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 NOT_JSON = "not_json"
 BAD_SHAPE = "bad_shape"
 
+# A key that no document can know, so that none can close the envelope itself.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,13 +46,19 @@ def column_type(shape: T.DataType, text: T.DataType = T.StringType()) -> T.DataT
 
 
 def _read(text: Column, value_type: T.DataType) -> Column:
-    """Parse inside an envelope, whose last field is only reached if nothing follows the value."""
-    envelope = T.StructType().add("items", T.ArrayType(value_type)).add("closed", "boolean").add("unreadable", "string")
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), envelope, _OPTIONS)
+    """Parse the text inside an envelope that stays intact only if nothing follows the text's first value."""
+    envelope = T.StructType().add(_SEAL, T.MapType(T.StringType(), T.ArrayType(value_type))).add("unreadable", "string")
+    opening, closing = '{"' + _SEAL + '":{"items":[', '],"' + _SEAL + '":[]}}'
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), envelope, _OPTIONS)
 
 
 def _holds_one_value(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["unreadable"].isNull() & (F.size(envelope["items"]) == 1)
+    is_intact = envelope["unreadable"].isNull() & (F.size(envelope[_SEAL]) == 2) & envelope[_SEAL][_SEAL].isNotNull()
+    return is_intact & (F.size(envelope[_SEAL]["items"]) == 1)
+
+
+def _value_in(envelope: Column) -> Column:
+    return F.get(envelope[_SEAL]["items"], 0)
 
 
 def _conforms(value: Column, shape: T.DataType, optional: bool = False) -> Column:
@@ -66,7 +75,7 @@ def _conforms(value: Column, shape: T.DataType, optional: bool = False) -> Colum
 
 def parse_any(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON value, of any shape; else null."""
-    return F.get(F.get(F.filter(F.array(_read(text, T.VariantType())), _holds_one_value), 0)["items"], 0)
+    return _value_in(F.get(F.filter(F.array(_read(text, T.VariantType())), _holds_one_value), 0))
 
 
 def json_type(value: Column) -> Column:
@@ -81,7 +90,7 @@ def parse_strictly(rows: DataFrame, text: str, shape: T.DataType) -> DataFrame:
     # Strings are read as variants, which remember their JSON type. The one-element generator
     # keeps the optimizer from repeating the parse in every filter and column that uses it.
     envelope = F.explode_outer(F.array(_read(F.col(text), column_type(shape, T.VariantType()))))
-    value = F.get(F.col("_envelope.items"), 0)
+    value = _value_in(F.col("_envelope"))
     well_formed = _holds_one_value(F.col("_envelope")) & _conforms(value, shape)
     is_json = F.exists(F.array(_read(F.col(text), T.StringType())), _holds_one_value)
     fault = F.when(is_json, BAD_SHAPE).otherwise(NOT_JSON)

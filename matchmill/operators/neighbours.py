@@ -89,16 +89,15 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _train_centres(points: DataFrame, size: int) -> np.ndarray:
-    cells = min(_MAX_CELLS, math.isqrt(size))
-    if cells < 2:
-        return np.ones((1, _WIDTH))
-
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"dense": pa.array(list(to_dense(batch, _WIDTH)))})
 
-    sample = points.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / size), seed=0)
-    training = materialize(sample.mapInArrow(densify, "dense array<double>"))
+    cells = min(_MAX_CELLS, math.isqrt(size))
+    sample = points.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / max(size, 1)), seed=0)
+    training, found = materialize_with(sample.mapInArrow(densify, "dense array<double>").distinct(), size=F.count("*"))
+    if min(cells, found["size"]) < 2:
+        return np.ones((1, _WIDTH))
     learner = KMeans(k=cells, initMode="random", maxIter=4, seed=0)
     centres = np.array(learner.fit(training.select(array_to_vector("dense").alias("features"))).clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)

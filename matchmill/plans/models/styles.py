@@ -32,10 +32,11 @@ def cluster_styles(matches: DataFrame, styles: int = 6, min_games: int = 5, atte
     )
     moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in _FIGURES}
     players, overall = materialize_with(players, size=F.count("*"), **moments)
+    varying = {name for name in _FIGURES if overall["size"] and overall[name][1] > _NOISE * overall[name][0]}
 
     def standardised(name: str) -> Column:
         mean, spread = overall[name]
-        return (F.col(name) - mean) / spread if spread and spread > _NOISE * mean else F.lit(0.0)
+        return (F.col(name) - mean) / spread if name in varying else F.lit(0.0)
 
     # K-means draws its start by position, so a fixed layout makes the grouping independent of the input's.
     points = materialize(
@@ -43,7 +44,7 @@ def cluster_styles(matches: DataFrame, styles: int = 6, min_games: int = 5, atte
         .repartition(max(1, math.ceil(overall["size"] / _PLAYERS_PER_PARTITION)), "summoner_puuid")
         .sortWithinPartitions("summoner_puuid")
     ).withColumn("features", array_to_vector(F.array(*_FIGURES)))
-    if overall["size"]:
+    if varying:
         learner = KMeans(k=styles, maxIter=20, tol=1e-2, predictionCol="cluster")
         fits = (learner.setSeed(seed).fit(points) for seed in range(attempts))
         points = min(fits, key=lambda model: model.summary.trainingCost).transform(points)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from matchmill.functions.clock import from_epoch_millis
+from matchmill.sources.folders import Folders
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import HISTORY_BLOBS, MATCH_BLOBS, PLAYER_BLOBS
 
@@ -14,6 +15,12 @@ from matchmill.sources.tables import HISTORY_BLOBS, MATCH_BLOBS, PLAYER_BLOBS
 FOLDERS = {PLAYER_BLOBS: "players", HISTORY_BLOBS: "match-history", MATCH_BLOBS: "matches"}
 
 
+def kinds_in(spark: SparkSession, bucket: str) -> list[Table]:
+    """The blob tables for which the bucket has a folder."""
+    present = Folders(spark).children(bucket)
+    return [table for table, folder in FOLDERS.items() if folder in present]
+
+
 def read_landed_files(reader: DataFrameReader | DataStreamReader, bucket: str, table: Table) -> DataFrame:
     """One kind of a bucket's files as rows of its blob table.
 

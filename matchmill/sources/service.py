@@ -120,6 +120,17 @@ class GameService:
         body, wait = response.content.decode(errors="replace"), response.headers.get("Retry-After", "")
         return Reply(response.status_code, body, float(wait) if wait.isdigit() else 0.0)
 
+    def send_patiently(self, url: str, question: Mapping[str, object]) -> tuple[Reply, int]:
+        """``send`` at this task's share of the quota, with retries. Returns the last reply and their number."""
+        for retry in count():
+            next_call = time.monotonic() + self.connections / self.calls_per_second
+            reply = self.send(url, question)
+            again = reply.status in (THROTTLED, UNREACHABLE) and retry < self.retries
+            pause = max(reply.retry_after, self.backoff_seconds * 2**retry) if again else 0.0
+            time.sleep(max(pause, next_call - time.monotonic()))
+            if not again:
+                return reply, retry
+
     @cached_property
     def _connection(self) -> requests.Session:
         return requests.Session()
@@ -136,17 +147,7 @@ class GameService:
     def _answer(self, question: dict, paged: bool) -> Iterator[dict]:
         for start in count(0, PAGE_SIZE):
             page = f"&start={start}&count={PAGE_SIZE}" if paged else ""
-            reply, retries = self._send_patiently(question["url"] + page, question)
+            reply, retries = self.send_patiently(question["url"] + page, question)
             yield {"page_start": start, "http_status": reply.status, "payload": reply.body, "retries": retries}
             if not (paged and _is_full_page(reply)):
                 return
-
-    def _send_patiently(self, url: str, question: dict) -> tuple[Reply, int]:
-        for retry in count():
-            next_call = time.monotonic() + self.connections / self.calls_per_second
-            reply = self.send(url, question)
-            again = reply.status in (THROTTLED, UNREACHABLE) and retry < self.retries
-            pause = max(reply.retry_after, self.backoff_seconds * 2**retry) if again else 0.0
-            time.sleep(max(pause, next_call - time.monotonic()))
-            if not again:
-                return reply, retry

@@ -17,7 +17,11 @@ def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def expand(sql: str) -> str:
+    """SQL with the statements that it names filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", sql)
+
+
 def statement(name: str) -> str:
     """A statement's complete text."""
-    text = statement_files()[name].read_text()
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", text)
+    return expand(statement_files()[name].read_text())

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from matchmill.statements import expand
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -50,9 +54,24 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected), f"got {len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The result has the statement's columns, types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """The result has the statement's columns, types and rows. Returns the number of rows."""
     with connect(data_dir) as connection:
         described = connection.sql(f"DESCRIBE FROM (\n{sql})").fetchall()
-        assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
-        assert_same_rows(result, connection.sql(sql).fetchall())
+        expected = connection.sql(sql).fetchall()
+    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
+    assert_same_rows(result, expected)
+    return len(expected)
+
+
+def query(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a query in which ``{{name}}`` stands for one of the library's statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
