@@ -9,8 +9,10 @@ from matchmill.functions.clock import compact_stamp
 
 RANKED = "ranked"
 
-# Anchored at the right end, because an account id may itself hold hyphens.
-_RANKED_HISTORY = rf"(?s)\Amatch-history/(.+)-{RANKED}-([0-9]{{14}}-[0-9]{{14}})\.json\z"
+_HISTORY_FOLDER = "match-history/"
+# An account id may itself hold hyphens, so a history's name is taken apart by the fixed length of its ending.
+_RANKED_ENDING = rf"-{RANKED}-([0-9]{{14}}-[0-9]{{14}})\.json"
+_RANKED_ENDING_LENGTH = len(f"-{RANKED}-yyyyMMddHHmmss-yyyyMMddHHmmss.json")
 _MATCH = r"(?s)\Amatches/(.*)\.json\z"
 
 
@@ -31,7 +33,7 @@ def window_label(start: Column | str, end: Column | str) -> Column:
 
 def history_blob_name(puuid: Column | str, match_type: Column | str, window: Column) -> Column:
     """``match-history/{puuid}-{type}-{start}-{end}.json``"""
-    return F.concat(F.lit("match-history/"), puuid, F.lit("-"), match_type, F.lit("-"), window, F.lit(".json"))
+    return F.concat(F.lit(_HISTORY_FOLDER), puuid, F.lit("-"), match_type, F.lit("-"), window, F.lit(".json"))
 
 
 def match_id_in(name: Column | str) -> Column:
@@ -39,11 +41,13 @@ def match_id_in(name: Column | str) -> Column:
     return F.when(F.regexp_like(name, F.lit(_MATCH)), F.regexp_extract(name, _MATCH, 1))
 
 
-def ranked_history_puuid(name: Column | str) -> Column:
-    """The account in a ranked history's name; empty for any other name."""
-    return F.regexp_extract(name, _RANKED_HISTORY, 1)
-
-
 def ranked_history_window(name: Column | str) -> Column:
     """The ``window_label`` in a ranked history's name; empty for any other name."""
-    return F.regexp_extract(name, _RANKED_HISTORY, 2)
+    has_account = F.length(name) > len(_HISTORY_FOLDER) + _RANKED_ENDING_LENGTH
+    window = F.regexp_extract(F.right(name, F.lit(_RANKED_ENDING_LENGTH)), _RANKED_ENDING, 1)
+    return F.when(F.startswith(name, F.lit(_HISTORY_FOLDER)) & has_account, window).otherwise("")
+
+
+def ranked_history_puuid(name: Column | str) -> Column:
+    """The account in a name that has a ``ranked_history_window``."""
+    return F.substring(name, len(_HISTORY_FOLDER) + 1, F.length(name) - len(_HISTORY_FOLDER) - _RANKED_ENDING_LENGTH)

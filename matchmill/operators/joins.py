@@ -51,7 +51,9 @@ class KeyJoin:
     @contextmanager
     def pinned(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Cache the rows laid out for this join, so that repeating it moves only the values."""
-        cached = (rows if self._broadcasts else self._salted(rows).repartition(*self._on)).persist()
+        if not self._broadcasts:
+            rows = self._salted(rows).repartition(*self._on).sortWithinPartitions(*self._on)
+        cached = rows.persist()
         try:
             yield cached
         finally:

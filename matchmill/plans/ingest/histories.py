@@ -10,6 +10,7 @@ from matchmill.functions.blob_names import (
     history_blob_name,
     match_blob_name,
     ranked_history_puuid,
+    ranked_history_window,
     window_label,
 )
 from matchmill.operators.checkpoints import materialize
@@ -84,11 +85,11 @@ def land_histories(draft: Draft, pages: DataFrame) -> DataFrame:
 
 def listings(history_blobs: DataFrame) -> DataFrame:
     """One row per usable ranked history and distinct id in it: ``match_id``, ``puuid`` and ``listed_at``."""
-    # Most histories are empty, and are passed over without being parsed.
-    filled = history_blobs.where(F.col("payload") != "[]")
-    ranked = filled.withColumn("puuid", ranked_history_puuid("blob_name")).where(F.col("puuid") != "")
+    ranked = history_blobs.where(ranked_history_window("blob_name") != "")
     return accepted(check_histories(ranked)).select(
-        F.explode(F.array_distinct("document")).alias("match_id"), "puuid", F.col("landed_at").alias("listed_at")
+        F.explode(F.array_distinct("document")).alias("match_id"),
+        ranked_history_puuid("blob_name").alias("puuid"),
+        F.col("landed_at").alias("listed_at"),
     )
 
 

@@ -1,103 +1,95 @@
-"""The chance of a win, from a player's figures after the game or from the picks before it."""
+"""The chance of a win, from a player's figures after the game or from the picks before it.
+
+Both models are linear discriminants. On held-out games they do as well as logistic regression,
+and they are learned in one pass over the data instead of dozens.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import LANES
 from matchmill.functions.stats import probability
-from matchmill.operators.checkpoints import materialize_with
+from matchmill.operators.checkpoints import materialize
+from matchmill.operators.vectors import MAX_MATRIX_SIZE, gram_matrix
 from matchmill.plans.marts.matches import load_matches
 from matchmill.plans.marts.views import full_lobbies, is_short
 from matchmill.plans.models.features import COUNTERS, TRAIN_BEFORE, log_rates, started_before
 from matchmill.sources.tables import PARTICIPANT_KEY
 
 
-def _performance_log_odds(training: DataFrame, games: int) -> Column:
-    """Fit a logistic regression to rows with both results, and return it as an expression."""
-    features = [*log_rates(), F.log("duration_min"), *((F.col("lane") == lane).cast("double") for lane in LANES)]
-    examples = training.select(array_to_vector(F.array(*features)), F.col("win").cast("double"))
-    model = LogisticRegression(regParam=1 / games).fit(examples.toDF("features", "label"))
-    weights = model.coefficients.toArray().tolist()
-    return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(model.intercept))
+def _log_odds_weights(examples: DataFrame, features: int, ridge: float) -> list[float]:
+    """What each feature adds to the log odds of a win, from sparse (``codes``, ``values``) vectors and their ``win``.
+
+    The result, as 1 or -1, is regressed on the features. Twice the slopes, divided by the share
+    of the variance that they leave unexplained, are the discriminant's weights.
+    """
+    result = F.when(F.col("win"), 1.0).otherwise(-1.0)
+    with_result = examples.select(F.array_append("codes", features), F.array_append("values", result), F.lit(1.0))
+    gram = gram_matrix(with_result, features + 1) + ridge * np.eye(features + 1)
+    slopes = np.linalg.solve(gram[:-1, :-1], gram[-1, :-1])
+    unexplained = 1 - slopes @ gram[-1, :-1] / gram[-1, -1]
+    return (2 * slopes / unexplained).tolist()
 
 
-def score_performances(matches: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def score_performances(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridge: float = 0.1) -> DataFrame:
     """A ``win_probability`` for each full-length game from the cutoff on, from the player's own figures."""
-    is_training = started_before(train_before)
     columns = *PARTICIPANT_KEY, "game_start_time", "duration_min", "lane", "win", *COUNTERS
-    rows, found = materialize_with(
-        matches.where(~is_short()).select(*columns),
-        games=F.count_if(is_training),
-        wins=F.count_if(is_training & F.col("win")),
-    )
-    if 0 < found["wins"] < found["games"]:
-        log_odds = _performance_log_odds(rows.where(is_training), found["games"])
-    else:
-        log_odds = F.log(F.lit((found["wins"] + 1) / (found["games"] - found["wins"] + 1)))
+    rows, is_training = materialize(matches.where(~is_short()).select(*columns)), started_before(train_before)
+    in_lane = ((F.col("lane") == lane).cast("double") for lane in LANES)
+    features = [F.lit(1.0), *log_rates(), F.log("duration_min"), *in_lane]
+
+    vector = F.lit(list(range(len(features)))).alias("codes"), F.array(*features).alias("values")
+    weights = _log_odds_weights(rows.where(is_training).select(*vector, "win"), len(features), ridge)
+    log_odds = sum(weight * feature for weight, feature in zip(weights, features))
     return rows.where(~is_training).select(*PARTICIPANT_KEY, "win", probability(log_odds).alias("win_probability"))
 
 
-def _picks_seen_by(own: str, other: str) -> Column:
-    """A draft as one team sees it: ``+champion`` for its own picks and ``-champion`` for those against it."""
+def _drafts(matches: DataFrame) -> DataFrame:
+    """Each full match with the champions of its ``winners`` and its ``losers``."""
 
-    def marked(side: str, sign: str) -> Column:
-        return F.transform(side, lambda pick: F.concat(F.lit(sign), pick))
+    def champions(won: bool) -> Column:
+        return F.sort_array(F.array_compact(F.filter("seats", lambda seat: seat["win"] == won)["champion"]))
 
-    return F.concat(marked(own, "+"), marked(other, "-"))
+    sides = champions(True).alias("winners"), champions(False).alias("losers")
+    return full_lobbies(matches, "champion").select("match_id", "game_start_time", *sides)
 
 
-def _champion_effects(drafts: DataFrame, size: int, ridge: float) -> dict[str, float]:
-    """What each champion adds to its team's log odds.
+def _winners_lead(training: DataFrame, ridge: float) -> Column:
+    """Learn each champion's effect, and return a draft's log odds for its winners as an expression.
 
-    Every match is shown from both sides, so the model cannot learn which side is listed first.
+    Should the roster outgrow the model, its rarest champions count like unseen ones: as having no effect.
     """
-    won, lost = _picks_seen_by("winners", "losers"), _picks_seen_by("losers", "winners")
-    views = drafts.select(F.stack(F.lit(2), F.lit(1.0), won, F.lit(0.0), lost).alias("label", "picks"))
-    picks = CountVectorizer(inputCol="picks", outputCol="features").fit(views)
-    learner = LogisticRegression(regParam=ridge / (2 * size), fitIntercept=False, standardization=False)
-    weights = dict(zip(picks.vocabulary, learner.fit(picks.transform(views)).coefficients.toArray().tolist()))
-    champions = sorted({pick[1:] for pick in weights})
-    return {name: (weights.get(f"+{name}", 0.0) - weights.get(f"-{name}", 0.0)) / 2 for name in champions}
+    picks = training.select(F.explode(F.concat("winners", "losers")).alias("champion")).groupBy("champion").count()
+    roster = [row.champion for row in picks.orderBy(F.desc("count"), "champion").take(MAX_MATRIX_SIZE - 1)]
+    if not roster:
+        return F.lit(0.0)
+    code = F.map_from_arrays(F.lit(roster), F.sequence(F.lit(0), F.lit(len(roster) - 1)))
+    winners, losers = (F.array_compact(F.transform(side, lambda pick: code[pick])) for side in ("winners", "losers"))
 
+    # Every match is seen from its winners' side. Without a constant feature, that cannot be learned.
+    signs = F.concat(F.array_repeat(F.lit(1.0), F.size(winners)), F.array_repeat(F.lit(-1.0), F.size(losers)))
+    examples = training.select(F.concat(winners, losers), signs, F.lit(True)).toDF("codes", "values", "win")
+    effect = F.lit(_log_odds_weights(examples, len(roster), ridge))
 
-def _winners_lead(effects: dict[str, float]) -> Column:
-    """The winners' log odds going into the match. An unseen champion has no effect."""
-    effect = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+    def strength(team: Column) -> Column:
+        return F.aggregate(team, F.lit(0.0), lambda total, pick: total + effect[pick])
 
-    def strength(side: str) -> Column:
-        return F.aggregate(side, F.lit(0.0), lambda total, pick: total + F.coalesce(effect[pick], F.lit(0.0)))
+    return strength(winners) - strength(losers)
 
-    return strength("winners") - strength("losers")
 
-
-def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridge: float = 20.0) -> DataFrame:
+def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridge: float = 80.0) -> DataFrame:
     """A ``win_probability`` for both teams of each full match from the cutoff on, from their champions alone.
 
-    ``ridge`` is the precision of a normal prior on a champion's effect, so it fades as games accumulate.
+    ``ridge`` acts like that many evenly split games of each champion, so it fades as real ones accumulate.
     """
-
-    def champions(won: bool) -> Column:
-        return F.sort_array(F.array_compact(F.filter("seats", lambda seat: seat["win"] == won)["champion"]))
-
-    is_training = started_before(train_before)
-    sides = champions(True).alias("winners"), champions(False).alias("losers")
-    drafts, found = materialize_with(
-        full_lobbies(matches, "champion").select("match_id", "game_start_time", *sides),
-        matches=F.count_if(is_training),
-        with_picks=F.count_if(is_training & (F.size("winners") + F.size("losers") > 0)),
-    )
-    lead = F.lit(0.0)
-    if found["with_picks"]:
-        lead = _winners_lead(_champion_effects(drafts.where(is_training), found["matches"], ridge))
+    drafts, is_training = materialize(_drafts(matches)), started_before(train_before)
+    later = drafts.where(~is_training).withColumn("lead", _winners_lead(drafts.where(is_training), ridge))
     both_teams = F.stack(F.lit(2), F.lit(True), probability(F.col("lead")), F.lit(False), probability(-F.col("lead")))
-    later = drafts.where(~is_training).withColumn("lead", lead)
     return later.select("match_id", both_teams.alias("win", "win_probability"))
 
 

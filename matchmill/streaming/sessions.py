@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmill.functions.clock import date_of, day_number, hour_number
-from matchmill.operators.checkpoints import materialize_with
-from matchmill.operators.joins import restrict
+from matchmill.functions.clock import day_number, hour_number
 from matchmill.plans.marts.matches import has_lane
 from matchmill.sources.layout import Table, by_day
 from matchmill.sources.tables import RAW_MATCHES, load
@@ -70,32 +68,27 @@ def _join_touching(sessions: DataFrame) -> DataFrame:
     return _fold(flagged.withColumn("number", F.count_if("opens").over(in_order)), F.col("number"))
 
 
-def _days_within_reach(draft: Draft, pieces: DataFrame, first_day: str) -> set[str]:
-    """The partitions, from ``first_day`` on, with a stored session that one of the new pieces may extend."""
-    candidates = {day for day in draft.partitions(SESSIONS) if day >= first_day}
-    if not candidates:
-        return set()
+def _partitions_within_reach(draft: Draft, days: set[str]) -> set[str]:
+    """The partitions with a stored session that a game on one of the days could extend."""
+    earliest = (datetime.fromisoformat(min(days)) - SESSION_GAP).date().isoformat()
+    candidates = {label for label in draft.partitions(SESSIONS) if label >= earliest}
     gap = F.lit(SESSION_GAP)
     reached = F.sequence(day_number(F.col("first_start") - gap), day_number(F.col("last_start") + gap))
-    stored = draft.read(SESSIONS, candidates).select("summoner_puuid", "last_start", F.explode(reached).alias("day"))
-    played = pieces.withColumn("day", day_number("first_start"))
-    return partitions_of(SESSIONS, restrict(stored, played, ["summoner_puuid", "day"]))
+    stored = draft.read(SESSIONS, candidates).select("last_start", F.explode(reached).alias("day"))
+    return partitions_of(SESSIONS, stored.where(F.date_from_unix_date("day").cast("string").isin(*days)))
 
 
 def follow_sessions(warehouse: Warehouse, raw_matches: DataFrame) -> None:
     """Add newly landed games to the players' sessions. A late game may extend one or join two."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        games = first_sightings(draft, SEEN_GAMES, batch, "retrieve_time")
-        # Games of one clock hour always share a session. Folding them before the shuffle leaves
-        # even the busiest account 24 rows a day to be sorted.
-        pieces, found = materialize_with(
-            _fold(_as_sessions(games), hour_number("first_start")),
-            first_day=date_of(F.min("first_start") - F.lit(SESSION_GAP)).cast("string"),
-        )
-        if found["first_day"]:
-            days = _days_within_reach(draft, pieces, found["first_day"])
-            draft.replace(SESSIONS, _join_touching(draft.read(SESSIONS, days).unionByName(pieces)), days)
+        singles = _as_sessions(first_sightings(draft, SEEN_GAMES, batch, "retrieve_time"))
+        if days := partitions_of(SESSIONS, singles):
+            nearby = _partitions_within_reach(draft, days)
+            # Games of one clock hour always share a session. Folding them before the shuffle
+            # leaves even the busiest account 24 rows a day to be sorted.
+            pieces = _fold(singles, hour_number("first_start"))
+            draft.replace(SESSIONS, _join_touching(draft.read(SESSIONS, nearby).unionByName(pieces)), nearby)
 
     process_landed(warehouse, "sessions", raw_matches.where(has_lane()).select(*_INPUTS).drop("lane"), apply)
 
