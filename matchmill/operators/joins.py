@@ -79,6 +79,17 @@ def attach(
     return KeyJoin(rows if like is None else like, on, measured["size"])(rows, values, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted``, but only if that takes no shuffle.
+
+    It spares the steps before a join that would drop those rows anyway.
+    """
+    wanted = wanted.select(*on)
+    if wanted.agg(byte_size(wanted)).first()[0] > setting(rows.sparkSession, BROADCAST_BYTES):
+        return rows
+    return rows.join(F.broadcast(wanted), list(on), "left_semi")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``.
 

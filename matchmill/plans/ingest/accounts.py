@@ -10,7 +10,7 @@ from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach
 from matchmill.operators.top import first_row
 from matchmill.sources.documents import accepted, check_accounts, check_ladders, check_lookups
-from matchmill.sources.tables import LADDER_DOCS, PLAYER_BLOBS, SUMMONER_LOOKUPS, import_tables, load
+from matchmill.sources.tables import LADDER_DOCS, PLAYER_BLOBS, SUMMONER_LOOKUPS, import_tables, load, load_documents
 from matchmill.sources.upsert import overwrite_keys
 from matchmill.sources.warehouse import Draft, Warehouse
 
@@ -86,7 +86,7 @@ def cache_accounts(draft: Draft, entries: DataFrame, lookups: DataFrame) -> Data
 
 def ladder_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the usable ladder documents to one row per run and entry."""
-    return entries_of(accepted(check_ladders(load(spark, data_dir, LADDER_DOCS))))
+    return entries_of(accepted(check_ladders(load_documents(spark, data_dir, LADDER_DOCS))))
 
 
 def resolve_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from matchmill.plans.ingest.matches import participants_as_landed
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
 from matchmill.plans.marts.matches import write_matches
-from matchmill.sources.tables import COPY_COLUMNS, MATCH_BLOBS, RAW_MATCHES, load
+from matchmill.sources.tables import COPY_COLUMNS, MATCH_BLOBS, RAW_MATCHES, load, load_documents
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
@@ -49,11 +49,11 @@ def _copy_of_raw_matches(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def backfill_unloaded_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover never-loaded matches into a copy of the raw matches table and return their rows."""
-    return backfill(_copy_of_raw_matches(spark, data_dir), load(spark, data_dir, MATCH_BLOBS))
+    return backfill(_copy_of_raw_matches(spark, data_dir), load_documents(spark, data_dir, MATCH_BLOBS))
 
 
 def landing_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landed matches to a copy of the raw table, rebuild the marts and return the game statistics."""
     warehouse = _copy_of_raw_matches(spark, data_dir)
-    refresh_from_lake(warehouse, load(spark, data_dir, MATCH_BLOBS))
+    refresh_from_lake(warehouse, load_documents(spark, data_dir, MATCH_BLOBS))
     return warehouse.read(GAME_STATISTICS)

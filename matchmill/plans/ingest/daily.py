@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.blob_names import RANKED, history_blob_name
 from matchmill.operators.checkpoints import materialize_with
-from matchmill.operators.joins import attach
 from matchmill.plans.ingest.fetch import fetch_missing
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.matches import load_listed_matches
@@ -59,8 +58,7 @@ def carry_out_runs(warehouse: Warehouse, lake: Lake, runs: DataFrame) -> DataFra
         with warehouse.draft() as draft:
             players = load_players(draft, gate, lake, open_runs)
             history = history_blob_name("summonerpuuid", F.lit(RANKED), F.col("window")).alias("blob_name")
-            wanted = attach(players.select("run_id", "summonerpuuid").distinct(), open_runs, ["run_id"])
-            listed = load_listed_matches(draft, gate, lake, wanted.select("run_id", "run_time", history))
+            listed = load_listed_matches(draft, gate, lake, players.select("run_id", "run_time", history).distinct())
             gate.quarantine(draft)
             other_runs = draft.read(RUN_LOG).join(open_runs, "run_id", "left_anti")
             draft.replace(RUN_LOG, other_runs.unionByName(_log_of(open_runs, players, listed)))

@@ -20,7 +20,15 @@ from matchmill.plans.ingest.runs import with_window
 from matchmill.sources.documents import accepted, check_histories, succeeded
 from matchmill.sources.layout import Table
 from matchmill.sources.service import PAGE_SIZE
-from matchmill.sources.tables import HISTORY_BLOBS, HISTORY_PAGES, INGEST_RUNS, MATCH_BLOBS, RAW_PLAYERS, load
+from matchmill.sources.tables import (
+    HISTORY_BLOBS,
+    HISTORY_PAGES,
+    INGEST_RUNS,
+    MATCH_BLOBS,
+    RAW_PLAYERS,
+    load,
+    load_documents,
+)
 from matchmill.sources.upsert import overwrite_keys
 from matchmill.sources.warehouse import Draft, Warehouse
 
@@ -147,10 +155,10 @@ def land_match_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches that histories mention but the lake doesn't hold yet."""
-    return pending_matches(load(spark, data_dir, HISTORY_BLOBS), load(spark, data_dir, MATCH_BLOBS))
+    return pending_matches(load_documents(spark, data_dir, HISTORY_BLOBS), load(spark, data_dir, MATCH_BLOBS))
 
 
 def missing_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the histories that open runs have to fetch, or fetch again."""
     needed = histories_of_open_runs(load(spark, data_dir, INGEST_RUNS), load(spark, data_dir, RAW_PLAYERS))
-    return unusable_histories(needed, load(spark, data_dir, HISTORY_BLOBS))
+    return unusable_histories(needed, load_documents(spark, data_dir, HISTORY_BLOBS))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmill.plans.ingest.quarantine import DOCUMENT_TABLES
-from matchmill.sources.tables import export_name, load
+from matchmill.sources.tables import export_name, load_documents
 
 
 @dataclass(frozen=True)
@@ -23,4 +23,4 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Lake:
         """The lake of a warehouse or of a folder of exports."""
-        return cls(**{export_name(table): load(spark, data_dir, table) for table in DOCUMENT_TABLES})
+        return cls(**{export_name(table): load_documents(spark, data_dir, table) for table in DOCUMENT_TABLES})

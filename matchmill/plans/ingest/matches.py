@@ -14,7 +14,15 @@ from matchmill.plans.ingest.quarantine import Gate
 from matchmill.plans.ingest.runs import with_window
 from matchmill.plans.marts.players import latest_snapshot
 from matchmill.sources.documents import accepted, check_matches
-from matchmill.sources.tables import COPY_COLUMNS, HISTORY_BLOBS, INGEST_RUNS, MATCH_BLOBS, RAW_MATCHES, load
+from matchmill.sources.tables import (
+    COPY_COLUMNS,
+    HISTORY_BLOBS,
+    INGEST_RUNS,
+    MATCH_BLOBS,
+    RAW_MATCHES,
+    load,
+    load_documents,
+)
 from matchmill.sources.warehouse import Draft, Warehouse
 
 # The raw columns that are copied from a participant's field as it is.
@@ -116,4 +124,5 @@ def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the lake's sound match documents to participants without loading them."""
-    return participants_as_landed(accepted(check_matches(load(spark, data_dir, MATCH_BLOBS)))).select(*COPY_COLUMNS)
+    sound = accepted(check_matches(load_documents(spark, data_dir, MATCH_BLOBS)))
+    return participants_as_landed(sound).select(*COPY_COLUMNS)

@@ -22,15 +22,15 @@ ENTRY_RESOLUTION = Table(
 
 
 def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataFrame:
-    """Append the runs' ladder entries that have an account. Returns those rows with their ``run_id``."""
+    """Append the runs' ladder entries that have an account. Returns those rows with their run's columns."""
     entries = entries_of(gate.admit(LADDER_DOCS, restrict(lake.ladder_docs, runs, ["run_id"])))
     cached, answers = gate.admit(PLAYER_BLOBS, lake.player_blobs), gate.admit(SUMMONER_LOOKUPS, lake.summoner_lookups)
     accounts = resolve(entries, cached, answers).select(*LADDER_IDENTITY, "puuid", "summoner_level")
     entries = materialize(attach(entries, accounts, LADDER_IDENTITY, "left"))
     games = F.try_add("wins", "losses")
     resolved = entries.where(F.col("puuid").isNotNull())
-    snapshots = attach(resolved, runs.select("run_id", "leauge", "queue", "run_time"), ["run_id"]).select(
-        "run_id",
+    snapshots = attach(resolved, runs, ["run_id"]).select(
+        *runs.columns,
         F.col("summoner_id").alias("summonerid"),
         F.col("summoner_name").alias("summonername"),
         "leaguepoints",
@@ -40,8 +40,6 @@ def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataF
         F.col("summoner_level").alias("summonerlevel"),
         F.try_divide("wins", games).alias("winrate"),
         games.alias("totalgames"),
-        "leauge",
-        "queue",
         F.col("run_time").alias("retrivetime"),
     )
     draft.append(RAW_PLAYERS, snapshots)

@@ -83,5 +83,5 @@ def sort_match_blobs(warehouse: Warehouse, match_blobs: DataFrame) -> None:
 def match_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all landed match documents and list the ones that were set aside."""
     warehouse = Warehouse.scratch(spark)
-    sort_match_blobs(warehouse, tables.load(spark, data_dir, tables.MATCH_BLOBS))
+    sort_match_blobs(warehouse, tables.load_documents(spark, data_dir, tables.MATCH_BLOBS))
     return warehouse.read(QUARANTINE).select(F.col("document_key").alias("blob_name"), "landed_at", "reason")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
 from matchmill.plans.marts.matches import MATCHES, write_matches
-from matchmill.plans.marts.players import PLAYERS, latest_snapshot, write_players
+from matchmill.plans.marts.players import PLAYERS, latest_snapshot, of_members, write_players
 from matchmill.sources.catalog import publish_views
 from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def build_marts(
     """
     with warehouse.draft() as draft:
         matches = write_matches(draft, raw_matches)
-        write_players(draft, snapshot, matches)
+        write_players(draft, snapshot, of_members(matches, snapshot))
         write_game_statistics(draft, matches)
     if database:
         publish_views(draft, database, MARTS)

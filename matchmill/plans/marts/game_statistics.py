@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import RATES, per_minute, start_hour
-from matchmill.operators.checkpoints import materialize
 from matchmill.plans.marts.matches import kept_rows, load_matches, partitioned_by_match
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import RAW_MATCHES, load
@@ -19,8 +18,6 @@ GAME_STATISTICS = Table(
     avg_game_length double, avg_cs_min double, avg_gold_min double, avg_dmg_min double, games_played bigint""",
 )
 
-_INPUTS = ["match_id", "game_start_time", "lane", "kills", "deaths", "assits", "duration_min", *RATES.values()]
-
 
 def averaged_measures() -> dict[str, Column]:
     """The mart's averages, each with the value per row that it is the mean of."""
@@ -36,11 +33,22 @@ def matches_per_hour(matches: DataFrame) -> DataFrame:
 
 
 def game_statistics(matches: DataFrame) -> DataFrame:
-    """The mart's rows. Rates are means of each row's own rate, and games of no length have none."""
-    means = (F.avg(value).alias(name) for name, value in averaged_measures().items())
-    averages = matches.groupBy(start_hour(), "lane").agg(*means)
-    # At most 24 rows are broadcast.
-    return averages.join(F.broadcast(matches_per_hour(matches)), "game_start_hour")
+    """The mart's rows. Rates are means of each row's own rate, and games of no length have none.
+
+    One pass groups the rows both by hour and lane and by match. The groups by match have no
+    lane, and are then counted in the hour of their latest start.
+    """
+    measures, cell = averaged_measures(), ["game_start_hour", "lane"]
+    means = (F.avg(value).alias(name) for name, value in measures.items())
+    return (
+        matches.select("*", start_hour())
+        .groupingSets([cell, ["match_id"]], *cell, "match_id")
+        .agg(F.max("game_start_time").alias("game_start_time"), *means)
+        .groupBy(start_hour(), "lane")
+        .agg(*(F.max(name).alias(name) for name in measures), F.count("match_id").alias("games_played"))
+        .withColumn("games_played", F.max("games_played").over(Window.partitionBy("game_start_hour")))
+        .where(F.col("lane").isNotNull() & (F.col("games_played") > 0))
+    )
 
 
 def write_game_statistics(draft: Draft, matches: DataFrame) -> None:
@@ -53,7 +61,7 @@ def game_statistics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     matches = kept_rows(partitioned_by_match(load(spark, data_dir, RAW_MATCHES)))
     with warehouse.draft() as draft:
-        write_game_statistics(draft, materialize(matches.select(*_INPUTS)))
+        write_game_statistics(draft, matches)
     return warehouse.read(GAME_STATISTICS)
 
 

@@ -16,7 +16,15 @@ from matchmill.plans.ingest.histories import listings
 from matchmill.plans.ladder.snapshots import distinct_members, in_solo_queue
 from matchmill.plans.marts.matches import has_lane, load_matches
 from matchmill.sources.documents import check_matches
-from matchmill.sources.tables import HISTORY_BLOBS, INGEST_RUNS, MATCH_BLOBS, RAW_MATCHES, RAW_PLAYERS, load
+from matchmill.sources.tables import (
+    HISTORY_BLOBS,
+    INGEST_RUNS,
+    MATCH_BLOBS,
+    RAW_MATCHES,
+    RAW_PLAYERS,
+    load,
+    load_documents,
+)
 
 LATE_AFTER_HOURS = 48
 
@@ -126,7 +134,8 @@ def game_coverage(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
 
 def lake_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every match id through histories, lake and warehouse to show where matches get lost."""
-    return reconcile(*(load(spark, data_dir, table) for table in (HISTORY_BLOBS, MATCH_BLOBS, RAW_MATCHES)))
+    lake = (load_documents(spark, data_dir, table) for table in (HISTORY_BLOBS, MATCH_BLOBS))
+    return reconcile(*lake, load(spark, data_dir, RAW_MATCHES))
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{export_name(table)}.parquet")
 
 
+def load_documents(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """``load`` for a table whose JSON is to be parsed.
+
+    JSON compresses so well that much work may lie in fewer splits than there are cores. Only then is it shuffled.
+    """
+    rows, cores = load(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, table.columns[0])
+
+
 def import_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> Warehouse:
     """Fill the warehouse's tables with copies of those in ``data_dir``."""
     with warehouse.draft() as draft:

@@ -7,8 +7,11 @@ import re
 import pytest
 
 from matchmill.plans.marts.game_statistics import hourly_match_distribution
+from matchmill.plans.marts.matches import kept_rows
+from matchmill.plans.marts.players import latest_snapshot, of_members
 from matchmill.reports import REPORTS
-from matchmill.session import scoped_setting
+from matchmill.session import BROADCAST_BYTES, scoped_setting
+from matchmill.sources.tables import RAW_MATCHES, load
 from tests.comparing import plan_of
 
 
@@ -40,5 +43,14 @@ def test_reports_read_only_the_columns_that_they_use(spark, sample_dir):
 
 
 @pytest.mark.parametrize("report", ["ladder_entries", "landed_participants"])
-def test_documents_are_flattened_in_the_jvm_without_a_shuffle(spark, sample_dir, report):
-    assert not re.search("Exchange|Python|Arrow", plan_of(REPORTS[report](spark, sample_dir)))
+def test_documents_in_many_splits_are_flattened_in_the_jvm_without_a_shuffle(spark, sample_dir, report):
+    with scoped_setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+        assert not re.search("Exchange|Python|Arrow", plan_of(REPORTS[report](spark, sample_dir)))
+
+
+def test_a_small_ladder_filters_the_raw_rows_before_any_shuffle(spark, sample_dir):
+    raw, snapshot = load(spark, sample_dir, RAW_MATCHES), latest_snapshot(spark, sample_dir)
+
+    assert "LeftSemi" in plan_of(kept_rows(of_members(raw, snapshot))).rpartition("Exchange hashpartitioning")[2]
+    with scoped_setting(spark, BROADCAST_BYTES, 100):
+        assert of_members(raw, snapshot) is raw
