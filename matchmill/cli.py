@@ -13,36 +13,50 @@ from pyspark.sql import functions as F
 from matchmill.functions.clock import timestamp
 from matchmill.plans.ingest.backfill import backfill
 from matchmill.plans.ingest.daily import OK, ingest
+from matchmill.plans.ingest.quarantine import QUARANTINE
 from matchmill.plans.ingest.retention import MAX_AGE, expire_blobs
 from matchmill.plans.marts.build import MARTS, build_marts
 from matchmill.plans.marts.players import latest_snapshot
 from matchmill.plans.marts.upsert import merge_into_matches
-from matchmill.reports import REPORTS
+from matchmill.reports import REPORTS, REPORTS_BY_SUBJECT
 from matchmill.session import build_session
 from matchmill.sources import tables
 from matchmill.sources.files import kinds_in
 from matchmill.sources.service import GameService
 from matchmill.sources.warehouse import Warehouse
-from matchmill.streaming.champions import follow_champion_windows
-from matchmill.streaming.documents import follow_fetches, follow_match_blobs, gather_files
-from matchmill.streaming.ladder import follow_ladders
-from matchmill.streaming.marts import follow_game_statistics, follow_matches
+from matchmill.streaming import champions, documents, ladder, marts, sessions
 from matchmill.streaming.runner import watch
-from matchmill.streaming.sessions import follow_sessions
 
 API_KEY_VARIABLE = "MATCHMILL_API_KEY"
 
 # Each streaming job with the tables whose new rows it follows.
 _STREAMS = {
-    "match-ingest": (follow_match_blobs, tables.MATCH_BLOBS),
-    "fetch-tracking": (follow_fetches, tables.HISTORY_BLOBS, tables.MATCH_BLOBS),
-    "matches": (follow_matches, tables.RAW_MATCHES),
-    "game-statistics": (follow_game_statistics, tables.RAW_MATCHES),
-    "champion-windows": (follow_champion_windows, tables.RAW_MATCHES),
-    "sessions": (follow_sessions, tables.RAW_MATCHES),
-    "standings": (follow_ladders, tables.RAW_PLAYERS),
+    "match-ingest": (documents.follow_match_blobs, tables.MATCH_BLOBS),
+    "fetch-tracking": (documents.follow_fetches, tables.HISTORY_BLOBS, tables.MATCH_BLOBS),
+    "matches": (marts.follow_matches, tables.RAW_MATCHES),
+    "game-statistics": (marts.follow_game_statistics, tables.RAW_MATCHES),
+    "champion-windows": (champions.follow_champion_windows, tables.RAW_MATCHES),
+    "sessions": (sessions.follow_sessions, tables.RAW_MATCHES),
+    "standings": (ladder.follow_ladders, tables.RAW_PLAYERS),
+}
+# The tables that can grow large, and so may need compacting and clearing out.
+_TABLES = {
+    table.name: table
+    for table in (
+        *tables.SOURCE_TABLES,
+        *MARTS,
+        QUARANTINE,
+        documents.FETCH_TRACKING,
+        marts.LIVE_MATCHES,
+        marts.COUNTED_COPIES,
+        champions.SEEN_PICKS,
+        champions.LATE_GAMES,
+        sessions.SESSIONS,
+        sessions.SEEN_GAMES,
+        ladder.STANDINGS,
+        ladder.SEEN_SNAPSHOTS,
+    )
 }
-_TABLES = {table.name: table for table in (*tables.SOURCE_TABLES, *MARTS)}
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -63,7 +77,7 @@ def _gather(args: argparse.Namespace) -> None:
     """Take a bucket's new JSON files into the lake."""
     warehouse = _warehouse(args)
     for table in kinds_in(warehouse.spark, args.bucket):
-        gather_files(warehouse, args.bucket, table)
+        documents.gather_files(warehouse, args.bucket, table)
 
 
 def _service(args: argparse.Namespace) -> GameService | None:
@@ -139,8 +153,10 @@ def _report(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """List the reports."""
-    for name, report in sorted(REPORTS.items()):
-        print(f"{name:<28}{report.__doc__.splitlines()[0]}")
+    for subject, reports in REPORTS_BY_SUBJECT.items():
+        print(subject)
+        for report in reports:
+            print(f"  {report.__name__:<28}{report.__doc__}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from matchmill.functions.game import TEAM_SIZE
 from matchmill.functions.stats import share
 from matchmill.operators.checkpoints import materialize_with
+from matchmill.plans.marts.groupings import teams
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import teams
 
 
 def synergy(matches: DataFrame) -> DataFrame:

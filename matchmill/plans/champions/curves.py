@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matchmill.functions.game import has_champion, kill_ratio, per_minute, takedowns
 from matchmill.functions.stats import share
 from matchmill.operators.ordered import OrderedGroups
+from matchmill.plans.marts.groupings import is_short
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import is_short
 
 
 def power_curves(matches: DataFrame, mid_game: float = 25, late_game: float = 35) -> DataFrame:

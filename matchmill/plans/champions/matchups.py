@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.plans.marts.groupings import duels
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import duels
 
 _LEADS = {"avg_gold_lead": "gold", "avg_cs_lead": "cs", "avg_kill_lead": "kills"}
 _MAX_NEWTON_STEPS = 200

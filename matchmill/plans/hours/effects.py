@@ -10,8 +10,8 @@ from matchmill.functions.game import per_minute, start_hour
 from matchmill.operators.checkpoints import materialize_with
 from matchmill.operators.joins import attach
 from matchmill.operators.vectors import encode, gram_matrix
+from matchmill.plans.marts.groupings import is_short
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import is_short
 
 _HOURS = 24
 

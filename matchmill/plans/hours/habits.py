@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.game import start_hour
 from matchmill.functions.stats import most_frequent_first, wilson_lower_bound
+from matchmill.plans.marts.groupings import is_short
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import is_short
 
 
 def best_times(matches: DataFrame, span_hours: int = 4, min_games: int = 20) -> DataFrame:

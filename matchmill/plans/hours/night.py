@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matchmill.functions.clock import day_number, is_night
 from matchmill.functions.game import RATES, rates_by_metric
 from matchmill.functions.stats import Sample, two_proportion_z, welch_test
+from matchmill.plans.marts.groupings import whole_matches
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import whole_matches
 
 
 def _sample(member: Column) -> Sample:

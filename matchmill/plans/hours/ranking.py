@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from matchmill.functions.game import start_hour
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.ranks import medians
+from matchmill.plans.marts.groupings import is_short, is_spoilt, whole_matches
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import is_short, is_spoilt, whole_matches
 
 
 def rank_hours(matches: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from matchmill.functions.clock import date_of, hour_number, hour_of_day, interva
 from matchmill.functions.game import game_end
 from matchmill.functions.stats import share
 from matchmill.operators.ordered import OrderedGroups
+from matchmill.plans.marts.groupings import whole_matches
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import whole_matches
 
 TIME_ZONES = ("UTC", "Europe/London", "Europe/Berlin")
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import hour_number, start_of_hour
 from matchmill.operators.checkpoints import materialize
+from matchmill.plans.marts.groupings import whole_matches
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import whole_matches
 
 
 def forecast_volume(matches: DataFrame, first_day: date, days: int = 14, half_life_days: float = 28.0) -> DataFrame:

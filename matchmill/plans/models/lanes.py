@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from matchmill.functions.game import LANES
 from matchmill.operators.checkpoints import collect_at_most, materialize
 from matchmill.operators.joins import attach
+from matchmill.plans.marts.groupings import is_short
 from matchmill.plans.marts.matches import first_copies, has_lane, newest_first
-from matchmill.plans.marts.views import is_short
 from matchmill.plans.models.features import COUNTERS, TRAIN_BEFORE, log_rates, started_before
 from matchmill.sources.tables import PARTICIPANT_KEY, RAW_MATCHES, load
 

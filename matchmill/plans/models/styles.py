@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.operators.checkpoints import materialize, materialize_with
+from matchmill.plans.marts.groupings import is_short
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import is_short
 
 _FIGURES = ("kills", "deaths", "assits", "cs", "damage_dealt", "damage_taken", "vision_score")
 _PLAYERS_PER_PARTITION = 100_000

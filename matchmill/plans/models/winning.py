@@ -16,8 +16,8 @@ from matchmill.functions.game import LANES
 from matchmill.functions.stats import probability
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.vectors import MAX_MATRIX_SIZE, gram_matrix
+from matchmill.plans.marts.groupings import full_lobbies, is_short
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import full_lobbies, is_short
 from matchmill.plans.models.features import COUNTERS, TRAIN_BEFORE, log_rates, started_before
 from matchmill.sources.tables import PARTICIPANT_KEY
 

@@ -9,7 +9,7 @@ from matchmill.functions.game import MATCH_SIZE
 from matchmill.operators.checkpoints import materialize, materialize_with
 from matchmill.operators.joins import KeyJoin, attach, byte_size, restrict
 from matchmill.operators.top import top_rows
-from matchmill.plans.marts.views import lobbies
+from matchmill.plans.marts.groupings import lobbies
 
 _PAIR = ["player_a", "player_b"]
 _SEAT = ["summoner_puuid", "win", "player", "game_start_time"]

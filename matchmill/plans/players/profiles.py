@@ -16,13 +16,14 @@ from matchmill.sources.tables import RAW_PLAYERS, load
 def profiles(matches: DataFrame, raw_players: DataFrame) -> DataFrame:
     """One row per player with games: totals, latest known name, and peak points if they were ever on a ladder."""
     named_game = F.when(F.col("summoner_name") != "", F.struct("game_start_time", "match_id", "summoner_name"))
+    # A set of champions is no larger than the roster, and spares the second shuffle of a distinct count.
     careers = matches.groupBy("summoner_puuid").agg(
         F.max(named_game)["summoner_name"].alias("latest_name"),
         F.count("*").alias("games"),
         F.count_if("win").alias("wins"),
         F.min("game_start_time").alias("first_game"),
         F.max("game_start_time").alias("last_game"),
-        F.countDistinct("champion").alias("champions"),
+        F.size(F.collect_set("champion")).cast("long").alias("champions"),
         (F.sum("duration_min") / 60).alias("hours_played"),
         kill_ratio(F.sum(takedowns()), F.sum("deaths")).alias("kda"),
         share(is_night("game_start_time")).alias("night_share"),

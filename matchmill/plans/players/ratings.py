@@ -10,8 +10,8 @@ from matchmill.functions.game import TEAM_SIZE
 from matchmill.operators.checkpoints import collect_at_most, materialize_with, write_scratch_table
 from matchmill.operators.graphs import pagerank
 from matchmill.operators.joins import KeyJoin, byte_size
+from matchmill.plans.marts.groupings import duels, full_lobbies
 from matchmill.plans.marts.matches import load_matches
-from matchmill.plans.marts.views import duels, full_lobbies
 from matchmill.sources.warehouse import no_rows_query
 
 INITIAL_RATING = 1500.0

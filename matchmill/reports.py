@@ -29,11 +29,11 @@ from matchmill.plans.ingest.retention import lake_retention
 from matchmill.plans.ladder.changes import ladder_movement, ladder_spells, ladder_turnover
 from matchmill.plans.marts.build import build_all_marts
 from matchmill.plans.marts.game_statistics import game_statistics_mart, hourly_match_distribution
+from matchmill.plans.marts.groupings import match_summaries
 from matchmill.plans.marts.history import game_statistics_history, players_mart_history
 from matchmill.plans.marts.matches import match_window_read, matches_mart
 from matchmill.plans.marts.players import latest_snapshot, players_mart
 from matchmill.plans.marts.upsert import matches_mart_upsert
-from matchmill.plans.marts.views import match_summaries
 from matchmill.plans.models.forecast import match_volume_forecast
 from matchmill.plans.models.lanes import lane_imputation
 from matchmill.plans.models.styles import playstyle_clusters
@@ -55,92 +55,110 @@ from matchmill.streaming.ladder import stream_ladder_state
 from matchmill.streaming.marts import stream_game_statistics, stream_matches_mart
 from matchmill.streaming.sessions import stream_player_sessions
 
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    report.__name__: report
-    for report in (
-        ladder_entries,
-        resolve_player_ids,
-        backfill_unloaded_matches,
-        landing_to_marts,
+Report = Callable[[SparkSession, str], DataFrame]
+
+REPORTS_BY_SUBJECT: dict[str, tuple[Report, ...]] = {
+    "Ingest": (
         daily_ingest,
-        land_match_histories,
-        pending_match_ids,
-        missing_histories,
+        ingest_players,
         ingest_matches,
+        resolve_player_ids,
+        land_match_histories,
+        ladder_entries,
         landed_participants,
-        ingest_players,
         match_quarantine,
+        pending_match_ids,
+        missing_histories,
+        backfill_unloaded_matches,
+        landing_to_marts,
         lake_retention,
+    ),
+    "Marts": (
         build_all_marts,
+        matches_mart,
+        players_mart,
         game_statistics_mart,
+        latest_snapshot,
         hourly_match_distribution,
-        game_statistics_history,
-        players_mart_history,
-        matches_mart,
+        match_summaries,
         match_window_read,
-        latest_snapshot,
-        players_mart,
         matches_mart_upsert,
-        match_summaries,
+        game_statistics_history,
+        players_mart_history,
+    ),
+    "Data quality": (
         lake_warehouse_reconcile,
         run_audit,
         ladder_game_coverage,
         raw_match_audit,
+        raw_column_checks,
         copy_conflicts,
         match_schema_drift,
         lake_document_health,
         load_latency,
-        raw_column_checks,
-        approx_active_players,
-        approx_hour_overlap,
-        dashboard_cube,
-        approx_hourly_quantiles,
-        adjusted_hour_effects,
-        hourly_lobby_strength,
-        night_vs_day_test,
-        night_effect_trend,
+    ),
+    "Hours": (
         best_hours_to_play,
         hour_rank_stability,
+        night_vs_day_test,
+        night_effect_trend,
+        adjusted_hour_effects,
         weekday_hour_heatmap,
         concurrent_games,
-        player_best_times,
+        hourly_lobby_strength,
         hourly_off_lane_share,
-        champion_synergy,
-        frequent_team_cores,
-        lane_matchups,
-        champion_strength,
+        player_best_times,
+        dashboard_cube,
+        approx_hourly_quantiles,
+        approx_active_players,
+        approx_hour_overlap,
+    ),
+    "Champions": (
         champion_tier_list,
         champion_weekly_trend,
         champion_power_curves,
         champion_learning_curves,
-        lane_percentile_ranks,
-        unusual_performances,
+        lane_matchups,
+        champion_strength,
+        champion_synergy,
+        frequent_team_cores,
+    ),
+    "Players": (
         player_profiles,
         player_champion_pools,
-        player_win_rank,
-        player_ratings,
-        duo_partners,
-        premade_groups,
         player_streaks,
         player_recent_form,
-        session_tilt,
         player_name_history,
+        session_tilt,
+        lane_percentile_ranks,
+        unusual_performances,
+        duo_partners,
+        premade_groups,
+        player_win_rank,
+        player_ratings,
+    ),
+    "Ladders": (
         ladder_movement,
         ladder_spells,
         ladder_turnover,
-        match_volume_forecast,
+    ),
+    "Models": (
+        win_model,
+        draft_win_model,
         lane_imputation,
         playstyle_clusters,
         similar_players,
         champion_recommendations,
-        win_model,
-        draft_win_model,
-        stream_champion_windows,
-        stream_player_sessions,
+        match_volume_forecast,
+    ),
+    "Streams": (
         stream_match_ingest,
-        stream_fetch_tracking,
-        stream_ladder_state,
         stream_matches_mart,
         stream_game_statistics,
-    )
+        stream_fetch_tracking,
+        stream_ladder_state,
+        stream_champion_windows,
+        stream_player_sessions,
+    ),
 }
+REPORTS = {report.__name__: report for reports in REPORTS_BY_SUBJECT.values() for report in reports}

@@ -7,16 +7,20 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from matchmill.functions.clock import epoch_micros
 from matchmill.session import BATCH_BYTES, scratch_folder, setting
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
+def _reader(spark: SparkSession, schema: T.StructType | str) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True)
+
+
 def watch(spark: SparkSession, inbox: str, schema: T.StructType | str) -> DataFrame:
-    """The stream of rows in the Parquet files that land anywhere below ``inbox``."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": setting(spark, BATCH_BYTES)}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    """The stream of rows in the Parquet files that land anywhere below ``inbox``, oldest files first."""
+    return _reader(spark, schema).option("maxBytesPerTrigger", setting(spark, BATCH_BYTES)).parquet(inbox)
 
 
 def process_landed(
@@ -51,4 +55,6 @@ def replay(rows: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[DataF
     inbox = scratch_folder(spark, "inbox")
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
     for landed in range(1, deliveries + 1):
-        yield watch(spark, inbox + "/delivery={" + ",".join(map(str, range(landed))) + "}", rows.schema)
+        # A delivery's files are in no order, so it must be taken whole, as one batch.
+        numbers = ",".join(map(str, range(landed)))
+        yield _reader(spark, rows.schema).parquet(f"{inbox}/delivery={{{numbers}}}")

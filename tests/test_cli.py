@@ -66,5 +66,5 @@ def test_fetching_needs_a_key(warehouse, monkeypatch):
 def test_every_report_is_listed_with_its_purpose(capsys):
     main(["list"])
 
-    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in lines] == sorted(REPORTS)
+    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
+    assert [name for name, _ in lines] == list(REPORTS)

@@ -20,7 +20,7 @@ from matchmill.streaming.champions import CHAMPION_WINDOWS, LATE_GAMES, follow_c
 from matchmill.streaming.documents import FETCH_TRACKING, follow_fetches, follow_match_blobs, gather_files
 from matchmill.streaming.ladder import STANDINGS, follow_ladders
 from matchmill.streaming.marts import LIVE_GAME_STATISTICS, LIVE_MATCHES, follow_game_statistics, follow_matches
-from matchmill.streaming.runner import watch
+from matchmill.streaming.runner import process_landed, replay, watch
 from matchmill.streaming.sessions import SESSIONS, follow_sessions
 from tests.building import at, copy, frame, match_blob, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, query
@@ -153,6 +153,16 @@ def test_a_backlog_is_worked_off_in_batches_and_new_matches_rewrite_nothing(spar
     assert warehouse.read(LIVE_MATCHES).count() == 2 and not warehouse.unlisted_folders(LIVE_MATCHES)
 
 
+def test_a_replay_keeps_the_order_of_arrival_whatever_the_batch_size(spark, warehouse):
+    rows = frame(spark, RAW_MATCHES, [copy("a", "M", kills=hour, retrieve_time=at(hour)) for hour in range(9)])
+    batches = []
+    with scoped_setting(spark, BATCH_BYTES, 1):
+        for stream in replay(rows.repartition(4), "retrieve_time"):
+            process_landed(warehouse, "job", stream, lambda _, batch: batches.append(batch.select("kills").collect()))
+
+    assert [sorted(row.kills for row in batch) for batch in batches] == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
 def test_each_file_of_a_bucket_is_gathered_once(warehouse, tmp_path):
     (tmp_path / "matches").mkdir()
     blobs = [match_blob("M1", "a"), match_blob("M2", "b")]
