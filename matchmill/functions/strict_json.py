@@ -1,14 +1,13 @@
 """Check JSON text against a declared shape with a single ``from_json`` pass.
 
 On its own ``from_json`` is too forgiving for a quality gate: it ignores text after the first
-value, turns any value into text for a string field and leaves required fields null.
+value, turns any value into text for a string field and leaves required fields null. The checks
+are generated as SQL text, because built column by column they take thousands of calls to the JVM.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +18,9 @@ BAD_SHAPE = "bad_shape"
 
 # A key that no document can know, so that none can close the envelope itself.
 _SEAL = f"seal_{uuid.uuid4().hex}"
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_OPTIONS = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable'"
 # Spark's names for the kinds of variant, other than its several numeric ones, and JSON's.
-_JSON_TYPES = {"string": "string", "boolean": "boolean", "void": "null", "object": "object", "array": "array"}
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def record(required: dict[str, T.DataType], optional: dict[str, T.DataType] | None = None) -> T.StructType:
@@ -36,67 +31,70 @@ def record(required: dict[str, T.DataType], optional: dict[str, T.DataType] | No
     )
 
 
-def column_type(shape: T.DataType, text: T.DataType = T.StringType()) -> T.DataType:
-    """The fully nullable column type that holds a shape, with ``text`` for its strings."""
+def column_type(shape: T.DataType, text: str = "string") -> str:
+    """The DDL of the fully nullable type that holds a shape, with the type ``text`` for its strings."""
     if isinstance(shape, T.StructType):
-        return T.StructType([T.StructField(field.name, column_type(field.dataType, text)) for field in shape])
+        return "struct<" + ", ".join(f"`{field.name}`: {column_type(field.dataType, text)}" for field in shape) + ">"
     if isinstance(shape, T.ArrayType):
-        return T.ArrayType(column_type(shape.elementType, text))
-    return text if isinstance(shape, T.StringType) else shape
+        return f"array<{column_type(shape.elementType, text)}>"
+    return text if isinstance(shape, T.StringType) else shape.simpleString()
 
 
-def _read(text: Column, value_type: T.DataType) -> Column:
+def _envelope(text: str, value_type: str) -> str:
     """Parse the text inside an envelope that stays intact only if nothing follows the text's first value."""
-    envelope = T.StructType().add(_SEAL, T.MapType(T.StringType(), T.ArrayType(value_type))).add("unreadable", "string")
     opening, closing = '{"' + _SEAL + '":{"items":[', '],"' + _SEAL + '":[]}}'
-    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), envelope, _OPTIONS)
+    schema = f"{_SEAL} map<string, array<{value_type}>>, unreadable string"
+    return f"from_json(concat('{opening}', {text}, '{closing}'), '{schema}', map({_OPTIONS}))"
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    is_intact = envelope["unreadable"].isNull() & (F.size(envelope[_SEAL]) == 2) & envelope[_SEAL][_SEAL].isNotNull()
-    return is_intact & (F.size(envelope[_SEAL]["items"]) == 1)
+def _is_intact(envelope: str) -> str:
+    inside = f"{envelope}.{_SEAL}"
+    is_sealed = f"size({inside}) = 2 AND {inside}['{_SEAL}'] IS NOT NULL"
+    return f"{envelope}.unreadable IS NULL AND {is_sealed} AND size({inside}['items']) = 1"
 
 
-def _value_in(envelope: Column) -> Column:
-    return F.get(envelope[_SEAL]["items"], 0)
+def _value_in(envelope: str) -> str:
+    return f"get({envelope}.{_SEAL}['items'], 0)"
 
 
-def _conforms(value: Column, shape: T.DataType, optional: bool = False) -> Column:
+def _conforms(value: str, shape: T.DataType, optional: bool = False) -> str:
+    """What the parser has not checked already: that required values are there, and that strings were strings."""
     if isinstance(shape, T.StructType):
-        fits = reduce(and_, (_conforms(value[field.name], field.dataType, field.nullable) for field in shape))
+        fits = " AND ".join(_conforms(f"{value}.`{field.name}`", field.dataType, field.nullable) for field in shape)
     elif isinstance(shape, T.ArrayType):
-        fits = F.forall(value, lambda element: _conforms(element, shape.elementType))
+        fits = f"forall({value}, element -> {_conforms('element', shape.elementType)})"
     elif isinstance(shape, T.StringType):
-        fits = F.schema_of_variant(value).isin(["STRING", "VOID"] if optional else ["STRING"])
+        kinds = "'STRING', 'VOID'" if optional else "'STRING'"
+        fits = f"schema_of_variant({value}) IN ({kinds})"
     else:
-        fits = F.lit(True)
-    return value.isNull() | fits if optional else value.isNotNull() & fits
+        fits = "true"
+    return f"({value} IS NULL OR {fits})" if optional else f"({value} IS NOT NULL AND {fits})"
 
 
-def parse_any(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON value, of any shape; else null."""
-    return _value_in(F.get(F.filter(F.array(_read(text, T.VariantType())), _holds_one_value), 0))
+def parse_any(text: str) -> Column:
+    """The column ``text`` as a variant if it is exactly one complete JSON value, of any shape; else null."""
+    intact = f"filter(array({_envelope(text, 'variant')}), parsed -> {_is_intact('parsed')})"
+    return F.expr(_value_in(f"get({intact}, 0)"))
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
     return F.when(value.isNull(), "null").otherwise(F.coalesce(names[kind], F.lit("number")))
 
 
 def parse_strictly(rows: DataFrame, text: str, shape: T.DataType) -> DataFrame:
-    """Add ``document``, the typed value of the column ``text``, or else the ``reason`` why there is none."""
-    # Strings are read as variants, which remember their JSON type. The one-element generator
-    # keeps the optimizer from repeating the parse in every filter and column that uses it.
-    envelope = F.explode_outer(F.array(_read(F.col(text), column_type(shape, T.VariantType()))))
-    value = _value_in(F.col("_envelope"))
-    well_formed = _holds_one_value(F.col("_envelope")) & _conforms(value, shape)
-    is_json = F.exists(F.array(_read(F.col(text), T.StringType())), _holds_one_value)
-    fault = F.when(is_json, BAD_SHAPE).otherwise(NOT_JSON)
+    """Add ``document``, the typed value of the SQL expression ``text``, or else the ``reason`` why there is none."""
+    # Strings are read as variants, which remember their JSON type.
+    envelope, value = _envelope(text, column_type(shape, "variant")), _value_in("_envelope")
+    well_formed = f"{_is_intact('_envelope')} AND {_conforms(value, shape)}"
+    document = f"CASE WHEN {well_formed} THEN CAST({value} AS {column_type(shape)}) END"
+    is_json = f"exists(array({_envelope(text, 'string')}), parsed -> {_is_intact('parsed')})"
+    # The one-element generators keep the optimizer from repeating the work in every filter and column that uses it.
     return (
-        rows.withColumn("_envelope", envelope)
-        .withColumn("document", F.explode_outer(F.array(F.when(well_formed, value.cast(column_type(shape))))))
-        .withColumn("reason", F.when(F.col("document").isNull(), fault))
+        rows.withColumn("_envelope", F.expr(f"explode_outer(array({envelope}))"))
+        .withColumn("document", F.expr(f"explode_outer(array({document}))"))
+        .withColumn("reason", F.expr(f"CASE WHEN document IS NULL THEN if({is_json}, '{BAD_SHAPE}', '{NOT_JSON}') END"))
         .drop("_envelope")
     )

@@ -22,13 +22,13 @@ _SALT = "_salt"
 
 def byte_size(rows: DataFrame) -> Column:
     """Aggregate: about how much memory the rows take, uncompressed."""
-    size = F.lit(16 + 8 * len(rows.columns)).cast("long")
+    sizes = [f"{16 + 8 * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 class KeyJoin:

@@ -61,9 +61,9 @@ def participants_of(loads: DataFrame) -> DataFrame:
             "run_id",
             F.explode(info["participants"]).alias("player"),
         )
-        .withColumns({column: F.col(f"player.{field}") for column, field in _PARTICIPANT_FIELDS.items()})
+        .selectExpr("*", *(f"player.{field} as {column}" for column, field in _PARTICIPANT_FIELDS.items()))
         .withColumn("cs", F.try_add(player["totalMinionsKilled"], player["neutralMinionsKilled"]))
-        .select(*COPY_COLUMNS, "run_id", F.lit(True).alias("from_lake"))
+        .selectExpr(*COPY_COLUMNS, "run_id", "true as from_lake")
     )
 
 

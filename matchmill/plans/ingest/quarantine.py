@@ -21,7 +21,7 @@ QUARANTINE = Table(
 MATCH_DOCUMENTS = Table(
     "lake.match_documents",
     "The match documents that passed their check, typed and without the fields that nothing reads.",
-    f"blob_name string, landed_at timestamp_ntz, document {column_type(documents.MATCH).simpleString()}",
+    f"blob_name string, landed_at timestamp_ntz, document {column_type(documents.MATCH)}",
     clustering=("blob_name",),
 )
 
@@ -52,10 +52,10 @@ class Gate:
         _, key, arrival = _GATES[table]
         is_bad = F.col("reason").isNotNull()
         checked = materialize(check(table, rows).withColumn("payload", F.when(is_bad, F.col("payload"))))
-        rejected = checked.where(is_bad).select(
-            F.lit(tables.export_name(table)).alias("source"),
-            F.col(key).cast("string").alias("document_key"),
-            F.expr(arrival).cast("timestamp_ntz").alias("landed_at"),
+        rejected = checked.where(is_bad).selectExpr(
+            f"'{tables.export_name(table)}' as source",
+            f"string({key}) as document_key",
+            f"cast({arrival} as timestamp_ntz) as landed_at",
             "reason",
             "payload",
         )

@@ -27,6 +27,9 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Jobs of many small steps, and streams, then compile each piece of generated code only once.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return SparkSession.builder.appName("matchmill").config(map=defaults | (settings or {})).getOrCreate()
 

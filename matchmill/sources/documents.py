@@ -92,13 +92,10 @@ def check_accounts(player_blobs: DataFrame) -> DataFrame:
 
 def check_histories(history_blobs: DataFrame) -> DataFrame:
     """Check match histories. Most are empty, and those pass without being parsed."""
-    is_empty = F.col("payload") == "[]"
-    unparsed = history_blobs.withColumn("_text", F.when(~is_empty, F.col("payload")))
     return (
-        parse_strictly(unparsed, "_text", HISTORY)
-        .withColumn("document", F.when(is_empty, F.array()).otherwise(F.col("document")))
+        parse_strictly(history_blobs, "nullif(payload, '[]')", HISTORY)
+        .withColumn("document", F.when(F.col("payload") == "[]", F.array()).otherwise(F.col("document")))
         .withColumn("reason", F.when(F.col("document").isNull(), F.col("reason")))
-        .drop("_text")
     )
 
 

@@ -25,8 +25,8 @@ class Partitioning:
     @property
     def label(self) -> Column:
         """The label of the partition that a row belongs to. Labels sort in time order."""
-        prefix = F.substring(F.expr(self.time).cast("string"), 1, self.label_length)
-        return F.coalesce(F.replace(prefix, F.lit(" "), F.lit("T")), F.lit(NO_TIME))
+        prefix = f"left(string({self.time}), {self.label_length})"
+        return F.expr(f"coalesce(replace({prefix}, ' ', 'T'), '{NO_TIME}')")
 
 
 def by_day(time: str) -> Partitioning:
