@@ -11,10 +11,14 @@ from datetime import datetime, timedelta
 from random import Random
 
 from matchmill.functions.game import LANES
+from matchmill.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from matchmill.sources import tables
 from matchmill.sources.layout import Table
 from tests import building
 
+# Settings that send small data down the paths meant for huge data: nothing is broadcast, and modest keys count as hot.
+AS_IF_HUGE = {BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "3"}
+
 BUSY_PLAYER = "busy"
 # The last two sort differently by code point than in UTF-16.
 PLAYERS = [BUSY_PLAYER, *(f"p-{number}" for number in range(24)), "P-1", "p-1 ", "a-ranked-b", "～", "\U0001f600"]

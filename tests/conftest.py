@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from matchmill.session import BROADCAST_BYTES, HOT_KEY_ROWS, SHARED_FOLDER, build_session, scoped_setting
+from matchmill.session import SHARED_FOLDER, build_session, scoped_setting
 from matchmill.sources.layout import Table
 from matchmill.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import AS_IF_HUGE, awkward_tables
 from tests.building import write_exports
 
 
@@ -74,12 +75,10 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Send small data down the paths meant for huge data: nothing is broadcast, and modest keys count as hot."""
-    with (
-        scoped_setting(spark, BROADCAST_BYTES, -1),
-        scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        scoped_setting(spark, HOT_KEY_ROWS, 3),
-    ):
+    """Send a test's small data down the paths meant for huge data."""
+    with ExitStack() as settings:
+        for setting in AS_IF_HUGE.items():
+            settings.enter_context(scoped_setting(spark, *setting))
         yield
 
 

@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from matchmill.reports import REPORTS
 from matchmill.statements import statement, statement_files
+from tests.awkward import AS_IF_HUGE
 from tests.comparing import assert_matches_sql
 
 WITH_SQL = [name for name in REPORTS if name in statement_files()]
 WITHOUT_SQL = [name for name in REPORTS if name not in statement_files()]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(REPORTS[name](spark, sample_dir), statement(name), sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """All selected comparisons, each in its own session. Small jobs leave most cores idle, so several run at once."""
+    setups = {"sample": (sample_dir, {}), "awkward_as_if_huge": (awkward_dir, AS_IF_HUGE), "empty": (empty_dir, {})}
 
+    def compare(name: str, tables: str) -> int:
+        (data_dir, settings), session = setups[tables], spark.newSession()
+        for setting in settings.items():
+            session.conf.set(*setting)
+        return assert_matches_sql(REPORTS[name](session, data_dir), statement(name), data_dir)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_awkward_tables_as_if_huge(spark, awkward_dir, name):
-    rows = assert_matches_sql(REPORTS[name](spark, awkward_dir), statement(name), awkward_dir)
-    assert rows, "the awkward tables should give this report something to do"
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward_as_if_huge", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(REPORTS[name](spark, empty_dir), statement(name), empty_dir)
+def test_report_returns_what_its_sql_states(comparisons, name, tables):
+    rows = comparisons[name, tables].result()
+
+    assert rows or tables == "empty", "these tables should give the report something to do"
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
