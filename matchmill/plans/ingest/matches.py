@@ -111,14 +111,18 @@ def landed_histories_of(puuids: DataFrame, runs: DataFrame, history_blobs: DataF
     return attach(own_names, windows, ["window"])
 
 
-def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the matches of the latest ladder's players in every run's window to a new raw table, and return it."""
-    warehouse, gate, lake = Warehouse.scratch(spark), Gate(), Lake.at(spark, data_dir)
-    players = latest_snapshot(spark, data_dir).select("summonerpuuid")
-    wanted = landed_histories_of(players, load(spark, data_dir, INGEST_RUNS), lake.history_blobs)
+def append_matches_of(warehouse: Warehouse, lake: Lake, puuids: DataFrame, runs: DataFrame) -> None:
+    """Append the matches that any list of players, on a ladder or not, played in the runs' windows."""
+    gate = Gate()
     with warehouse.draft() as draft:
-        load_listed_matches(draft, gate, lake, wanted)
+        load_listed_matches(draft, gate, lake, landed_histories_of(puuids, runs, lake.history_blobs))
         gate.quarantine(draft)
+
+
+def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the matches of the latest ladder's players in every run's window to a new raw table, and return it."""
+    warehouse, players = Warehouse.scratch(spark), latest_snapshot(spark, data_dir).select("summonerpuuid")
+    append_matches_of(warehouse, Lake.at(spark, data_dir), players, load(spark, data_dir, INGEST_RUNS))
     return warehouse.read(RAW_MATCHES).select("run_id", *COPY_COLUMNS)
 
 

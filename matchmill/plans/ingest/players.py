@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.operators.checkpoints import materialize
+from matchmill.operators.checkpoints import materialize_with
 from matchmill.operators.joins import attach, restrict
 from matchmill.plans.ingest.accounts import LADDER_IDENTITY, entries_of, resolve
 from matchmill.plans.ingest.lake import Lake
@@ -14,6 +16,8 @@ from matchmill.sources.layout import Table
 from matchmill.sources.tables import INGEST_RUNS, LADDER_DOCS, PLAYER_BLOBS, RAW_PLAYERS, SUMMONER_LOOKUPS, load
 from matchmill.sources.warehouse import Draft, Warehouse
 
+_log = logging.getLogger(__name__)
+
 ENTRY_RESOLUTION = Table(
     "quality.entry_resolution",
     "For each load of a ladder: how many entries it had, and for how many an account was found.",
@@ -26,7 +30,9 @@ def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataF
     entries = entries_of(gate.admit(LADDER_DOCS, restrict(lake.ladder_docs, runs, ["run_id"])))
     cached, answers = gate.admit(PLAYER_BLOBS, lake.player_blobs), gate.admit(SUMMONER_LOOKUPS, lake.summoner_lookups)
     accounts = resolve(entries, cached, answers).select(*LADDER_IDENTITY, "puuid", "summoner_level")
-    entries = materialize(attach(entries, accounts, LADDER_IDENTITY, "left"))
+    counts = {"entries": F.count("*"), "resolved": F.count("puuid")}
+    entries, found = materialize_with(attach(entries, accounts, LADDER_IDENTITY, "left"), **counts)
+    _log.info("Resolved %d of %d ladder entries", found["resolved"], found["entries"])
     games = F.try_add("wins", "losses")
     resolved = entries.where(F.col("puuid").isNotNull())
     snapshots = attach(resolved, runs, ["run_id"]).select(
@@ -43,15 +49,21 @@ def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataF
         F.col("run_time").alias("retrivetime"),
     )
     draft.append(RAW_PLAYERS, snapshots)
-    counts = F.count("*").alias("entries"), F.count("puuid").alias("resolved")
-    draft.append(ENTRY_RESOLUTION, entries.groupBy("run_id").agg(*counts))
+    per_run = entries.groupBy("run_id").agg(*(count.alias(name) for name, count in counts.items()))
+    draft.append(ENTRY_RESOLUTION, per_run)
     return snapshots
 
 
-def ingest_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every landed ladder to a new raw players table and return its rows."""
-    warehouse, gate = Warehouse.scratch(spark), Gate()
+def append_ladders(warehouse: Warehouse, lake: Lake, runs: DataFrame) -> None:
+    """Append the runs' landed ladders to the raw players table, without loading their matches."""
+    gate = Gate()
     with warehouse.draft() as draft:
-        load_players(draft, gate, Lake.at(spark, data_dir), load(spark, data_dir, INGEST_RUNS))
+        load_players(draft, gate, lake, runs)
         gate.quarantine(draft)
+
+
+def ingest_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every landed ladder to a new raw players table and return its rows."""
+    warehouse = Warehouse.scratch(spark)
+    append_ladders(warehouse, Lake.at(spark, data_dir), load(spark, data_dir, INGEST_RUNS))
     return warehouse.read(RAW_PLAYERS)

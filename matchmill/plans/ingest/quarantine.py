@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.strict_json import column_type
-from matchmill.operators.checkpoints import materialize
+from matchmill.operators.checkpoints import materialize_with
 from matchmill.operators.joins import attach
 from matchmill.sources import documents, tables
 from matchmill.sources.layout import Table
 from matchmill.sources.warehouse import Draft, Warehouse
 
+_log = logging.getLogger(__name__)
+
 QUARANTINE = Table(
     "quality.quarantine",
     "Documents that failed their check, each once, with the reason and the unchanged payload.",
@@ -41,30 +46,38 @@ def check(table: Table, rows: DataFrame) -> DataFrame:
     return _GATES[table][0](rows)
 
 
+def _as_quarantined(table: Table, rejected: DataFrame) -> DataFrame:
+    _, key, arrival = _GATES[table]
+    return rejected.selectExpr(
+        f"'{tables.export_name(table)}' as source",
+        f"string({key}) as document_key",
+        f"cast({arrival} as timestamp_ntz) as landed_at",
+        "reason",
+        "payload",
+    )
+
+
 class Gate:
     """Lets a job's good documents through and gathers its bad ones for the quarantine table."""
 
     def __init__(self) -> None:
-        self._rejected: DataFrame | None = None
+        self._rejected: list[DataFrame] = []
 
     def admit(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that pass, with ``document`` in place of ``payload``. Each is parsed only once."""
-        _, key, arrival = _GATES[table]
         is_bad = F.col("reason").isNotNull()
-        checked = materialize(check(table, rows).withColumn("payload", F.when(is_bad, F.col("payload"))))
-        rejected = checked.where(is_bad).selectExpr(
-            f"'{tables.export_name(table)}' as source",
-            f"string({key}) as document_key",
-            f"cast({arrival} as timestamp_ntz) as landed_at",
-            "reason",
-            "payload",
-        )
-        self._rejected = rejected if self._rejected is None else self._rejected.union(rejected)
+        checked = check(table, rows).withColumn("payload", F.when(is_bad, F.col("payload")))
+        checked, found = materialize_with(checked, all=F.count("*"), bad=F.count("reason"))
+        if found["bad"]:
+            _log.info("Rejected %d of %d documents of %s", found["bad"], found["all"], table.name)
+            self._rejected.append(_as_quarantined(table, checked.where(is_bad)))
         return documents.accepted(checked).drop("payload")
 
     def quarantine(self, draft: Draft) -> None:
         """Append the rejected documents that an earlier job has not set aside already."""
-        rejected = self._rejected
+        if not self._rejected:
+            return
+        rejected = reduce(DataFrame.union, self._rejected)
         if draft.has(QUARANTINE):
             arrival = F.to_json(F.struct("source", "document_key", "landed_at")).alias("arrival")
             set_aside = draft.read(QUARANTINE).select(arrival)

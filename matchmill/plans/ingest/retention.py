@@ -13,6 +13,7 @@ from matchmill.operators.checkpoints import materialize
 from matchmill.sources.tables import BLOB_TABLES, export_name, import_tables
 from matchmill.sources.warehouse import Warehouse
 
+# How long the lake keeps a blob.
 MAX_AGE = timedelta(days=100)
 
 

@@ -21,9 +21,10 @@ from matchmill.functions.clock import epoch_micros
 from matchmill.operators.checkpoints import materialize
 from matchmill.sources.documents import HTTP_OK
 
+# The number of match ids on a full page of a history.
 PAGE_SIZE = 100
-THROTTLED = 429
-UNREACHABLE = 0
+# The status with which the service refuses a call over the quota, and ours for a call that got no answer.
+THROTTLED, UNREACHABLE = 429, 0
 
 _QUESTIONS_PER_BATCH = 100
 _ANSWER_COLUMNS = "page_start int, http_status int, payload string, retries int"

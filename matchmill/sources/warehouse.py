@@ -9,6 +9,7 @@ job that stops midway has therefore changed nothing and can simply run again, wh
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -19,6 +20,8 @@ from matchmill.session import scoped_setting, scratch_folder
 from matchmill.sources.folders import Folders
 from matchmill.sources.layout import UNSORTED, Table
 
+_log = logging.getLogger(__name__)
+
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List files with one task per core. Left alone, Spark starts one for each of thousands of hourly folders."""
@@ -167,6 +170,7 @@ class Warehouse:
         yield draft
         self._folders.publish_text(self._release_file(draft.number), json.dumps(draft.contents))
         self._own_folders += draft.new_folders
+        _log.info("Published release %d with %s", draft.number, ", ".join(draft.new_folders) or "no new rows")
 
     def compact(self, table: Table, partitions: Collection[str] | None = None) -> None:
         """Rewrite a table, or some partitions of it, to merge the files that many appends have left."""

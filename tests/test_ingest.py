@@ -11,13 +11,15 @@ from matchmill.plans.ingest.accounts import cache_accounts
 from matchmill.plans.ingest.backfill import backfill, refresh_from_lake
 from matchmill.plans.ingest.daily import ingest
 from matchmill.plans.ingest.histories import INCOMPLETE_HISTORIES, land_histories
-from matchmill.plans.ingest.players import ENTRY_RESOLUTION
+from matchmill.plans.ingest.lake import Lake
+from matchmill.plans.ingest.matches import append_matches_of
+from matchmill.plans.ingest.players import ENTRY_RESOLUTION, append_ladders
 from matchmill.plans.ingest.quarantine import MATCH_DOCUMENTS, QUARANTINE, sort_match_blobs
 from matchmill.plans.ingest.retention import expire_blobs
 from matchmill.plans.marts.matches import MATCHES
 from matchmill.sources import tables
 from matchmill.sources.warehouse import Warehouse
-from tests.building import account_json, at, blob, copy, frame, history_name, ladder_json, match_blob
+from tests.building import account_json, at, blob, copy, frame, history_name, ladder_json, match_blob, standing
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped
 
@@ -76,6 +78,20 @@ def test_a_stopped_run_is_finished_without_loading_anything_twice(warehouse, whe
     assert_same_rows(release.read(QUARANTINE), [("match_blobs", "matches/M2.json", at(24), "not_json", CUT_OFF)])
 
 
+@pytest.mark.usefixtures("with_landed_run")
+def test_ladders_and_any_players_matches_can_be_appended_separately(spark, warehouse, caplog):
+    _fill(warehouse, {tables.RAW_PLAYERS: [standing("earlier", at(0))], tables.RAW_MATCHES: [copy("ann", "earlier")]})
+    lake, runs = Lake.at(spark, warehouse.root), warehouse.read(tables.INGEST_RUNS)
+
+    with caplog.at_level("INFO", "matchmill"):
+        append_ladders(warehouse, lake, runs)
+    append_matches_of(warehouse, lake, spark.createDataFrame([("stranger",)] * 2), runs)
+
+    assert_same_rows(warehouse.read(tables.RAW_PLAYERS).select("summonerpuuid"), [("ann",), ("bob",), ("earlier",)])
+    assert_same_rows(warehouse.read(tables.RAW_MATCHES).select("match_id"), [("M4",), ("earlier",)])
+    assert "Resolved 2 of 3 ladder entries" in caplog.messages
+
+
 def test_a_run_without_players_fails_and_appends_nothing(warehouse):
     (log,) = ingest(warehouse, "top", "solo", at(3), at(9), run_time=at(24)).collect()
 
