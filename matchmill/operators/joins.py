@@ -67,16 +67,13 @@ class KeyJoin:
         return rows.withColumn(_SALT, F.when(self._hot.is_hot, salt).otherwise(0))
 
 
-def attach(
-    rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
-) -> DataFrame:
+def attach(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``values`` to ``rows``, any share of which may have the same key.
 
-    Looking for hot keys reads the rows once more. If that is costly, give as ``like`` a cheaper
-    DataFrame with the same keys.
+    If the values are too large to broadcast, the rows' keys are read once more to find the hot ones.
     """
     values, measured = materialize_with(values, size=byte_size(values))
-    return KeyJoin(rows if like is None else like, on, measured["size"])(rows, values, how)
+    return KeyJoin(rows, on, measured["size"])(rows, values, how)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -84,8 +81,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
     It spares the steps before a join that would drop those rows anyway.
     """
-    wanted = wanted.select(*on)
-    if wanted.agg(byte_size(wanted)).first()[0] > setting(rows.sparkSession, BROADCAST_BYTES):
+    wanted = wanted.select(*on).distinct()
+    wanted, measured = materialize_with(wanted, size=byte_size(wanted))
+    if measured["size"] > setting(rows.sparkSession, BROADCAST_BYTES):
         return rows
     return rows.join(F.broadcast(wanted), list(on), "left_semi")
 
@@ -93,8 +91,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``.
 
-    The range of the first key column, text or a number, is pushed into the scan. Ids are
-    issued in order, so a recent batch skips most row groups of a large table.
+    Rows outside the wanted range of the first key column, text or a number, are dropped at the
+    scan. Ids are issued in order, so a recent batch skips most row groups of a large table.
     """
     wanted = wanted.select(*on).distinct()
     wanted, measured = materialize_with(wanted, size=byte_size(wanted), low=F.min(on[0]), high=F.max(on[0]))

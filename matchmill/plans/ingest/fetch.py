@@ -64,7 +64,7 @@ class _Fetch:
 
     def histories(self, draft: Draft, needed: DataFrame) -> None:
         """Fetch the needed histories that are absent, malformed or marked as incomplete."""
-        landed = restrict(draft.read(HISTORY_BLOBS), needed, ["blob_name"])
+        landed = histories.named_histories(draft.read(HISTORY_BLOBS), needed)
         complete = landed.join(draft.read(histories.INCOMPLETE_HISTORIES), "blob_name", "left_anti")
         missing = histories.unusable_histories(needed, complete).select(*histories.REQUEST)
         answers = self._get("history", missing.select("*", self._service.history_url(*histories.REQUEST)), paged=True)
@@ -76,7 +76,7 @@ class _Fetch:
 
     def matches(self, draft: Draft, needed: DataFrame) -> None:
         """Fetch the matches that the needed histories list and that have no blob."""
-        listing = restrict(draft.read(HISTORY_BLOBS), needed, ["blob_name"])
+        listing = histories.named_histories(draft.read(HISTORY_BLOBS), needed)
         pending = histories.pending_matches(listing, draft.read(MATCH_BLOBS))
         questions = pending.select(match_blob_name("match_id").alias("blob_name"), self._service.match_url("match_id"))
         draft.append(MATCH_BLOBS, self._get("match", questions).where(succeeded()).withColumn("landed_at", self._now))

@@ -14,7 +14,7 @@ from matchmill.functions.blob_names import (
     window_label,
 )
 from matchmill.operators.checkpoints import materialize
-from matchmill.operators.joins import attach
+from matchmill.operators.joins import attach, restrict
 from matchmill.operators.top import first_row
 from matchmill.plans.ingest.runs import with_window
 from matchmill.sources.documents import accepted, check_histories, succeeded
@@ -91,6 +91,13 @@ def land_histories(draft: Draft, pages: DataFrame) -> DataFrame:
     return histories.drop("landed_at")
 
 
+def named_histories(history_blobs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The blobs whose ``blob_name`` occurs in ``wanted``. Those of other days' windows go before any join."""
+    window = ranked_history_window("blob_name").alias("window")
+    keyed = history_blobs.select("*", window)
+    return restrict(keyed, wanted.select("blob_name", window), ["window", "blob_name"]).drop("window")
+
+
 def listings(history_blobs: DataFrame) -> DataFrame:
     """One row per usable ranked history and distinct id in it: ``match_id``, ``puuid`` and ``listed_at``."""
     ranked = history_blobs.where(ranked_history_window("blob_name") != "")

@@ -9,6 +9,7 @@ from matchmill.functions.blob_names import ranked_history_puuid, ranked_history_
 from matchmill.functions.clock import from_epoch_millis
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach, restrict
+from matchmill.plans.ingest.histories import named_histories
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.plans.ingest.runs import with_window
@@ -83,7 +84,7 @@ def load_listed_matches(draft: Draft, gate: Gate, lake: Lake, wanted_histories:
     """
     wanted_histories = materialize(wanted_histories.select("run_id", "run_time", "blob_name"))
     # Blobs are picked by name first, so only the documents that these runs need are parsed.
-    histories = gate.admit(HISTORY_BLOBS, restrict(lake.history_blobs, wanted_histories, ["blob_name"]))
+    histories = gate.admit(HISTORY_BLOBS, named_histories(lake.history_blobs, wanted_histories))
     listed = materialize(
         histories.join(wanted_histories, "blob_name")
         .select("run_id", "run_time", F.explode("document").alias("match_id"))

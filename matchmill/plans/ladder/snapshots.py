@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmill.operators.joins import prefilter
+
 LADDER = ["leauge", "queue"]
 SNAPSHOT = [*LADDER, "retrivetime"]
 MEMBER = [*LADDER, "summonerid"]
@@ -24,6 +26,11 @@ def distinct_members(raw_players: DataFrame, *columns: str) -> DataFrame:
     return raw_players.select("summonerid", "retrivetime", *LADDER, *columns).distinct()
 
 
+def of_members(matches: DataFrame, raw_players: DataFrame) -> DataFrame:
+    """Match rows without those of the accounts that ``raw_players`` lacks, where dropping them comes cheap."""
+    return prefilter(matches, raw_players.selectExpr("summonerpuuid as summoner_puuid"), ["summoner_puuid"])
+
+
 def snapshot_calendar(raw_players: DataFrame) -> DataFrame:
     """One row per snapshot with its ``snapshot_number`` on its ladder and the time of the ``next_snapshot``."""
     in_order = Window.partitionBy(*LADDER).orderBy("retrivetime")

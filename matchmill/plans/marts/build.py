@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.plans.ladder.snapshots import of_members
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
 from matchmill.plans.marts.matches import MATCHES, write_matches
-from matchmill.plans.marts.players import PLAYERS, latest_snapshot, of_members, write_players
+from matchmill.plans.marts.players import PLAYERS, latest_snapshot, write_players
 from matchmill.sources.catalog import publish_views
 from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.warehouse import Warehouse

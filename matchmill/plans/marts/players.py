@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import timestamp
 from matchmill.functions.stats import most_frequent_first
-from matchmill.operators.joins import attach, prefilter
+from matchmill.operators.joins import attach
+from matchmill.plans.ladder.snapshots import of_members
 from matchmill.plans.marts.matches import kept_rows
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS, load
@@ -46,11 +47,6 @@ def _rows_per_account(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy(F.col("summonerpuuid").alias("puuid")).agg(F.count("*").alias("snapshot_rows"))
 
 
-def of_members(matches: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Raw or kept match rows, without those of players outside the snapshot where that comes cheap."""
-    return prefilter(matches, snapshot.selectExpr("summonerpuuid as summoner_puuid"), ["summoner_puuid"])
-
-
 def players(snapshot: DataFrame, matches: DataFrame) -> DataFrame:
     """The mart's rows: one per snapshot row whose account has games.
 

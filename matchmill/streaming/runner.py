@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from matchmill.functions.clock import epoch_micros
+from matchmill.functions.clock import hour_number
 from matchmill.session import BATCH_BYTES, scratch_folder, setting
 from matchmill.sources.warehouse import Draft, Warehouse
 
@@ -46,12 +46,13 @@ def process_landed(
 def replay(rows: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[DataFrame]:
     """Feed stored rows to a streaming job, for example to build the job's tables from history.
 
-    The rows land unchanged, in ``deliveries`` equal spans of their ``arrival`` time. The stream
-    is yielded again with each further delivery, so the job resumes from its checkpoint every time.
+    The rows land unchanged and in the order of their ``arrival`` time, in ``deliveries`` of about
+    equal size. The stream is yielded again with each one, so the job resumes from its checkpoint.
     """
-    spark, time = rows.sparkSession, epoch_micros(arrival)
-    first, last = (bound or 0 for bound in rows.agg(F.min(time), F.max(time)).first())
-    delivery = F.call_function("div", time - first, F.lit((last - first) // deliveries + 1))
+    spark, hour = rows.sparkSession, hour_number(arrival)
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (last_hours,) = rows.groupBy(hour.alias("hour")).count().agg(F.percentile("hour", shares, F.col("count"))).first()
+    delivery = sum(((hour > last_hour).cast("int") for last_hour in last_hours or []), F.lit(0))
     inbox = scratch_folder(spark, "inbox")
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
     for landed in range(1, deliveries + 1):

@@ -6,9 +6,10 @@ import re
 
 import pytest
 
+from matchmill.plans.ladder.snapshots import of_members
 from matchmill.plans.marts.game_statistics import hourly_match_distribution
 from matchmill.plans.marts.matches import kept_rows
-from matchmill.plans.marts.players import latest_snapshot, of_members
+from matchmill.plans.marts.players import latest_snapshot
 from matchmill.reports import REPORTS
 from matchmill.session import BROADCAST_BYTES, scoped_setting
 from matchmill.sources.tables import RAW_MATCHES, load
