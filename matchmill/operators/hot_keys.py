@@ -59,3 +59,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     piece_rows = max(least, math.ceil(all_rows / most_pieces))
     hot = {key_hash: size for key_hash, size in largest.items() if size > piece_rows}
     return HotKeys(keys, list(hot), piece_rows, math.ceil(max(hot.values(), default=1) / piece_rows))
+
+
+def colocate(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together, so that several following steps by that key share one shuffle.
+
+    If some key is hot, the rows stay as they are, and each step reduces them before a shuffle of its own.
+    """
+    return rows if find_hot_keys(rows, [key]) else rows.repartition(key)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchmill.operators.checkpoints import materialize
+from matchmill.operators.hot_keys import colocate
 from matchmill.operators.joins import attach
 from matchmill.operators.ranks import medians, value_ranks
 from matchmill.plans.ladder.snapshots import LADDER, MEMBER, SNAPSHOT, distinct_members, snapshot_calendar
@@ -13,7 +14,8 @@ from matchmill.sources.tables import RAW_PLAYERS, load
 
 
 def _members(raw_players: DataFrame, *columns: str) -> DataFrame:
-    return attach(distinct_members(raw_players, "leaguepoints", *columns), snapshot_calendar(raw_players), SNAPSHOT)
+    members = distinct_members(colocate(raw_players, "summonerid"), "leaguepoints", *columns)
+    return attach(members, snapshot_calendar(raw_players), SNAPSHOT)
 
 
 def _own_snapshots() -> WindowSpec:
@@ -68,11 +70,11 @@ def spells(raw_players: DataFrame) -> DataFrame:
 
 def turnover(raw_players: DataFrame) -> DataFrame:
     """Per snapshot: its size, its points, who joined, returned and left, and the accounts that it lists twice."""
-    members = materialize(_members(raw_players, "summonerpuuid").drop("next_snapshot"))
+    members = _members(raw_players, "summonerpuuid").withColumn("absence", _snapshots_since_last_seen())
+    members = materialize(members.select(*SNAPSHOT, "summonerpuuid", "leaguepoints", "absence"))
     in_order = Window.partitionBy(*LADDER).orderBy("retrivetime")
     counts = (
-        members.withColumn("absence", _snapshots_since_last_seen())
-        .groupBy(*SNAPSHOT)
+        members.groupBy(*SNAPSHOT)
         .agg(
             F.count("*").alias("members"),
             F.min("leaguepoints").alias("cutoff_points"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import RATES, per_minute, start_hour
-from matchmill.plans.marts.matches import kept_rows, load_matches, partitioned_by_match
+from matchmill.operators.hot_keys import colocate
+from matchmill.plans.marts.matches import kept_rows, load_matches
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.warehouse import Draft, Warehouse
@@ -59,7 +60,7 @@ def write_game_statistics(draft: Draft, matches: DataFrame) -> None:
 def game_statistics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the game statistics mart and return it."""
     warehouse = Warehouse.scratch(spark)
-    matches = kept_rows(partitioned_by_match(load(spark, data_dir, RAW_MATCHES)))
+    matches = kept_rows(colocate(load(spark, data_dir, RAW_MATCHES), "match_id"))
     with warehouse.draft() as draft:
         write_game_statistics(draft, matches)
     return warehouse.read(GAME_STATISTICS)

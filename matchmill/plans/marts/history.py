@@ -9,6 +9,7 @@ from matchmill.functions.clock import day_number
 from matchmill.functions.game import per_minute, start_hour
 from matchmill.functions.stats import exact
 from matchmill.operators.checkpoints import materialize, materialize_with
+from matchmill.operators.hot_keys import colocate
 from matchmill.operators.intervals import with_latest_run
 from matchmill.operators.joins import attach
 from matchmill.operators.top import first_row
@@ -30,7 +31,7 @@ def statistics_by_load_date(raw_matches: DataFrame) -> DataFrame:
     load_days, span = materialize_with(copies.select("day").distinct(), last=F.max("day"))
     # At most one copy per day is left of a participant, however often it was loaded.
     participant = ["match_id", "summoner_puuid"]
-    versions = first_row(copies.where(has_lane()), [*participant, "day"], *newest_first(copies))
+    versions = first_row(colocate(copies.where(has_lane()), "match_id"), [*participant, "day"], *newest_first(copies))
     versions = versions.withColumn("replaced_on", F.lead("day").over(Window.partitionBy(*participant).orderBy("day")))
 
     sums = {

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.clock import as_utc, timestamp
-from matchmill.operators.hot_keys import find_hot_keys
+from matchmill.operators.hot_keys import colocate
 from matchmill.operators.top import first_row
 from matchmill.sources.layout import Table, by_hour
 from matchmill.sources.tables import PARTICIPANT_COLUMNS, PARTICIPANT_SCHEMA, RAW_MATCHES, load
@@ -50,24 +50,16 @@ def kept_rows(raw_matches: DataFrame) -> DataFrame:
     return latest_copies(raw_matches.where(has_lane())).select(*PARTICIPANT_COLUMNS)
 
 
-def partitioned_by_match(raw_matches: DataFrame) -> DataFrame:
-    """Bring each match's copies together, so that choosing among them and grouping by match share one shuffle.
-
-    If some match is too large for a task, the rows stay as they are and each step reduces them before its own shuffle.
-    """
-    return raw_matches if find_hot_keys(raw_matches, ["match_id"]) else raw_matches.repartition("match_id")
-
-
 def load_matches(spark: SparkSession, data_dir: str, by_match: bool = False) -> DataFrame:
     """The matches mart: as stored if ``data_dir`` is a warehouse that has built it, else derived from the raw rows.
 
-    Pass ``by_match`` if the next step groups the rows by match.
+    Pass ``by_match`` if the next step groups the rows by match; choosing the copies then takes no extra shuffle.
     """
     release = Warehouse(spark, data_dir).current()
     if release.has(MATCHES):
         return release.read(MATCHES)
     raw_matches = load(spark, data_dir, RAW_MATCHES)
-    return kept_rows(partitioned_by_match(raw_matches) if by_match else raw_matches)
+    return kept_rows(colocate(raw_matches, "match_id") if by_match else raw_matches)
 
 
 def write_matches(draft: Draft, raw_matches: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchmill.functions.blob_names import match_id_in
 from matchmill.functions.clock import interval
 from matchmill.operators.checkpoints import materialize
+from matchmill.operators.hot_keys import colocate
 from matchmill.operators.intervals import with_latest_run
 from matchmill.operators.joins import attach
 from matchmill.plans.ingest.histories import listings
@@ -93,7 +94,7 @@ def game_coverage(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
     """Per solo-queue snapshot: the games that members' counters gained since their last one, and those collected."""
     member = Window.partitionBy("summonerid").orderBy("retrivetime")
     steps = materialize(
-        distinct_members(raw_players.where(in_solo_queue()), "summonerpuuid", "totalgames")
+        distinct_members(colocate(raw_players.where(in_solo_queue()), "summonerid"), "summonerpuuid", "totalgames")
         .select(
             "leauge",
             F.col("summonerpuuid").alias("summoner_puuid"),

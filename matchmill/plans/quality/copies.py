@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import LANES, MATCH_SIZE, TEAM_SIZE
+from matchmill.operators.hot_keys import colocate
 from matchmill.operators.joins import attach
-from matchmill.plans.marts.matches import latest_copies, partitioned_by_match
+from matchmill.plans.marts.matches import latest_copies
 from matchmill.sources.tables import COPY_COLUMNS, PARTICIPANT_COLUMNS, PARTICIPANT_KEY, RAW_MATCHES, load
 
 
@@ -34,7 +35,7 @@ def broken_rules(raw_matches: DataFrame) -> DataFrame:
     }
     broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
     return (
-        latest_copies(partitioned_by_match(raw_matches))
+        latest_copies(colocate(raw_matches, "match_id"))
         .groupBy("match_id")
         .agg(broken.alias("rules"), rows.alias("player_rows"))
         .select("match_id", F.explode("rules").alias("rule"), "player_rows")
