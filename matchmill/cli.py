@@ -23,6 +23,7 @@ from matchmill.reports import REPORTS, REPORTS_BY_SUBJECT
 from matchmill.session import build_session
 from matchmill.sources import tables
 from matchmill.sources.files import kinds_in
+from matchmill.sources.layout import Table
 from matchmill.sources.service import GameService
 from matchmill.sources.warehouse import Warehouse
 from matchmill.streaming import champions, documents, ladder, marts, sessions
@@ -138,9 +139,17 @@ def _unlisted(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that have landed since it last ran."""
-    warehouse, (follow, *followed) = _warehouse(args), _STREAMS[args.job]
-    inboxes = ((f"{args.inbox}/{tables.export_name(table)}", table.schema) for table in followed)
-    follow(warehouse, *(watch(warehouse.spark, *inbox) for inbox in inboxes))
+    follow, *followed = _STREAMS[args.job]
+    # A table's own folder shows rows again when they are rewritten. All jobs but this one ignore repeats.
+    if follow is documents.follow_match_blobs and not args.inbox:
+        raise SystemExit(f"{args.job} needs --inbox. To load the lake's own documents, use backfill.")
+    warehouse = _warehouse(args)
+
+    def stream(table: Table) -> DataFrame:
+        folder = f"{args.inbox}/{tables.export_name(table)}" if args.inbox else f"{warehouse.root}/{table.folder}"
+        return watch(warehouse.spark, folder, table.schema)
+
+    follow(warehouse, *map(stream, followed))
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -209,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_follow)
     add("job", choices=_STREAMS)
-    add("inbox", help="a folder with one subfolder per table, such as raw_matches/")
+    add("--inbox", help="a folder with a subfolder per table, such as raw_matches/; default: the warehouse's tables")
 
     add = command(_report, on_warehouse=False)
     add("name", choices=REPORTS, metavar="name", help="see the list command")

@@ -18,7 +18,9 @@ from matchmill.operators.hot_keys import HotKeys, find_hot_keys
 from matchmill.session import HOT_KEY_ROWS, setting
 
 _PAGE = "_page"
+# Marks a copy of a row on a neighbouring page.
 _BORROWED = "_borrowed"
+# Marks a row on the last page that sees it. The pages after that one get it through their carries.
 _LAST_PAGE = "_last_page"
 
 

@@ -16,7 +16,7 @@ from matchmill.sources.layout import Table, by_day
 from matchmill.sources.tables import COPY_COLUMNS, HISTORY_BLOBS, MATCH_BLOBS, RAW_MATCHES, load
 from matchmill.sources.upsert import overwrite_keys, upsert
 from matchmill.sources.warehouse import Draft, Warehouse
-from matchmill.streaming.runner import process_landed, replay
+from matchmill.streaming.runner import file_stream, process_landed, replay
 
 FETCH_TRACKING = Table(
     "live.fetch_tracking",
@@ -34,7 +34,7 @@ def gather_files(warehouse: Warehouse, bucket: str, table: Table) -> None:
     def apply(draft: Draft, blobs: DataFrame) -> None:
         overwrite_keys(draft, table, materialize(blobs), ["blob_name"])
 
-    files = read_landed_files(warehouse.spark.readStream, bucket, table)
+    files = read_landed_files(file_stream(warehouse.spark), bucket, table)
     process_landed(warehouse, f"files_{table.short_name}", files, apply)
 
 

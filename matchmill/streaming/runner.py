@@ -14,8 +14,13 @@ from matchmill.session import BATCH_BYTES, scratch_folder, setting
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age. Left alone, Spark skips those a week older than the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _reader(spark: SparkSession, schema: T.StructType | str) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return file_stream(spark).schema(schema).option("recursiveFileLookup", True)
 
 
 def watch(spark: SparkSession, inbox: str, schema: T.StructType | str) -> DataFrame:

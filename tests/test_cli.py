@@ -43,14 +43,27 @@ def test_import_build_gather_backfill_merge_report_and_expire(spark, warehouse,
     assert capsys.readouterr().out.startswith(f"{warehouse.root}/lake/match_blobs/")
 
 
-def test_follow(warehouse, tmp_path):
+def test_follow_an_inbox(warehouse, tmp_path):
     write_rows(tmp_path / "inbox/raw_players/first.parquet", RAW_PLAYERS, [standing("ann", at(0))])
 
-    main(["follow", warehouse.root, "standings", str(tmp_path / "inbox")])
+    main(["follow", warehouse.root, "standings", "--inbox", str(tmp_path / "inbox")])
 
     assert warehouse.read(STANDINGS).count() == 1
 
 
+def test_follow_the_warehouses_own_table_through_a_compaction(warehouse, tmp_path):
+    exports = write_exports(tmp_path / "exports", {RAW_PLAYERS: [standing("ann", at(0)), standing("ann", at(24))]})
+    main(["import", warehouse.root, exports, "--tables", RAW_PLAYERS.name])
+
+    main(["follow", warehouse.root, "standings"])
+    main(["compact", warehouse.root, RAW_PLAYERS.name])
+    main(["follow", warehouse.root, "standings"])
+
+    assert [row.snapshots for row in warehouse.read(STANDINGS).collect()] == [2]
+    with pytest.raises(SystemExit, match="needs --inbox"):
+        main(["follow", warehouse.root, "match-ingest"])
+
+
 def test_a_failed_run_fails_the_command(warehouse):
     with pytest.raises(SystemExit, match="no players"):
         main(["ingest", warehouse.root, "top", "solo", "--at", "2024-03-02T01:00+01:00"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -35,8 +36,10 @@ class Inbox:
         self._folder = Path(warehouse.root).with_name(table.name)
         self._folder.mkdir()
 
-    def land(self, rows: list[dict]) -> None:
-        write_rows(self._folder / f"{len(list(self._folder.iterdir()))}.parquet", self._table, rows)
+    def land(self, rows: list[dict]) -> Path:
+        file = self._folder / f"{len(list(self._folder.iterdir()))}.parquet"
+        write_rows(file, self._table, rows)
+        return file
 
     def stream(self):
         return watch(self._warehouse.spark, str(self._folder), self._table.schema)
@@ -153,6 +156,17 @@ def test_a_backlog_is_worked_off_in_batches_and_new_matches_rewrite_nothing(spar
     assert warehouse.read(LIVE_MATCHES).count() == 2 and not warehouse.unlisted_folders(LIVE_MATCHES)
 
 
+def test_a_file_that_was_written_long_before_it_lands_still_counts(warehouse):
+    inbox = Inbox(warehouse, RAW_MATCHES)
+    inbox.land([copy("a", "M1")])
+    follow_matches(warehouse, inbox.stream())
+
+    os.utime(inbox.land([copy("a", "M2")]), (1e9, 1e9))
+    follow_matches(warehouse, inbox.stream())
+
+    assert warehouse.read(LIVE_MATCHES).count() == 2
+
+
 def test_a_replay_keeps_the_order_of_arrival_whatever_the_batch_size(spark, warehouse):
     rows = frame(spark, RAW_MATCHES, [copy("a", "M", kills=hour, retrieve_time=at(hour)) for hour in range(9)])
     batches = []
@@ -166,8 +180,9 @@ def test_a_replay_keeps_the_order_of_arrival_whatever_the_batch_size(spark, ware
 def test_each_file_of_a_bucket_is_gathered_once(warehouse, tmp_path):
     (tmp_path / "matches").mkdir()
     blobs = [match_blob("M1", "a"), match_blob("M2", "b")]
-    for blob in blobs:
+    for blob, modified in zip(blobs, (1.7e9, 1e9)):
         (tmp_path / blob["blob_name"]).write_text(blob["payload"])
+        os.utime(tmp_path / blob["blob_name"], (modified, modified))
         gather_files(warehouse, str(tmp_path), MATCH_BLOBS)
 
     gathered = warehouse.read(MATCH_BLOBS).select("blob_name", "payload")
