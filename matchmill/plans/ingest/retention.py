@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import as_utc, date_of, timestamp
 from matchmill.operators.checkpoints import materialize
-from matchmill.sources.tables import BLOB_TABLES, export_name, import_tables
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.layout import Table
+from matchmill.sources.tables import BLOB_TABLES, HISTORY_PAGES, SUMMONER_LOOKUPS, export_name, import_tables
+from matchmill.sources.warehouse import Draft, Warehouse
 
 # How long the lake keeps a blob.
 MAX_AGE = timedelta(days=100)
+# The answers that blobs were made from expire with them, or an expired account would never be fetched anew.
+_EXPIRING = (*BLOB_TABLES, SUMMONER_LOOKUPS, HISTORY_PAGES)
+
+
+def _drop_until(draft: Draft, table: Table, cutoff: datetime) -> None:
+    cutoff_day = cutoff.date().isoformat()
+    if old_days := {day for day in draft.partitions(table) if day <= cutoff_day}:
+        survivors = draft.read(table, {cutoff_day}).where(F.expr(table.partitioning.time) > timestamp(cutoff))
+        draft.replace(table, survivors, old_days)
 
 
 def expire_blobs(warehouse: Warehouse, run_time: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
@@ -25,7 +35,6 @@ def expire_blobs(warehouse: Warehouse, run_time: datetime, max_age: timedelta =
     the storage's owner, for whom ``Warehouse.unlisted_folders`` names them.
     """
     cutoff = as_utc(run_time) - max_age
-    cutoff_day = cutoff.date().isoformat()
     expired = F.col("landed_at") <= timestamp(cutoff)
     size = F.coalesce(F.octet_length("payload"), F.lit(0))
     with warehouse.draft() as draft:
@@ -39,10 +48,9 @@ def expire_blobs(warehouse: Warehouse, run_time: datetime, max_age: timedelta =
                 F.sum(F.when(expired, 0).otherwise(size)).alias("bytes_kept"),
             )
         )
-        for table in BLOB_TABLES:
-            if old_days := {day for day in draft.partitions(table) if day <= cutoff_day}:
-                draft.replace(table, draft.read(table, {cutoff_day}).where(~expired), old_days)
-    for table in BLOB_TABLES:
+        for table in _EXPIRING:
+            _drop_until(draft, table, cutoff)
+    for table in _EXPIRING:
         warehouse.delete_own_unlisted(table)
     return report
 

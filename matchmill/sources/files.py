@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,21 +25,49 @@ def kinds_in(spark: SparkSession, bucket: str) -> list[Table]:
     return [table for table, folder in FOLDERS.items() if folder in present]
 
 
+def _blob_name(table: Table, uri: str) -> Column:
+    file_name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.concat(F.lit(f"{FOLDERS[table]}/"), file_name).alias("blob_name")
+
+
+def _as_blobs(files: DataFrame, table: Table, uri: str, modified_millis: Column) -> DataFrame:
+    landed_at = from_epoch_millis(modified_millis).alias("landed_at")
+    return files.select(_blob_name(table, uri), landed_at, F.col("content").cast("string").alias("payload"))
+
+
 def read_landed_files(reader: DataFrameReader | DataStreamReader, bucket: str, table: Table) -> DataFrame:
-    """One kind of a bucket's files as rows of its blob table.
+    """One kind of a bucket's files as rows of its blob table, except for those of ``read_hidden_files``.
 
-    Pass ``spark.read`` for all files, or ``spark.readStream`` for each new file once. Files are
+    Pass ``spark.read`` for all files, or a stream reader for each new file once. Files are
     read whole, because documents are indented and a history is a bare list.
     """
-    folder = FOLDERS[table]
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(f"{bucket}/{folder}")
-    )
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.concat(F.lit(f"{folder}/"), file_name).alias("blob_name"),
-        from_epoch_millis(F.unix_millis("modificationTime")).alias("landed_at"),
-        F.col("content").cast("string").alias("payload"),
+        .load(f"{bucket}/{FOLDERS[table]}")
     )
+    return _as_blobs(files, table, "_metadata.file_path", F.unix_millis("modificationTime"))
+
+
+def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch["uri"].to_pylist():
+            file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            modified = file_system.get_file_info(path).mtime_ns // 1_000_000
+            with file_system.open_input_file(path) as file:
+                yield pa.RecordBatch.from_pylist([{"uri": uri, "modified": modified, "content": file.read()}])
+
+
+def read_hidden_files(bucket: str, table: Table, known: DataFrame) -> DataFrame | None:
+    """The files, not among the ``known`` blobs, that Spark skips because their names begin with ``_`` or ``.``.
+
+    Account ids and names may begin that way. Returns ``None`` if the bucket has no such file.
+    """
+    spark = known.sparkSession
+    uris = Folders(spark).matching(f"{bucket}/{FOLDERS[table]}/[_.]*.json")
+    if not uris:
+        return None
+    named = spark.createDataFrame([(uri,) for uri in uris], "uri string").select("uri", _blob_name(table, "uri"))
+    new = named.join(known, "blob_name", "left_anti").repartition(spark.sparkContext.defaultParallelism, "uri")
+    files = new.mapInArrow(_read_whole, "uri string, modified long, content binary")
+    return _as_blobs(files, table, "uri", F.col("modified"))

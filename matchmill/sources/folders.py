@@ -21,6 +21,11 @@ class Folders:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full URIs of the files that fit a glob pattern."""
+        file_system, path = self._locate(pattern)
+        return [status.getPath().toUri().toASCIIString() for status in file_system.globStatus(path) or ()]
+
     def read_text(self, file: str) -> str:
         """A small file's contents."""
         file_system, path = self._locate(file)

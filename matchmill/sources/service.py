@@ -6,12 +6,14 @@ import json
 import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
+from http.client import HTTPException, HTTPResponse
 from itertools import count
 from typing import NamedTuple
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
-import requests
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,11 +117,11 @@ class GameService:
     def send(self, url: str, question: Mapping[str, object]) -> Reply:
         """Make one call for the row ``question``. Override this to reach the service another way."""
         try:
-            response = self._connection.get(url, headers=dict(self.headers), timeout=self.timeout_seconds)
-        except requests.RequestException:
+            with self._open(url) as response:
+                body, wait = response.read().decode(errors="replace"), response.headers.get("Retry-After", "")
+        except (OSError, HTTPException):
             return Reply(UNREACHABLE)
-        body, wait = response.content.decode(errors="replace"), response.headers.get("Retry-After", "")
-        return Reply(response.status_code, body, float(wait) if wait.isdigit() else 0.0)
+        return Reply(response.status, body, float(wait) if wait.isdigit() else 0.0)
 
     def send_patiently(self, url: str, question: Mapping[str, object]) -> tuple[Reply, int]:
         """``send`` at this task's share of the quota, with retries. Returns the last reply and their number."""
@@ -132,9 +134,11 @@ class GameService:
             if not again:
                 return reply, retry
 
-    @cached_property
-    def _connection(self) -> requests.Session:
-        return requests.Session()
+    def _open(self, url: str) -> HTTPResponse | HTTPError:
+        try:
+            return urlopen(Request(url, headers=dict(self.headers)), timeout=self.timeout_seconds)
+        except HTTPError as refusal:
+            return refusal
 
     def _answer_all(
         self, batches: Iterator[pa.RecordBatch], schema: pa.Schema, paged: bool

@@ -11,7 +11,7 @@ from matchmill.operators.checkpoints import materialize
 from matchmill.plans.ingest.histories import listings
 from matchmill.plans.ingest.matches import participants_as_landed
 from matchmill.plans.ingest.quarantine import Gate
-from matchmill.sources.files import read_landed_files
+from matchmill.sources.files import read_hidden_files, read_landed_files
 from matchmill.sources.layout import Table, by_day
 from matchmill.sources.tables import COPY_COLUMNS, HISTORY_BLOBS, MATCH_BLOBS, RAW_MATCHES, load
 from matchmill.sources.upsert import overwrite_keys, upsert
@@ -36,6 +36,10 @@ def gather_files(warehouse: Warehouse, bucket: str, table: Table) -> None:
 
     files = read_landed_files(file_stream(warehouse.spark), bucket, table)
     process_landed(warehouse, f"files_{table.short_name}", files, apply)
+    hidden = read_hidden_files(bucket, table, known=warehouse.read(table))
+    if hidden is not None:
+        with warehouse.draft() as draft:
+            draft.append(table, hidden)
 
 
 def follow_match_blobs(warehouse: Warehouse, match_blobs: DataFrame) -> None:

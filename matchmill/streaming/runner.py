@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from matchmill.functions.clock import hour_number
 from matchmill.session import BATCH_BYTES, scratch_folder, setting
+from matchmill.sources.folders import Folders
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
@@ -44,7 +45,10 @@ def process_landed(
                 apply(draft, batch)
                 draft.finish_batch(name, number)
 
-    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+    if warehouse.current().last_batch(name) >= 0 and not Folders(warehouse.spark).children(checkpoint):
+        raise FileNotFoundError(f"Without its checkpoint, {checkpoint}, the stream cannot tell which files are new.")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer.foreachBatch(apply_once).trigger(availableNow=True).start().awaitTermination()
 
 

@@ -6,11 +6,13 @@ import json
 import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from io import BytesIO
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
 
 import pytest
-import requests
 from pyspark import cloudpickle
 
 from matchmill.plans.ingest.daily import ingest
@@ -99,14 +101,18 @@ def test_pauses_double_unless_the_service_asks_for_longer(monkeypatch, tmp_path)
 
 
 def test_the_key_is_sent_with_every_call_and_never_shown(monkeypatch):
-    def answer(session, url, headers, timeout):
-        if url == "down":
-            raise requests.ConnectionError
-        return SimpleNamespace(status_code=THROTTLED, content=headers["Key"].encode(), headers={"Retry-After": "3"})
-
-    monkeypatch.setattr(requests.Session, "get", answer)
+    def answer(request, timeout):
+        echo = BytesIO(request.get_header("Key").encode())
+        if request.host == "down.invalid":
+            raise URLError("no route")
+        if request.host == "busy.invalid":
+            raise HTTPError(request.full_url, THROTTLED, "Too Many Requests", {"Retry-After": "3"}, echo)
+        return addinfourl(echo, {}, request.full_url, 200)
+
+    monkeypatch.setattr("matchmill.sources.service.urlopen", answer)
     service = GameService("", "", {"Key": "made-up-key"})
 
-    assert service.send("up", {}) == Reply(THROTTLED, "made-up-key", 3.0)
-    assert service.send("down", {}) == Reply(UNREACHABLE)
+    assert service.send("https://up.invalid", {}) == Reply(200, "made-up-key")
+    assert service.send("https://busy.invalid", {}) == Reply(THROTTLED, "made-up-key", 3.0)
+    assert service.send("https://down.invalid", {}) == Reply(UNREACHABLE)
     assert "made-up-key" not in repr(service)

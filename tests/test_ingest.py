@@ -175,12 +175,14 @@ def test_a_refresh_that_stops_between_its_stages_loads_each_document_once(spark,
 
 def test_retention_leaves_exactly_the_blobs_that_have_not_expired(spark, warehouse):
     blobs = [blob(f"matches/{hour}.json", "é", at(hour)) for hour in (0, 30, 30.5, 60)]
-    _fill(warehouse, {tables.MATCH_BLOBS: blobs})
+    lookups = [_lookup(hour, "id", "1", "ann") for hour in (30, 31)]
+    _fill(warehouse, {tables.MATCH_BLOBS: blobs, tables.SUMMONER_LOOKUPS: lookups})
     run_time, max_age = at(30 + 48), timedelta(days=2)
 
     first, second = (expire_blobs(warehouse, run_time, max_age).groupBy().sum().first() for _ in range(2))
 
     assert (tuple(first), tuple(second)) == ((2, 2, 4, 4), (0, 2, 0, 4))
+    assert [row.lookup_id for row in warehouse.read(tables.SUMMONER_LOOKUPS).collect()] == [31]
     on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{warehouse.root}/{tables.MATCH_BLOBS.folder}")
     for lake in (warehouse.read(tables.MATCH_BLOBS), on_disk):
         assert_same_rows(lake, frame(spark, tables.MATCH_BLOBS, blobs[2:]))

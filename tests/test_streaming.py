@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -23,7 +24,7 @@ from matchmill.streaming.ladder import STANDINGS, follow_ladders
 from matchmill.streaming.marts import LIVE_GAME_STATISTICS, LIVE_MATCHES, follow_game_statistics, follow_matches
 from matchmill.streaming.runner import process_landed, replay, watch
 from matchmill.streaming.sessions import SESSIONS, follow_sessions
-from tests.building import at, copy, frame, match_blob, write_rows
+from tests.building import at, copy, frame, history_name, match_blob, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 from tests.stopping import stopped
 
@@ -187,3 +188,28 @@ def test_each_file_of_a_bucket_is_gathered_once(warehouse, tmp_path):
 
     gathered = warehouse.read(MATCH_BLOBS).select("blob_name", "payload")
     assert_same_rows(gathered, [(blob["blob_name"], blob["payload"]) for blob in blobs])
+
+
+def test_files_whose_names_look_hidden_to_spark_are_gathered_too(warehouse, tmp_path):
+    bucket = tmp_path / "a bucket"
+    (bucket / "match-history").mkdir(parents=True)
+    files = {history_name(puuid, at(0), at(24)): f'["{puuid}"]' for puuid in ("a", "_b é%20", ".c", "_d=e")}
+    for name, text in files.items():
+        (bucket / name).write_text(text, encoding="utf-8")
+        os.utime(bucket / name, (1e9, 1e9))
+
+    for _ in range(2):
+        gather_files(warehouse, str(bucket), HISTORY_BLOBS)
+
+    landed_at = datetime(2001, 9, 9, 1, 46, 40)
+    assert_same_rows(warehouse.read(HISTORY_BLOBS), [(name, landed_at, text) for name, text in files.items()])
+
+
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_run(warehouse):
+    inbox = Inbox(warehouse, RAW_MATCHES)
+    inbox.land([copy("a", "M1")])
+    with warehouse.draft() as draft:
+        draft.finish_batch("matches", 0)
+
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        follow_matches(warehouse, inbox.stream())
