@@ -64,8 +64,7 @@ class _Fetch:
 
     def histories(self, draft: Draft, needed: DataFrame) -> None:
         """Fetch the needed histories that are absent, malformed or marked as incomplete."""
-        landed = histories.named_histories(draft.read(HISTORY_BLOBS), needed)
-        complete = landed.join(draft.read(histories.INCOMPLETE_HISTORIES), "blob_name", "left_anti")
+        complete = draft.read(HISTORY_BLOBS).join(draft.read(histories.INCOMPLETE_HISTORIES), "blob_name", "left_anti")
         missing = histories.unusable_histories(needed, complete).select(*histories.REQUEST)
         answers = self._get("history", missing.select("*", self._service.history_url(*histories.REQUEST)), paged=True)
         pages = check_histories(answers).withColumns(

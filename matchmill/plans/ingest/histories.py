@@ -123,8 +123,12 @@ def pending_matches(history_blobs: DataFrame, match_blobs: DataFrame) -> DataFra
 
 
 def unusable_histories(needed: DataFrame, history_blobs: DataFrame) -> DataFrame:
-    """The rows of ``needed`` whose ``blob_name`` is ``absent`` or ``malformed``, with that ``reason``."""
-    landed = check_histories(history_blobs).select("blob_name", F.col("document").isNotNull().alias("usable"))
+    """The rows of ``needed`` whose ``blob_name`` is ``absent`` or ``malformed``, with that ``reason``.
+
+    Only the needed blobs are parsed. ``needed`` is read twice and should be materialized.
+    """
+    checked = check_histories(named_histories(history_blobs, needed))
+    landed = checked.select("blob_name", F.col("document").isNotNull().alias("usable"))
     reason = F.when(F.col("usable").isNull(), "absent").when(~F.col("usable"), "malformed").alias("reason")
     return needed.join(landed, "blob_name", "left").select(*needed.columns, reason).where(F.col("reason").isNotNull())
 
@@ -168,4 +172,4 @@ def pending_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the histories that open runs have to fetch, or fetch again."""
     needed = histories_of_open_runs(load(spark, data_dir, INGEST_RUNS), load(spark, data_dir, RAW_PLAYERS))
-    return unusable_histories(needed, load_documents(spark, data_dir, HISTORY_BLOBS))
+    return unusable_histories(materialize(needed), load_documents(spark, data_dir, HISTORY_BLOBS))
