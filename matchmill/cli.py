@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from matchmill.plans.ingest.retention import MAX_AGE, expire_blobs
 from matchmill.plans.marts.build import MARTS, build_marts
 from matchmill.plans.marts.players import latest_snapshot
 from matchmill.plans.marts.upsert import merge_into_matches
-from matchmill.reports import REPORTS, REPORTS_BY_SUBJECT
+from matchmill.reports import REPORTS, REPORTS_BY_SUBJECT, Report
 from matchmill.session import build_session
 from matchmill.sources import tables
 from matchmill.sources.files import kinds_in
@@ -152,9 +153,20 @@ def _follow(args: argparse.Namespace) -> None:
     follow(warehouse, *map(stream, followed))
 
 
+def _times_of(report: Report) -> dict[str, date]:
+    """A report's parameters that are dates or times, with their defaults."""
+    parameters = inspect.signature(report).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, date)}
+
+
 def _report(args: argparse.Namespace) -> None:
     """Run a report on a warehouse or a folder of exports, which it leaves unchanged."""
-    rows = REPORTS[args.name](build_session(), args.data)
+    report, given = REPORTS[args.name], dict(args.set)
+    defaults = _times_of(report)
+    if unknown := given.keys() - defaults.keys():
+        raise SystemExit(f"{args.name} has no time called {', '.join(sorted(unknown))}.")
+    times = {name: defaults[name].fromisoformat(text) for name, text in given.items()}
+    rows = report(build_session(), args.data, **times)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -167,6 +179,8 @@ def _list(args: argparse.Namespace) -> None:
         print(subject)
         for report in reports:
             print(f"  {report.__name__:<28}{report.__doc__}")
+            for name, default in _times_of(report).items():
+                print(f"{'':<30}--set {name} {default.isoformat()}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -223,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_report, on_warehouse=False)
     add("name", choices=REPORTS, metavar="name", help="see the list command")
     add("data", help="a warehouse or a folder of exports")
+    add("--set", nargs=2, action="append", default=[], metavar=("NAME", "TIME"), help="change one of its dates")
     add("--output", help="write the result to this new Parquet folder instead of showing its first rows")
 
     command(_list, on_warehouse=False)

@@ -61,6 +61,6 @@ def predict_lanes(raw_matches: DataFrame, train_before: datetime = TRAIN_BEFORE)
     )
 
 
-def lane_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_imputation(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Predict the missing lanes, along with held-out known ones to measure the accuracy on."""
-    return predict_lanes(load(spark, data_dir, RAW_MATCHES))
+    return predict_lanes(load(spark, data_dir, RAW_MATCHES), train_before)

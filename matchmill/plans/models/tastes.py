@@ -85,6 +85,6 @@ def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_similar(load_matches(spark, data_dir))
 
 
-def champion_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_recommendations(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Suggest to each player five champions that they have not played yet."""
-    return suggest_champions(load_matches(spark, data_dir))
+    return suggest_champions(load_matches(spark, data_dir), train_before)

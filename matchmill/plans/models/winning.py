@@ -93,11 +93,11 @@ def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridg
     return later.select("match_id", both_teams.alias("win", "win_probability"))
 
 
-def win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Learn how a player's own figures relate to winning, and score later games."""
-    return score_performances(load_matches(spark, data_dir))
+    return score_performances(load_matches(spark, data_dir), train_before)
 
 
-def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_win_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Predict later matches' winners from the champions picked."""
-    return score_drafts(load_matches(spark, data_dir, by_match=True))
+    return score_drafts(load_matches(spark, data_dir, by_match=True), train_before)

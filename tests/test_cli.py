@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from matchmill.cli import API_KEY_VARIABLE, main
@@ -43,6 +45,16 @@ def test_import_build_gather_backfill_merge_report_and_expire(spark, warehouse,
     assert capsys.readouterr().out.startswith(f"{warehouse.root}/lake/match_blobs/")
 
 
+def test_a_reports_dates_can_be_set(spark, empty_dir, tmp_path):
+    command = ["report", "match_volume_forecast", empty_dir, "--output", str(tmp_path / "result")]
+
+    main([*command, "--set", "first_day", "2024-03-01"])
+
+    assert min(spark.read.parquet(command[-1]).collect()).hour_start == at(0)
+    with pytest.raises(SystemExit, match="no time called last_day"):
+        main([*command, "--set", "last_day", "2024-03-01"])
+
+
 def test_follow_an_inbox(warehouse, tmp_path):
     write_rows(tmp_path / "inbox/raw_players/first.parquet", RAW_PLAYERS, [standing("ann", at(0))])
 
@@ -79,5 +91,5 @@ def test_fetching_needs_a_key(warehouse, monkeypatch):
 def test_every_report_is_listed_with_its_purpose(capsys):
     main(["list"])
 
-    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
+    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if re.match(r"  \w", line)]
     assert [name for name, _ in lines] == list(REPORTS)

@@ -71,7 +71,8 @@ def test_each_document_is_fetched_once_and_only_failures_are_asked_for_again(war
 
     assert log.first()[3:] == ("ok", 2, 1, 1, 2)
     first_calls = service.calls()
-    assert sorted(first_calls) == sorted({*service.script} - {"matches/M2"}) + ["top/by-queue/solo"]
+    throttled_once, not_listed_yet = "top/by-queue/solo", "matches/M2"
+    assert sorted(first_calls) == sorted([*service.script.keys() - {not_listed_yet}, throttled_once])
     assert warehouse.read(tables.PLAYER_BLOBS).count() == 2 and warehouse.read(INCOMPLETE_HISTORIES).count() == 1
 
     report = fetch_missing(warehouse, service, warehouse.read(tables.INGEST_RUNS), at(25))
