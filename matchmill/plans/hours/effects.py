@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import per_minute, start_hour
@@ -16,6 +16,32 @@ from matchmill.plans.marts.matches import load_matches
 _HOURS = 24
 
 
+def _values() -> Column:
+    """A cell's coordinates at its three ``codes``: its rows for its hour and its lane, then its summed excess."""
+    return F.array("rows", "rows", "excess").alias("values")
+
+
+def _cell_vectors(coded: DataFrame) -> DataFrame:
+    """One weighted vector per hour and lane. Their Gram matrix is the regression without player effects."""
+    cells = coded.groupBy("codes").agg(F.sum("rows").alias("rows"), F.sum("excess").alias("excess"))
+    return cells.select("codes", _values(), 1 / F.col("rows"))
+
+
+def _player_vectors(coded: DataFrame, ridge: float) -> DataFrame:
+    """One weighted vector per player, the sum of their cells. Their Gram matrix is what the player effects absorb."""
+    return (
+        coded.select("summoner_puuid", F.inline(F.arrays_zip("codes", _values())))
+        .groupBy("summoner_puuid", F.col("codes").alias("code"))
+        .agg(F.sum("values").alias("value"))
+        .groupBy("summoner_puuid")
+        .agg(
+            F.collect_list(F.struct("code", "value")).alias("vector"),
+            F.sum(F.when(F.col("code") < _HOURS, F.col("value"))).alias("rows"),
+        )
+        .select("vector.code", "vector.value", 1 / (F.col("rows") + ridge))
+    )
+
+
 def hour_effects(matches: DataFrame, ridge: float = 1.0) -> DataFrame:
     """Per hour: the mean of minions per minute, raw and adjusted by a ridge model with player, lane and hour effects.
 
@@ -39,22 +65,8 @@ def hour_effects(matches: DataFrame, ridge: float = 1.0) -> DataFrame:
         (F.col("total") - mean * F.col("rows")).alias("excess"),
         F.array("game_start_hour", F.col("code") + _HOURS, F.lit(levels)).alias("codes"),
     )
-    # A cell or a player is a vector of its rows per level, with its summed excess as the last coordinate.
-    values = F.array("rows", "rows", "excess").alias("values")
-    by_cell = coded.groupBy("codes").agg(F.sum("rows").alias("rows"), F.sum("excess").alias("excess"))
-    by_player = (
-        coded.select("summoner_puuid", F.inline(F.arrays_zip("codes", values)))
-        .groupBy("summoner_puuid", F.col("codes").alias("code"))
-        .agg(F.sum("values").alias("value"))
-        .groupBy("summoner_puuid")
-        .agg(
-            F.collect_list(F.struct("code", "value")).alias("vector"),
-            F.sum(F.when(F.col("code") < _HOURS, F.col("value"))).alias("rows"),
-        )
-        .select("vector.code", "vector.value", 1 / (F.col("rows") + ridge))
-    )
-    plain = gram_matrix(by_cell.select("codes", values, 1 / F.col("rows")), levels + 1)
-    system = plain - gram_matrix(by_player, levels + 1)
+    plain = gram_matrix(_cell_vectors(coded), levels + 1)
+    system = plain - gram_matrix(_player_vectors(coded, ridge), levels + 1)
     effects = np.linalg.solve(system[:levels, :levels] + ridge * np.eye(levels), system[:levels, levels])[:_HOURS]
     adjusted = mean + effects - effects @ plain.diagonal()[:_HOURS] / (overall["rows"] or 1)
     return cells.groupBy("game_start_hour").agg(

@@ -21,19 +21,16 @@ from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS, load
 _CELL = ["game_start_hour", "lane"]
 
 
-def statistics_by_load_date(raw_matches: DataFrame) -> DataFrame:
-    """The hourly lane statistics after each day's loads.
-
-    A copy adds to its cell on the day it was loaded and is taken back on the day its successor
-    was. Running totals of these changes give every day's state from one pass over the rows.
-    """
-    copies = raw_matches.withColumn("day", day_number("retrieve_time"))
-    load_days, span = materialize_with(copies.select("day").distinct(), last=F.max("day"))
-    # At most one copy per day is left of a participant, however often it was loaded.
+def _versions(copies: DataFrame) -> DataFrame:
+    """Each participant's last usable copy of each load ``day``, with the day that it was ``replaced_on``."""
     participant = ["match_id", "summoner_puuid"]
-    versions = first_row(colocate(copies.where(has_lane()), "match_id"), [*participant, "day"], *newest_first(copies))
-    versions = versions.withColumn("replaced_on", F.lead("day").over(Window.partitionBy(*participant).orderBy("day")))
+    # At most one copy per day is left for the window, however often a participant was loaded.
+    daily = first_row(colocate(copies.where(has_lane()), "match_id"), [*participant, "day"], *newest_first(copies))
+    return daily.withColumn("replaced_on", F.lead("day").over(Window.partitionBy(*participant).orderBy("day")))
+
 
+def _running_totals(versions: DataFrame) -> DataFrame:
+    """Each hour and lane's totals from every ``day`` on which they changed, and the day that each ``holds_until``."""
     sums = {
         "player_rows": F.count("*"),
         "kills": F.sum("kills"),
@@ -42,7 +39,7 @@ def statistics_by_load_date(raw_matches: DataFrame) -> DataFrame:
         "cs_min": exact(F.sum(per_minute("cs"))),
     }
     in_time_order = Window.partitionBy(*_CELL).orderBy("day")
-    states = (
+    return (
         versions.groupBy(start_hour(), "lane", "day", "replaced_on")
         .agg(*(value.alias(name) for name, value in sums.items()))
         .select(*_CELL, *sums, F.stack(F.lit(2), "day", F.lit(True), "replaced_on", F.lit(False)).alias("day", "adds"))
@@ -50,9 +47,20 @@ def statistics_by_load_date(raw_matches: DataFrame) -> DataFrame:
         .groupBy(*_CELL, "day")
         .agg(*(F.sum(F.when(F.col("adds"), F.col(name)).otherwise(-F.col(name))).alias(name) for name in sums))
         .withColumns({name: F.sum(name).over(in_time_order) for name in sums})
-        .withColumn("holds_until", F.coalesce(F.lead("day").over(in_time_order) - 1, F.lit(span["last"])))
+        .withColumn("holds_until", F.lead("day").over(in_time_order) - 1)
     )
-    daily = states.where(F.col("player_rows") > 0).withColumn("day", F.explode(F.sequence("day", "holds_until")))
+
+
+def statistics_by_load_date(raw_matches: DataFrame) -> DataFrame:
+    """The hourly lane statistics after each day's loads.
+
+    A copy adds to its cell on the day it was loaded and is taken back on the day its successor
+    was. Running totals of these changes give every day's state from one pass over the rows.
+    """
+    copies = raw_matches.withColumn("day", day_number("retrieve_time"))
+    load_days, span = materialize_with(copies.select("day").distinct(), last=F.max("day"))
+    days_held = F.sequence("day", F.coalesce("holds_until", F.lit(span["last"])))
+    daily = _running_totals(_versions(copies)).where(F.col("player_rows") > 0).withColumn("day", F.explode(days_held))
     return daily.join(load_days, "day").select(
         F.date_from_unix_date("day").alias("load_date"),
         *_CELL,
@@ -63,15 +71,13 @@ def statistics_by_load_date(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def players_by_snapshot(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every snapshot's members with their favourite lane and champion over the games played before it.
+def _favourites_at_snapshots(members: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per ``puuid`` and snapshot time with earlier games: their number and the favourites among them.
 
     Games are first counted per stretch between two runs, which leaves even the busiest account
     one row per run and choice. Counts only grow, so the favourite at any time is the best
     running count seen until then.
     """
-    renamed = {"summonerpuuid": "puuid", "leaguepoints": "lp"}
-    members = materialize(distinct_members(raw_players, *renamed).withColumnsRenamed(renamed))
     games = matches.select(F.col("summoner_puuid").alias("puuid"), "game_start_time", "lane", "champion")
     played = (
         with_latest_run(games, "game_start_time", members.select("retrivetime"), "retrivetime")
@@ -83,7 +89,7 @@ def players_by_snapshot(raw_players: DataFrame, matches: DataFrame) -> DataFrame
     timeline = played.unionByName(members.select("puuid", "retrivetime").distinct(), allowMissingColumns=True)
     so_far = Window.partitionBy("puuid").orderBy("retrivetime", "facet").rowsBetween(Window.unboundedPreceding, 0)
     same_choice_so_far = Window.partitionBy("puuid", "facet", "choice").orderBy("retrivetime")
-    figures = (
+    return (
         timeline.repartition("puuid")
         .withColumn("games", F.sum("new_games").over(same_choice_so_far))
         .select(
@@ -104,6 +110,13 @@ def players_by_snapshot(raw_players: DataFrame, matches: DataFrame) -> DataFrame
             "-champion.shortfall as games_played_with_champion",
         )
     )
+
+
+def players_by_snapshot(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every snapshot's members with their favourite lane and champion over the games played before it."""
+    renamed = {"summonerpuuid": "puuid", "leaguepoints": "lp"}
+    members = materialize(distinct_members(raw_players, *renamed).withColumnsRenamed(renamed))
+    figures = _favourites_at_snapshots(members, matches)
     return attach(members, figures, ["puuid", "retrivetime"]).select(*members.columns, *figures.columns[2:])
 
 

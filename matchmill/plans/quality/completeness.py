@@ -29,6 +29,8 @@ from matchmill.sources.tables import (
 
 LATE_AFTER_HOURS = 48
 
+_SPAN = ["summoner_puuid", "since", "retrivetime"]
+
 
 def reconcile(history_blobs: DataFrame, match_blobs: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """Count match ids by whether they are ``listed``, and by their state in the ``lake`` and the ``warehouse``."""
@@ -90,10 +92,10 @@ def account_for_runs(runs: DataFrame, raw_players: DataFrame, raw_matches: DataF
     )
 
 
-def game_coverage(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per solo-queue snapshot: the games that members' counters gained since their last one, and those collected."""
+def _counter_steps(raw_players: DataFrame) -> DataFrame:
+    """The ``ladder_games`` that each solo-queue member gained ``since`` their snapshot before. Resets are skipped."""
     member = Window.partitionBy("summonerid").orderBy("retrivetime")
-    steps = materialize(
+    return (
         distinct_members(colocate(raw_players.where(in_solo_queue()), "summonerid"), "summonerpuuid", "totalgames")
         .select(
             "leauge",
@@ -104,24 +106,34 @@ def game_coverage(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
         )
         .where(F.col("ladder_games") >= 0)
     )
-    span = ["summoner_puuid", "since", "retrivetime"]
+
+
+def _collected_games(steps: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``collected_games`` of each distinct account and span of time among the steps.
+
+    Games are counted per stretch between two runs, which leaves even the busiest account one row
+    per run. A span's games are then the difference of the running count at its two ends.
+    """
     both_ends = F.stack(F.lit(2), "since", F.lit(-1), "retrivetime", F.lit(1)).alias("time", "sign")
-    ends = steps.select(*span).distinct().select(*span, both_ends)
-    # Games are counted per stretch between two runs, which leaves even the busiest account one row
-    # per run. A span's games are then the difference of the running count at its two ends.
+    ends = steps.select(*_SPAN).distinct().select(*_SPAN, both_ends)
     snapshot_times = steps.select(F.explode(F.array("since", "retrivetime")))
     starts = matches.select("summoner_puuid", "game_start_time")
     games = with_latest_run(starts, "game_start_time", snapshot_times, "time")
     before = Window.partitionBy("summoner_puuid").orderBy("time", F.col("sign").isNull())
-    collected = (
+    return (
         ends.unionByName(games.groupBy("summoner_puuid", "time").count(), allowMissingColumns=True)
         .withColumn("games_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
         .where(F.col("sign").isNotNull())
-        .groupBy(*span)
+        .groupBy(*_SPAN)
         .agg(F.sum(F.col("sign") * F.col("games_before")).alias("collected_games"))
     )
+
+
+def game_coverage(raw_players: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per solo-queue snapshot: the games that members' counters gained since their last one, and those collected."""
+    steps = materialize(_counter_steps(raw_players))
     return (
-        attach(steps, collected, span)
+        attach(steps, _collected_games(steps, matches), _SPAN)
         .groupBy("leauge", "retrivetime")
         .agg(
             F.count("*").alias("players"),
