@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from matchmill.session import scratch_folder, shared_folder
+from matchmill.sources.folders import Folders
+
+Store = Callable[..., DataFrame]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +40,26 @@ def write_scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield ``store(rows, *partition_by)``, which cuts lineage with a Parquet table that lasts for this block.
+
+    Unlike a checkpoint such a table can be read by column or partition, and it has a true size where
+    a checkpoint inherits an estimate. ``materialize`` whatever has to outlive the block.
+    """
+    folder, numbers = scratch_folder(spark, "tables"), count()
+
+    def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        Folders(spark).delete(folder)
+
+
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch a small result whole, or fail if it is larger than its kind can sensibly be."""
     fetched = rows.limit(bound + 1).collect()
