@@ -79,5 +79,5 @@ def overlapping_shards(points: DataFrame, shard_rows: int, overlap: int, store:
         )
         parts = rows.select("shard", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "vector")
         paired = parts.groupBy("shard", "part").cogroup(models.groupBy("shard", "part"))
-        schema = "node long, vector array<double>, shard string"
+        schema = points.select("node", "vector", "shard").schema
         points = store(paired.applyInArrow(lambda part, model: _assign(part, model, overlap), schema))

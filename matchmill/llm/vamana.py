@@ -16,6 +16,8 @@ BATCH = 256
 _MEDOIDS = 8
 # Unpruned random edges per point. Without them a search could not leave a crowd of near copies.
 _SHORTCUTS = 4
+# A search skips edges this much shorter than its way to the query, or such a crowd would flood its beam.
+_NEGLIGIBLE = 1 / 16
 
 
 def padded(owners: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
@@ -47,7 +49,7 @@ def greedy_search(
     # The extra column stands for NONE, which always counts as seen.
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, NONE] = True
-    expanded = seen.copy()
+    expanded, lengths = seen.copy(), 1 - np.einsum("ijk,ik->ij", points[graph], points)
     beam, distances = np.full((len(queries), width), NONE), np.full((len(queries), width), np.inf, np.float32)
     active, met = np.arange(len(queries)), np.tile(starts, (len(queries), 1))
     while len(active):
@@ -62,9 +64,10 @@ def greedy_search(
         waiting = ~expanded[active[:, None], beam[active]]
         going_on = waiting.any(axis=1)
         active = active[going_on]
-        following = beam[active, waiting[going_on].argmax(axis=1)]
+        places = waiting[going_on].argmax(axis=1)
+        following, way_left = beam[active, places], distances[active, places, None]
         expanded[active, following] = True
-        met = graph[following]
+        met = np.where(lengths[following] >= _NEGLIGIBLE * way_left, graph[following], NONE)
     return beam, distances
 
 
@@ -109,8 +112,8 @@ def range_search(
 ) -> np.ndarray:
     """For each query point, a mask of the points found within ``radius``, however many they are.
 
-    A greedy search leads into range. From every point in range the search then expands to all neighbours,
-    until no new one is in range (Manohar, Kim and Blelloch, 2025).
+    A greedy search leads into range. From every point in range the search then expands along all its edges,
+    in either direction, until no new point is in range (Manohar, Kim and Blelloch, 2025).
     """
     beam, distances = greedy_search(points, graph, starts, queries, width)
     found = np.zeros((len(queries), len(points) + 1), bool)
@@ -118,14 +121,14 @@ def range_search(
     found[np.arange(len(queries)), queries] = True
     seen = found.copy()
     seen[:, NONE] = True
-    rows, frontier = np.nonzero(found)
-    while len(rows):
-        reached = np.zeros_like(seen)
-        reached[rows[:, None], graph[frontier]] = True
-        rows, frontier = np.nonzero(reached & ~seen)
-        seen |= reached
+    adjacent = np.zeros((len(points) + 1, len(points) + 1), np.float32)
+    adjacent[np.arange(len(points))[:, None], graph] = adjacent[graph, np.arange(len(points))[:, None]] = 1
+    active = np.arange(len(queries))
+    while len(active):
+        rows, met = np.nonzero((found[active] @ adjacent > 0) & ~seen[active])
+        rows = active[rows]
         parts = np.array_split(np.arange(len(rows)), len(rows) // (32 * BATCH) + 1)
-        near = np.concatenate([_distances(points, queries[rows[part]], frontier[part]) <= radius for part in parts])
-        rows, frontier = rows[near], frontier[near]
-        found[rows, frontier] = True
+        near = np.concatenate([_distances(points, queries[rows[part]], met[part]) <= radius for part in parts])
+        seen[rows, met], found[rows, met] = True, near
+        active = np.unique(rows[near])
     return found[:, :-1]
