@@ -12,23 +12,28 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmill.functions.blob_names import RANKED
 from matchmill.functions.clock import timestamp
 from matchmill.plans.ingest.backfill import backfill
 from matchmill.plans.ingest.daily import OK, ingest
 from matchmill.plans.ingest.quarantine import QUARANTINE
 from matchmill.plans.ingest.retention import MAX_AGE, expire_blobs
+from matchmill.plans.ingest.upkeep import show_raw_tables
 from matchmill.plans.marts.build import MARTS, build_marts
+from matchmill.plans.marts.matches import MERGED_COPIES
 from matchmill.plans.marts.players import latest_snapshot
 from matchmill.plans.marts.upsert import merge_into_matches
 from matchmill.reports import REPORTS, REPORTS_BY_SUBJECT, Report
 from matchmill.session import build_session
 from matchmill.sources import tables
-from matchmill.sources.files import kinds_in
+from matchmill.sources.compaction import TARGET_FILE_BYTES, compact
+from matchmill.sources.files import Bucket
 from matchmill.sources.layout import Table
 from matchmill.sources.service import GameService
 from matchmill.sources.warehouse import Warehouse
 from matchmill.streaming import champions, documents, ladder, marts, sessions
-from matchmill.streaming.runner import watch
+from matchmill.streaming.gathering import gather_files
+from matchmill.streaming.runner import watch, watch_table
 
 API_KEY_VARIABLE = "MATCHMILL_API_KEY"
 
@@ -48,6 +53,7 @@ _TABLES = {
     for table in (
         *tables.SOURCE_TABLES,
         *MARTS,
+        MERGED_COPIES,
         QUARANTINE,
         documents.FETCH_TRACKING,
         marts.LIVE_MATCHES,
@@ -78,9 +84,12 @@ def _import(args: argparse.Namespace) -> None:
 
 def _gather(args: argparse.Namespace) -> None:
     """Take a bucket's new JSON files into the lake."""
-    warehouse = _warehouse(args)
-    for table in kinds_in(warehouse.spark, args.bucket):
-        documents.gather_files(warehouse, args.bucket, table)
+    gather_files(_warehouse(args), Bucket(args.bucket, args.escaped))
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Show the raw tables by name in Spark's catalog, and keep them current there from now on."""
+    show_raw_tables(_warehouse(args), args.database)
 
 
 def _service(args: argparse.Namespace) -> GameService | None:
@@ -89,13 +98,14 @@ def _service(args: argparse.Namespace) -> GameService | None:
     if API_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"Set {API_KEY_VARIABLE} to the key for the game's service.")
     platform_url, regional_url, key_header = args.service
-    return GameService(platform_url, regional_url, {key_header: os.environ[API_KEY_VARIABLE]}, args.calls_per_second)
+    headers = {key_header: os.environ[API_KEY_VARIABLE]}
+    return GameService(platform_url, regional_url, headers, args.calls_per_second, page_size=args.page_size)
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Load one ladder and its players' matches into the raw tables."""
-    service = _service(args)
-    log = ingest(_warehouse(args), args.league, args.queue, args.start, args.end, run_time=args.at, service=service)
+    options = {"run_time": args.at, "match_type": args.match_type, "service": _service(args)}
+    log = ingest(_warehouse(args), args.league, args.queue, args.start, args.end, **options)
     _show(log)
     if log.first().status != OK:
         raise SystemExit("The run found no players and loaded nothing.")
@@ -129,7 +139,7 @@ def _expire(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Merge the small files of a table, or of some of its partitions."""
-    _warehouse(args).compact(_TABLES[args.table], args.partitions)
+    compact(_warehouse(args), _TABLES[args.table], args.partitions, args.file_bytes)
 
 
 def _unlisted(args: argparse.Namespace) -> None:
@@ -141,14 +151,15 @@ def _unlisted(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that have landed since it last ran."""
     follow, *followed = _STREAMS[args.job]
-    # A table's own folder shows rows again when they are rewritten. All jobs but this one ignore repeats.
+    # A table shows rows again when they are rewritten. All jobs but this one ignore repeats.
     if follow is documents.follow_match_blobs and not args.inbox:
         raise SystemExit(f"{args.job} needs --inbox. To load the lake's own documents, use backfill.")
     warehouse = _warehouse(args)
 
     def stream(table: Table) -> DataFrame:
-        folder = f"{args.inbox}/{tables.export_name(table)}" if args.inbox else f"{warehouse.root}/{table.folder}"
-        return watch(warehouse.spark, folder, table.schema)
+        if args.inbox:
+            return watch(warehouse.spark, f"{args.inbox}/{tables.export_name(table)}", table.schema)
+        return watch_table(warehouse, table)
 
     follow(warehouse, *map(stream, followed))
 
@@ -201,6 +212,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_gather)
     add("bucket", help="a folder with players/, match-history/ and matches/")
+    add("--escaped", action="store_true", help="the names of its files are percent-encoded")
+
+    add = command(_publish)
+    add("--database", default="raw", help="default: raw")
 
     add = command(_ingest)
     add("league")
@@ -210,6 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--at", **time, help="the time of the run; give the same one again to finish a stopped run")
     add("--service", nargs=3, metavar=("PLATFORM_URL", "REGIONAL_URL", "KEY_HEADER"), help="fetch what the lake lacks")
     add("--calls-per-second", type=float, default=GameService.calls_per_second, help="the API key's quota")
+    add("--match-type", default=RANKED, help=f"the kind of matches to load; default: {RANKED}")
+    add("--page-size", type=int, default=GameService.page_size, help="the match ids to ask for at a time")
 
     command(_backfill)
 
@@ -226,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_compact)
     add("table", choices=_TABLES)
     add("--partitions", nargs="+", metavar="LABEL", help="such as 2024-03-01T07; default: all")
+    add("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of file to aim for; default: 128 MiB")
 
     add = command(_unlisted)
     add("table", choices=_TABLES)

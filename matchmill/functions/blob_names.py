@@ -13,6 +13,8 @@ _HISTORY_FOLDER = "match-history/"
 # An account id may itself hold hyphens, so a history's name is taken apart by the fixed length of its ending.
 _RANKED_ENDING = rf"-{RANKED}-([0-9]{{14}}-[0-9]{{14}})\.json"
 _RANKED_ENDING_LENGTH = len(f"-{RANKED}-yyyyMMddHHmmss-yyyyMMddHHmmss.json")
+_OLD_BOUND = r"(\d\d)-(\d\d)-(\d{4})_(\d\d):(\d\d):(\d\d)"
+_OLD_HISTORY = rf"(?s)\A({_HISTORY_FOLDER}.+-[a-z]+)-{_OLD_BOUND}-{_OLD_BOUND}\.json\z"
 _MATCH = r"(?s)\Amatches/(.*)\.json\z"
 
 
@@ -36,6 +38,16 @@ def history_blob_name(puuid: Column | str, match_type: Column | str, window: Col
     return F.concat(F.lit(_HISTORY_FOLDER), puuid, F.lit("-"), match_type, F.lit("-"), window, F.lit(".json"))
 
 
+def history_name_ending(name: Column | str) -> Column:
+    """The end of a history's name, from its window on. Endings sort in time order, whatever the match type."""
+    return F.right(name, F.lit(len("yyyyMMddHHmmss-yyyyMMddHHmmss.json")))
+
+
+def modernised(name: Column | str) -> Column:
+    """A history's name with bounds in the older form ``MM-dd-yyyy_HH:mm:ss`` as it is today; others as they are."""
+    return F.regexp_replace(name, _OLD_HISTORY, "$1-$4$2$3$5$6$7-$10$8$9$11$12$13.json")
+
+
 def match_id_in(name: Column | str) -> Column:
     """The id in a match blob's name; null for any other name."""
     return F.when(F.regexp_like(name, F.lit(_MATCH)), F.regexp_extract(name, _MATCH, 1))

@@ -28,18 +28,6 @@ def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def write_scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Cut lineage with a Parquet table.
-
-    Unlike a checkpoint it can be read one partition at a time, and it has a true size
-    where a checkpoint inherits an estimate that each join in a loop multiplies further.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield ``store(rows, *partition_by)``, which cuts lineage with a Parquet table that lasts for this block.

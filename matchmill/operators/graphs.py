@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmill.operators.checkpoints import materialize, materialize_with, write_scratch_table
+from matchmill.operators.checkpoints import materialize, materialize_with, scratch_tables
 from matchmill.operators.joins import KeyJoin, attach, byte_size
 
 _ENDS = ("source", "target")
@@ -41,16 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The edges are read several times and should be materialized.
     """
     merges = []
-    while not merges or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
-        leaders, measured = materialize_with(leaders, size=byte_size(leaders))
-        merges.append(leaders)
-        edges = write_scratch_table(
-            _relabel(edges, leaders, measured["size"])
-            .where(F.col("source") != F.col("target"))
-            .select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target"))
-            .distinct()
-        )
+    with scratch_tables(edges.sparkSession) as store:
+        while not merges or not edges.isEmpty():
+            leaders = _leaders(edges, seed=len(merges))
+            leaders, measured = materialize_with(leaders, size=byte_size(leaders))
+            merges.append(leaders)
+            edges = store(
+                _relabel(edges, leaders, measured["size"])
+                .where(F.col("source") != F.col("target"))
+                .select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target"))
+                .distinct()
+            )
 
     labels = merges.pop()
     for leaders in reversed(merges):

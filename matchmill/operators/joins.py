@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from matchmill.operators.hot_keys import HotKeys, find_hot_keys
 from matchmill.session import BROADCAST_BYTES, setting
 
 _SALT = "_salt"
+# A Bloom filter is a table of 64-bit words, with three bits in one word per key. The largest takes 32 MiB.
+_KEYS_PER_WORD, _MOST_WORDS = 4, 2**20
 
 
 def byte_size(rows: DataFrame) -> Column:
@@ -88,13 +91,41 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(wanted), list(on), "left_semi")
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``.
+class WantedKeys:
+    """The distinct keys of ``wanted``, stored and measured, for picking rows out of much larger tables."""
 
-    Rows outside the wanted range of the first key column, text or a number, are dropped at the
-    scan. Ids are issued in order, so a recent batch skips most row groups of a large table.
-    """
-    wanted = wanted.select(*on).distinct()
-    wanted, measured = materialize_with(wanted, size=byte_size(wanted), low=F.min(on[0]), high=F.max(on[0]))
-    in_range = rows.where(F.col(on[0]).between(measured["low"], measured["high"]))
-    return KeyJoin(in_range, on, measured["size"])(in_range, wanted, "left_semi").select(*rows.columns)
+    def __init__(self, wanted: DataFrame, on: Sequence[str]):
+        self._on, keys = list(on), wanted.select(*on).distinct()
+        figures = {"count": F.count("*"), "size": byte_size(keys), "low": F.min(on[0]), "high": F.max(on[0])}
+        self._keys, self._measured = materialize_with(keys, **figures)
+        self._broadcasts = self._measured["size"] <= setting(wanted.sparkSession, BROADCAST_BYTES)
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle: all rows with a wanted key, and a few others if the keys are too many to broadcast.
+
+        Rows outside the wanted range of the first key column, text or a number, are dropped at the scan.
+        Keys that are too many are stood in for by a Bloom filter of bounded size.
+        """
+        rows = rows.where(F.col(self._on[0]).between(self._measured["low"], self._measured["high"]))
+        if self._broadcasts:
+            return rows.join(F.broadcast(self._keys), self._on, "left_semi").select(*rows.columns)
+        drawn = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._keys.schema))
+        word = F.shiftrightunsigned(drawn, 32) % min(self._measured["count"] // _KEYS_PER_WORD + 1, _MOST_WORDS)
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(drawn, F.lit(nth))) for nth in range(3))
+        mask = reduce(Column.bitwiseOR, bits)
+        bloom = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        may_be_wanted = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+        return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+
+    def confirm(self, screened: DataFrame) -> DataFrame:
+        """Exactly the screened rows with a wanted key. This may shuffle them, so make wide rows narrow first."""
+        if self._broadcasts:
+            return screened
+        join = KeyJoin(screened, self._on, self._measured["size"])
+        return join(screened, self._keys, "left_semi").select(*screened.columns)
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Hardly any others are shuffled, however many keys that has."""
+    keys = WantedKeys(wanted, on)
+    return keys.confirm(keys.screen(rows))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.blob_names import player_blob_name
 from matchmill.operators.checkpoints import materialize
-from matchmill.operators.joins import attach
+from matchmill.operators.joins import WantedKeys, attach
 from matchmill.operators.top import first_row
 from matchmill.sources.documents import accepted, check_accounts, check_ladders, check_lookups
 from matchmill.sources.tables import LADDER_DOCS, PLAYER_BLOBS, SUMMONER_LOOKUPS, import_tables, load, load_documents
@@ -15,6 +15,8 @@ from matchmill.sources.upsert import overwrite_keys
 from matchmill.sources.warehouse import Draft, Warehouse
 
 LADDER_IDENTITY = ["summoner_name", "summoner_id"]
+# What an account can be found under, and where: in the cache, or in the lookups by name or by id.
+ACCOUNT_KEY = ["key", "source"]
 CACHE, BY_NAME, BY_ID, UNRESOLVED = "cache", "name", "id", "none"
 
 
@@ -30,26 +32,35 @@ def entries_of(ladders: DataFrame) -> DataFrame:
     )
 
 
-def _known_accounts(cached: DataFrame, answers: DataFrame) -> DataFrame:
-    """One account per ``source`` and ``key``: the cached one, or the latest answer."""
-    answers = answers.where(F.col("lookup_by").isin(BY_NAME, BY_ID))
-    latest = first_row(answers, ["lookup_key", "lookup_by"], F.desc("fetched_at"), F.desc("lookup_id"))
-    account = ["document.puuid", "document.summonerLevel as summoner_level"]
-    return latest.selectExpr("lookup_by as source", "lookup_key as key", *account, "lookup_id").unionByName(
-        cached.selectExpr(f"'{CACHE}' as source", "blob_name as key", *account), allowMissingColumns=True
-    )
+def account_questions(entries: DataFrame) -> DataFrame:
+    """Each entry's three ``ACCOUNT_KEY`` values, numbered by ``preference``."""
+    keys = {CACHE: player_blob_name(*LADDER_IDENTITY), BY_NAME: F.col("summoner_name"), BY_ID: F.col("summoner_id")}
+    ways = F.posexplode(F.create_map(*(part for source, key in keys.items() for part in (F.lit(source), key))))
+    return entries.select(*LADDER_IDENTITY, ways.alias("preference", "source", "key"))
+
+
+def keyed_cache(player_blobs: DataFrame) -> DataFrame:
+    """The cache with the ``ACCOUNT_KEY`` that each row answers."""
+    return player_blobs.withColumns({"source": F.lit(CACHE), "key": F.col("blob_name")})
+
+
+def keyed_lookups(lookups: DataFrame) -> DataFrame:
+    """The lookups by name or id with the ``ACCOUNT_KEY`` that each row answers."""
+    asked = lookups.where(F.col("lookup_by").isin(BY_NAME, BY_ID))
+    return asked.withColumns({"source": F.col("lookup_by"), "key": F.col("lookup_key")})
 
 
 def resolve(entries: DataFrame, cached: DataFrame, answers: DataFrame) -> DataFrame:
     """Each distinct name and id with its ``puuid`` and ``summoner_level``, their ``source`` and its ``lookup_id``.
 
     The cache comes first, then the latest answer for the name, then that for the id. Both
-    values always come from the same document. ``cached`` and ``answers`` are accepted rows.
+    values always come from the same document. ``cached`` and ``answers`` are keyed and accepted rows.
     """
-    keys = {CACHE: player_blob_name(*LADDER_IDENTITY), BY_NAME: F.col("summoner_name"), BY_ID: F.col("summoner_id")}
-    ways = F.posexplode(F.create_map(*(part for source, key in keys.items() for part in (F.lit(source), key))))
-    questions = entries.select(*LADDER_IDENTITY).distinct().select("*", ways.alias("preference", "source", "key"))
-    found = attach(questions, _known_accounts(cached, answers), ["source", "key"], "left")
+    known = answers.unionByName(cached, allowMissingColumns=True)
+    latest = first_row(known, ACCOUNT_KEY, F.desc("fetched_at"), F.desc("lookup_id")).selectExpr(
+        *ACCOUNT_KEY, "document.puuid", "document.summonerLevel as summoner_level", "lookup_id"
+    )
+    found = account_questions(entries.select(*LADDER_IDENTITY).distinct()).join(latest, ACCOUNT_KEY, "left")
     is_missing = F.col("puuid").isNull()
     return first_row(found, LADDER_IDENTITY, is_missing, "preference").select(
         *LADDER_IDENTITY,
@@ -60,10 +71,11 @@ def resolve(entries: DataFrame, cached: DataFrame, answers: DataFrame) -> DataFr
     )
 
 
-def resolve_with_cache(draft: Draft, entries: DataFrame, lookups: DataFrame) -> DataFrame:
-    """``resolve`` against the warehouse's cache and unchecked lookups, materialized."""
-    cached = accepted(check_accounts(draft.read(PLAYER_BLOBS)))
-    return materialize(resolve(entries, cached, accepted(check_lookups(lookups))))
+def resolve_from(entries: DataFrame, player_blobs: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``resolve`` against an unchecked cache and unchecked lookups, materialized. Only the entries' own are parsed."""
+    asked = WantedKeys(account_questions(entries), ACCOUNT_KEY)
+    cached = accepted(check_accounts(asked.screen(keyed_cache(player_blobs))))
+    return materialize(resolve(entries, cached, accepted(check_lookups(asked.screen(keyed_lookups(lookups))))))
 
 
 def cache_accounts(draft: Draft, entries: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -72,7 +84,7 @@ def cache_accounts(draft: Draft, entries: DataFrame, lookups: DataFrame) -> Data
     A new find takes the place of a damaged cache entry. Sound entries stay as they are, and
     a pair that nothing resolves is not cached, so that it is asked for again next time.
     """
-    resolved = resolve_with_cache(draft, entries, lookups)
+    resolved = resolve_from(entries, draft.read(PLAYER_BLOBS), lookups)
     # Names and ids may both hold underscores, so two pairs can share one blob name.
     finds = (
         resolved.where(F.col("lookup_id").isNotNull())

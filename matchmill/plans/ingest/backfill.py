@@ -9,7 +9,7 @@ from matchmill.operators.joins import restrict
 from matchmill.plans.ingest.matches import participants_as_landed
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
-from matchmill.plans.marts.matches import write_matches
+from matchmill.plans.marts.matches import MATCHES, write_matches
 from matchmill.sources.tables import COPY_COLUMNS, MATCH_BLOBS, RAW_MATCHES, load, load_documents
 from matchmill.sources.warehouse import Draft, Warehouse
 
@@ -37,7 +37,8 @@ def refresh_from_lake(warehouse: Warehouse, match_blobs: DataFrame) -> None:
         loaded = draft.read(RAW_MATCHES).where("from_lake").selectExpr("match_id", "retrieve_time as landed_at")
         _append_unless_loaded(draft, match_blobs, loaded)
     with warehouse.draft() as draft:
-        write_game_statistics(draft, write_matches(draft, draft.read(RAW_MATCHES)))
+        write_matches(draft, draft.read(RAW_MATCHES))
+        write_game_statistics(draft, draft.read(MATCHES))
 
 
 def _copy_of_raw_matches(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -30,22 +30,24 @@ OK, FAILED = "ok", "failed"
 
 
 def _log_of(runs: DataFrame, players: DataFrame, listed: DataFrame) -> DataFrame:
-    player_counts = players.groupBy("run_id").agg(F.count("*").alias("player_rows"))
-    match_counts = listed.groupBy("run_id").agg(
-        F.count("*").alias("match_ids"),
-        F.count("participants").alias("matches_loaded"),
-        F.sum("participants").alias("match_rows"),
-    )
     return (
         runs.select("run_id", "window_start", "window_end")
-        .join(player_counts, "run_id", "left")
-        .join(match_counts, "run_id", "left")
-        .fillna(0)
-        .withColumn("status", F.when(F.col("player_rows") > 0, OK).otherwise(FAILED))
+        .unionByName(players.selectExpr("run_id", "true as is_player"), allowMissingColumns=True)
+        .unionByName(listed.selectExpr("run_id", "true as is_listed", "participants"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(
+            F.max("window_start").alias("window_start"),
+            F.max("window_end").alias("window_end"),
+            F.when(F.count("is_player") > 0, OK).otherwise(FAILED).alias("status"),
+            F.count("is_player").alias("player_rows"),
+            F.count("is_listed").alias("match_ids"),
+            F.count("participants").alias("matches_loaded"),
+            F.coalesce(F.sum("participants"), F.lit(0)).alias("match_rows"),
+        )
     )
 
 
-def carry_out_runs(warehouse: Warehouse, lake: Lake, runs: DataFrame) -> DataFrame:
+def carry_out_runs(warehouse: Warehouse, lake: Lake, runs: DataFrame, match_type: str = RANKED) -> DataFrame:
     """Load all of the runs that are still open, in one pass, and return the log rows of all of them.
 
     Both raw tables and the log are published together, so after a stop a run is either wholly
@@ -57,8 +59,8 @@ def carry_out_runs(warehouse: Warehouse, lake: Lake, runs: DataFrame) -> DataFra
         gate = Gate()
         with warehouse.draft() as draft:
             players = load_players(draft, gate, lake, open_runs)
-            history = history_blob_name("summonerpuuid", F.lit(RANKED), F.col("window")).alias("blob_name")
-            listed = load_listed_matches(draft, gate, lake, players.select("run_id", "run_time", history).distinct())
+            history = history_blob_name("summonerpuuid", F.lit(match_type), F.col("window")).alias("blob_name")
+            listed = load_listed_matches(draft, gate, lake, players.select("run_id", "run_time", history))
             gate.quarantine(draft)
             other_runs = draft.read(RUN_LOG).join(open_runs, "run_id", "left_anti")
             draft.replace(RUN_LOG, other_runs.unionByName(_log_of(open_runs, players, listed)))
@@ -73,9 +75,10 @@ def ingest(
     end_time: datetime | None = None,
     *,
     run_time: datetime | None = None,
+    match_type: str = RANKED,
     service: GameService | None = None,
 ) -> DataFrame:
-    """Ingest one ladder and its players' matches, and return the run's log row.
+    """Ingest one ladder and its players' matches of one type, and return the run's log row.
 
     The window is the 24 hours before ``run_time`` unless bounds are given. With a ``service``,
     whatever the warehouse's lake lacks is fetched first. Pass the same ``run_time`` again to
@@ -85,8 +88,8 @@ def ingest(
     now = datetime.now(UTC)
     run = register_run(warehouse, describe_run(spark, league, queue, run_time or now, start_time, end_time))
     if service:
-        fetch_missing(warehouse, service, run, now)
-    return carry_out_runs(warehouse, Lake.at(spark, warehouse.root), run)
+        fetch_missing(warehouse, service, run, now, match_type)
+    return carry_out_runs(warehouse, Lake.at(spark, warehouse.root), run, match_type)
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

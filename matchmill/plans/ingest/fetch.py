@@ -13,17 +13,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmill.functions.blob_names import RANKED, history_blob_name, match_blob_name
+from matchmill.functions.blob_names import RANKED, match_blob_name
 from matchmill.functions.clock import timestamp
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach, restrict
 from matchmill.operators.top import first_row
 from matchmill.plans.ingest import accounts, histories
 from matchmill.plans.ingest.accounts import LADDER_IDENTITY
-from matchmill.plans.ingest.runs import with_window
 from matchmill.sources.documents import accepted, check_histories, check_ladders, check_lookups, succeeded
 from matchmill.sources.service import GameService
-from matchmill.sources.tables import HISTORY_BLOBS, HISTORY_PAGES, LADDER_DOCS, MATCH_BLOBS, SUMMONER_LOOKUPS
+from matchmill.sources.tables import (
+    HISTORY_BLOBS,
+    HISTORY_PAGES,
+    LADDER_DOCS,
+    MATCH_BLOBS,
+    PLAYER_BLOBS,
+    SUMMONER_LOOKUPS,
+)
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
@@ -52,7 +58,7 @@ class _Fetch:
 
     def accounts(self, draft: Draft, members: DataFrame) -> DataFrame:
         """Ask by name for the members that nothing resolves, then by id. Returns each ``run_id`` with its puuids."""
-        known = accounts.resolve_with_cache(draft, members, draft.read(SUMMONER_LOOKUPS))
+        known = accounts.resolve_from(members, draft.read(PLAYER_BLOBS), draft.read(SUMMONER_LOOKUPS))
         unknown = known.where(F.col("source") == accounts.UNRESOLVED)
         by_name = self._look_up(unknown, accounts.BY_NAME, "summoner_name")
         found = accepted(check_lookups(by_name)).selectExpr("lookup_key as summoner_name")
@@ -71,13 +77,14 @@ class _Fetch:
             {"page_id": _answer_id(self._now), "fetched_at": self._now, "match_ids": F.col("document")}
         )
         draft.append(HISTORY_PAGES, pages)
-        histories.land_histories(draft, pages)
+        histories.land_histories(draft, pages, self._service.page_size)
 
     def matches(self, draft: Draft, needed: DataFrame) -> None:
         """Fetch the matches that the needed histories list and that have no blob."""
-        listing = histories.named_histories(draft.read(HISTORY_BLOBS), needed)
-        pending = histories.pending_matches(listing, draft.read(MATCH_BLOBS))
-        questions = pending.select(match_blob_name("match_id").alias("blob_name"), self._service.match_url("match_id"))
+        listing = accepted(check_histories(histories.named_histories(draft.read(HISTORY_BLOBS), needed)))
+        listed = listing.select(F.explode("document").alias("match_id")).distinct()
+        wanted = listed.select(match_blob_name("match_id").alias("blob_name"), self._service.match_url("match_id"))
+        questions = wanted.join(draft.read(MATCH_BLOBS), "blob_name", "left_anti")
         draft.append(MATCH_BLOBS, self._get("match", questions).where(succeeded()).withColumn("landed_at", self._now))
 
     def report(self) -> DataFrame:
@@ -105,19 +112,9 @@ class _Fetch:
         return answers
 
 
-def _needed_histories(players: DataFrame, runs: DataFrame) -> DataFrame:
-    """One request per player and distinct window."""
-    requests = attach(players, with_window(runs), ["run_id"]).select(
-        history_blob_name("puuid", F.lit(RANKED), F.col("window")).alias("blob_name"),
-        "puuid",
-        F.lit(RANKED).alias("match_type"),
-        F.col("window_start").alias("start_time"),
-        F.col("window_end").alias("end_time"),
-    )
-    return materialize(first_row(requests, ["puuid", "blob_name"], "start_time", "end_time"))
-
-
-def fetch_missing(warehouse: Warehouse, service: GameService, runs: DataFrame, fetched_at: datetime) -> DataFrame:
+def fetch_missing(
+    warehouse: Warehouse, service: GameService, runs: DataFrame, fetched_at: datetime, match_type: str = RANKED
+) -> DataFrame:
     """Land the documents that the runs need, and report the answers by ``kind`` of document.
 
     A failed fetch never stops the job and hides no gap, so the next call asks for it again.
@@ -126,7 +123,8 @@ def fetch_missing(warehouse: Warehouse, service: GameService, runs: DataFrame, f
     with warehouse.draft() as draft:
         members = fetch.ladders(draft, runs)
     with warehouse.draft() as draft:
-        needed = _needed_histories(fetch.accounts(draft, members), runs)
+        requests = histories.history_requests(fetch.accounts(draft, members), runs, match_type)
+        needed = materialize(first_row(requests, ["blob_name"], "start_time", "end_time"))
     with warehouse.draft() as draft:
         fetch.histories(draft, needed)
     with warehouse.draft() as draft:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchmill.functions.blob_names import (
     RANKED,
     history_blob_name,
+    history_name_ending,
     match_blob_name,
     ranked_history_puuid,
     ranked_history_window,
@@ -39,27 +40,29 @@ INCOMPLETE_HISTORIES = Table(
 )
 
 REQUEST = ["puuid", "match_type", "start_time", "end_time"]
+# The window at the end of the name comes first, so that the histories of other days go before any join.
+HISTORY_KEY = ["name_ending", "blob_name"]
 
 
-def assemble_histories(pages: DataFrame) -> DataFrame:
+def assemble_histories(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per request, with the ids of its pages from the first up to a gap or a short page.
 
     Retries and repeats of a page are reduced to its latest answer before a request's pages
     meet. A history is ``complete`` if it ended on a short page rather than at a gap.
     """
     offset = F.col("page_start")
-    answered = succeeded() & F.col("match_ids").isNotNull() & (offset >= 0) & (offset % PAGE_SIZE == 0)
+    answered = succeeded() & F.col("match_ids").isNotNull() & (offset >= 0) & (offset % page_size == 0)
     # All of a request's unusable rows collapse into one without a page, which keeps the request in the result.
     answers = pages.select(
         *REQUEST,
         "fetched_at",
         "page_id",
-        F.when(answered, (offset / PAGE_SIZE).cast("long")).alias("page"),
+        F.when(answered, (offset / page_size).cast("long")).alias("page"),
         F.when(answered, F.col("match_ids")).alias("ids"),
     )
     latest = first_row(answers, [*REQUEST, "page"], F.desc("fetched_at"), F.desc("page_id"))
 
-    is_short = F.array_size("ids") < PAGE_SIZE
+    is_short = F.array_size("ids") < page_size
     earlier = Window.partitionBy(*REQUEST).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     # Page n is reached exactly if n full pages come before it.
     reached = F.col("page") == F.count_if(~is_short).over(earlier)
@@ -77,9 +80,9 @@ def assemble_histories(pages: DataFrame) -> DataFrame:
     )
 
 
-def land_histories(draft: Draft, pages: DataFrame) -> DataFrame:
+def land_histories(draft: Draft, pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Land the histories in ``pages`` as JSON lists under their names, mark the incomplete ones, and return all."""
-    histories = materialize(assemble_histories(pages))
+    histories = materialize(assemble_histories(pages, page_size))
     # Windows that differ only by fractions of a second share a name; the fullest history gets it.
     fullest_first = F.desc("complete"), F.desc("pages_read"), F.desc("end_time"), "start_time"
     best = first_row(histories, ["blob_name"], *fullest_first).withColumn("payload", F.to_json("match_ids"))
@@ -91,11 +94,14 @@ def land_histories(draft: Draft, pages: DataFrame) -> DataFrame:
     return histories.drop("landed_at")
 
 
+def with_window_key(histories: DataFrame) -> DataFrame:
+    """Complete the ``HISTORY_KEY`` of rows with a ``blob_name``."""
+    return histories.withColumn("name_ending", history_name_ending("blob_name"))
+
+
 def named_histories(history_blobs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The blobs whose ``blob_name`` occurs in ``wanted``. Those of other days' windows go before any join."""
-    window = ranked_history_window("blob_name").alias("window")
-    keyed = history_blobs.select("*", window)
-    return restrict(keyed, wanted.select("blob_name", window), ["window", "blob_name"]).drop("window")
+    """The blobs whose ``blob_name`` occurs in ``wanted``."""
+    return restrict(with_window_key(history_blobs), with_window_key(wanted), HISTORY_KEY).select(*history_blobs.columns)
 
 
 def listings(history_blobs: DataFrame) -> DataFrame:
@@ -133,6 +139,18 @@ def unusable_histories(needed: DataFrame, history_blobs: DataFrame) -> DataFrame
     return needed.join(landed, "blob_name", "left").select(*needed.columns, reason).where(F.col("reason").isNotNull())
 
 
+def history_requests(players: DataFrame, runs: DataFrame, match_type: str) -> DataFrame:
+    """The ``REQUEST`` and ``blob_name`` of the history of each ``puuid`` in the window of its ``run_id``."""
+    return attach(players.select("run_id", "puuid"), with_window(runs), ["run_id"]).select(
+        "run_id",
+        history_blob_name("puuid", F.lit(match_type), F.col("window")).alias("blob_name"),
+        "puuid",
+        F.lit(match_type).alias("match_type"),
+        F.col("window_start").alias("start_time"),
+        F.col("window_end").alias("end_time"),
+    )
+
+
 def histories_of_open_runs(runs: DataFrame, raw_players: DataFrame) -> DataFrame:
     """The histories that runs without a snapshot need, judged by their ladder's last snapshot before them."""
     snapshot = ["leauge", "queue", "retrivetime"]

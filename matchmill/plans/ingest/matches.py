@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matchmill.functions.blob_names import ranked_history_puuid, ranked_history_window, match_blob_name
 from matchmill.functions.clock import from_epoch_millis
 from matchmill.operators.checkpoints import materialize
-from matchmill.operators.joins import attach, restrict
-from matchmill.plans.ingest.histories import named_histories
+from matchmill.operators.joins import WantedKeys, attach
+from matchmill.plans.ingest.histories import HISTORY_KEY, with_window_key
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.plans.ingest.runs import with_window
@@ -77,21 +77,22 @@ def load_listed_matches(draft: Draft, gate: Gate, lake: Lake, wanted_histories:
     """Append each match once per run whose histories list it.
 
     Args:
-        wanted_histories: ``run_id``, ``run_time`` and the ``blob_name`` of each history to follow.
+        wanted_histories: ``run_id``, ``run_time`` and the ``blob_name`` of each history to follow. Read twice.
 
     Returns:
         One row per ``run_id`` and listed match with its ``participants``, null if it could not be loaded.
     """
-    wanted_histories = materialize(wanted_histories.select("run_id", "run_time", "blob_name"))
+    wanted_histories = wanted_histories.select("run_id", "run_time", "blob_name")
     # Blobs are picked by name first, so only the documents that these runs need are parsed.
-    histories = gate.admit(HISTORY_BLOBS, named_histories(lake.history_blobs, wanted_histories))
+    names = WantedKeys(with_window_key(wanted_histories), HISTORY_KEY)
     listed = materialize(
-        histories.join(wanted_histories, "blob_name")
+        gate.admit(HISTORY_BLOBS, with_window_key(lake.history_blobs), names)
+        .join(wanted_histories.distinct(), "blob_name")
         .select("run_id", "run_time", F.explode("document").alias("match_id"))
         .select("run_id", F.col("run_time").alias("retrieve_time"), match_blob_name("match_id").alias("blob_name"))
         .distinct()
     )
-    sound = gate.admit(MATCH_BLOBS, restrict(lake.match_blobs, listed, ["blob_name"]))
+    sound = gate.admit(MATCH_BLOBS, lake.match_blobs, WantedKeys(listed, ["blob_name"]))
     draft.append(RAW_MATCHES, participants_of(listed.join(sound, "blob_name")))
     sizes = sound.select("blob_name", F.size("document.info.participants").alias("participants"))
     return listed.join(sizes, "blob_name", "left").select("run_id", "participants")
@@ -109,7 +110,7 @@ def landed_histories_of(puuids: DataFrame, runs: DataFrame, history_blobs: DataF
     )
     windows = with_window(runs).select("run_id", "run_time", "window")
     own_names = attach(names, puuids.toDF("puuid").distinct(), ["puuid"], "left_semi")
-    return attach(own_names, windows, ["window"])
+    return materialize(attach(own_names, windows, ["window"]))
 
 
 def append_matches_of(warehouse: Warehouse, lake: Lake, puuids: DataFrame, runs: DataFrame) -> None:

@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.operators.checkpoints import materialize_with
-from matchmill.operators.joins import attach, restrict
-from matchmill.plans.ingest.accounts import LADDER_IDENTITY, entries_of, resolve
+from matchmill.operators.joins import WantedKeys, attach
+from matchmill.plans.ingest.accounts import (
+    ACCOUNT_KEY,
+    LADDER_IDENTITY,
+    account_questions,
+    entries_of,
+    keyed_cache,
+    keyed_lookups,
+    resolve,
+)
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.sources.layout import Table
@@ -27,8 +35,11 @@ ENTRY_RESOLUTION = Table(
 
 def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataFrame:
     """Append the runs' ladder entries that have an account. Returns those rows with their run's columns."""
-    entries = entries_of(gate.admit(LADDER_DOCS, restrict(lake.ladder_docs, runs, ["run_id"])))
-    cached, answers = gate.admit(PLAYER_BLOBS, lake.player_blobs), gate.admit(SUMMONER_LOOKUPS, lake.summoner_lookups)
+    entries = entries_of(gate.admit(LADDER_DOCS, lake.ladder_docs, WantedKeys(runs, ["run_id"])))
+    # Only what the cache and the lookups say about these very entries is parsed.
+    asked = WantedKeys(account_questions(entries), ACCOUNT_KEY)
+    cached = gate.admit(PLAYER_BLOBS, keyed_cache(lake.player_blobs), asked)
+    answers = gate.admit(SUMMONER_LOOKUPS, keyed_lookups(lake.summoner_lookups), asked)
     accounts = resolve(entries, cached, answers).select(*LADDER_IDENTITY, "puuid", "summoner_level")
     counts = {"entries": F.count("*"), "resolved": F.count("puuid")}
     entries, found = materialize_with(attach(entries, accounts, LADDER_IDENTITY, "left"), **counts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.strict_json import column_type
 from matchmill.operators.checkpoints import materialize_with
-from matchmill.operators.joins import attach
+from matchmill.operators.joins import WantedKeys, attach
 from matchmill.sources import documents, tables
 from matchmill.sources.layout import Table
 from matchmill.sources.warehouse import Draft, Warehouse
@@ -53,7 +53,7 @@ def _as_quarantined(table: Table, rejected: DataFrame) -> DataFrame:
         f"string({key}) as document_key",
         f"cast({arrival} as timestamp_ntz) as landed_at",
         "reason",
-        "payload",
+        "rejected_text as payload",
     )
 
 
@@ -63,15 +63,21 @@ class Gate:
     def __init__(self) -> None:
         self._rejected: list[DataFrame] = []
 
-    def admit(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows that pass, with ``document`` in place of ``payload``. Each is parsed only once."""
+    def admit(self, table: Table, rows: DataFrame, wanted: WantedKeys | None = None) -> DataFrame:
+        """The rows that pass, with ``document`` in place of ``payload``. Each is parsed only once.
+
+        With ``wanted``, only the rows with those keys. They are screened at the scan and parsed where they lie,
+        so a good document's text is never shuffled.
+        """
         is_bad = F.col("reason").isNotNull()
-        checked = check(table, rows).withColumn("payload", F.when(is_bad, F.col("payload")))
+        checked = check(table, wanted.screen(rows) if wanted else rows)
+        checked = checked.withColumn("rejected_text", F.when(is_bad, F.col("payload"))).drop("payload")
         checked, found = materialize_with(checked, all=F.count("*"), bad=F.count("reason"))
+        checked = wanted.confirm(checked) if wanted else checked
         if found["bad"]:
             _log.info("Rejected %d of %d documents of %s", found["bad"], found["all"], table.name)
             self._rejected.append(_as_quarantined(table, checked.where(is_bad)))
-        return documents.accepted(checked).drop("payload")
+        return documents.accepted(checked).drop("rejected_text")
 
     def quarantine(self, draft: Draft) -> None:
         """Append the rejected documents that an earlier job has not set aside already."""

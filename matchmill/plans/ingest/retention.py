@@ -23,7 +23,7 @@ _EXPIRING = (*BLOB_TABLES, SUMMONER_LOOKUPS, HISTORY_PAGES)
 def _drop_until(draft: Draft, table: Table, cutoff: datetime) -> None:
     cutoff_day = cutoff.date().isoformat()
     if old_days := {day for day in draft.partitions(table) if day <= cutoff_day}:
-        survivors = draft.read(table, {cutoff_day}).where(F.expr(table.partitioning.time) > timestamp(cutoff))
+        survivors = draft.read(table, {cutoff_day}).where(F.expr(table.partitioning.source) > timestamp(cutoff))
         draft.replace(table, survivors, old_days)
 
 

@@ -8,17 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.operators.checkpoints import materialize
 from matchmill.plans.ladder.snapshots import of_members
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
 from matchmill.plans.marts.matches import MATCHES, write_matches
 from matchmill.plans.marts.players import PLAYERS, latest_snapshot, write_players
-from matchmill.sources.catalog import publish_views
 from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.warehouse import Warehouse
 
 # Each mart with the column whose sum is compared from one build to the next.
 _CONTROL_COLUMNS = {MATCHES: "kills", PLAYERS: "lp", GAME_STATISTICS: "games_played"}
 MARTS = tuple(_CONTROL_COLUMNS)
+_READ_FROM_MATCHES = (
+    "summoner_puuid match_id game_start_time duration_min champion lane kills deaths assits cs gold damage_dealt"
+).split()
 
 
 def build_marts(
@@ -31,11 +34,13 @@ def build_marts(
     build. With ``database`` they also become views in that database of Spark's catalog.
     """
     with warehouse.draft() as draft:
-        matches = write_matches(draft, raw_matches)
+        write_matches(draft, raw_matches)
+        # The mart's many hourly files are opened once, for the few columns that all later steps need.
+        matches = materialize(draft.read(MATCHES).select(*_READ_FROM_MATCHES))
         write_players(draft, snapshot, of_members(matches, snapshot))
         write_game_statistics(draft, matches)
-    if database:
-        publish_views(draft, database, MARTS)
+        if database:
+            draft.show_in(database, *MARTS)
     reports = (
         (matches if mart == MATCHES else draft.read(mart)).agg(
             F.lit(mart.short_name).alias("mart"),

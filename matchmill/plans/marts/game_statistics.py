@@ -30,14 +30,14 @@ def averaged_measures() -> dict[str, Column]:
 def matches_per_hour(matches: DataFrame) -> DataFrame:
     """``games_played`` by hour of the day. A match whose rows disagree counts once, at its latest start."""
     starts = matches.groupBy("match_id").agg(F.max("game_start_time").alias("game_start_time"))
-    return starts.groupBy(start_hour()).agg(F.count("*").alias("games_played"))
+    return starts.dropna(subset="game_start_time").groupBy(start_hour()).agg(F.count("*").alias("games_played"))
 
 
 def game_statistics(matches: DataFrame) -> DataFrame:
     """The mart's rows. Rates are means of each row's own rate, and games of no length have none.
 
     One pass groups the rows both by hour and lane and by match. The groups by match have no
-    lane, and are then counted in the hour of their latest start.
+    lane, and are then counted in the hour of their latest start. A row without a start is in no hour.
     """
     measures, cell = averaged_measures(), ["game_start_hour", "lane"]
     means = (F.avg(value).alias(name) for name, value in measures.items())
@@ -48,7 +48,8 @@ def game_statistics(matches: DataFrame) -> DataFrame:
         .groupBy(start_hour(), "lane")
         .agg(*(F.max(name).alias(name) for name in measures), F.count("match_id").alias("games_played"))
         .withColumn("games_played", F.max("games_played").over(Window.partitionBy("game_start_hour")))
-        .where(F.col("lane").isNotNull() & (F.col("games_played") > 0))
+        .where(F.col("games_played") > 0)
+        .dropna(subset=cell)
     )
 
 

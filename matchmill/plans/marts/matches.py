@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchmill.functions.clock import as_utc, timestamp
 from matchmill.operators.hot_keys import colocate
 from matchmill.operators.top import first_row
-from matchmill.sources.layout import Table, by_hour
+from matchmill.sources.layout import Table, by_hour, by_id_range
 from matchmill.sources.tables import PARTICIPANT_COLUMNS, PARTICIPANT_SCHEMA, RAW_MATCHES, load
 from matchmill.sources.warehouse import Draft, Warehouse
 
@@ -21,6 +21,15 @@ MATCHES = Table(
     PARTICIPANT_SCHEMA,
     by_hour("game_start_time"),
     ("lane", "champion"),
+    hidden="retrieve_time timestamp_ntz, from_lake boolean",
+)
+MERGED_COPIES = Table(
+    "marts.merged_copies",
+    "The load and start time of every copy that the matches mart has taken since its last rebuild. Merges use it.",
+    """match_id string, summoner_puuid string,
+    retrieve_time timestamp_ntz, from_lake boolean, game_start_time timestamp_ntz""",
+    by_id_range("match_id"),
+    ("match_id",),
 )
 
 
@@ -62,10 +71,17 @@ def load_matches(spark: SparkSession, data_dir: str, by_match: bool = False) ->
     return kept_rows(colocate(raw_matches, "match_id") if by_match else raw_matches)
 
 
-def write_matches(draft: Draft, raw_matches: DataFrame) -> DataFrame:
-    """Replace the mart in full and return it as written."""
-    draft.replace(MATCHES, kept_rows(raw_matches))
-    return draft.read(MATCHES)
+def kept_copies(raw_matches: DataFrame) -> DataFrame:
+    """``kept_rows`` as the mart stores them: with the load that each came from."""
+    if "from_lake" not in raw_matches.columns:
+        raw_matches = raw_matches.withColumn("from_lake", F.lit(None).cast("boolean"))
+    return MATCHES.conform(latest_copies(raw_matches.where(has_lane())))
+
+
+def write_matches(draft: Draft, raw_matches: DataFrame) -> None:
+    """Replace the mart in full."""
+    draft.replace(MATCHES, kept_copies(raw_matches))
+    draft.clear(MERGED_COPIES)
 
 
 def read_window(
@@ -79,18 +95,22 @@ def read_window(
 
     Only the hourly partitions that can hold such rows are opened.
     """
-    release = warehouse.current()
     first, last = (as_utc(moment).isoformat(timespec="hours") for moment in (start, end - timedelta(microseconds=1)))
-    partitions = {label for label in release.partitions(MATCHES) if first <= label <= last and int(label[-2:]) in hours}
-    started = F.col("game_start_time")
-    rows = release.read(MATCHES, partitions).where((started >= timestamp(start)) & (started < timestamp(end)))
+    hour, started = F.col(MATCHES.partitioning.column), F.col("game_start_time")
+    rows = (
+        warehouse.current()
+        .scan(MATCHES)
+        .where(hour.between(first, last) & F.right(hour, F.lit(2)).isin([f"{number:02d}" for number in hours]))
+        .where((started >= timestamp(start)) & (started < timestamp(end)))
+        .select(*MATCHES.columns)
+    )
     return rows if lanes is None else rows.where(F.col("lane").isin(*lanes))
 
 
 def _warehouse_with_mart(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     with warehouse.draft() as draft:
-        draft.replace(MATCHES, kept_rows(load(spark, data_dir, RAW_MATCHES)))
+        write_matches(draft, load(spark, data_dir, RAW_MATCHES))
     return warehouse
 
 

@@ -10,28 +10,42 @@ from pyspark.sql import functions as F
 from matchmill.functions.clock import timestamp
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import restrict
-from matchmill.plans.marts.matches import MATCHES, kept_rows
+from matchmill.plans.marts.matches import MATCHES, MERGED_COPIES, kept_copies, latest_copies, write_matches
 from matchmill.sources.tables import PARTICIPANT_COLUMNS, PARTICIPANT_KEY, RAW_MATCHES, load
-from matchmill.sources.upsert import overwrite_keys, partitions_holding, partitions_of
+from matchmill.sources.upsert import overwrite_keys, partitions_of, stored_rows
 from matchmill.sources.warehouse import Warehouse
 
 
 def merge_into_matches(warehouse: Warehouse, new_copies: DataFrame) -> DataFrame:
-    """Merge raw rows that were loaded after the mart was built, and report the ``action`` for each player and match.
+    """Merge raw rows into the mart, and report the ``action`` for each player and match.
 
-    Only the hours that lose or change a row are rewritten; inserts become new files. Merging
-    the same rows again finds them all unchanged.
+    Batches may come in any order, and more than once: a copy that is older than the mart's is ``superseded``.
+    The mart's hours and load times are looked up by match id in ``MERGED_COPIES``, which the first merge after a
+    rebuild fills. So only the hours that hold the batch's matches are opened, and only those that lose or change
+    a row are rewritten; inserts become new files.
     """
-    batch = materialize(kept_rows(new_copies))
-    row = F.struct(*PARTICIPANT_COLUMNS)
-    action = F.when(F.col("old").isNull(), "insert").when(F.col("old") == row, "unchanged").otherwise("update")
+    batch = materialize(kept_copies(new_copies))
+    row, load_order = F.struct(*PARTICIPANT_COLUMNS), F.struct("retrieve_time", "from_lake")
+    action = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("old") == row, "unchanged")
+        .when(load_order < F.col("old_load"), "superseded")
+        .otherwise("update")
+    )
     with warehouse.draft() as draft:
-        nearby = draft.read(MATCHES, partitions_holding(draft, MATCHES, batch, ["match_id"]))
-        stored = restrict(nearby, batch, ["match_id"]).select(*PARTICIPANT_KEY, row.alias("old"))
-        changes = materialize(batch.join(stored, PARTICIPANT_KEY, "left").withColumn("action", action))
+        if not draft.partitions(MERGED_COPIES):
+            draft.replace(MERGED_COPIES, draft.read(MATCHES, hidden=True))
+        known = materialize(latest_copies(stored_rows(draft, MERGED_COPIES, batch, ["match_id"])))
+        nearby = restrict(draft.read(MATCHES, partitions_of(MATCHES, known)), known, ["match_id"])
+        changes = materialize(
+            batch.join(nearby.select(*PARTICIPANT_KEY, row.alias("old")), PARTICIPANT_KEY, "left")
+            .join(known.select(*PARTICIPANT_KEY, load_order.alias("old_load")), PARTICIPANT_KEY, "left")
+            .withColumn("action", action)
+        )
         outdated = partitions_of(MATCHES, changes.where(F.col("action") == "update").select("old.*"))
-        changed = changes.where(F.col("action") != "unchanged").select(*PARTICIPANT_COLUMNS)
+        changed = changes.where(F.col("action").isin("insert", "update")).select(*batch.columns)
         overwrite_keys(draft, MATCHES, changed, PARTICIPANT_KEY, outdated)
+        draft.append(MERGED_COPIES, changes.where(F.col("old_load").isNull() | (load_order > F.col("old_load"))))
     old_start = F.col("old.game_start_time").alias("old_game_start_time")
     return changes.select(*PARTICIPANT_KEY, "action", "game_start_time", old_start)
 
@@ -44,5 +58,5 @@ def matches_mart_upsert(
     is_new = F.col("retrieve_time") >= timestamp(built_at)
     warehouse = Warehouse.scratch(spark)
     with warehouse.draft() as draft:
-        draft.replace(MATCHES, kept_rows(raw.where(~is_new)))
+        write_matches(draft, raw.where(~is_new))
     return merge_into_matches(warehouse, raw.where(is_new))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import week_start
 from matchmill.functions.game import TEAM_SIZE
-from matchmill.operators.checkpoints import collect_at_most, materialize_with, write_scratch_table
+from matchmill.operators.checkpoints import collect_at_most, materialize_with, scratch_tables
 from matchmill.operators.graphs import pagerank
 from matchmill.operators.joins import KeyJoin, byte_size
 from matchmill.plans.marts.groupings import duels, full_lobbies
 from matchmill.plans.marts.matches import load_matches
-from matchmill.sources.warehouse import no_rows_query
+from matchmill.sources.catalog import no_rows_query
 
 INITIAL_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -60,19 +60,19 @@ def weekly_ratings(matches: DataFrame, k_factor: float = 64.0) -> DataFrame:
 
     Weeks depend on each other and are taken in order; each reads only its own partition.
     """
-    seats = write_scratch_table(
+    seats = (
         full_lobbies(matches)
         .select("match_id", F.unix_date(week_start("game_start_time")).alias("week"), F.explode("seats").alias("seat"))
         .select("match_id", "seat.summoner_puuid", "seat.win", "week")
-        .hint("rebalance", "week"),
-        "week",
     )
     ratings, measured = matches.sparkSession.sql(no_rows_query(_RECORD)), {"size": 0}
-    for (week,) in sorted(collect_at_most(seats.select("week").distinct(), _MAX_WEEKS, "weeks")):
-        played = seats.where(F.col("week") == week).drop("week")
-        join = KeyJoin(played, ["summoner_puuid"], measured["size"])
-        ratings = _after_week(ratings, join(played, ratings.select("summoner_puuid", "rating"), "left"), k_factor)
-        ratings, measured = materialize_with(ratings, size=byte_size(ratings))
+    with scratch_tables(matches.sparkSession) as store:
+        seats = store(seats.hint("rebalance", "week"), "week")
+        for (week,) in sorted(collect_at_most(seats.select("week").distinct(), _MAX_WEEKS, "weeks")):
+            played = seats.where(F.col("week") == week).drop("week")
+            join = KeyJoin(played, ["summoner_puuid"], measured["size"])
+            ratings = _after_week(ratings, join(played, ratings.select("summoner_puuid", "rating"), "left"), k_factor)
+            ratings, measured = materialize_with(ratings, size=byte_size(ratings))
     return ratings
 
 

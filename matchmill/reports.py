@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmill.plans.champions.compositions import champion_synergy, frequent_team_cores
 from matchmill.plans.champions.curves import champion_learning_curves, champion_power_curves
 from matchmill.plans.champions.matchups import champion_strength, lane_matchups
+from matchmill.plans.champions.patches import champion_patch_trend
 from matchmill.plans.champions.popularity import champion_tier_list, champion_weekly_trend
 from matchmill.plans.hours.audience import approx_active_players, approx_hour_overlap
 from matchmill.plans.hours.dashboard import approx_hourly_quantiles, dashboard_cube
@@ -25,7 +26,9 @@ from matchmill.plans.ingest.histories import land_match_histories, missing_histo
 from matchmill.plans.ingest.matches import ingest_matches, landed_participants
 from matchmill.plans.ingest.players import ingest_players
 from matchmill.plans.ingest.quarantine import match_quarantine
+from matchmill.plans.ingest.requests import open_requests
 from matchmill.plans.ingest.retention import lake_retention
+from matchmill.plans.ingest.upkeep import compact_raw_matches, publish_raw_tables
 from matchmill.plans.ladder.changes import ladder_movement, ladder_spells, ladder_turnover
 from matchmill.plans.marts.build import build_all_marts
 from matchmill.plans.marts.game_statistics import game_statistics_mart, hourly_match_distribution
@@ -72,6 +75,9 @@ REPORTS_BY_SUBJECT: dict[str, tuple[Report, ...]] = {
         backfill_unloaded_matches,
         landing_to_marts,
         lake_retention,
+        open_requests,
+        publish_raw_tables,
+        compact_raw_matches,
     ),
     "Marts": (
         build_all_marts,
@@ -116,6 +122,7 @@ REPORTS_BY_SUBJECT: dict[str, tuple[Report, ...]] = {
     "Champions": (
         champion_tier_list,
         champion_weekly_trend,
+        champion_patch_trend,
         champion_power_curves,
         champion_learning_curves,
         lane_matchups,

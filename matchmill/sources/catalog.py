@@ -1,11 +1,17 @@
-"""Make published tables visible to SQL users and dashboards."""
+"""Make published tables visible by name to SQL users and dashboards."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
 
 from matchmill.sources.layout import Table
-from matchmill.sources.warehouse import Release, batched_listing, no_rows_query
+
+
+def no_rows_query(schema: str) -> str:
+    """SQL for an empty result with the given columns."""
+    return f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0"
 
 
 def _name(text: str) -> str:
@@ -16,24 +22,23 @@ def _text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _view_query(release: Release, table: Table) -> str:
+def _view_query(table: Table, folders: Mapping[str, list[str] | None]) -> str:
     """One ``SELECT`` per written folder. A partitioned table also shows its partition column, to filter on."""
     columns, schema = ", ".join(map(_name, table.columns)), table.schema
     partition = table.partitioning and table.partitioning.column
     if partition:
         columns, schema = f"{columns}, CAST({partition} AS string) AS {partition}", f"{schema}, {partition} string"
     selects = []
-    for folder, labels in release.folders(table).items():
+    for folder, labels in folders.items():
         wanted = "true" if labels is None else f"{partition} IN ({', '.join(map(_text, labels))})"
         selects.append(f"SELECT * FROM (SELECT {columns} FROM parquet.{_name(folder)}) WHERE {wanted}")
     return " UNION ALL ".join(selects) or no_rows_query(schema)
 
 
-def publish_views(release: Release, database: str, tables: Iterable[Table]) -> None:
-    """Point one described view per table, in Spark's catalog, at that table's files in the release."""
-    spark, location = release.spark, f"{release.root}/_catalog/{database}"
+def point_view(
+    spark: SparkSession, database: str, location: str, table: Table, folders: Mapping[str, list[str] | None]
+) -> None:
+    """Let a described view in Spark's catalog show the given folders of a table, or the listed partitions of them."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(location)}")
-    for table in tables:
-        view = f"{_name(database)}.{_name(table.short_name)} COMMENT {_text(table.description)}"
-        with batched_listing(spark):
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_query(release, table)}")
+    view = f"{_name(database)}.{_name(table.short_name)} COMMENT {_text(table.description)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_query(table, folders)}")

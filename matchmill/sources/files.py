@@ -1,15 +1,22 @@
-"""Read documents that were landed as one JSON file each."""
+"""Read a bucket in which documents were landed as one JSON file each.
+
+Spark's reader takes nearly all of them. It passes over empty files and names that begin with ``_`` or ``.``, and
+cannot open names with a colon. Those are listed and read inside tasks, through Arrow's file systems, which take
+their credentials from the executors' environment. A bucket whose names are escaped needs that only for empty files.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from matchmill.functions.blob_names import modernised
 from matchmill.functions.clock import from_epoch_millis
 from matchmill.sources.folders import Folders
 from matchmill.sources.layout import Table
@@ -18,56 +25,87 @@ from matchmill.sources.tables import HISTORY_BLOBS, MATCH_BLOBS, PLAYER_BLOBS
 # The folder of a bucket in which each kind of document lies.
 FOLDERS = {PLAYER_BLOBS: "players", HISTORY_BLOBS: "match-history", MATCH_BLOBS: "matches"}
 
-
-def kinds_in(spark: SparkSession, bucket: str) -> list[Table]:
-    """The blob tables for which the bucket has a folder."""
-    present = Folders(spark).children(bucket)
-    return [table for table, folder in FOLDERS.items() if folder in present]
+_FILES_PER_BATCH = 256
 
 
-def _blob_name(table: Table, uri: str) -> Column:
-    file_name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(f"{FOLDERS[table]}/"), file_name).alias("blob_name")
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder's full Hadoop URI."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _as_blobs(files: DataFrame, table: Table, uri: str, modified_millis: Column) -> DataFrame:
-    landed_at = from_epoch_millis(modified_millis).alias("landed_at")
-    return files.select(_blob_name(table, uri), landed_at, F.col("content").cast("string").alias("payload"))
+def _list_passed_over(uri: str) -> Iterator[pa.RecordBatch]:
+    file_system, folder = open_folder(uri)
+    files = [
+        {"path": info.path, "file_name": info.base_name, "modified": info.mtime_ns // 1_000_000}
+        for info in file_system.get_file_info(FileSelector(folder))
+        if info.is_file and info.extension != "crc"
+        if not info.size or info.base_name.startswith(("_", ".")) or ":" in info.base_name
+    ]
+    yield from pa.Table.from_pylist(files).to_batches(_FILES_PER_BATCH)
 
 
-def read_landed_files(reader: DataFrameReader | DataStreamReader, bucket: str, table: Table) -> DataFrame:
-    """One kind of a bucket's files as rows of its blob table, except for those of ``read_hidden_files``.
+def _read_whole(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, _ = open_folder(uri)
 
-    Pass ``spark.read`` for all files, or a stream reader for each new file once. Files are
-    read whole, because documents are indented and a history is a bare list.
-    """
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(f"{bucket}/{FOLDERS[table]}")
-    )
-    return _as_blobs(files, table, "_metadata.file_path", F.unix_millis("modificationTime"))
+    def content(path: str) -> bytes:
+        with file_system.open_input_file(path) as file:
+            return file.read()
 
-
-def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for uri in batch["uri"].to_pylist():
-            file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            modified = file_system.get_file_info(path).mtime_ns // 1_000_000
-            with file_system.open_input_file(path) as file:
-                yield pa.RecordBatch.from_pylist([{"uri": uri, "modified": modified, "content": file.read()}])
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            some = batch.slice(start, _FILES_PER_BATCH)
+            yield some.append_column("content", pa.array(map(content, some["path"].to_pylist()), pa.binary()))
 
 
-def read_hidden_files(bucket: str, table: Table, known: DataFrame) -> DataFrame | None:
-    """The files, not among the ``known`` blobs, that Spark skips because their names begin with ``_`` or ``.``.
+@dataclass(frozen=True)
+class Bucket:
+    """A ``location`` with the ``FOLDERS``. If it is ``escaped``, the names of its files are percent-encoded.
 
-    Account ids and names may begin that way. Returns ``None`` if the bucket has no such file.
+    Files become rows of their blob table, with one more column: ``old_name``, their name in the bucket.
     """
-    spark = known.sparkSession
-    uris = Folders(spark).matching(f"{bucket}/{FOLDERS[table]}/[_.]*.json")
-    if not uris:
-        return None
-    named = spark.createDataFrame([(uri,) for uri in uris], "uri string").select("uri", _blob_name(table, "uri"))
-    new = named.join(known, "blob_name", "left_anti").repartition(spark.sparkContext.defaultParallelism, "uri")
-    files = new.mapInArrow(_read_whole, "uri string, modified long, content binary")
-    return _as_blobs(files, table, "uri", F.col("modified"))
+
+    location: str
+    escaped: bool = False
+
+    def kinds(self, spark: SparkSession) -> list[Table]:
+        """The blob tables for which the bucket has a folder."""
+        present = Folders(spark).children(self.location)
+        return [table for table, folder in FOLDERS.items() if folder in present]
+
+    def read(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
+        """The files that Spark takes. Pass ``spark.read`` for all of them, or a stream reader for each new one once.
+
+        Files are read whole, because documents are indented and a history is a bare list.
+        """
+        in_uri = F.substring_index("_metadata.file_path", "/", -1)
+        files = (
+            reader.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .load(f"{self.location}/{FOLDERS[table]}")
+            .where(~in_uri.rlike("^[_.]|:"))
+        )
+        name, modified = _unescaped(in_uri), F.unix_millis("modificationTime")
+        return files.select(*self._described(table, name, modified), F.col("content").cast("string").alias("payload"))
+
+    def read_passed_over(self, table: Table, known: DataFrame) -> DataFrame:
+        """The files that ``read`` leaves out, unless they are among the ``known`` blobs."""
+        spark = known.sparkSession
+        uri = Folders(spark).uri(f"{self.location}/{FOLDERS[table]}")
+        new = (
+            spark.range(1, numPartitions=1)
+            .mapInArrow(lambda _: _list_passed_over(uri), "path string, file_name string, modified long")
+            .select(*self._described(table, F.col("file_name"), F.col("modified")), "path")
+            .join(known, "blob_name", "left_anti")
+            .repartition(spark.sparkContext.defaultParallelism, "path")
+        )
+        files = new.mapInArrow(lambda batches: _read_whole(uri, batches), f"{new.schema.toDDL()}, content binary")
+        return files.withColumn("payload", F.col("content").cast("string")).drop("path", "content")
+
+    def _described(self, table: Table, file_name: Column, modified_millis: Column) -> list[Column]:
+        old_name = F.concat(F.lit(f"{FOLDERS[table]}/"), _unescaped(file_name) if self.escaped else file_name)
+        landed_at = from_epoch_millis(modified_millis).alias("landed_at")
+        return [modernised(old_name).alias("blob_name"), old_name.alias("old_name"), landed_at]
+
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -21,10 +21,15 @@ class Folders:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
-    def matching(self, pattern: str) -> list[str]:
-        """The full URIs of the files that fit a glob pattern."""
-        file_system, path = self._locate(pattern)
-        return [status.getPath().toUri().toASCIIString() for status in file_system.globStatus(path) or ()]
+    def exists(self, location: str) -> bool:
+        """Whether there is such a file or folder."""
+        file_system, path = self._locate(location)
+        return file_system.exists(path)
+
+    def uri(self, location: str) -> str:
+        """A location with its scheme and from the root, escaped."""
+        file_system, path = self._locate(location)
+        return file_system.makeQualified(path).toUri().toASCIIString()
 
     def read_text(self, file: str) -> str:
         """A small file's contents."""

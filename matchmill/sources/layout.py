@@ -1,7 +1,8 @@
-"""How a table is declared: its columns, time partitions and clustering."""
+"""How a table is declared: its columns, partitions and clustering."""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,51 +14,72 @@ from pyspark.sql import types as T
 NO_TIME = "unknown"
 UNSORTED = "unsorted"
 
+# Ids that agree in all but their last digits form a range, and ranges are dealt to a fixed number of buckets.
+_DIGITS_WITHIN_RANGE, _BUCKETS = 6, 4_096
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder per day or hour of the SQL expression ``time``, labelled in ISO form."""
+    """One folder ``column=label`` for each value of ``label_sql``, which depends only on the SQL ``source``."""
 
     column: str
-    time: str
-    label_length: int
+    source: str
+    label_sql: str
 
     @property
     def label(self) -> Column:
-        """The label of the partition that a row belongs to. Labels sort in time order."""
-        prefix = f"left(string({self.time}), {self.label_length})"
-        return F.expr(f"coalesce(replace({prefix}, ' ', 'T'), '{NO_TIME}')")
+        """The label of the partition that a row belongs to."""
+        return F.expr(self.label_sql)
+
+
+def _by_time(column: str, time: str, pattern: str) -> Partitioning:
+    return Partitioning(column, time, f"coalesce(replace(left(string({time}), {len(pattern)}), ' ', 'T'), '{NO_TIME}')")
 
 
 def by_day(time: str) -> Partitioning:
-    """Folders such as ``day=2024-03-01``."""
-    return Partitioning("day", time, len("yyyy-MM-dd"))
+    """Folders such as ``day=2024-03-01``. Labels sort in time order."""
+    return _by_time("day", time, "yyyy-MM-dd")
 
 
 def by_hour(time: str) -> Partitioning:
-    """Folders such as ``hour=2024-03-01T07``."""
-    return Partitioning("hour", time, len("yyyy-MM-ddTHH"))
+    """Folders such as ``hour=2024-03-01T07``. Labels sort in time order."""
+    return _by_time("hour", time, "yyyy-MM-ddTHH")
+
+
+def by_id_range(key: str) -> Partitioning:
+    """Folders such as ``bucket=17``, for state that is looked up by an id.
+
+    Ids are issued in order, so a batch falls into a few buckets, and a very late row adds just one more.
+    """
+    id_range = f"left({key}, length({key}) - {_DIGITS_WITHIN_RANGE})"
+    return Partitioning("bucket", key, f"string(pmod(xxhash64({id_range}), {_BUCKETS}))")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table called ``namespace.name``, with its columns in Spark DDL."""
+    """A table called ``namespace.name``. Its ``schema`` is Spark DDL, and so are the stored but ``hidden`` columns."""
 
     name: str
     description: str
     schema: str
     partitioning: Partitioning | None = None
     clustering: tuple[str, ...] = ()
+    hidden: str = ""
 
     @property
     def short_name(self) -> str:
         """The name within the namespace."""
         return self.name.partition(".")[2]
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
-        """The column names, in order."""
-        return self._fields.fieldNames()
+        """The names of the columns that readers see, in order."""
+        return T.StructType.fromDDL(self.schema).fieldNames()
+
+    @cached_property
+    def stored(self) -> T.StructType:
+        """The columns in the table's files."""
+        return T.StructType.fromDDL(", ".join(filter(None, [self.schema, self.hidden])))
 
     @property
     def folder(self) -> str:
@@ -65,8 +87,8 @@ class Table:
         return self.name.replace(".", "/")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly the table's columns. A missing column or a wrong type fails here."""
-        return rows.selectExpr(*self.columns).to(self._fields)
+        """The rows with exactly the stored columns. A missing column or a wrong type fails here."""
+        return rows.selectExpr(*self.stored.fieldNames()).to(self.stored)
 
     def partition_folder(self, folder: str, label: str) -> str:
         """Where one partition of the rows written to ``folder`` lies."""
@@ -78,21 +100,22 @@ class Table:
         Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
         Each file is sorted by the clustering columns, so that filters on them skip pages.
         """
+        if self.partitioning:
+            return [label for (label,) in self.write_partitions(rows, folder, "error")]
         rows = self.conform(rows)
-        if not self.partitioning:
-            (rows.sortWithinPartitions(*self.clustering) if self.clustering else rows).write.parquet(folder)
-            return []
-        column, written = self.partitioning.column, Observation()
+        (rows.sortWithinPartitions(*self.clustering) if self.clustering else rows).write.parquet(folder)
+        return []
+
+    def write_partitions(self, rows: DataFrame, folder: str, mode: str, **outer: Column) -> list[tuple[str, ...]]:
+        """Write the partitions below any ``outer`` levels of folders, and return each one's labels at all levels."""
+        levels, written = outer | {self.partitioning.column: self.partitioning.label}, Observation()
         (
-            rows.withColumn(column, self.partitioning.label)
-            .hint("rebalance", column)
-            .observe(written, F.collect_set(column).alias("labels"))
-            .sortWithinPartitions(column, *self.clustering)
-            .write.partitionBy(column)
-            .parquet(folder)
+            self.conform(rows)
+            .withColumns(levels)
+            .hint("rebalance", *levels)
+            .observe(written, F.to_json(F.collect_set(F.concat_ws("/", *levels))).alias("paths"))
+            .sortWithinPartitions(*levels, *self.clustering)
+            .write.partitionBy(*levels)
+            .parquet(folder, mode)
         )
-        return sorted(written.get["labels"])
-
-    @cached_property
-    def _fields(self) -> T.StructType:
-        return T.StructType.fromDDL(self.schema)
+        return sorted(tuple(path.split("/")) for path in json.loads(written.get["paths"]))

@@ -49,12 +49,12 @@ def _epoch_seconds(time: str) -> Column:
     return F.call_function("div", epoch_micros(time), F.lit(1_000_000)).cast("string")
 
 
-def _is_full_page(reply: Reply) -> bool:
+def _is_full_page(reply: Reply, page_size: int) -> bool:
     try:
         ids = json.loads(reply.body or "")
     except ValueError:
         return False
-    return reply.status == HTTP_OK and isinstance(ids, list) and len(ids) >= PAGE_SIZE
+    return reply.status == HTTP_OK and isinstance(ids, list) and len(ids) >= page_size
 
 
 @dataclass
@@ -68,6 +68,7 @@ class GameService:
         calls_per_second: the key's quota, which ``connections`` tasks share equally.
         retries: how often a throttled or unanswered call is repeated.
         backoff_seconds: the first pause before a repeat; each later one is twice as long.
+        page_size: how many match ids are asked for at a time.
     """
 
     platform_url: str
@@ -78,6 +79,7 @@ class GameService:
     retries: int = 5
     backoff_seconds: float = 0.5
     timeout_seconds: float = 30.0
+    page_size: int = PAGE_SIZE
 
     # The routes below are those of the service's public API.
 
@@ -150,9 +152,9 @@ class GameService:
                 yield pa.RecordBatch.from_pylist(answers, schema)
 
     def _answer(self, question: dict, paged: bool) -> Iterator[dict]:
-        for start in count(0, PAGE_SIZE):
-            page = f"&start={start}&count={PAGE_SIZE}" if paged else ""
+        for start in count(0, self.page_size):
+            page = f"&start={start}&count={self.page_size}" if paged else ""
             reply, retries = self.send_patiently(question["url"] + page, question)
             yield {"page_start": start, "http_status": reply.status, "payload": reply.body, "retries": retries}
-            if not (paged and _is_full_page(reply)):
+            if not (paged and _is_full_page(reply, self.page_size)):
                 return

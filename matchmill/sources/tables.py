@@ -71,8 +71,23 @@ RAW_MATCHES = Table(
     by_hour("game_start_time"),
     ("lane", "champion"),
 )
+MATCH_VERSIONS = Table(
+    "lake.match_versions",
+    "The full game version on which each match was played, loaded or not.",
+    "match_id string, game_version string",
+    clustering=("match_id",),
+)
 
-SOURCE_TABLES = (INGEST_RUNS, LADDER_DOCS, SUMMONER_LOOKUPS, HISTORY_PAGES, *BLOB_TABLES, RAW_PLAYERS, RAW_MATCHES)
+SOURCE_TABLES = (
+    INGEST_RUNS,
+    LADDER_DOCS,
+    SUMMONER_LOOKUPS,
+    HISTORY_PAGES,
+    *BLOB_TABLES,
+    MATCH_VERSIONS,
+    RAW_PLAYERS,
+    RAW_MATCHES,
+)
 
 
 def export_name(table: Table) -> str:

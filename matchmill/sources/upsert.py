@@ -12,20 +12,28 @@ from matchmill.sources.layout import Table
 from matchmill.sources.warehouse import Draft, Release
 
 # A century of hours.
-_MAX_PARTITIONS = 1_000_000
+MAX_PARTITIONS = 1_000_000
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of the table that the rows belong to."""
     labels = rows.select(table.partitioning.label).distinct()
-    return {label for (label,) in collect_at_most(labels, _MAX_PARTITIONS, f"partitions of {table.name}")}
+    return {label for (label,) in collect_at_most(labels, MAX_PARTITIONS, f"partitions of {table.name}")}
+
+
+def stored_rows(release: Release, table: Table, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The table's rows with one of the batch's keys. If a key decides the partition, only those are opened."""
+    if not release.partitions(table):
+        return release.read(table)
+    partitions = partitions_of(table, batch) if table.partitioning.source in on else None
+    return restrict(release.read(table, partitions), batch, on)
 
 
 def partitions_holding(release: Release, table: Table, batch: DataFrame, on: Sequence[str]) -> set[str]:
     """The partitions with a row for one of the batch's keys. Reads only key and time columns."""
     if not release.partitions(table):
         return set()
-    return partitions_of(table, restrict(release.read(table), batch, on))
+    return partitions_of(table, stored_rows(release, table, batch, on))
 
 
 def upsert(
@@ -37,7 +45,7 @@ def upsert(
     without known keys rewrites nothing. The batch is read twice and should be cheap to read.
     """
     partitions = partitions_holding(draft, table, batch, on)
-    draft.replace(table, fold(draft.read(table, partitions).unionByName(batch)), partitions)
+    draft.replace(table, fold(draft.read(table, partitions, hidden=True).unionByName(batch)), partitions)
 
 
 def overwrite_keys(
@@ -49,5 +57,5 @@ def overwrite_keys(
     """
     if partitions is None:
         partitions = partitions_holding(draft, table, batch, on)
-    untouched = draft.read(table, partitions).join(batch, list(on), "left_anti")
+    untouched = draft.read(table, partitions, hidden=True).join(batch, list(on), "left_anti")
     draft.replace(table, untouched.unionByName(batch), partitions)

@@ -11,17 +11,24 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmill.session import scoped_setting, scratch_folder
+from matchmill.sources.catalog import no_rows_query, point_view
 from matchmill.sources.folders import Folders
-from matchmill.sources.layout import UNSORTED, Table
+from matchmill.sources.layout import UNSORTED, Partitioning, Table
 
 _log = logging.getLogger(__name__)
 
+# The outer partition column of every table: a write lies in the folder ``write=NAME``.
+WRITE = "write"
+
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List files with one task per core. Left alone, Spark starts one for each of thousands of hourly folders."""
@@ -29,11 +36,6 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return scoped_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
-def no_rows_query(schema: str) -> str:
-    """SQL for an empty result with the given columns."""
-    return f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0"
-
-
 class Release:
     """The tables as they stood at one moment."""
 
@@ -63,13 +65,36 @@ class Release:
             paths += [folder] if labels is None else [table.partition_folder(folder, label) for label in labels]
         return paths
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection[str] | None = None, hidden: bool = False) -> DataFrame:
         """The table's rows. With ``partitions``, no other partition is opened or even listed."""
-        paths = self.paths(table, partitions)
+        paths, schema = self.paths(table, partitions), table.stored.toDDL() if hidden else table.schema
         if not paths:
-            return self.spark.sql(no_rows_query(table.schema))
+            return self.spark.sql(no_rows_query(schema))
+        with batched_listing(self.spark):
+            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def scan(self, table: Table) -> DataFrame:
+        """A partitioned table's rows with its partition column and ``WRITE``. Spark prunes by filters on these."""
+        column, writes = table.partitioning.column, self._writes(table)
+        schema = f"{table.schema}, {WRITE} string, {column} string"
+        if not writes:
+            return self.spark.sql(no_rows_query(schema))
         with batched_listing(self.spark):
-            return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.folder}")
+            rows = reader.parquet(*self.folders(table))
+        in_part = [write for write in writes if not write["whole"]]
+        left = [f"{write['folder']}/{label}" for write in in_part for label in write["partitions"]]
+        is_whole = ~F.col(WRITE).isin([write["folder"] for write in in_part])
+        return rows.where(is_whole | F.concat_ws("/", WRITE, column).isin(left))
+
+    def refresh_views(self, names: Iterable[str]) -> None:
+        """Point the views of the named tables, if they have any, at this release."""
+        for shown in filter(None, map(self.contents["views"].get, names)):
+            partitioning = shown["partitioning"] and Partitioning(**shown["partitioning"])
+            table = Table(**shown["table"], partitioning=partitioning)
+            for database in shown["databases"]:
+                with batched_listing(self.spark):
+                    point_view(self.spark, database, f"{self.root}/_catalog/{database}", table, self.folders(table))
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that the named stream has published, or -1."""
@@ -79,7 +104,7 @@ class Release:
         return self.contents["tables"].get(table.name, {}).get("writes", [])
 
     def _folder(self, table: Table, name: str) -> str:
-        return f"{self.root}/{table.folder}/{name}"
+        return f"{self.root}/{table.folder}/{WRITE}={name}"
 
 
 class Draft(Release):
@@ -88,11 +113,20 @@ class Draft(Release):
     def __init__(self, current: Release):
         super().__init__(current.spark, current.root, current.number + 1, current.contents)
         self.new_folders: list[str] = []
+        self.changed: set[str] = set()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, keeping those that the table has."""
         self._list(table, self._writes(table) + self._write(table, rows))
 
+    def append_each(self, table: Table, rows: DataFrame, load: Column) -> None:
+        """Add rows to a partitioned table as one ``append`` per value of ``load`` would, but in a single pass."""
+        names, labels = {WRITE: F.concat_ws("-", F.lit(self._new_name(table)), load)}, {}
+        for name, label in table.write_partitions(rows, f"{self.root}/{table.folder}", "append", **names):
+            labels.setdefault(name, []).append(label)
+        written = [{"folder": name, "partitions": held, "whole": True} for name, held in labels.items()]
+        self._list(table, self._writes(table) + written)
+
     def append_unsorted(self, table: Table, rows: DataFrame) -> None:
         """Add rows in bulk, without a shuffle, to a partitioned table that is only ever read whole.
 
@@ -107,11 +141,25 @@ class Draft(Release):
         written = self._write(table, rows)
         self._list(table, ([] if partitions is None else self._without(table, set(partitions))) + written)
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._list(table, [])
+
     def finish_batch(self, stream: str, batch: int) -> None:
         """Record that this release holds the effects of a stream's batch."""
         self.contents["streams"][stream] = batch
 
+    def show_in(self, database: str, *tables: Table) -> None:
+        """Give the tables views in this database of Spark's catalog. Every later job keeps them current."""
+        for table in tables:
+            declared = {"name": table.name, "description": table.description, "schema": table.schema}
+            shown = self.contents["views"].setdefault(table.name, {"databases": []})
+            shown |= {"table": declared, "partitioning": table.partitioning and asdict(table.partitioning)}
+            shown["databases"] = sorted({*shown["databases"], database})
+            self.changed.add(table.name)
+
     def _list(self, table: Table, writes: list[dict]) -> None:
+        self.changed.add(table.name)
         self.contents["tables"][table.name] = {"description": table.description, "writes": writes}
 
     def _without(self, table: Table, partitions: set[str]) -> list[dict]:
@@ -149,11 +197,9 @@ class Warehouse:
 
     def current(self) -> Release:
         """The latest release; number 0, without tables, before the first is published."""
-        files = (name for name in self._folders.children(self._releases) if name.endswith(".json"))
-        number = max((int(name.removesuffix(".json")) for name in files), default=0)
-        if not number:
-            return Release(self.spark, self.root, 0, {"tables": {}, "streams": {}})
-        return Release(self.spark, self.root, number, json.loads(self._folders.read_text(self._release_file(number))))
+        number = self._latest_number()
+        contents = json.loads(self._folders.read_text(self._release_file(number))) if number else {}
+        return Release(self.spark, self.root, number, {"tables": {}, "streams": {}, "views": {}} | contents)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as the latest release has it."""
@@ -171,11 +217,7 @@ class Warehouse:
         self._folders.publish_text(self._release_file(draft.number), json.dumps(draft.contents))
         self._own_folders += draft.new_folders
         _log.info("Published release %d with %s", draft.number, ", ".join(draft.new_folders) or "no new rows")
-
-    def compact(self, table: Table, partitions: Collection[str] | None = None) -> None:
-        """Rewrite a table, or some partitions of it, to merge the files that many appends have left."""
-        with self.draft() as draft:
-            draft.replace(table, draft.read(table, partitions), partitions)
+        draft.refresh_views(draft.changed)
 
     def unlisted_folders(self, table: Table) -> list[str]:
         """The table's folders that are replaced, expired or left by a stopped job.
@@ -183,12 +225,14 @@ class Warehouse:
         The storage's owner may delete them once no reader is still on an earlier release.
         """
         current = self.current()
+        # A job that stopped right after publishing may have left a view on the release before.
+        current.refresh_views([table.name])
         listed = set(current.paths(table))
         partly_listed = {path.rpartition("/")[0] for path in listed}
         unlisted = []
         for name in self._folders.children(f"{self.root}/{table.folder}"):
             folder = f"{self.root}/{table.folder}/{name}"
-            may_be_in_progress = int(name.split("-")[0]) > current.number
+            may_be_in_progress = int(name.removeprefix(f"{WRITE}=").split("-")[0]) > current.number
             if folder in partly_listed:
                 unlisted += [f"{folder}/{child}" for child in self._folders.children(folder) if "=" in child]
             elif not may_be_in_progress:
@@ -201,5 +245,16 @@ class Warehouse:
             if folder.startswith(tuple(self._own_folders)):
                 self._folders.delete(folder)
 
+    def _latest_number(self) -> int:
+        """Releases are numbered without gaps, so a few probes find the last one among any number of them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folders.exists(self._release_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _release_file(self, number: int) -> str:
         return f"{self._releases}/{number:08d}.json"

@@ -1,6 +1,6 @@
 """Jobs that keep tables current as new files land.
 
 Rows may arrive months late and still count, so no watermark could ever release state. State
-therefore lives in time-partitioned tables, of which a batch rewrites only the part that it
+therefore lives in partitioned tables, of which a batch opens and rewrites only the part that it
 touches, and not in a state store that would grow without end.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchmill.functions.clock import day_number, interval, start_of_hour
 from matchmill.functions.game import has_champion
 from matchmill.plans.marts.matches import has_lane
-from matchmill.sources.layout import Table
+from matchmill.sources.layout import Table, by_id_range
 from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.warehouse import Draft, Warehouse
 from matchmill.streaming.first_sightings import first_sightings
@@ -35,7 +35,8 @@ SEEN_PICKS = Table(
     "live.seen_picks",
     "The participants that the champion windows have already counted or set aside.",
     "match_id string, summoner_puuid string",
-    clustering=("match_id",),
+    by_id_range("match_id"),
+    ("match_id",),
 )
 
 WINDOW_DAYS = 7

@@ -11,37 +11,22 @@ from matchmill.operators.checkpoints import materialize
 from matchmill.plans.ingest.histories import listings
 from matchmill.plans.ingest.matches import participants_as_landed
 from matchmill.plans.ingest.quarantine import Gate
-from matchmill.sources.files import read_hidden_files, read_landed_files
-from matchmill.sources.layout import Table, by_day
+from matchmill.sources.layout import Table, by_id_range
 from matchmill.sources.tables import COPY_COLUMNS, HISTORY_BLOBS, MATCH_BLOBS, RAW_MATCHES, load
-from matchmill.sources.upsert import overwrite_keys, upsert
+from matchmill.sources.upsert import upsert
 from matchmill.sources.warehouse import Draft, Warehouse
-from matchmill.streaming.runner import file_stream, process_landed, replay
+from matchmill.streaming.runner import process_landed, replay
 
 FETCH_TRACKING = Table(
     "live.fetch_tracking",
     "When each match was first listed and when its document landed. One that nobody has listed yet has no status.",
     "match_id string, first_listed_at timestamp_ntz, landed_at timestamp_ntz, status string",
-    by_day("least(first_listed_at, landed_at)"),
+    by_id_range("match_id"),
     ("match_id",),
 )
 ON_TIME_HOURS = 6
 
 
-def gather_files(warehouse: Warehouse, bucket: str, table: Table) -> None:
-    """Copy a bucket's new JSON files into their blob table, so that no later job opens millions of small files."""
-
-    def apply(draft: Draft, blobs: DataFrame) -> None:
-        overwrite_keys(draft, table, materialize(blobs), ["blob_name"])
-
-    files = read_landed_files(file_stream(warehouse.spark), bucket, table)
-    process_landed(warehouse, f"files_{table.short_name}", files, apply)
-    hidden = read_hidden_files(bucket, table, known=warehouse.read(table))
-    if hidden is not None:
-        with warehouse.draft() as draft:
-            draft.append(table, hidden)
-
-
 def follow_match_blobs(warehouse: Warehouse, match_blobs: DataFrame) -> None:
     """Append the participants of newly landed match documents to the raw table, and quarantine the bad ones."""
 
@@ -90,6 +75,6 @@ def stream_fetch_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream histories and match documents, and tell for each listed match whether it came on time, late or never."""
     warehouse = Warehouse.scratch(spark)
     histories, matches = load(spark, data_dir, HISTORY_BLOBS), load(spark, data_dir, MATCH_BLOBS).drop("payload")
-    for streams in zip(replay(histories, "landed_at"), replay(matches, "landed_at")):
+    for streams in zip(replay(histories, "landed_at"), replay(matches, "landed_at"), strict=True):
         follow_fetches(warehouse, *streams)
     return warehouse.read(FETCH_TRACKING).where(F.col("status").isNotNull())

@@ -5,25 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchmill.operators.checkpoints import materialize
-from matchmill.operators.joins import restrict
 from matchmill.operators.top import first_row
 from matchmill.sources.layout import Table
 from matchmill.sources.upsert import partitions_of
 from matchmill.sources.warehouse import Draft
 
 
-def _known_keys(draft: Draft, seen: Table, batch: DataFrame) -> DataFrame:
-    """The stored keys that the batch may repeat: those of its partitions, or else those with its leading values."""
-    if seen.partitioning:
-        return draft.read(seen, partitions_of(seen, batch))
-    return restrict(draft.read(seen), batch, seen.columns[:1])
-
-
 def first_sightings(draft: Draft, seen: Table, batch: DataFrame, arrival: str) -> DataFrame:
-    """The earliest row of each key in the batch that ``seen``, a table of keys, doesn't list yet; then it does."""
+    """The earliest row of each key in the batch that ``seen``, a table of keys, doesn't list yet; then it does.
+
+    A key decides its partition of ``seen``, so only the batch's own partitions are opened.
+    """
     fresh = first_row(batch, seen.columns, arrival)
     if draft.has(seen):
-        fresh = fresh.join(_known_keys(draft, seen, batch), seen.columns, "left_anti")
+        fresh = fresh.join(draft.read(seen, partitions_of(seen, batch)), seen.columns, "left_anti")
     fresh = materialize(fresh)
     draft.append(seen, fresh)
     return fresh

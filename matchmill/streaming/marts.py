@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from matchmill.functions.game import start_hour
 from matchmill.functions.stats import exact
 from matchmill.operators.checkpoints import materialize
-from matchmill.operators.joins import restrict
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, averaged_measures
 from matchmill.plans.marts.matches import has_lane, latest_copies
-from matchmill.sources.layout import Table, by_day
+from matchmill.sources.layout import Table, by_id_range
 from matchmill.sources.tables import COPY_COLUMNS, COPY_SCHEMA, RAW_MATCHES, load
-from matchmill.sources.upsert import upsert
+from matchmill.sources.upsert import stored_rows, upsert
 from matchmill.sources.warehouse import Draft, Warehouse
 from matchmill.streaming.runner import process_landed, replay
 
@@ -23,7 +22,7 @@ LIVE_MATCHES = Table(
     "live.matches",
     "The matches mart as a stream keeps it. Each row remembers its load, so that an older copy cannot replace it.",
     f"{COPY_SCHEMA}, from_lake boolean",
-    by_day("game_start_time"),
+    by_id_range("match_id"),
     ("match_id",),
 )
 COUNTED_COPIES = Table(
@@ -32,7 +31,8 @@ COUNTED_COPIES = Table(
     """summoner_puuid string, match_id string, retrieve_time timestamp_ntz, from_lake boolean,
     game_start_time timestamp_ntz, lane string, duration_min double,
     kills bigint, deaths bigint, assits bigint, cs bigint, gold bigint, damage_dealt bigint""",
-    clustering=("match_id",),
+    by_id_range("match_id"),
+    ("match_id",),
 )
 RUNNING_TOTALS = Table(
     "live.running_totals",
@@ -72,7 +72,7 @@ def _statistics(totals: DataFrame) -> DataFrame:
     games_played = F.max(F.when(F.col("lane").isNull(), F.col("rows"))).over(Window.partitionBy("game_start_hour"))
     return (
         totals.withColumn("games_played", games_played)
-        .dropna(subset=["lane", "games_played"])
+        .dropna(subset=["game_start_hour", "lane", "games_played"])
         .groupBy("game_start_hour", "lane", "games_played")
         .agg(*(F.max(F.when(F.col("measure") == name, mean)).alias(name) for name in averaged_measures()))
     )
@@ -83,9 +83,9 @@ def follow_game_statistics(warehouse: Warehouse, raw_matches: DataFrame) -> None
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         # Only the batch's own matches can change, so only they are compared before and after it.
-        before = draft.read(COUNTED_COPIES).withColumn("is_new", F.lit(False))
+        before = stored_rows(draft, COUNTED_COPIES, batch, ["match_id"]).withColumn("is_new", F.lit(False))
         if draft.has(COUNTED_COPIES):
-            before = materialize(latest_copies(restrict(before, batch, ["match_id"])))
+            before = materialize(latest_copies(before))
         after = materialize(latest_copies(before.unionByName(batch.withColumn("is_new", F.lit(True)))))
         totals = (
             draft.read(RUNNING_TOTALS)

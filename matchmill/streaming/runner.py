@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from matchmill.functions.clock import hour_number
 from matchmill.session import BATCH_BYTES, scratch_folder, setting
 from matchmill.sources.folders import Folders
+from matchmill.sources.layout import Table
 from matchmill.sources.warehouse import Draft, Warehouse
 
 
@@ -29,6 +30,16 @@ def watch(spark: SparkSession, inbox: str, schema: T.StructType | str) -> DataFr
     return _reader(spark, schema).option("maxBytesPerTrigger", setting(spark, BATCH_BYTES)).parquet(inbox)
 
 
+def watch_table(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The stream of a table's published rows. What a running or a stopped job has written never shows in it.
+
+    Rows that a later job rewrites, as compaction does, come a second time.
+    """
+    folder = f"{warehouse.root}/{table.folder}/"
+    published = [path.removeprefix(folder) for path in warehouse.current().paths(table)]
+    return watch(warehouse.spark, f"{folder}{{{','.join(published) or 'nothing'}}}", table.schema)
+
+
 def process_landed(
     warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]
 ) -> None:
@@ -57,14 +68,18 @@ def replay(rows: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[DataF
 
     The rows land unchanged and in the order of their ``arrival`` time, in ``deliveries`` of about
     equal size. The stream is yielded again with each one, so the job resumes from its checkpoint.
+    The copy that they land in is removed after the last.
     """
     spark, hour = rows.sparkSession, hour_number(arrival)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     (last_hours,) = rows.groupBy(hour.alias("hour")).count().agg(F.percentile("hour", shares, F.col("count"))).first()
     delivery = sum(((hour > last_hour).cast("int") for last_hour in last_hours or []), F.lit(0))
     inbox = scratch_folder(spark, "inbox")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
-    for landed in range(1, deliveries + 1):
-        # A delivery's files are in no order, so it must be taken whole, as one batch.
-        numbers = ",".join(map(str, range(landed)))
-        yield _reader(spark, rows.schema).parquet(f"{inbox}/delivery={{{numbers}}}")
+    try:
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
+        for landed in range(1, deliveries + 1):
+            # A delivery's files are in no order, so it must be taken whole, as one batch.
+            numbers = ",".join(map(str, range(landed)))
+            yield _reader(spark, rows.schema).parquet(f"{inbox}/delivery={{{numbers}}}")
+    finally:
+        Folders(spark).delete(inbox)

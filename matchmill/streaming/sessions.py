@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import day_number, hour_number
 from matchmill.plans.marts.matches import has_lane
-from matchmill.sources.layout import Table, by_day
+from matchmill.sources.layout import Table, by_day, by_id_range
 from matchmill.sources.tables import RAW_MATCHES, load
 from matchmill.sources.upsert import partitions_of
 from matchmill.sources.warehouse import Draft, Warehouse
@@ -28,7 +28,8 @@ SEEN_GAMES = Table(
     "live.seen_games",
     "The participants that the sessions already count.",
     "match_id string, summoner_puuid string",
-    clustering=("match_id",),
+    by_id_range("match_id"),
+    ("match_id",),
 )
 
 SESSION_GAP = timedelta(minutes=90)

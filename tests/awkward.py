@@ -36,6 +36,7 @@ MOMENTS = [
     datetime(2024, 3, 31, 12),
     datetime(2024, 4, 1),
 ]
+VERSIONS = ["3.9.1", "3.10", "03.010.x", "3.12.", "10.0", "3", "3.9b", " 3.9", "3.9\n", "3.1234567890", "", None]
 NOT_DOCUMENTS = [None, "", "  ", "{}", "[]", "null", "7", '"text"', "Bad gateway", '{"status": {"code": 429}}']
 WRONG_VALUES = [None, "n/a", "5", 1.5, 2**63, True, 3, [], {}, ["x"]]
 
@@ -219,4 +220,5 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         tables.HISTORY_BLOBS: _history_blobs(dice, runs),
         tables.HISTORY_PAGES: _history_pages(dice),
         tables.MATCH_BLOBS: _match_blobs(dice),
+        tables.MATCH_VERSIONS: [{"match_id": f"M{n}", "game_version": dice.choice(VERSIONS)} for n in range(5, 120)],
     }

@@ -70,8 +70,8 @@ def query(data_dir: str | Path, sql: str) -> list[tuple]:
         return connection.sql(expand(sql)).fetchall()
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()

@@ -1,12 +1,13 @@
-"""Stop a job at the worst moments: just before or just after it publishes."""
+"""Disturb a job at the worst moments: around its publications, or whenever it has stored a result."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from matchmill.sources.folders import Folders
 
@@ -26,3 +27,31 @@ def stopped(when: str = "before", release: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Folders, "publish_text", publish_or_stop)
         yield
+
+
+def _lose_executor(spark: SparkSession) -> None:
+    """Discard all shuffle output and cached blocks, as the loss of a local session's one executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().keySet():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Lose the executor after every checkpoint and every written table of the block, which must have one."""
+    losses = []
+
+    def followed_by_a_loss(store: Callable) -> Callable:
+        def store_and_lose(*arguments, **options):
+            stored = store(*arguments, **options)
+            losses.append(_lose_executor(spark))
+            return stored
+
+        return store_and_lose
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, method in ((type(spark.range(0)), "checkpoint"), (DataFrameWriter, "parquet")):
+            patch.setattr(owner, method, followed_by_a_loss(getattr(owner, method)))
+        yield
+    assert losses

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import timedelta
 
 import pytest
 
 from matchmill.plans.ingest.accounts import cache_accounts
 from matchmill.plans.ingest.backfill import backfill, refresh_from_lake
-from matchmill.plans.ingest.daily import ingest
+from matchmill.plans.ingest.daily import carry_out_runs, ingest
 from matchmill.plans.ingest.histories import INCOMPLETE_HISTORIES, land_histories
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.matches import append_matches_of
 from matchmill.plans.ingest.players import ENTRY_RESOLUTION, append_ladders
-from matchmill.plans.ingest.quarantine import MATCH_DOCUMENTS, QUARANTINE, sort_match_blobs
+from matchmill.plans.ingest.quarantine import DOCUMENT_TABLES, MATCH_DOCUMENTS, QUARANTINE, sort_match_blobs
+from matchmill.plans.ingest.requests import requests_of
 from matchmill.plans.ingest.retention import expire_blobs
 from matchmill.plans.marts.matches import MATCHES
 from matchmill.sources import tables
 from matchmill.sources.warehouse import Warehouse
 from tests.building import account_json, at, blob, copy, frame, history_name, ladder_json, match_blob, standing
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.stopping import stopped
 
 # Deliberately corrupted JSON, made up for the tests.
@@ -92,6 +94,43 @@ def test_ladders_and_any_players_matches_can_be_appended_separately(spark, wareh
     assert "Resolved 2 of 3 ladder entries" in caplog.messages
 
 
+@pytest.mark.usefixtures("with_landed_run", "as_if_huge")
+def test_a_run_parses_only_its_own_documents_and_shuffles_none_of_their_text(spark, warehouse, monkeypatch):
+    strangers = [blob("players/Stranger_9.json", CUT_OFF)], [_lookup(2, "name", "Stranger", "x", status=404)]
+    _fill(warehouse, dict(zip([tables.PLAYER_BLOBS, tables.SUMMONER_LOOKUPS], strangers)))
+    lake = Lake(**{tables.export_name(table): warehouse.read(table) for table in DOCUMENT_TABLES})
+    runs, plans = warehouse.read(tables.INGEST_RUNS), []
+    checkpoint = type(runs).checkpoint
+
+    def explain_and_checkpoint(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(runs), "checkpoint", explain_and_checkpoint)
+    log = carry_out_runs(warehouse, lake, runs)
+
+    assert log.first()[3:] == ("ok", 2, 3, 1, 3)
+    assert_same_rows(warehouse.read(QUARANTINE).select("document_key"), [("matches/M2.json",)])
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("payload#" in columns for columns in shuffled)
+
+
+@pytest.mark.usefixtures("with_landed_run")
+def test_requests_and_runs_follow_the_match_type(spark, warehouse):
+    _fill(warehouse, {tables.HISTORY_BLOBS: [blob(history_name("ann", at(0), at(24), "normal"), '["M4", "M5", "M5"]')]})
+    lake, runs = Lake.at(spark, warehouse.root), warehouse.read(tables.INGEST_RUNS)
+
+    requests = requests_of(lake, runs, "normal", page_size=20).collect()
+    log = ingest(warehouse, "top", "solo", run_time=at(24), match_type="normal")
+
+    assert sorted([value for value in row if value is not None] for row in requests) == [
+        ["account", "players/Gone_3.json", 1, 7, "Gone", "3"],
+        ["history", history_name("bob", at(0), at(24), "normal"), 1, 7, "bob", "normal", at(0), at(24), 20],
+        ["match", "matches/M5.json", 1, 7, "M5"],
+    ]
+    assert log.first()[3:] == ("ok", 2, 2, 1, 1)
+
+
 def test_a_run_without_players_fails_and_appends_nothing(warehouse):
     (log,) = ingest(warehouse, "top", "solo", at(3), at(9), run_time=at(24)).collect()
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from matchmill.functions.clock import interval
 from matchmill.plans.marts.build import MARTS, build_marts
-from matchmill.plans.marts.game_statistics import game_statistics
+from matchmill.plans.marts.game_statistics import game_statistics, matches_per_hour
 from matchmill.plans.marts.matches import MATCHES, kept_rows, read_window, write_matches
 from matchmill.plans.marts.players import PLAYERS, REPEATED_ACCOUNTS, newest_snapshot, write_players
 from matchmill.plans.marts.upsert import merge_into_matches
+from matchmill.sources.compaction import compact
 from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS
 from tests.building import at, copy, frame, standing
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.stopping import stopped
 
 _FIELDS = ("game_start_time", "duration_min", "champion", "kills", "lane", "cs", "retrieve_time")
@@ -85,6 +89,13 @@ def test_a_match_counts_in_its_latest_hour_and_one_of_no_length_has_no_rates(spa
     assert (row.game_start_hour, row.games_played, row.avg_kills, row.avg_cs_min) == (23, 1, 1.0, None)
 
 
+def test_a_start_outside_the_calendar_is_in_no_hour(spark):
+    rows = frame(spark, RAW_MATCHES, [copy("a", "M1"), copy("a", "M2", game_start_time=None)])
+
+    assert [row.game_start_hour for row in game_statistics(rows).collect()] == [12]
+    assert_same_rows(matches_per_hour(rows), [(12, 1)])
+
+
 def test_a_repeated_account_is_reported_and_ties_go_to_the_first_name(spark, warehouse):
     games = [copy("A", "M1", lane="TOP", champion=None), copy("A", "M2", lane="JUNGLE", champion="Oak")]
     twice = [standing("A", at(0)), standing("second id", at(0), summonerpuuid="A")]
@@ -115,11 +126,14 @@ def test_a_build_replaces_all_marts_or_none(spark, warehouse, raw, snapshot):
 
 @pytest.mark.usefixtures("with_matches_mart")
 def test_a_window_opens_only_the_hours_that_it_needs(warehouse):
+    (outside,) = Path(warehouse.root).rglob("hour=2024-03-01T23/*.parquet")
+    outside.write_text("Deliberately corrupted for the test: opening this file would fail.")
+
     selected = read_window(warehouse, at(0), at(25.8), hours=range(8), lanes=["BOTTOM"])
 
     assert [row.match_id for row in selected.collect()] == ["M2"]
-    assert [file.split("/")[-2] for file in selected.inputFiles()] == ["hour=2024-03-02T01"]
-    assert not read_window(warehouse, at(0), at(23)).inputFiles()
+    assert re.search(r"PartitionFilters: \[.*hour#\d+ >= 2024-03-01T00", plan_of(selected))
+    assert read_window(warehouse, at(0), at(23)).isEmpty()
 
 
 @pytest.mark.usefixtures("with_matches_mart")
@@ -138,3 +152,22 @@ def test_a_merge_moves_rows_leaves_other_hours_alone_and_can_be_replayed(spark,
     assert warehouse.read(MATCHES, {"2024-03-02T01"}).inputFiles() == untouched
     assert {row.action for row in merge_into_matches(warehouse, batch).collect()} == {"unchanged"}
     assert_same_rows(warehouse.read(MATCHES), kept_rows(raw.union(batch)))
+
+
+@pytest.mark.parametrize("order", [(0, 2, 1), (1, 0, 2), (2, 1, 0)])
+def test_batches_merged_in_any_order_equal_a_rebuild_and_the_view_follows(spark, warehouse, snapshot, order):
+    # The last load takes back the correction in the one before.
+    loads = [
+        [copy("A", "M1", kills=kills, game_start_time=at(hour), retrieve_time=at(day * 24)), copy("A", f"own {day}")]
+        for day, (kills, hour) in enumerate([(5, 12), (9, 13), (5, 12)], 1)
+    ]
+    first, *later = (frame(spark, RAW_MATCHES, loads[number]) for number in order)
+
+    build_marts(warehouse, first, snapshot, database="merged_marts")
+    for batch in later:
+        merge_into_matches(warehouse, batch)
+    compact(warehouse, MATCHES)
+    warehouse.delete_own_unlisted(MATCHES)
+
+    rebuilt = kept_rows(frame(spark, RAW_MATCHES, sum(loads, [])))
+    assert_same_rows(spark.table("merged_marts.matches").drop("hour"), rebuilt)

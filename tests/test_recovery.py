@@ -6,28 +6,13 @@ import pytest
 
 from matchmill.reports import REPORTS
 from tests.comparing import assert_same_rows
-
-
-def _lose_executor(spark) -> None:
-    """Discard all shuffle output and cached blocks, as the loss of a local session's one executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().keySet():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.stopping import losing_executors
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", ["player_win_rank", "player_ratings", "lane_percentile_ranks", "session_tilt"])
-def test_losing_the_executor_after_every_checkpoint_changes_nothing(spark, awkward_dir, monkeypatch, name):
-    undisturbed = REPORTS[name](spark, awkward_dir)
-    expected, checkpoint, losses = undisturbed.collect(), type(undisturbed).checkpoint, []
-
-    def checkpoint_and_lose(rows):
-        stored = checkpoint(rows)
-        losses.append(_lose_executor(spark))
-        return stored
-
-    monkeypatch.setattr(type(undisturbed), "checkpoint", checkpoint_and_lose)
+def test_losing_the_executor_after_every_checkpoint_changes_nothing(spark, awkward_dir, name):
+    expected = REPORTS[name](spark, awkward_dir).collect()
 
-    assert_same_rows(REPORTS[name](spark, awkward_dir), expected)
-    assert losses
+    with losing_executors(spark):
+        assert_same_rows(REPORTS[name](spark, awkward_dir), expected)

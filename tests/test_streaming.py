@@ -14,16 +14,24 @@ from matchmill.plans.ingest.quarantine import QUARANTINE
 from matchmill.plans.marts.game_statistics import game_statistics
 from matchmill.plans.marts.matches import kept_rows
 from matchmill.session import BATCH_BYTES, scoped_setting
+from matchmill.sources.files import Bucket
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import COPY_COLUMNS, HISTORY_BLOBS, MATCH_BLOBS, RAW_MATCHES, RAW_PLAYERS
 from matchmill.sources.warehouse import Warehouse
 from matchmill.statements import statement
-from matchmill.streaming.champions import CHAMPION_WINDOWS, LATE_GAMES, follow_champion_windows
-from matchmill.streaming.documents import FETCH_TRACKING, follow_fetches, follow_match_blobs, gather_files
+from matchmill.streaming.champions import CHAMPION_WINDOWS, LATE_GAMES, SEEN_PICKS, follow_champion_windows
+from matchmill.streaming.documents import FETCH_TRACKING, follow_fetches, follow_match_blobs
+from matchmill.streaming.gathering import gather_files, lake_inventory
 from matchmill.streaming.ladder import STANDINGS, follow_ladders
-from matchmill.streaming.marts import LIVE_GAME_STATISTICS, LIVE_MATCHES, follow_game_statistics, follow_matches
-from matchmill.streaming.runner import process_landed, replay, watch
-from matchmill.streaming.sessions import SESSIONS, follow_sessions
+from matchmill.streaming.marts import (
+    COUNTED_COPIES,
+    LIVE_GAME_STATISTICS,
+    LIVE_MATCHES,
+    follow_game_statistics,
+    follow_matches,
+)
+from matchmill.streaming.runner import process_landed, replay, watch, watch_table
+from matchmill.streaming.sessions import SEEN_GAMES, SESSIONS, follow_sessions
 from tests.building import at, copy, frame, history_name, match_blob, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 from tests.stopping import stopped
@@ -127,7 +135,7 @@ def test_statistics_are_current_after_every_batch_and_a_replaced_copy_leaves_no_
     inbox, landed = Inbox(warehouse, RAW_MATCHES), []
     absurd = copy("a", "M1", gold=10**15, duration_min=0.07)
     moved = copy("a", "M1", lane="JUNGLE", game_start_time=at(15), retrieve_time=at(48))
-    for batch in ([absurd, copy("b", "M2")], [moved], [absurd]):
+    for batch in ([absurd, copy("b", "M2"), copy("b", "M3", game_start_time=None)], [moved], [absurd]):
         inbox.land(batch)
         landed += batch
         follow_game_statistics(warehouse, inbox.stream())
@@ -184,7 +192,7 @@ def test_each_file_of_a_bucket_is_gathered_once(warehouse, tmp_path):
     for blob, modified in zip(blobs, (1.7e9, 1e9)):
         (tmp_path / blob["blob_name"]).write_text(blob["payload"])
         os.utime(tmp_path / blob["blob_name"], (modified, modified))
-        gather_files(warehouse, str(tmp_path), MATCH_BLOBS)
+        gather_files(warehouse, Bucket(str(tmp_path)))
 
     gathered = warehouse.read(MATCH_BLOBS).select("blob_name", "payload")
     assert_same_rows(gathered, [(blob["blob_name"], blob["payload"]) for blob in blobs])
@@ -199,12 +207,69 @@ def test_files_whose_names_look_hidden_to_spark_are_gathered_too(warehouse, tmp_
         os.utime(bucket / name, (1e9, 1e9))
 
     for _ in range(2):
-        gather_files(warehouse, str(bucket), HISTORY_BLOBS)
+        gather_files(warehouse, Bucket(str(bucket)))
 
     landed_at = datetime(2001, 9, 9, 1, 46, 40)
     assert_same_rows(warehouse.read(HISTORY_BLOBS), [(name, landed_at, text) for name, text in files.items()])
 
 
+def test_an_old_bucket_is_taken_over_with_new_names_and_across_stops(warehouse, tmp_path):
+    (tmp_path / "match-history").mkdir()
+    old_name = "match-history/a-b-ranked-03-01-2024_00:00:00-03-02-2024_01:30:00.json"
+    files = {old_name: '["M1"]', "match-history/empty.json": "", f"{old_name}.tmp": "[", "match-history/x.json": "é"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+
+    for when in ("before", "after"):
+        with stopped(when):
+            gather_files(warehouse, Bucket(str(tmp_path)))
+    gather_files(warehouse, Bucket(str(tmp_path)))
+
+    renamed = {old_name: history_name("a-b", at(0), at(25.5))}
+    expected = [(renamed.get(name, name), name, len(text.encode())) for name, text in files.items()]
+    assert_same_rows(lake_inventory(warehouse).select("blob_name", "old_name", "payload_bytes"), expected)
+
+
+def test_an_aborted_append_never_reaches_a_live_table(spark, warehouse):
+    def append(match_id: str) -> None:
+        with warehouse.draft() as draft:
+            draft.append(RAW_MATCHES, frame(spark, RAW_MATCHES, [copy("a", match_id)]))
+
+    for published in ([], ["first"], ["first", "second"]):
+        for match_id in published[-1:]:
+            append(match_id)
+        with stopped():
+            append("aborted")
+        follow_matches(warehouse, watch_table(warehouse, RAW_MATCHES))
+
+        assert sorted(row.match_id for row in warehouse.read(LIVE_MATCHES).collect()) == published
+
+
+@pytest.mark.parametrize(
+    ("follow", "state"),
+    [
+        (follow_matches, LIVE_MATCHES),
+        (follow_game_statistics, COUNTED_COPIES),
+        (follow_champion_windows, SEEN_PICKS),
+        (follow_sessions, SEEN_GAMES),
+    ],
+)
+def test_new_matches_and_a_very_late_one_open_only_their_own_buckets(warehouse, follow, state):
+    inbox = Inbox(warehouse, RAW_MATCHES)
+    inbox.land([copy("a", f"M_{million}000000") for million in (1, 2, 3)])
+    follow(warehouse, inbox.stream())
+    (between,) = warehouse.current().scan(state).where("match_id = 'M_2000000'").select("bucket").first()
+    (file,) = Path(warehouse.root, state.folder).rglob(f"bucket={between}/*.parquet")
+    intact = file.read_bytes()
+    file.write_text("Deliberately corrupted for the test: opening this file would fail.")
+
+    inbox.land([copy("a", "M_1000000"), copy("a", "M_1000001"), copy("a", "M_4000000")])
+    follow(warehouse, inbox.stream())
+
+    file.write_bytes(intact)
+    assert warehouse.read(state).select("match_id").distinct().count() == 5
+
+
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_run(warehouse):
     inbox = Inbox(warehouse, RAW_MATCHES)
     inbox.land([copy("a", "M1")])

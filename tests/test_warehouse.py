@@ -10,13 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from matchmill.plans.ingest.upkeep import show_raw_tables
 from matchmill.session import SHARED_FOLDER, scratch_folder, shared_folder
-from matchmill.sources.catalog import publish_views
+from matchmill.sources.compaction import compact
+from matchmill.sources.folders import Folders
 from matchmill.sources.layout import UNSORTED
 from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS
 from matchmill.sources.warehouse import Warehouse
 from tests.building import at, copy, frame, standing
 from tests.comparing import assert_same_rows, plan_of
+from tests.stopping import stopped
 
 
 def _append(warehouse: Warehouse, *hours: float) -> None:
@@ -80,18 +83,43 @@ def test_compaction_merges_files_and_leaves_earlier_readers_undisturbed(warehous
     _append(warehouse, 2.5)
     before = warehouse.read(RAW_MATCHES)
 
-    warehouse.compact(RAW_MATCHES, {"2024-03-01T02"})
+    compact(warehouse, RAW_MATCHES, {"2024-03-01T02"})
 
     assert len(warehouse.read(RAW_MATCHES).inputFiles()) == 2
     assert_same_rows(warehouse.read(RAW_MATCHES), before)
 
 
+def test_compaction_survives_a_stop_and_rewrites_only_what_is_scattered(warehouse):
+    _append(warehouse, 1, 2)
+    _append(warehouse, 2)
+    untouched = warehouse.read(RAW_MATCHES, {"2024-03-01T01"}).inputFiles()
+    compact(warehouse, RAW_MATCHES, target_bytes=100)
+    assert warehouse.current().number == 2
+
+    with stopped():
+        compact(warehouse, RAW_MATCHES)
+    for _ in range(2):
+        compact(warehouse, RAW_MATCHES)
+
+    assert warehouse.current().number == 3
+    assert warehouse.read(RAW_MATCHES, {"2024-03-01T01"}).inputFiles() == untouched
+    assert _match_ids(warehouse.current().scan(RAW_MATCHES)) == ["M1", "M2", "M2"]
+
+
+def test_the_latest_release_is_found_without_listing_the_others(warehouse, monkeypatch):
+    monkeypatch.delattr(Folders, "children")
+    for number in range(20):
+        assert warehouse.current().number == number
+        with warehouse.draft():
+            pass
+
+
 def test_compaction_moves_unsorted_rows_to_their_hours(spark, warehouse):
     with warehouse.draft() as draft:
         draft.append_unsorted(RAW_MATCHES, frame(spark, RAW_MATCHES, [copy("a", "M")]))
     assert _match_ids(warehouse.read(RAW_MATCHES)) == ["M"]
 
-    warehouse.compact(RAW_MATCHES, {UNSORTED})
+    compact(warehouse, RAW_MATCHES, {UNSORTED})
 
     assert warehouse.current().partitions(RAW_MATCHES) == {"2024-03-01T12"}
 
@@ -100,7 +128,7 @@ def test_only_replaced_folders_of_the_same_run_are_deleted(spark, warehouse):
     _append(Warehouse(spark, warehouse.root), 1)
     (of_another_run,) = warehouse.current().paths(RAW_MATCHES)
     _append(warehouse, 1.5, 2)
-    warehouse.compact(RAW_MATCHES, {"2024-03-01T01"})
+    compact(warehouse, RAW_MATCHES, {"2024-03-01T01"})
     assert len(warehouse.unlisted_folders(RAW_MATCHES)) == 2
 
     warehouse.delete_own_unlisted(RAW_MATCHES)
@@ -111,11 +139,15 @@ def test_only_replaced_folders_of_the_same_run_are_deleted(spark, warehouse):
 
 
 def test_views_show_the_current_rows_and_prune_by_partition(spark, warehouse):
+    show_raw_tables(warehouse, "raw_views")
     _append(warehouse, 1, 2)
-    _append(warehouse, 2.5)
-    warehouse.compact(RAW_MATCHES, {"2024-03-01T02"})
+    assert _match_ids(spark.table("raw_views.matches")) == ["M1", "M2"]
 
-    publish_views(warehouse.current(), "raw_views", [RAW_MATCHES, RAW_PLAYERS])
+    with stopped():
+        _append(warehouse, 2.2)
+    _append(Warehouse(spark, warehouse.root), 2.5)
+    compact(warehouse, RAW_MATCHES)
+    warehouse.delete_own_unlisted(RAW_MATCHES)
 
     assert_same_rows(spark.table("raw_views.matches").drop("hour"), warehouse.read(RAW_MATCHES))
     one_hour = spark.sql("SELECT * FROM raw_views.matches WHERE hour = '2024-03-01T02'")
