@@ -1,71 +1,53 @@
-"""Nearest neighbours by cosine through an inverted file (Jégou, Douze and Schmid, 2011).
+"""Nearest neighbours by cosine through a tree of k-means cells (Nistér and Stewénius, 2006).
 
-K-means divides n vectors into about sqrt(n) cells, and each vector is compared only with the
-members of the few cells nearest to it. How few is measured on the data itself, so recall holds
-as the data grows. Only the choice of cells is approximate; every similarity is exact.
+A cell with more than a fixed number of vectors is split, level by level, so the work grows as n log n. A vector
+goes down the tree along its few nearest cells and is compared only with the members of the leaves that it ends in.
+How few is measured on the data itself. Only the choice of cells is approximate; every similarity is exact.
+Centres are sparse vectors in a DataFrame like any other, so neither cells nor coordinates are limited in number.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmill.operators.checkpoints import materialize, materialize_with
+from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach
 from matchmill.operators.top import top_rows
 from matchmill.operators.vectors import coordinates, to_dense
 
-# Cells are chosen in a space of fixed width, which bounds the broadcast centres at 32 MiB.
-_WIDTH = 256
-_MAX_CELLS = 16_384
-_TRAINING_VECTORS_PER_CELL = 40
-_TRIAL_QUERIES = 400
+_CELL_ROWS, _BRANCHES = 2_048, 32
+# Samples only place the centres and choose how widely to search. Every vector is indexed and asked for.
+_SAMPLED_PER_CELL, _TRIAL_QUERIES = 1_024, 400
+_ITERATIONS = 4
 # No task compares more than this many queries with this many members; larger cells are tiled.
 _TILE_QUERIES, _TILE_MEMBERS = 16_384, 4_096
 _ROWS_PER_PRODUCT = 1_024
 
-_HITS = "query string, neighbour string, cell int, similarity double"
-
-
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _ROWS_PER_PRODUCT) for start in range(0, len(batch), _ROWS_PER_PRODUCT))
-
-
-def _largest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` largest scores, in any order."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
+_VECTOR = ["codes", "values"]
+_HITS = "query string, neighbour string, similarity double"
 
 
 def _closest_members(queries: pa.RecordBatch, members: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
     """For each query its ``count`` most similar members, as rows of ``_HITS``."""
-    used_codes = np.unique(coordinates(members)[1])
-
-    def as_matrix(vectors: pa.RecordBatch) -> np.ndarray:
-        rows, codes, values = coordinates(vectors)
-        shared = np.isin(codes, used_codes)
-        matrix = np.zeros((len(vectors), len(used_codes)))
-        matrix[rows[shared], np.searchsorted(used_codes, codes[shared])] = values[shared]
-        return matrix
-
-    member_matrix = as_matrix(members)
-    for part in _slices(queries):
-        similarities = as_matrix(part) @ member_matrix.T
-        best = _largest(similarities, count)
+    used_codes, count = np.unique(coordinates(members)[1]), min(count, len(members))
+    member_matrix = to_dense(members, used_codes)
+    for start in range(0, len(queries), _ROWS_PER_PRODUCT):
+        part = queries.slice(start, _ROWS_PER_PRODUCT)
+        similarities = to_dense(part, used_codes) @ member_matrix.T
+        # Ties go by the query's first code, so that vectors which resemble no centre still spread over the cells.
+        favourite = pc.list_element(part["codes"], 0).to_numpy()[:, None] % len(members) == np.arange(len(members))
+        best = np.argpartition(-similarities - 1e-15 * favourite, count - 1, axis=1)[:, :count]
         yield pa.record_batch(
             {
-                "query": part["direction"].take(np.repeat(np.arange(len(part)), best.shape[1])),
+                "query": part["id"].take(np.repeat(np.arange(len(part)), count)),
                 "neighbour": members["id"].take(best.ravel()),
-                "cell": members["cell"].take(best.ravel()),
                 "similarity": np.minimum(np.take_along_axis(similarities, best, axis=1).ravel(), 1.0),
             }
         )
@@ -88,96 +70,93 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", "codes", unit.alias("values"), direction.alias("direction"))
 
 
-def _train_centres(points: DataFrame, size: int) -> np.ndarray:
-    def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"dense": pa.array(list(to_dense(batch, _WIDTH)))})
-
-    cells = min(_MAX_CELLS, math.isqrt(size))
-    sample = points.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / max(size, 1)), seed=0)
-    training, found = materialize_with(sample.mapInArrow(densify, "dense array<double>").distinct(), size=F.count("*"))
-    if min(cells, found["size"]) < 2:
-        return np.ones((1, _WIDTH))
-    learner = KMeans(k=cells, initMode="random", maxIter=4, seed=0)
-    centres = np.array(learner.fit(training.select(array_to_vector("dense").alias("features"))).clusterCenters())
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
-
-
-def _with_nearest_cells(points: DataFrame, centres: np.ndarray, open_cells: np.ndarray, count: int) -> DataFrame:
-    """Add ``cells``: the ``count`` of the open cells whose centres are nearest."""
-    shared = points.sparkSession.sparkContext.broadcast((centres[open_cells], open_cells.astype("int32")))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_centres, numbers = shared.value
-        for batch in batches:
-            for part in _slices(batch):
-                nearest = numbers[_largest(to_dense(part, _WIDTH) @ open_centres.T, count)]
-                yield part.append_column("cells", pa.array(list(nearest)))
-
-    return points.mapInArrow(route, f"{points.schema.toDDL()}, cells array<int>")
-
-
-def _cells_to_search(members: DataFrame, centres: np.ndarray, count: int, recall: float, slack: float) -> int:
-    """Search a fixed few queries exhaustively, and see in how many cells ``recall`` of their good neighbours lie."""
-    chosen = members.where("copy = 1").orderBy("direction").limit(_TRIAL_QUERIES)
-    (trials,) = chosen.toArrow().combine_chunks().to_batches()
-    wanted, examined = count + 1, 10 * count
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _closest_members(trials, batch, examined)
-
-    last_wanted = F.min(F.when(F.col("rank") <= wanted, F.col("similarity"))).over(Window.partitionBy("query"))
-    good_cells = dict(
-        _best_hits(members.mapInArrow(search, _HITS), examined)
-        .withColumn("good", F.col("similarity") >= last_wanted - slack)
-        .where("good")
-        .groupBy("query")
-        .agg(F.collect_list("cell"))
-        .collect()
-    )
-    depths_of_cells = np.argsort(np.argsort(-to_dense(trials, _WIDTH) @ centres.T, axis=1), axis=1) + 1
-    # The first hit is the query itself.
-    depths = [
-        np.sort(depth_of_cell[good_cells[query]])[1:wanted]
-        for query, depth_of_cell in zip(trials["direction"].to_pylist(), depths_of_cells)
-    ]
-    return math.ceil(np.quantile(np.concatenate(depths), recall))
-
-
 def _search_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Each query's best hits in each ``cell`` that it visits. A large cell is cut into tiles that cover it exactly."""
 
     def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
         sides = [tile.filter(side).combine_chunks().to_batches() for side in (tile["asks"], pc.invert(tile["asks"]))]
         return pa.Table.from_batches(_closest_members(sides[0][0], sides[1][0], count)) if all(sides) else pa.table({})
 
-    rows = queries.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
-    asks = F.col("asks")
-    # One row per cell.
+    columns, asks = ["cell", "id", *_VECTOR], F.col("asks")
+    rows = queries.select(*columns, F.lit(True).alias("asks")).union(members.select(*columns, F.lit(False)))
     tiling = rows.groupBy("cell").agg(
         F.ceil(F.count_if(asks) / _TILE_QUERIES).alias("query_strips"),
         F.ceil(F.count_if(~asks) / _TILE_MEMBERS).alias("member_strips"),
     )
-    rows = rows.join(F.broadcast(tiling.where("query_strips > 0")), "cell")
+    rows = attach(rows, tiling.where("query_strips > 0 and member_strips > 0"), ["cell"])
     for strips, is_cut in (("query_strips", asks), ("member_strips", ~asks)):
         own, every = F.array(F.pmod(F.xxhash64("id"), F.col(strips))), F.sequence(F.lit(0), F.col(strips) - 1)
         rows = rows.withColumn(strips, F.explode(F.when(is_cut, own).otherwise(every)))
     return rows.groupBy("cell", "query_strips", "member_strips").applyInArrow(search, _HITS)
 
 
-def _search(points: DataFrame, size: int, count: int, recall: float, slack: float) -> DataFrame:
-    """Hits for the first ``copy`` of each direction, among which are ``count`` good ones besides itself."""
-    centres = _train_centres(points, size)
-    placed = _with_nearest_cells(points, centres, np.arange(len(centres)), 1).withColumn("cell", F.col("cells")[0])
-    members, found = materialize_with(placed.drop("cells"), cells=F.collect_set("cell"))
-    open_cells = np.array(sorted(found["cells"]), dtype=int)
-    # Every open cell has a member, so this many always hold enough neighbours.
-    probes = count + 1
-    if len(open_cells) > probes:
-        probes = max(probes, _cells_to_search(members, centres, count, recall, slack))
-    queries = materialize(_with_nearest_cells(points.where("copy = 1"), centres, open_cells, probes))
-    return _search_cells(queries.withColumn("cell", F.explode("cells")).drop("cells"), members, count + 1)
+def _fit_centres(sample: pa.Table) -> pa.Table:
+    """Spherical k-means on a sample of one cell. Each centre's ``id`` is the name of a new cell."""
+    (vectors,) = sample.sort_by("lot").combine_chunks().to_batches()
+    cell, used_codes = vectors["cell"][0].as_py(), np.unique(coordinates(vectors)[1])
+    points = to_dense(vectors, used_codes)
+    centres = points[:_BRANCHES].copy()
+    for _ in range(_ITERATIONS):
+        centres += ((points @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]) @ points
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    return pa.Table.from_pylist(
+        [
+            {"cell": cell, "id": f"{cell}/{number}", "codes": used_codes[centre > 0], "values": centre[centre > 0]}
+            for number, centre in enumerate(centres)
+        ]
+    )
+
+
+def _grow_tree(points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The points, each with its leaf ``cell``, and for every level the centres that have members below them."""
+    members, levels = points.withColumn("cell", F.lit("")), []
+    large = materialize(members.groupBy("cell").count().where(F.col("count") > _CELL_ROWS))
+    while not large.isEmpty():
+        crowded = materialize(attach(members, large, ["cell"]).withColumn("lot", F.xxhash64("direction", "cell")))
+        sample = crowded.where((F.pmod("lot", F.col("count")) < _SAMPLED_PER_CELL) & (F.col("copy") == 1))
+        schema = "cell string, id string, codes array<int>, values array<double>"
+        centres = materialize(sample.groupBy("cell").applyInArrow(_fit_centres, schema))
+        moves = materialize(_best_hits(_search_cells(crowded, centres, 1), 1).selectExpr("query as id", "neighbour"))
+        moved = members.join(moves, "id", "left")
+        members = materialize(moved.withColumn("cell", F.coalesce("neighbour", "cell")).drop("neighbour"))
+        levels.append(materialize(centres.join(moves.groupBy(F.col("neighbour").alias("id")).count(), "id")))
+        # A cell that k-means could not divide stays a leaf, and is searched in tiles.
+        divided = levels[-1].join(large.withColumnRenamed("count", "before"), "cell").where("count < before")
+        large = materialize(divided.where(F.col("count") > _CELL_ROWS).selectExpr("id as cell", "count"))
+    return members, levels
+
+
+def _search_tree(queries: DataFrame, members: DataFrame, levels: list[DataFrame], width: int, count: int) -> DataFrame:
+    """Each query's ``count`` best hits in the leaves that it reaches by keeping the ``width`` nearest cells."""
+    visits = queries.select("id", *_VECTOR, F.lit("").alias("cell"), F.lit(1.0).alias("similarity"))
+    for centres in levels:
+        in_leaves = attach(visits, centres.select("cell").distinct(), ["cell"], "left_anti")
+        choices = _search_cells(visits, centres, width).union(in_leaves.select("id", "cell", "similarity"))
+        nearest = _best_hits(choices, width).selectExpr("query as id", "neighbour as cell", "similarity")
+        visits = materialize(queries.select("id", *_VECTOR).join(nearest, "id"))
+    return _best_hits(_search_cells(visits, members, count), count)
+
+
+def _width_for(members: DataFrame, levels: list[DataFrame], count: int, recall: float, slack: float) -> int:
+    """Search a fixed few queries exhaustively, and widen the search until ``recall`` of their hits are that good."""
+    trials = materialize(members.where("copy = 1").orderBy("direction").limit(_TRIAL_QUERIES))
+    (asked,) = trials.toArrow().combine_chunks().to_batches()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+                yield from _closest_members(asked, batch.slice(start, _ROWS_PER_PRODUCT), count)
+
+    exact = _best_hits(members.mapInArrow(search, _HITS), count)
+    bars = materialize(exact.groupBy("query").agg((F.min("similarity") - slack - 1e-12).alias("bar")))
+    # Every cell has a member, so this many always hold enough neighbours. The first hit is the query itself.
+    width, is_good = count, (F.col("similarity") >= F.col("bar")).cast("int")
+    while True:
+        hits = _search_tree(trials, members, levels, width, count).where("rank > 1").join(bars, "query")
+        if hits.agg(F.avg(is_good)).first()[0] >= recall:
+            return width
+        width *= 2
 
 
 def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.98, slack: float = 0.01) -> DataFrame:
@@ -189,9 +168,11 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.98, sla
     points = materialize(_unit_vectors(vectors))
     # Vectors that point the same way are interchangeable: one asks for all of them, and a
     # handful can fill any list. So a huge group of equal vectors costs no more than a small one.
-    distinct, found = materialize_with(top_rows(points, ["direction"], ["id"], count + 1, "copy"), size=F.count("*"))
+    members, levels = _grow_tree(materialize(top_rows(points, ["direction"], ["id"], count + 1, "copy")))
+    width = _width_for(members, levels, count + 1, recall, slack) if levels else 1
+    queries = members.where("copy = 1").withColumn("id", F.col("direction"))
     best = (
-        _best_hits(_search(distinct, found["size"], count, recall, slack), count + 1)
+        _search_tree(queries, members, levels, width, count + 1)
         .groupBy(F.col("query").alias("direction"))
         .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
     )

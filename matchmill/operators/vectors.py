@@ -32,10 +32,13 @@ def coordinates(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return rows, codes.flatten().to_numpy(), vectors["values"].flatten().to_numpy()
 
 
-def to_dense(vectors: pa.RecordBatch, size: int) -> np.ndarray:
-    """A batch of vectors as the rows of a matrix. Codes beyond ``size`` wrap around and add up."""
+def to_dense(vectors: pa.RecordBatch, used_codes: np.ndarray) -> np.ndarray:
+    """A batch of vectors as the rows of a matrix with a column for each of the sorted ``used_codes``."""
     rows, codes, values = coordinates(vectors)
-    return np.bincount(rows * size + codes % size, values, len(vectors) * size).reshape(-1, size).astype(float)
+    used = np.isin(codes, used_codes)
+    matrix = np.zeros((len(vectors), len(used_codes)))
+    matrix[rows[used], np.searchsorted(used_codes, codes[used])] = values[used]
+    return matrix
 
 
 def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
@@ -49,7 +52,7 @@ def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            matrix = to_dense(batch, size)
+            matrix = to_dense(batch, np.arange(size))
             total += (matrix.T * batch["weight"].to_numpy()) @ matrix
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.flat[cells]})

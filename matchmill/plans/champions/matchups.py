@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,8 @@ from matchmill.plans.marts.groupings import duels
 from matchmill.plans.marts.matches import load_matches
 
 _LEADS = {"avg_gold_lead": "gold", "avg_cs_lead": "cs", "avg_kill_lead": "kills"}
-_MAX_NEWTON_STEPS = 200
-_SETTLED = 1e-11
+# The largest move of a log strength that counts as none, and how many steps may pass without coming closer to that.
+_SETTLED, _PATIENCE = 1e-10, 100
 
 
 def matchups(matches: DataFrame) -> DataFrame:
@@ -33,34 +35,59 @@ def matchups(matches: DataFrame) -> DataFrame:
     )
 
 
-def _log_strengths(wins: np.ndarray) -> np.ndarray:
-    """Maximise the likelihood of ``wins[a, b]`` wins of a over b with damped Newton steps."""
-    meetings, log_strength = wins + wins.T, np.zeros(len(wins))
-    for _ in range(_MAX_NEWTON_STEPS):
-        beats = 1 / (1 + np.exp(log_strength - log_strength[:, None]))
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, far enough for a Newton step."""
+    solution, residual, heading = np.zeros(len(target)), target, target / diagonal
+    at_first = left = residual @ heading
+    while left > 1e-12 * at_first:
+        image = multiply(heading)
+        length = left / (heading @ image)
+        solution, residual = solution + length * heading, residual - length * image
+        left, before = residual @ (residual / diagonal), left
+        heading = residual / diagonal + left / before * heading
+    return solution
+
+
+def _log_strengths(winners: np.ndarray, losers: np.ndarray, counts: np.ndarray, roster: int) -> np.ndarray:
+    """Maximise the likelihood of so many wins of each winner over its loser, with damped Newton steps.
+
+    Only the pairs that met take any memory. Raises ``ArithmeticError`` rather than return an unsettled fit.
+    """
+
+    def spread(values: np.ndarray, sign: int) -> np.ndarray:
+        return np.bincount(winners, values, roster) + sign * np.bincount(losers, values, roster)
+
+    def curvature(step: np.ndarray) -> np.ndarray:
+        return spread(coupling * (step[winners] - step[losers]), -1) + anchoring * step
+
+    log_strength, least_gradient, idle_steps = np.zeros(roster), np.inf, 0
+    while idle_steps < _PATIENCE:
+        upset = 1 / (1 + np.exp(log_strength[winners] - log_strength[losers]))
         beats_anchor = 1 / (1 + np.exp(-log_strength))
-        gradient = (wins * beats.T - wins.T * beats).sum(axis=1) + 1 - 2 * beats_anchor
-        coupling = meetings * beats * beats.T
-        curvature = np.diag(coupling.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)) - coupling
-        step = np.linalg.solve(curvature, gradient)
+        gradient = spread(counts * upset, -1) + 1 - 2 * beats_anchor
+        coupling, anchoring = counts * upset * (1 - upset), 2 * beats_anchor * (1 - beats_anchor)
+        diagonal = spread(coupling, 1) + anchoring
+        step = _solve(curvature, diagonal, gradient)
         log_strength += step / max(1.0, 2 * np.abs(step).max())
-        if np.abs(step).max() < _SETTLED:
-            break
-    return log_strength
+        # With billions of duels, rounding in the gradient's sums is all that is left before the steps get that small.
+        if np.abs(step).max() < _SETTLED or (np.abs(gradient) <= 1e-14 * diagonal).all():
+            return log_strength
+        idle_steps = 0 if np.abs(gradient).sum() < least_gradient else idle_steps + 1
+        least_gradient = min(least_gradient, np.abs(gradient).sum())
+    raise ArithmeticError("The champions' strengths don't converge.")
 
 
 def _fit_lane(results: pd.DataFrame) -> pd.DataFrame:
     """One lane's rows, from the ``count`` of duels for each ``winner`` and ``loser``."""
     codes, champions = pd.factorize(pd.concat([results["winner"], results["loser"]]), sort=True)
-    wins = np.zeros((len(champions), len(champions)), dtype="int64")
-    wins[tuple(codes.reshape(2, -1))] = results["count"]
+    (winners, losers), counts = codes.reshape(2, -1), results["count"].to_numpy()
     return pd.DataFrame(
         {
             "lane": results["lane"].iloc[0],
             "champion": champions,
-            "duels": (wins + wins.T).sum(axis=1),
-            "wins": wins.sum(axis=1),
-            "strength": np.exp(_log_strengths(wins)),
+            "duels": np.bincount(codes, np.tile(counts, 2)).astype("int64"),
+            "wins": np.bincount(winners, counts, len(champions)).astype("int64"),
+            "strength": np.exp(_log_strengths(winners, losers, counts, len(champions))),
         }
     )
 

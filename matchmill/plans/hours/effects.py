@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import per_minute, start_hour
-from matchmill.operators.checkpoints import materialize_with
-from matchmill.operators.joins import attach
-from matchmill.operators.vectors import encode, gram_matrix
+from matchmill.operators.checkpoints import materialize, materialize_with
+from matchmill.operators.joins import KeyJoin, attach
+from matchmill.operators.solvers import conjugate_gradients
+from matchmill.operators.vectors import MAX_MATRIX_SIZE, encode, gram_matrix
 from matchmill.plans.marts.groupings import is_short
 from matchmill.plans.marts.matches import load_matches
 
 _HOURS = 24
+_BYTES_PER_EFFECT = 32
 
 
 def _values() -> Column:
@@ -28,7 +30,7 @@ def _cell_vectors(coded: DataFrame) -> DataFrame:
 
 
 def _player_vectors(coded: DataFrame, ridge: float) -> DataFrame:
-    """One weighted vector per player, the sum of their cells. Their Gram matrix is what the player effects absorb."""
+    """One vector per player, the sum of their cells. Its negative weight takes away what their own effect absorbs."""
     return (
         coded.select("summoner_puuid", F.inline(F.arrays_zip("codes", _values())))
         .groupBy("summoner_puuid", F.col("codes").alias("code"))
@@ -38,19 +40,49 @@ def _player_vectors(coded: DataFrame, ridge: float) -> DataFrame:
             F.collect_list(F.struct("code", "value")).alias("vector"),
             F.sum(F.when(F.col("code") < _HOURS, F.col("value"))).alias("rows"),
         )
-        .select("vector.code", "vector.value", 1 / (F.col("rows") + ridge))
+        .select("vector.code", "vector.value", -1 / (F.col("rows") + ridge))
     )
 
 
+def _solve_directly(vectors: DataFrame, levels: int, ridge: float) -> np.ndarray:
+    """The hours' effects in one pass, for a system that is small enough to be collected."""
+    system = gram_matrix(vectors, levels + 1)
+    return np.linalg.solve(system[:levels, :levels] + ridge * np.eye(levels), system[:levels, levels])[:_HOURS]
+
+
+def _solve_iteratively(vectors: DataFrame, levels: int, ridge: float) -> np.ndarray:
+    """The same for any number of lanes. The system is never formed, only multiplied by."""
+    numbered = vectors.toDF("codes", "values", "weight").withColumn("vector", F.monotonically_increasing_id())
+    excess = F.element_at("values", F.array_position("codes", levels).cast("int")).alias("excess")
+    entries = (
+        materialize(numbered)
+        .select("vector", "weight", excess, F.arrays_zip("codes", "values").alias("entries"))
+        .select("vector", "weight", "excess", F.inline("entries").alias("code", "entry"))
+        .where(F.col("code") < levels)
+    )
+    join, weighted = KeyJoin(entries, ["code"], _BYTES_PER_EFFECT * levels), F.col("weight") * F.col("entry")
+
+    def multiply(effects: DataFrame) -> DataFrame:
+        along = F.sum(F.col("entry") * F.col("value")).over(Window.partitionBy("vector"))
+        penalties = effects.select("code", ridge * F.col("value"))
+        return join(entries, effects).select("code", (weighted * along).alias("value")).union(penalties)
+
+    equations = entries.groupBy("code").agg(
+        F.sum(weighted * F.col("excess")).alias("target"), (F.sum(weighted * F.col("entry")) + ridge).alias("diagonal")
+    )
+    solved = dict(conjugate_gradients(equations, multiply).where(F.col("code") < _HOURS).collect())
+    return np.array([solved.get(hour, 0.0) for hour in range(_HOURS)])
+
+
 def hour_effects(matches: DataFrame, ridge: float = 1.0) -> DataFrame:
     """Per hour: the mean of minions per minute, raw and adjusted by a ridge model with player, lane and hour effects.
 
     There is an effect for every player, but each has a closed form once the lane and hour
     effects are known. Substituting it leaves one equation per lane and hour, whose coefficients
-    are sums over players. So the solution is exact and needs no iteration over the data.
+    are sums over players. With the usual few lanes, these are solved without iterating over the data.
     """
     cells, overall = materialize_with(
-        matches.where(~is_short())
+        matches.where(~is_short() & F.col("game_start_time").isNotNull())
         .groupBy("summoner_puuid", "lane", start_hour())
         .agg(F.count("*").alias("rows"), F.sum(per_minute("cs")).alias("total")),
         rows=F.sum("rows"),
@@ -65,15 +97,15 @@ def hour_effects(matches: DataFrame, ridge: float = 1.0) -> DataFrame:
         (F.col("total") - mean * F.col("rows")).alias("excess"),
         F.array("game_start_hour", F.col("code") + _HOURS, F.lit(levels)).alias("codes"),
     )
-    plain = gram_matrix(_cell_vectors(coded), levels + 1)
-    system = plain - gram_matrix(_player_vectors(coded, ridge), levels + 1)
-    effects = np.linalg.solve(system[:levels, :levels] + ridge * np.eye(levels), system[:levels, levels])[:_HOURS]
-    adjusted = mean + effects - effects @ plain.diagonal()[:_HOURS] / (overall["rows"] or 1)
-    return cells.groupBy("game_start_hour").agg(
-        F.sum("rows").alias("player_rows"),
-        (F.sum("total") / F.sum("rows")).alias("raw_cs_min"),
-        F.lit(adjusted.tolist())[F.col("game_start_hour")].alias("adjusted_cs_min"),
+    solve = _solve_directly if levels < MAX_MATRIX_SIZE else _solve_iteratively
+    effects = solve(_cell_vectors(coded).union(_player_vectors(coded, ridge)), levels, ridge)
+    hours = materialize(
+        cells.groupBy("game_start_hour").agg(
+            F.sum("rows").alias("player_rows"), (F.sum("total") / F.sum("rows")).alias("raw_cs_min")
+        )
     )
+    mean_effect = sum(effects[hour] * rows for hour, rows, _ in hours.collect()) / (overall["rows"] or 1)
+    return hours.withColumn("adjusted_cs_min", F.lit((mean + effects - mean_effect).tolist())[F.col("game_start_hour")])
 
 
 def adjusted_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,70 +11,75 @@ from matchmill.functions.game import has_champion
 from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import attach
 from matchmill.operators.neighbours import nearest_neighbours
-from matchmill.operators.vectors import MAX_MATRIX_SIZE, encode, gram_matrix, to_dense
+from matchmill.operators.top import top_rows
+from matchmill.operators.vectors import encode
 from matchmill.plans.marts.matches import load_matches
 from matchmill.plans.models.features import TRAIN_BEFORE, started_before
 
+# A pick that every player has a trace of. It goes with every champion, the more so the more popular that is.
+_EVERYONE, _TRACE = -1, 1e-6
 
-def _pick_vectors(matches: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each player's ``picks``, a sorted array of (code, games); then the champions' codes and their number."""
+
+def _pick_vectors(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each player's ``picks``, a sorted array of (code, games); and the champions' codes."""
     played = matches.where(has_champion()).groupBy("summoner_puuid", "champion")
     counts = materialize(played.agg(F.count("*").alias("games")))
-    champions, roster = encode(counts, "champion")
+    champions, _ = encode(counts, "champion")
     picks = F.sort_array(F.collect_list(F.struct("code", "games"))).alias("picks")
-    return attach(counts, champions, ["champion"]).groupBy("summoner_puuid").agg(picks), champions, roster
+    return attach(counts, champions, ["champion"]).groupBy("summoner_puuid").agg(picks), champions
 
 
 def most_similar(matches: DataFrame, count: int = 5, min_games: int = 10) -> DataFrame:
     """For each regular player, the ``count`` others whose games per champion have the greatest cosine with theirs."""
-    players, _, _ = _pick_vectors(matches)
+    players, _ = _pick_vectors(matches)
     all_games = F.aggregate("picks.games", F.lit(0).cast("long"), lambda total, games: total + games)
     regulars = players.where(all_games >= min_games)
     vectors = regulars.selectExpr("summoner_puuid as id", "picks.code as codes", "picks.games as values")
     return nearest_neighbours(vectors, count).toDF("summoner_puuid", "neighbour_rank", "neighbour_puuid", "similarity")
 
 
-def _champion_affinities(gram: np.ndarray, shrinkage: float) -> np.ndarray:
-    """The ridge regression of each champion on all others, in closed form (Steck, 2019)."""
-    ridge = shrinkage * max(gram.diagonal().mean(), 1.0)
-    precision = np.linalg.inv(gram + ridge * np.eye(len(gram)))
-    return np.eye(len(gram)) - precision / precision.diagonal()
+def _affinities(tastes: DataFrame, damping: float) -> DataFrame:
+    """Each ``code`` with its ``affinities``: how much those who like it like each champion that any of them plays."""
+    weight = 1 / F.aggregate("tastes.liking", F.lit(0.0), lambda total, liking: total + liking * liking)
+    together = materialize(
+        tastes.select(weight.alias("weight"), "tastes")
+        .select("weight", "tastes", F.inline("tastes"))
+        .select("code", (F.col("weight") * F.col("liking")).alias("weight"), F.explode("tastes").alias("other"))
+        .groupBy("code", F.col("other.code").alias("suggested"))
+        .agg(F.sum(F.col("weight") * F.col("other.liking")).alias("both"))
+    )
+    popularity = together.where("code = suggested").select("code", "both")
+    pairs = attach(together, popularity.toDF("code", "own"), ["code"])
+    pairs = attach(pairs, popularity.toDF("suggested", "other"), ["suggested"]).where(F.col("suggested") != _EVERYONE)
+    affinity = F.col("both") / F.when(F.col("code") == _EVERYONE, F.col("own") / _TRACE).otherwise(F.col("own"))
+    damped = F.struct("suggested", (affinity / F.col("other") ** damping).alias("affinity"))
+    return pairs.groupBy("code").agg(F.collect_list(damped).alias("affinities"))
 
 
 def suggest_champions(
-    matches: DataFrame, train_before: datetime = TRAIN_BEFORE, count: int = 5, shrinkage: float = 3.0
+    matches: DataFrame, train_before: datetime = TRAIN_BEFORE, count: int = 5, damping: float = 0.25
 ) -> DataFrame:
     """For each player, ``count`` champions that they had not played by the cutoff, best first.
 
-    A linear model over the champions' co-occurrence, which takes a single pass to learn. Every
-    player weighs the same in it, however much they play. Should the roster outgrow the model,
-    its rarest champions follow the modelled ones in order of popularity.
+    A champion's score adds up its affinities with the player's picks. Those come from a sparse table of
+    co-occurrences over all champions, in which every player weighs the same however much they play.
+    ``damping`` is the power of its popularity by which a champion is held back.
     """
-    players, champions, roster = _pick_vectors(matches.where(started_before(train_before)))
-    modelled = max(1, min(roster, MAX_MATRIX_SIZE))
-    known = F.filter("picks", lambda pick: pick["code"] < modelled)
-    taste = known["code"].alias("codes"), F.transform(known["games"], F.log1p).alias("values")
-    tastes = materialize(players.select("summoner_puuid", F.col("picks.code").alias("played"), *taste))
-    weight = 1 / F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value)
-    gram = gram_matrix(tastes.where(F.size("codes") > 0).select("codes", "values", weight), modelled)
-    affinities = matches.sparkSession.sparkContext.broadcast(_champion_affinities(gram, shrinkage))
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            liking = to_dense(batch, modelled)
-            # Scores that differ only by floating-point error tie, and the more popular champion goes first.
-            scores = np.where(liking > 0, -np.inf, np.around(liking @ affinities.value, 10))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count].astype("int32")
-            yield batch.select(["summoner_puuid", "played"]).append_column("best", pa.array(list(best)))
-
-    unmodelled = F.sequence(F.lit(modelled), F.size("played") + modelled + count) if roster > modelled else F.array()
-    unplayed = F.slice(F.array_except(F.concat("best", unmodelled), "played"), 1, count)
-    suggestions = (
-        tastes.mapInArrow(rank, "summoner_puuid string, played array<int>, best array<int>")
-        .select("summoner_puuid", F.posexplode(unplayed).alias("index", "code"))
-        .withColumn("suggestion_rank", (F.col("index") + 1).cast("long"))
+    players, champions = _pick_vectors(matches.where(started_before(train_before)))
+    likings = F.transform("picks", lambda pick: F.struct(pick.code.alias("code"), F.log1p(pick.games).alias("liking")))
+    trace = F.struct(F.lit(_EVERYONE).alias("code"), F.lit(_TRACE).alias("liking"))
+    tastes = materialize(players.select("summoner_puuid", F.array_append(likings, trace).alias("tastes")))
+    scores = (
+        attach(tastes.select("summoner_puuid", F.inline("tastes")), _affinities(tastes, damping), ["code"])
+        .select("summoner_puuid", "code", "liking", F.inline("affinities"))
+        .groupBy("summoner_puuid", "suggested")
+        # In single precision, scores that differ only by the order of summation tie. The more popular then leads.
+        .agg(F.expr("float(sum(liking * affinity)) as score"), F.expr("any(code = suggested) as played"))
+        .where("not played")
+        .withColumnRenamed("suggested", "code")
     )
-    return attach(suggestions, champions, ["code"]).select("summoner_puuid", "suggestion_rank", "champion")
+    best = materialize(top_rows(scores, ["summoner_puuid"], [F.desc("score"), "code"], count, "suggestion_rank"))
+    return attach(best, champions, ["code"]).select("summoner_puuid", "suggestion_rank", "champion")
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,34 @@
-"""The chance of a win, from a player's figures after the game or from the picks before it.
-
-Both models are linear discriminants. On held-out games they do as well as logistic regression,
-and they are learned in one pass over the data instead of dozens.
-"""
+"""The chance of a win, from a player's figures after the game or from the picks before it."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import LANES
 from matchmill.functions.stats import probability
 from matchmill.operators.checkpoints import materialize
-from matchmill.operators.vectors import MAX_MATRIX_SIZE, gram_matrix
+from matchmill.operators.vectors import gram_matrix
 from matchmill.plans.marts.groupings import full_lobbies, is_short
 from matchmill.plans.marts.matches import load_matches
 from matchmill.plans.models.features import COUNTERS, TRAIN_BEFORE, log_rates, started_before
 from matchmill.sources.tables import PARTICIPANT_KEY
 
+_ANY_NUMBER = 2**31 - 1
+
 
 def _log_odds_weights(examples: DataFrame, features: int, ridge: float) -> list[float]:
     """What each feature adds to the log odds of a win, from sparse (``codes``, ``values``) vectors and their ``win``.
 
     The result, as 1 or -1, is regressed on the features. Twice the slopes, divided by the share
-    of the variance that they leave unexplained, are the discriminant's weights.
+    of the variance that they leave unexplained, are the weights of a linear discriminant. On held-out
+    games it does as well as logistic regression, and it takes one pass over the data instead of dozens.
     """
     result = F.when(F.col("win"), 1.0).otherwise(-1.0)
     with_result = examples.select(F.array_append("codes", features), F.array_append("values", result), F.lit(1.0))
@@ -59,27 +61,31 @@ def _drafts(matches: DataFrame) -> DataFrame:
     return full_lobbies(matches, "champion").select("match_id", "game_start_time", *sides)
 
 
-def _winners_lead(training: DataFrame, ridge: float) -> Column:
-    """Learn each champion's effect, and return a draft's log odds for its winners as an expression.
+def _from_both_sides(drafts: DataFrame) -> DataFrame:
+    """Each draft twice: as the ``picks`` of its winners against their rivals, with ``label`` 1, and the reverse."""
 
-    Should the roster outgrow the model, its rarest champions count like unseen ones: as having no effect.
-    """
-    picks = training.select(F.explode(F.concat("winners", "losers")).alias("champion")).groupBy("champion").count()
-    roster = [row.champion for row in picks.orderBy(F.desc("count"), "champion").take(MAX_MATRIX_SIZE - 1)]
-    if not roster:
-        return F.lit(0.0)
-    code = F.map_from_arrays(F.lit(roster), F.sequence(F.lit(0), F.lit(len(roster) - 1)))
-    winners, losers = (F.array_compact(F.transform(side, lambda pick: code[pick])) for side in ("winners", "losers"))
+    def view(own: str, rival: str, label: float) -> Column:
+        allied = F.transform(own, lambda champion: F.concat(F.lit("with "), champion))
+        opposed = F.transform(rival, lambda champion: F.concat(F.lit("against "), champion))
+        return F.struct(F.concat(allied, opposed).alias("picks"), F.lit(label).alias("label"))
 
-    # Every match is seen from its winners' side. Without a constant feature, that cannot be learned.
-    signs = F.concat(F.array_repeat(F.lit(1.0), F.size(winners)), F.array_repeat(F.lit(-1.0), F.size(losers)))
-    examples = training.select(F.concat(winners, losers), signs, F.lit(True)).toDF("codes", "values", "win")
-    effect = F.lit(_log_odds_weights(examples, len(roster), ridge))
+    return drafts.select("match_id", F.inline(F.array(view("winners", "losers", 1.0), view("losers", "winners", 0.0))))
 
-    def strength(team: Column) -> Column:
-        return F.aggregate(team, F.lit(0.0), lambda total, pick: total + effect[pick])
 
-    return strength(winners) - strength(losers)
+def _winners_lead(training: DataFrame, later: DataFrame, ridge: float) -> DataFrame:
+    """Each later ``match_id`` with its winners' log odds as ``lead``, by logistic regression on sparse vectors.
+
+    Every champion of the training matches has an effect, however many there are; unseen ones have none.
+    """
+    examples = _from_both_sides(training)
+    if examples.where(F.size("picks") > 0).isEmpty():
+        return later.select("match_id", F.lit(0.0).alias("lead"))
+    counter = CountVectorizer(inputCol="picks", outputCol="features", vocabSize=_ANY_NUMBER).fit(examples)
+    # An evenly split game has a variance of a quarter, and the learner's penalty is per example.
+    learner = LogisticRegression(regParam=ridge / 4 / examples.count(), fitIntercept=False, standardization=False)
+    scored = learner.fit(counter.transform(examples)).transform(counter.transform(_from_both_sides(later)))
+    for_the_winners = (2 * F.col("label") - 1) * vector_to_array(F.col("rawPrediction"))[1]
+    return scored.groupBy("match_id").agg(F.avg(for_the_winners).alias("lead"))
 
 
 def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridge: float = 80.0) -> DataFrame:
@@ -88,7 +94,7 @@ def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridg
     ``ridge`` acts like that many evenly split games of each champion, so it fades as real ones accumulate.
     """
     drafts, is_training = materialize(_drafts(matches)), started_before(train_before)
-    later = drafts.where(~is_training).withColumn("lead", _winners_lead(drafts.where(is_training), ridge))
+    later = _winners_lead(drafts.where(is_training), drafts.where(~is_training), ridge)
     both_teams = F.stack(F.lit(2), F.lit(True), probability(F.col("lead")), F.lit(False), probability(-F.col("lead")))
     return later.select("match_id", both_teams.alias("win", "win_probability"))
 

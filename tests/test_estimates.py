@@ -12,8 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmill.functions.clock import start_of_hour
+from matchmill.plans.champions import matchups
 from matchmill.plans.hours.audience import daily_sketches, hour_overlap, players_between
+from matchmill.plans.hours.effects import hour_effects
 from matchmill.reports import REPORTS
+from matchmill.sources.tables import RAW_MATCHES
+from tests.building import at, copy, frame
 from tests.comparing import assert_same_rows, query
 
 
@@ -91,24 +95,48 @@ def test_hourly_quantiles(spark, data_dir):
             assert (values < estimate).mean() <= level + 0.001 and (values <= estimate).mean() >= level - 0.001
 
 
-def test_hour_effects_solve_the_full_ridge_regression(spark, data_dir):
-    *factors, rates = zip(
-        *query(
-            data_dir,
-            """SELECT hour(game_start_time), lane, summoner_puuid, cs / duration_min
-            FROM {{matches_mart}} WHERE duration_min >= 5""",
-        )
-    )
+def _ridge_hour_effects(games: list[tuple]) -> list[tuple]:
+    """From each game's hour, lane, player and rate, by one dense regression."""
+    *factors, rates = zip(*games)
     in_hour, *others = (np.array(factor)[:, None] == np.unique(factor) for factor in factors)
     design, rates = np.hstack([in_hour, *others]).astype(float), np.array(rates)
     effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (rates - rates.mean()))
     own_effect = in_hour @ effects[: in_hour.shape[1]]
-    expected = [
+    return [
         (hour, int(rows.sum()), rates[rows].mean(), rates.mean() + own_effect[rows][0] - own_effect.mean())
         for hour, rows in zip(sorted(set(factors[0])), in_hour.T)
     ]
 
-    assert_same_rows(REPORTS["adjusted_hour_effects"](spark, data_dir), expected)
+
+def test_hour_effects_solve_the_full_ridge_regression(spark, data_dir):
+    games = """SELECT hour(game_start_time), lane, summoner_puuid, cs / duration_min
+        FROM {{matches_mart}} WHERE duration_min >= 5"""
+
+    assert_same_rows(REPORTS["adjusted_hour_effects"](spark, data_dir), _ridge_hour_effects(query(data_dir, games)))
+
+
+def test_each_of_3000_lanes_has_an_effect(spark):
+    games = [(n // 2_000, f"lane {n % 3_000}", f"p{n % 2}", n * n % 17 + n // 1_500) for n in range(6_000)]
+    rows = [
+        copy(player, f"M{n}", game_start_time=at(hour), lane=lane, cs=30 * rate)
+        for n, (hour, lane, player, rate) in enumerate(games)
+    ]
+
+    assert_same_rows(hour_effects(frame(spark, RAW_MATCHES, rows)), _ridge_hour_effects(games))
+
+
+def test_strengths_converge_along_a_pecking_order_of_3000_champions_or_fail_loudly(monkeypatch):
+    winners = np.arange(3_000)[np.arange(3_000) % 30 != 29]
+    losers, counts = winners + 1, np.full(len(winners), 10**9)
+
+    strength = np.exp(matchups._log_strengths(winners, losers, counts, 3_000))
+
+    upsets = counts * strength[losers] / (strength[winners] + strength[losers])
+    surplus = np.bincount(winners, upsets, 3_000) - np.bincount(losers, upsets, 3_000)
+    assert surplus + 1 == pytest.approx(2 * strength / (strength + 1), abs=1e-6) and strength.max() > np.exp(200)
+    monkeypatch.setattr(matchups, "_solve", lambda *_: np.full(3_000, 1e-3))
+    with pytest.raises(ArithmeticError):
+        matchups._log_strengths(winners, losers, counts, 3_000)
 
 
 def test_rank_stability_agrees_with_resampling_the_matches(spark, data_dir):

@@ -66,6 +66,18 @@ def test_draft_model_scores_both_teams_without_seeing_the_result(spark, awkward_
     assert_same_rows(swapped.withColumn("win", ~F.col("win")), rows)
 
 
+def test_the_rarest_of_3000_champions_counts_in_a_draft(spark):
+    common = [row for number in range(900) for row in two_teams(f"M{number}", "abcde", "fghij")]
+    common = [row | {"champion": f"c{number % 3_000}"} for number, row in enumerate(common)]
+    rare = two_teams("won", "abcde", "fghij") + two_teams("later", "abcde", "fghij", game_start_time=TRAIN_BEFORE)
+    rare = [row | {"champion": "rarest" if row["summoner_puuid"] == "a" else None} for row in rare]
+
+    chances = dict(score_drafts(frame(spark, RAW_MATCHES, common + rare), ridge=4.0).drop("match_id").collect())
+
+    # After one win its effect x solves x = 1 - logistic(x).
+    assert chances == pytest.approx({True: 0.599, False: 0.401}, abs=0.001)
+
+
 def test_models_without_any_training_games_fall_back_to_even_odds(spark):
     raw = frame(spark, RAW_MATCHES, two_teams("M", "abcde", "fghij", game_start_time=TRAIN_BEFORE))
 
@@ -172,9 +184,17 @@ def test_suggestions_beat_the_most_popular_champions(spark, large_sample_dir):
     assert hits(suggested) >= 1.3 * hits(baseline)
 
 
-@pytest.mark.parametrize("modelled_champions", [tastes.MAX_MATRIX_SIZE, 3])
-def test_suggestions_are_new_to_the_player_and_ignore_later_games(spark, awkward_dir, monkeypatch, modelled_champions):
-    monkeypatch.setattr(tastes, "MAX_MATRIX_SIZE", modelled_champions)
+def test_the_rarest_of_3000_champions_is_suggested_to_those_whom_it_suits(spark):
+    crowd = [copy(f"p{n // 3}", f"M{n}", champion=f"c{n % 3_000}") for n in range(9_000)]
+    fans = [copy(who, pick, champion=pick) for who, pick in [("fan", "rare"), ("fan", "rarest"), ("new", "rare")]]
+
+    suggested = _suggestions(tastes.suggest_champions(frame(spark, RAW_MATCHES, crowd + fans)).collect())
+
+    assert suggested["new"][0] == "rarest" and {len(champions) for champions in suggested.values()} == {5}
+
+
+@pytest.mark.usefixtures("at_any_scale")
+def test_suggestions_are_new_to_the_player_and_ignore_later_games(spark, awkward_dir):
     known, matches = _champions_by_player(awkward_dir, f"NOT {HELD_OUT}"), load_matches(spark, awkward_dir)
     roster = set().union(*known.values())
     rows = tastes.suggest_champions(matches).collect()

@@ -15,7 +15,7 @@ from matchmill.operators.checkpoints import collect_at_most, materialize_with
 from matchmill.operators.graphs import connected_components, pagerank
 from matchmill.operators.hot_keys import find_hot_keys
 from matchmill.operators.intervals import interval_join, with_latest_run
-from matchmill.operators.joins import attach, restrict
+from matchmill.operators.joins import WantedKeys, attach, restrict
 from matchmill.operators.ordered import OrderedGroups
 from matchmill.operators.ranks import medians, percent_ranks
 from matchmill.session import BROADCAST_BYTES, HOT_KEY_ROWS, scoped_setting
@@ -85,6 +85,16 @@ def test_restrict_keeps_each_wanted_row_once(spark):
     assert restrict(rows, wanted.limit(0), ["key"]).isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_keys_too_many_to_broadcast_still_screen_out_nearly_all_other_rows(spark):
+    keys = WantedKeys(spark.range(0, 100_000, 50), ["id"])
+
+    screened = keys.screen(spark.range(100_000).selectExpr("int(id) as id"))
+
+    assert 2_000 < screened.count() < 4_000
+    assert_same_rows(keys.confirm(screened), spark.range(0, 100_000, 50))
+
+
 @pytest.mark.usefixtures("at_any_scale")
 def test_ordered_groups_are_plain_windows(spark):
     rows, value = _skewed(spark, 900), F.col("value")
@@ -180,6 +190,27 @@ def test_neighbours_among_many_equal_vectors_and_in_tiled_cells(spark, monkeypat
     assert [row.similarity for row in in_order] == pytest.approx(best_five.ravel())
 
 
+def test_neighbours_through_several_levels_of_cells_over_3000_coordinates(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CELL_ROWS", 100)
+    monkeypatch.setattr(neighbours, "_BRANCHES", 8)
+    random, points = np.random.default_rng(0), np.zeros((1_500, 3_000))
+    for number, point in enumerate(points):
+        point[number % 50 * 60 + random.choice(60, 20, replace=False)] = random.integers(1, 9, 20)
+    vectors = spark.createDataFrame(
+        [(str(n), np.flatnonzero(point).tolist(), point[point > 0].tolist()) for n, point in enumerate(points)],
+        "id string, codes array<int>, values array<double>",
+    )
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    cosine = unit @ unit.T - 2 * np.eye(len(unit))
+    fifth_best = np.sort(cosine)[:, -5]
+
+    rows = neighbours.nearest_neighbours(vectors, 5).collect()
+
+    assert len({(row.id, row.neighbour) for row in rows}) == 5 * len(points)
+    assert [row.similarity for row in rows] == pytest.approx([cosine[int(row.id), int(row.neighbour)] for row in rows])
+    assert np.mean([row.similarity >= fifth_best[int(row.id)] - 0.01 for row in rows]) >= 0.96
+
+
 @pytest.mark.parametrize("size", [1, 4, 9])
 def test_neighbours_when_all_vectors_are_the_same(spark, size):
     vectors = spark.range(size).selectExpr("string(id) as id", "array(7) as codes", "array(10L) as values")
