@@ -14,6 +14,7 @@ from matchmill.plans.marts.groupings import lobbies
 _PAIR = ["player_a", "player_b"]
 _SEAT = ["summoner_puuid", "win", "player", "game_start_time"]
 _TEAM = ["match_id", "win"]
+_MOST_TEAMS_TO_PAIR = 64
 
 
 def _with_player(matches: DataFrame) -> DataFrame:
@@ -33,11 +34,12 @@ def _meeting(a: Column, b: Column) -> list[Column]:
     ]
 
 
-def _meetings_in_lobbies(regular: DataFrame) -> DataFrame:
-    """The meetings in matches of up to ten players: a fixed 45 per match at most."""
+def _meetings_in_lobbies(regular: DataFrame, together: bool) -> DataFrame:
+    """The meetings of teammates, or of opponents, in matches of up to ten players: a fixed 45 per match at most."""
     return (
         regular.select("seats", F.posexplode("seats").alias("index", "a"))
         .select("a", F.explode(F.slice("seats", F.col("index") + 2, MATCH_SIZE)).alias("b"))
+        .where((F.col("a.win") == F.col("b.win")) == together)
         .select(*_meeting(F.col("a"), F.col("b")))
     )
 
@@ -45,14 +47,29 @@ def _meetings_in_lobbies(regular: DataFrame) -> DataFrame:
 def _pairs_seen_only_in_crowds(crowd: DataFrame, min_games: int) -> DataFrame:
     """A superset of the pairs that share ``min_games`` crowded teams, by prefix filtering.
 
-    The smallest of the teams that such a pair shares is not among the ``min_games - 1`` largest
-    of either player. So these are left out, which in practice leaves nothing to be paired.
+    The two smallest teams that such a pair shares are not among the ``min_games - 2`` largest of either player.
+    So those are left out, and players are candidates only if they have two of their other teams in common.
+    Someone in too many teams to list them two by two is a candidate with all their teammates there instead.
     """
     members = attach(crowd.select("player", *_TEAM), crowd.groupBy(*_TEAM).count(), _TEAM)
-    largest = top_rows(members, ["player"], [F.desc("count"), *_TEAM], min_games - 1, "rank")
-    rest = materialize(crowd.join(largest, ["player", "match_id"], "left_anti").select(*_TEAM, F.struct(*_SEAT)))
-    pairs = attach(rest.toDF(*_TEAM, "a"), rest.toDF(*_TEAM, "b"), _TEAM).where("a.summoner_puuid < b.summoner_puuid")
-    return pairs.select("a.player", "b.player").toDF(*_PAIR)
+    largest = top_rows(members, ["player"], [F.desc("count"), *_TEAM], min_games - 2, "rank")
+    rest = crowd.join(largest, ["player", "match_id"], "left_anti")
+    rest = materialize(rest.select(F.struct("summoner_puuid", "player").alias("who"), F.xxhash64(*_TEAM).alias("team")))
+    rest = attach(rest, rest.groupBy("who").count().where(F.col("count") >= min(2, min_games)), ["who"])
+    in_many = (F.col("count") > _MOST_TEAMS_TO_PAIR) | F.lit(min_games < 2)
+
+    by_two_teams = materialize(
+        rest.where(~in_many)
+        .groupBy("who")
+        .agg(F.sort_array(F.collect_list("team")).alias("teams"))
+        .select("who", "teams", F.posexplode("teams").alias("index", "first"))
+        .select("who", "first", F.explode(F.slice("teams", F.col("index") + 2, _MOST_TEAMS_TO_PAIR)).alias("second"))
+        .select("who", F.xxhash64("first", "second"))
+    )
+    seats = rest.select("who", "team")
+    pairs = attach(by_two_teams.toDF("a", "key"), by_two_teams.toDF("b", "key"), ["key"]).where("a < b")
+    pairs = pairs.unionByName(attach(seats.toDF("a", "key"), seats.where(in_many).toDF("b", "key"), ["key"]))
+    return pairs.where("a != b").select(F.least("a", "b")["player"], F.greatest("a", "b")["player"]).toDF(*_PAIR)
 
 
 def _meetings_in_crowds(crowd: DataFrame, regular_meetings: DataFrame, min_games: int) -> DataFrame:
@@ -63,8 +80,7 @@ def _meetings_in_crowds(crowd: DataFrame, regular_meetings: DataFrame, min_games
     """
     activity = crowd.groupBy("player").count()
     candidates = (
-        regular_meetings.where("together")
-        .unionByName(_pairs_seen_only_in_crowds(crowd, min_games), allowMissingColumns=True)
+        regular_meetings.unionByName(_pairs_seen_only_in_crowds(crowd, min_games), allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(F.count_if("together").alias("regular_games"))
     )
@@ -89,26 +105,27 @@ def _two_sided_crowds(matches: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _with_records(pairs: DataFrame, games: DataFrame, min_games: int) -> DataFrame:
-    """Put each player's puuid, games and wins in place of their digest."""
+    """Add each player's puuid, games and wins."""
     records = games.groupBy("player", "summoner_puuid").agg(F.count("*").alias("games"), F.count_if("win"))
     records, measured = materialize_with(records.where(F.col("games") >= min_games), size=byte_size(records))
     described = pairs
     for side, player in zip("ab", _PAIR):
         record = records.toDF(player, f"puuid_{side}", f"games_{side}", f"wins_{side}")
         described = KeyJoin(pairs, [player], measured["size"])(described, record)
-    return described.drop(*_PAIR)
+    return described
 
 
-def regular_teammates(matches: DataFrame, min_games: int) -> DataFrame:
+def regular_teammates(matches: DataFrame, min_games: int, with_opposition: bool = True) -> DataFrame:
     """The pairs, ``puuid_a`` and ``puuid_b``, who were teammates at least ``min_games`` times in two-sided matches.
 
     Beside their meetings, a row has each player's games and wins in all such matches. A match
     with more than ten rows is damaged data and may be of any size, but it still counts in full.
+    Teammates are counted first, and ``games_against``, if wanted, only for the pairs that are left.
     """
     matches = _with_player(matches)
     seated, found = materialize_with(lobbies(matches, "player", "game_start_time"), crowded=F.count_if("crowded"))
     regular = seated.where(~F.col("crowded") & F.col("winners").between(1, F.size("seats") - 1))
-    games, meetings = regular.select(F.inline("seats")), _meetings_in_lobbies(regular)
+    games, meetings = regular.select(F.inline("seats")), _meetings_in_lobbies(regular, together=True)
     if found["crowded"]:
         crowd = _two_sided_crowds(matches, seated.where("crowded"))
         games = games.unionByName(crowd.drop("match_id"))
@@ -120,4 +137,10 @@ def regular_teammates(matches: DataFrame, min_games: int) -> DataFrame:
         F.count_if(~F.col("together")).alias("games_against"),
         F.max(F.when(F.col("together"), F.col("started"))).alias("last_together"),
     )
-    return _with_records(materialize(pairs.where(F.col("games_together") >= min_games)), games, min_games)
+    pairs = materialize(pairs.where(F.col("games_together") >= min_games))
+    if not with_opposition:
+        return _with_records(pairs, games, min_games).drop("games_against", *_PAIR)
+    opposed = restrict(_meetings_in_lobbies(regular, together=False), pairs, _PAIR).groupBy(*_PAIR).count()
+    against = F.col("games_against") + F.coalesce("count", F.lit(0))
+    pairs = _with_records(pairs, games, min_games).join(opposed, _PAIR, "left")
+    return pairs.withColumn("games_against", against).drop("count", *_PAIR)

@@ -33,7 +33,7 @@ def circles(matches: DataFrame, min_games: int = MIN_GAMES_TOGETHER, one_game_in
     chains of links to their end.
     """
     links = materialize(
-        regular_teammates(matches, min_games)
+        regular_teammates(matches, min_games, with_opposition=False)
         .where(F.col("games_together") * one_game_in >= F.greatest("games_a", "games_b"))
         .selectExpr("puuid_a as source", "puuid_b as target")
     )
