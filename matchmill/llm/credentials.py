@@ -33,6 +33,7 @@ class Detector:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 _UNQUOTED = r"""[^\s"'<>,;]"""
+_LOOKS_RANDOM = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*\d)(?!//)"
 
 DETECTORS = (
     Detector(
@@ -55,7 +56,7 @@ DETECTORS = (
         rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin|secret|token|key){_IS}(?!\[){_UNQUOTED}{{4,}}",
         weak=True,
     ),
-    Detector("opaque", SECRET, r"[A-Za-z0-9+/_-]{24,}={0,2}", demand=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*\d)(?!//)", weak=True),
+    Detector("opaque", SECRET, r"[A-Za-z0-9+/_-]{24,}={0,2}", demand=_LOOKS_RANDOM, weak=True),
     Detector("userinfo", SECRET, r"(?<=://)[^\s/:@]+:[^\s/@]+(?=@)", weak=True),
     Detector(
         "endpoint",

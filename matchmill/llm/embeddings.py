@@ -122,7 +122,7 @@ def _link_counts(points: DataFrame, components: DataFrame, search: GraphSearch,
 
     central = _dot(F.col("vector"), F.col("centre")) > math.sqrt((1 + search.threshold) / 2) + 1e-12
     members = members.join(centres, "group").withColumn("settled", F.coalesce(central, F.lit(False)))
-    members = store(members.select("group", "node", "vector", "copies", "component_id", "settled", F.lit(1).alias("size")))
+    members = store(members.selectExpr("group", "node", "vector", "copies", "component_id", "settled", "1 as size"))
     cores = store(members.where("settled").groupBy("group").agg(F.sum("copies").alias("core")))
     by_tile = tiles(members, search.shard_rows, store).groupBy(*TILE)
     counts = by_tile.applyInArrow(lambda tile: _count_in_tile(tile, search.threshold), "node long, counted long")
@@ -189,7 +189,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
         nodes = store(nodes)
         counts, recall = _audited_counts(nodes.drop("label", "embedding"), search, store)
         linked = nodes.join(counts, "node", "left").selectExpr(
-            "label", "embedding", "coalesce(linked, 0) + copies - 1 as n_links", "coalesce(component_id, first_id) as lead"
+            "label",
+            "embedding",
+            "coalesce(linked, 0) + copies - 1 as n_links",
+            "coalesce(component_id, first_id) as lead",
         )
         linked = materialize(linked.where("n_links > 0"))
     component_id = F.coalesce("lead", "vec_id").cast("long")

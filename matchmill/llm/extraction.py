@@ -70,9 +70,9 @@ class _Regions:
 
         candidates = [block for block in page.blocks if block.element not in self.surrounding]
         prose = self._prose_below(candidates)
-        with_prose = [element for element in page.elements if prose[element]]
+        with_prose, total = [element for element in page.elements if prose[element]], prose[page.elements[0]]
         self.article = self._below(
-            {element for element in with_prose if element.tag == "article" and 5 * prose[element] > prose[with_prose[0]]}
+            {element for element in with_prose if element.tag == "article" and 5 * prose[element] > total}
             or {element for element in with_prose if element.tag in _ARTICLE_TAGS}
             or {element for element in with_prose if element.names & _ARTICLE_NAMES}
         )
@@ -80,7 +80,7 @@ class _Regions:
 
         # An article's own header is no part of it, except for the headline.
         banned = self._below({mark for mark in marks if mark not in self.article or not self._is_header(mark)})
-        headlines = [block.element for block in page.blocks if block.element.tag == "h1" and block.element not in banned]
+        headlines = [element for element in anchors if element.tag == "h1" and element not in banned]
         inside = [headline for headline in headlines if headline in self.article or headline in self.body]
         self.title = next(iter(inside + headlines), None)
 
@@ -122,10 +122,11 @@ class _Regions:
         prose = Counter()
         for block in blocks:
             prose[block.element.parent or block.element] += len(block.text) * (1 - block.link_share)
-        best = max(prose, key=prose.get, default=None)
-        return {e for e in prose if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names) and e.names} | (
-            {best} if best else set()
-        )
+        if not prose:
+            return set()
+        best = max(prose, key=prose.get)
+        beside = (other for other in prose if other.parent is best.parent and other.tag == best.tag)
+        return {best, *(other for other in beside if other.names and other.names == best.names)}
 
 
 def _log_odds(block: Block, regions: _Regions, weights: Weights) -> float:

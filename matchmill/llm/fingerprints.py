@@ -61,7 +61,7 @@ def _table(entries: Column) -> Column:
         )
         return let(
             stops,
-            lambda known: F.transform(known, lambda stop, nth: total(F.coalesce(F.get(known, nth - 1), F.lit(0)), stop)),
+            lambda ends: F.transform(ends, lambda end, nth: total(F.coalesce(F.get(ends, nth - 1), F.lit(0)), end)),
         )
 
     cells = let(F.sort_array(entries), add_runs)
@@ -94,7 +94,7 @@ def _peel(difference: Column, width: Column) -> Column:
         state(difference, F.expr(_NO_DIGESTS), F.expr(_NO_DIGESTS), F.lit(False)),
         one_pass,
         lambda last: F.struct(
-            (F.size(last["cells"]) == 0).alias("decoded"), last["removed"].alias("removed"), last["added"].alias("added")
+            (F.size(last["cells"]) == 0).alias("decoded"), *(last[side].alias(side) for side in ("removed", "added"))
         ),
     )
 

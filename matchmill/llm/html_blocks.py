@@ -70,7 +70,7 @@ class Page:
         self._linked, self._in_link, self._after_break = 0, False, False
 
         pieces = _MARKUP.split(source)
-        self._add_text(pieces[0].lstrip("﻿"))
+        self._add_text(pieces[0].lstrip("\N{BYTE ORDER MARK}"))
         for closing, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
             if closing:
                 self._end(tag.lower())

@@ -121,12 +121,13 @@ def _links_to_leaders(memberships: DataFrame, vectors: DataFrame, threshold: flo
                 similar.append(common >= threshold * (own_weights.sum() + other_weights.sum() - common))
             yield batch.select(["source", "target"]).filter(np.array(similar, bool))
 
+    leaders = vectors.selectExpr("node as target", "shingles as leader_shingles", "weights as leader_weights")
     return (
         memberships.groupBy(F.col("node").alias("source"))
         .agg(F.min("leader")["node"].alias("target"))
         .where("source != target")
         .join(vectors.selectExpr("node as source", "shingles", "weights"), "source")
-        .join(vectors.selectExpr("node as target", "shingles as leader_shingles", "weights as leader_weights"), "target")
+        .join(leaders, "target")
         .mapInArrow(verify, "source binary, target binary")
     )
 
@@ -175,7 +176,8 @@ def _links(documents: DataFrame, settings: MinHash, store: Store) -> DataFrame:
     members = store(members.join(store(majorities), "group").withColumn("settled", F.expr("label = majority")))
     tiled = tiles(members, settings.tile_shingles, store).join(vectors, "node").join(signed["node", "bands"], "node")
     by_tile = dealt(tiled, *TILE).groupBy(*TILE)
-    return to_leaders.union(store(by_tile.applyInArrow(lambda tile: _links_in_tile(tile, threshold), to_leaders.schema)))
+    in_tiles = by_tile.applyInArrow(lambda tile: _links_in_tile(tile, threshold), to_leaders.schema)
+    return to_leaders.union(store(in_tiles))
 
 
 def _classified(documents: DataFrame, settings: MinHash) -> DataFrame:
@@ -208,4 +210,5 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The ``kept`` document of every class, with all its columns; once, even if its row is repeated."""
     kept = _classified(documents, settings).where("kept")
-    return enclosed(documents, key=document_key()).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    rows = enclosed(documents, key=document_key()).dropDuplicates(["key"])
+    return rows.join(kept, "key", "left_semi").select("row.*")

@@ -107,7 +107,8 @@ def train_quality_model(
         for batch in slices(batches, SLICE_BYTES):
             yield batch.append_column("target", nest_rows(label_model.posterior(votes_on(batch))))
 
-    drawn = texts.select(lot("doc_id", "text").alias("lot"), "text").where(F.col("lot") * int(counts.sum()) < training_rows)
+    lots = texts.select(lot("doc_id", "text").alias("lot"), "text")
+    drawn = lots.where(F.col("lot") * int(counts.sum()) < training_rows)
     with scratch_tables(documents.sparkSession) as store:
         examples = store(drawn.distinct().mapInArrow(label, "lot double, text string, target array<double>"))
         return QualityModel(label_model, classes, ftrl.fit(examples, 2, partial(WordFeatures, classes)))

@@ -50,7 +50,8 @@ def _assign(part: pa.Table, models: pa.Table, overlap: int) -> pa.Table:
     model = matrix(models["model"]).reshape(-1, points.shape[1])
     mean, centres = model[0], model[1:]
     # Points that no centre tells apart are spread by lot.
-    lots = scramble(scramble(numbers(part["node"]))[:, None] + scramble(np.arange(len(centres)) + zlib.crc32(shard.encode())))
+    salts = scramble(np.arange(len(centres)) + zlib.crc32(shard.encode()))
+    lots = scramble(scramble(numbers(part["node"]))[:, None] + salts)
     nearest = np.argsort((mean - points) @ centres.T + lots / 2.0**94, axis=1)[:, :overlap]
     children = pa.array([f"{shard}/{centre}" for centre in range(len(centres))]).take(nearest.ravel())
     copies = part.select(["node", "vector"]).take(np.repeat(np.arange(len(part)), nearest.shape[1]))

@@ -202,7 +202,8 @@ def remove_repeated_passages(
     texts = documents.select(F.col("doc_id").cast("long"), variant.alias("variant"), "text")
     growth = 1 + 2 * (window - 1) / (window - gram + 2)
     buckets = group_count(texts, growth * corpus_size(texts)[1], bucket_bytes)
-    plan = _Partitioning(window, gram, buckets, spark.sparkContext.broadcast(_frequent_grams(texts, gram, frequent_from)))
+    frequent = spark.sparkContext.broadcast(_frequent_grams(texts, gram, frequent_from))
+    plan = _Partitioning(window, gram, buckets, frequent)
 
     parcels = texts.where(F.col("doc_id").isNotNull()).mapInArrow(plan.send, from_arrow_schema(_PARCEL))
     by_bucket = dealt(parcels, "bucket").groupBy("bucket")

@@ -19,7 +19,7 @@ _SLICE_BYTES = 4 * 1024**2
 _CALL_BYTES = 256 * 1024
 _REMEMBERED_BYTES = 40 * 1024**2
 # Has every kind of ASCII white space, next to letters, digits, marks and apostrophes.
-_PROBE = " It's  a\ttest ,\n\nof 12 3\r\n's é ́x\vy\f!? ! "
+_PROBE = " It's  a\ttest ,\n\nof 12 3\r\n's é \N{COMBINING ACUTE ACCENT}x\vy\f!? ! "
 
 
 class Encoder:

@@ -71,7 +71,9 @@ def greedy_search(
     return beam, distances
 
 
-def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Keep each owner's nearest candidate, drop those that it is ``alpha`` times closer to, and repeat."""
     rows, vectors = np.arange(len(owners)), points[candidates]
     away = np.maximum(1 - np.einsum("ijk,ik->ij", vectors, points[owners]), 0)
