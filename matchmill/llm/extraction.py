@@ -9,7 +9,6 @@ least total cost: a one-word paragraph stays with the article around it, and a w
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,19 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.llm.html_blocks import HEADINGS, Block, Element, Page
+from matchmill.llm.html_regions import Regions
 from matchmill.llm.mincut import source_side
 
-# Tags, and words in classes, ids and roles, that mark what surrounds an article, and the article itself.
-_SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_SURROUNDING_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disclaimer foot footer gdpr "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe tags toolbar topbar widget".split()
-)
-_ARTICLE_TAGS = frozenset({"article", "main"})
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 _SENTENCE_ENDS = tuple(".!?:\"”»。！？")
 
@@ -51,98 +40,25 @@ class Weights(NamedTuple):
     in_article: float = 2.0
     in_body: float = 3.0
     elsewhere: float = -2.0
-    title: float = 3.5
+    headline: float = 3.5
     adjacent: float = 1.5
     sibling: float = 0.75
 
 
-class _Regions:
-    """Where on a page its article lies, judging by markup and by where the prose is."""
-
-    def __init__(self, page: Page):
-        self._page = page
-        prose = self._prose_below(page.blocks)
-        # An element around the headline or main part and most of the text is a wrapper, whatever it is called.
-        anchors = [element for element in page.elements if element.tag in ("h1", "main")]
-        wrappers = {element for element in self._above(anchors) if 2 * prose[element] > prose[page.elements[0]]}
-        marks = {element for element in page.elements if self._is_marked(element) and element not in wrappers}
-        self.surrounding = self._below(marks)
-
-        candidates = [block for block in page.blocks if block.element not in self.surrounding]
-        prose = self._prose_below(candidates)
-        with_prose, total = [element for element in page.elements if prose[element]], prose[page.elements[0]]
-        self.article = self._below(
-            {element for element in with_prose if element.tag == "article" and 5 * prose[element] > total}
-            or {element for element in with_prose if element.tag in _ARTICLE_TAGS}
-            or {element for element in with_prose if element.names & _ARTICLE_NAMES}
-        )
-        self.body = self._below(self._bodies([b for b in candidates if b.element in self.article] or candidates))
-
-        # An article's own header is no part of it, except for the headline.
-        banned = self._below({mark for mark in marks if mark not in self.article or not self._is_header(mark)})
-        headlines = [element for element in anchors if element.tag == "h1" and element not in banned]
-        inside = [headline for headline in headlines if headline in self.article or headline in self.body]
-        self.title = next(iter(inside + headlines), None)
-
-    @staticmethod
-    def _is_marked(element: Element) -> bool:
-        return element.tag in _SURROUNDING_TAGS or (element.tag != "body" and bool(element.names & _SURROUNDING_NAMES))
-
-    @staticmethod
-    def _is_header(element: Element) -> bool:
-        return element.tag == "header" or "header" in element.names
-
-    @staticmethod
-    def _above(elements: list[Element]) -> set[Element]:
-        found: set[Element] = set()
-        for element in elements:
-            while element and element not in found:
-                found.add(element)
-                element = element.parent
-        return found
-
-    def _below(self, roots: set[Element]) -> set[Element]:
-        found = set(roots)
-        for element in self._page.elements:
-            if element.parent in found:
-                found.add(element)
-        return found
-
-    def _prose_below(self, blocks: list[Block]) -> Counter:
-        prose = Counter()
-        for block in blocks:
-            prose[block.element] += len(block.text) * (1 - block.link_share)
-        for element in reversed(self._page.elements[1:]):
-            prose[element.parent] += prose[element]
-        return prose
-
-    @staticmethod
-    def _bodies(blocks: list[Block]) -> set[Element]:
-        """The element whose own paragraphs hold the most prose, and any others of the same tag and names beside it."""
-        prose = Counter()
-        for block in blocks:
-            prose[block.element.parent or block.element] += len(block.text) * (1 - block.link_share)
-        if not prose:
-            return set()
-        best = max(prose, key=prose.get)
-        beside = (other for other in prose if other.parent is best.parent and other.tag == best.tag)
-        return {best, *(other for other in beside if other.names and other.names == best.names)}
-
-
-def _log_odds(block: Block, regions: _Regions, weights: Weights) -> float:
-    element = block.element
-    in_article, in_body, is_title = element in regions.article, element in regions.body, element is regions.title
+def _log_odds(block: Block, regions: Regions, weights: Weights) -> float:
+    element, is_headline = block.element, block.element is regions.headline
+    in_article, in_body = element in regions.article, element in regions.body
     return (
         weights.bias
         + weights.log_length * max(-1.5, min(math.log(len(block.text) / 50), 3.0))
         + weights.sentence * block.text.endswith(_SENTENCE_ENDS)
         + weights.prose_tag * (element.tag in _PROSE_TAGS)
         + weights.link_share * block.link_share**2
-        + weights.surrounding * (element in regions.surrounding and not is_title)
+        + weights.surrounding * (element in regions.surrounding and not is_headline)
         + weights.in_article * in_article
         + weights.in_body * in_body
-        + weights.elsewhere * (not (in_article or in_body or is_title))
-        + weights.title * is_title
+        + weights.elsewhere * (not (in_article or in_body or is_headline))
+        + weights.headline * is_headline
     )
 
 
@@ -168,7 +84,7 @@ def _smoothness(blocks: list[Block], weights: Weights) -> Iterator[tuple[int, in
 def main_text(source: str, weights: Weights = Weights()) -> str:
     """One page's content blocks in page order, with a blank line between them."""
     page = Page(source)
-    regions = _Regions(page)
+    regions = Regions(page)
     terminals = [round(_UNITS_PER_NAT * _log_odds(block, regions, weights)) for block in page.blocks]
     edges = ((one, other, round(_UNITS_PER_NAT * cost)) for one, other, cost in _smoothness(page.blocks, weights))
     return "\n\n".join(block.text for block, content in zip(page.blocks, source_side(terminals, edges)) if content)

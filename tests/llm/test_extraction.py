@@ -26,6 +26,14 @@ LAYOUTS = {
         <div class="post-content">{ARTICLE}</div><div class="comment"><p>{CHATTER}</p></div>""",
     "no hints": f"""<div><div>{LINKS}</div><div><p>{NOTICE}</p></div></div><div class="a">{ARTICLE}</div>
         <div><div>{LINKS}</div><div>{NOTICE}</div></div>""",
+    "unmarked long comments": f"<div>{LINKS}</div><div>{ARTICLE}</div><div><p>{CHATTER}</p><p>{CHATTER}</p></div>",
+    "a wrapper around each paragraph": f"""<div>{LINKS}</div>
+        <div>{ARTICLE.replace("<p>", "<div><p>").replace("</p>", "</p></div>")}</div><div><p>{NOTICE}</p></div>""",
+    "unmarked sections": f"""<div>{LINKS}</div>
+        <div>{ARTICLE.replace("</h1>", '</h1><div class="x">').replace("<h2>", '</div><div class="y"><h2>')}</div></div>
+        <div><p>{NOTICE}</p></div>""",
+    "headline apart": f"""<div>{LINKS}</div><div>{ARTICLE.replace("</h1>", "</h1></div><div>")}</div>
+        <div><h3>Responses</h3><div><a href="/u">Ann</a><p>{CHATTER}</p></div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>{NOTICE}</table>",
     "misleading wrappers": f'<form><div class="with-sidebar"><article>{ARTICLE}</article>{LINKS}</div></form>',
     "clutter inside": "<article>{}</article>".format(
