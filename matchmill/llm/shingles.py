@@ -30,16 +30,12 @@ def text_node() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
 
 
-def _first_of_each_text(rows: pa.RecordBatch | pa.Table, seen: set[bytes]) -> pa.RecordBatch | pa.Table:
-    positions = {node: position for position, node in enumerate(rows["node"].to_pylist()) if node not in seen}
-    seen.update(positions)
-    return rows.take(pa.array(positions.values(), pa.int64()))
-
-
 def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[bytes] = set()
     for batch in batches:
-        yield _first_of_each_text(batch, seen)
+        positions = {node: position for position, node in enumerate(batch["node"].to_pylist()) if node not in seen}
+        seen.update(positions)
+        yield batch.take(pa.array(positions.values(), pa.int64()))
 
 
 def term_frequencies(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,7 +65,7 @@ class _Weighing:
     least_shared: float
 
     def count(self, block: pa.Table) -> pa.Table:
-        held = term_frequencies(_first_of_each_text(block, set())["text"], self.size)[0]
+        held = term_frequencies(block["text"], self.size)[0]
         shingles, texts = np.unique(held, return_counts=True)
         buckets = ((shingles.view(np.uint64) >> 32) * self.buckets >> 32).view(np.int64)
         bounds = run_bounds(buckets)
@@ -93,7 +89,6 @@ class _Weighing:
         return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], **answers}).filter(np.diff(bounds) > 0)
 
     def weigh(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _first_of_each_text(block, set())
         shingles, occurrences, bounds = term_frequencies(block["text"], self.size)
         # A shingle without an answer gets position -1, where the 1 is.
         texts = np.append(unnest(answers["texts"])[0], 1)[positions_in(unnest(answers["shingles"])[0], shingles)]
@@ -121,7 +116,9 @@ def tfidf_vectors(
     plan = _Weighing(size, groups, max(rows, 2), least_shared)
     texts = documents.select(text_node().alias("node"), F.lower("text").alias("text"))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(groups)))
-    blocks = dealt(texts.mapInArrow(_without_local_copies, texts.schema), "block").groupBy("block")
+    # A task sends each text once, and the copies from different tasks go before a block is held in memory.
+    texts = dealt(texts.mapInArrow(_without_local_copies, texts.schema), "block")
+    blocks = texts.dropDuplicates(["block", "node"]).groupBy("block")
     counts = blocks.applyInArrow(lambda block: plan.count(block), _COUNTS)
     answers = dealt(counts, "bucket").groupBy("bucket").applyInArrow(plan.add_up, _COUNTS)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(lambda block, got: plan.weigh(block, got), _VECTORS)
