@@ -28,6 +28,8 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 # Bounds the table of sources, the only thing that the driver sees and broadcasts. More raise an error.
 _MOST_SOURCES = 250_000
 _LEAST_BLOCKS = 256
+# One task apportions a source's shards. Beyond this many they grow instead, and spill if they must.
+_MOST_SHARDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def _source_quotas(sized: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
         "source_size": sizes,
         "target": targets,
         "blocks": sainte_lague(targets, round(targets.sum() / block)),
-        "shards": sizes // mix.shard_words + 1,
+        "shards": np.minimum(sizes // mix.shard_words + 1, _MOST_SHARDS),
     }
     return sized.sparkSession.createDataFrame(pa.table(sources)), block
 
