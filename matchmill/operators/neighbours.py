@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmill.operators.checkpoints import materialize
+from matchmill.operators.checkpoints import Store, materialize, scratch_tables
 from matchmill.operators.joins import attach
 from matchmill.operators.top import top_rows
 from matchmill.operators.vectors import coordinates, to_dense
@@ -25,7 +25,7 @@ from matchmill.operators.vectors import coordinates, to_dense
 _CELL_ROWS, _BRANCHES = 2_048, 32
 # Samples only place the centres and choose how widely to search. Every vector is indexed and asked for.
 _SAMPLED_PER_CELL, _TRIAL_QUERIES = 1_024, 400
-_ITERATIONS = 4
+_PASSES = 2
 # No task compares more than this many queries with this many members; larger cells are tiled.
 _TILE_QUERIES, _TILE_MEMBERS = 16_384, 4_096
 _ROWS_PER_PRODUCT = 1_024
@@ -92,14 +92,21 @@ def _search_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFra
 
 
 def _fit_centres(sample: pa.Table) -> pa.Table:
-    """Spherical k-means on a sample of one cell. Each centre's ``id`` is the name of a new cell."""
+    """Online spherical k-means on a sample of one cell. Each centre's ``id`` is the name of a new cell.
+
+    No centre takes more than twice its share and ties go to the least used, which keeps the tree shallow.
+    """
     (vectors,) = sample.sort_by("lot").combine_chunks().to_batches()
     cell, used_codes = vectors["cell"][0].as_py(), np.unique(coordinates(vectors)[1])
     points = to_dense(vectors, used_codes)
-    centres = points[:_BRANCHES].copy()
-    for _ in range(_ITERATIONS):
-        centres += ((points @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]) @ points
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    sums, centres = points[:_BRANCHES].copy(), points[:_BRANCHES].copy()
+    for _ in range(_PASSES):
+        load = np.zeros(len(centres))
+        for point in points:
+            nearest = np.argmax(np.where(load < 2, centres @ point - 1e-9 * load, -1))
+            load[nearest] += len(centres) / len(points)
+            sums[nearest] += point
+            centres[nearest] = sums[nearest] / np.linalg.norm(sums[nearest])
     return pa.Table.from_pylist(
         [
             {"cell": cell, "id": f"{cell}/{number}", "codes": used_codes[centre > 0], "values": centre[centre > 0]}
@@ -108,39 +115,43 @@ def _fit_centres(sample: pa.Table) -> pa.Table:
     )
 
 
-def _grow_tree(points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _grow_tree(points: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
     """The points, each with its leaf ``cell``, and for every level the centres that have members below them."""
     members, levels = points.withColumn("cell", F.lit("")), []
-    large = materialize(members.groupBy("cell").count().where(F.col("count") > _CELL_ROWS))
+    large = store(members.groupBy("cell").count().where(F.col("count") > _CELL_ROWS))
     while not large.isEmpty():
-        crowded = materialize(attach(members, large, ["cell"]).withColumn("lot", F.xxhash64("direction", "cell")))
+        crowded = store(attach(members, large, ["cell"]).withColumn("lot", F.xxhash64("direction", "cell")))
         sample = crowded.where((F.pmod("lot", F.col("count")) < _SAMPLED_PER_CELL) & (F.col("copy") == 1))
         schema = "cell string, id string, codes array<int>, values array<double>"
-        centres = materialize(sample.groupBy("cell").applyInArrow(_fit_centres, schema))
-        moves = materialize(_best_hits(_search_cells(crowded, centres, 1), 1).selectExpr("query as id", "neighbour"))
+        centres = store(sample.groupBy("cell").applyInArrow(_fit_centres, schema))
+        moves = store(_best_hits(_search_cells(crowded, centres, 1), 1).selectExpr("query as id", "neighbour"))
         moved = members.join(moves, "id", "left")
-        members = materialize(moved.withColumn("cell", F.coalesce("neighbour", "cell")).drop("neighbour"))
-        levels.append(materialize(centres.join(moves.groupBy(F.col("neighbour").alias("id")).count(), "id")))
+        members = store(moved.withColumn("cell", F.coalesce("neighbour", "cell")).drop("neighbour"))
+        levels.append(store(centres.join(moves.groupBy(F.col("neighbour").alias("id")).count(), "id")))
         # A cell that k-means could not divide stays a leaf, and is searched in tiles.
         divided = levels[-1].join(large.withColumnRenamed("count", "before"), "cell").where("count < before")
-        large = materialize(divided.where(F.col("count") > _CELL_ROWS).selectExpr("id as cell", "count"))
+        large = store(divided.where(F.col("count") > _CELL_ROWS).selectExpr("id as cell", "count"))
     return members, levels
 
 
-def _search_tree(queries: DataFrame, members: DataFrame, levels: list[DataFrame], width: int, count: int) -> DataFrame:
+def _search_tree(
+    queries: DataFrame, members: DataFrame, levels: list[DataFrame], width: int, count: int, store: Store
+) -> DataFrame:
     """Each query's ``count`` best hits in the leaves that it reaches by keeping the ``width`` nearest cells."""
     visits = queries.select("id", *_VECTOR, F.lit("").alias("cell"), F.lit(1.0).alias("similarity"))
     for centres in levels:
         in_leaves = attach(visits, centres.select("cell").distinct(), ["cell"], "left_anti")
         choices = _search_cells(visits, centres, width).union(in_leaves.select("id", "cell", "similarity"))
         nearest = _best_hits(choices, width).selectExpr("query as id", "neighbour as cell", "similarity")
-        visits = materialize(queries.select("id", *_VECTOR).join(nearest, "id"))
+        visits = store(queries.select("id", *_VECTOR).join(nearest, "id"))
     return _best_hits(_search_cells(visits, members, count), count)
 
 
-def _width_for(members: DataFrame, levels: list[DataFrame], count: int, recall: float, slack: float) -> int:
+def _width_for(
+    members: DataFrame, levels: list[DataFrame], count: int, recall: float, slack: float, store: Store
+) -> int:
     """Search a fixed few queries exhaustively, and widen the search until ``recall`` of their hits are that good."""
-    trials = materialize(members.where("copy = 1").orderBy("direction").limit(_TRIAL_QUERIES))
+    trials = store(members.where("copy = 1").orderBy("direction").limit(_TRIAL_QUERIES))
     (asked,) = trials.toArrow().combine_chunks().to_batches()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,11 +160,11 @@ def _width_for(members: DataFrame, levels: list[DataFrame], count: int, recall:
                 yield from _closest_members(asked, batch.slice(start, _ROWS_PER_PRODUCT), count)
 
     exact = _best_hits(members.mapInArrow(search, _HITS), count)
-    bars = materialize(exact.groupBy("query").agg((F.min("similarity") - slack - 1e-12).alias("bar")))
+    bars = store(exact.groupBy("query").agg((F.min("similarity") - slack - 1e-12).alias("bar")))
     # Every cell has a member, so this many always hold enough neighbours. The first hit is the query itself.
     width, is_good = count, (F.col("similarity") >= F.col("bar")).cast("int")
     while True:
-        hits = _search_tree(trials, members, levels, width, count).where("rank > 1").join(bars, "query")
+        hits = _search_tree(trials, members, levels, width, count, store).where("rank > 1").join(bars, "query")
         if hits.agg(F.avg(is_good)).first()[0] >= recall:
             return width
         width *= 2
@@ -166,16 +177,17 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.98, sla
     ``slack`` of the similarity of the true last one.
     """
     points = materialize(_unit_vectors(vectors))
-    # Vectors that point the same way are interchangeable: one asks for all of them, and a
-    # handful can fill any list. So a huge group of equal vectors costs no more than a small one.
-    members, levels = _grow_tree(materialize(top_rows(points, ["direction"], ["id"], count + 1, "copy")))
-    width = _width_for(members, levels, count + 1, recall, slack) if levels else 1
-    queries = members.where("copy = 1").withColumn("id", F.col("direction"))
-    best = (
-        _search_tree(queries, members, levels, width, count + 1)
-        .groupBy(F.col("query").alias("direction"))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
-    )
+    with scratch_tables(vectors.sparkSession) as store:
+        # Vectors that point the same way are interchangeable: one asks for all of them, and a
+        # handful can fill any list. So a huge group of equal vectors costs no more than a small one.
+        members, levels = _grow_tree(store(top_rows(points, ["direction"], ["id"], count + 1, "copy")), store)
+        width = _width_for(members, levels, count + 1, recall, slack, store) if levels else 1
+        queries = members.where("copy = 1").withColumn("id", F.col("direction"))
+        best = materialize(
+            _search_tree(queries, members, levels, width, count + 1, store)
+            .groupBy(F.col("query").alias("direction"))
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
+        )
     others = F.slice(F.filter("best", lambda hit: hit["neighbour"] != F.col("id")), 1, count)
     return (
         attach(points.select("id", "direction"), best, ["direction"])
