@@ -92,12 +92,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 class WantedKeys:
-    """The distinct keys of ``wanted``, stored and measured, for picking rows out of much larger tables."""
+    """Stored and measured ``rows`` whose keys pick rows out of much larger tables."""
 
     def __init__(self, wanted: DataFrame, on: Sequence[str]):
-        self._on, keys = list(on), wanted.select(*on).distinct()
-        figures = {"count": F.count("*"), "size": byte_size(keys), "low": F.min(on[0]), "high": F.max(on[0])}
-        self._keys, self._measured = materialize_with(keys, **figures)
+        figures = {"count": F.count("*"), "size": byte_size(wanted), "low": F.min(on[0]), "high": F.max(on[0])}
+        self.rows, self._measured = materialize_with(wanted, **figures)
+        self._on, self._keys = list(on), self.rows.select(*on)
         self._broadcasts = self._measured["size"] <= setting(wanted.sparkSession, BROADCAST_BYTES)
 
     def screen(self, rows: DataFrame) -> DataFrame:
@@ -122,10 +122,14 @@ class WantedKeys:
         if self._broadcasts:
             return screened
         join = KeyJoin(screened, self._on, self._measured["size"])
-        return join(screened, self._keys, "left_semi").select(*screened.columns)
+        return join(screened, self._keys.distinct(), "left_semi").select(*screened.columns)
+
+    def attach_to(self, picked: DataFrame) -> DataFrame:
+        """Join each picked row with the rows that wanted it."""
+        return KeyJoin(picked, self._on, self._measured["size"])(picked, self.rows)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Hardly any others are shuffled, however many keys that has."""
-    keys = WantedKeys(wanted, on)
+    keys = WantedKeys(wanted.select(*on).distinct(), on)
     return keys.confirm(keys.screen(rows))

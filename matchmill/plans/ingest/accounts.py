@@ -33,10 +33,10 @@ def entries_of(ladders: DataFrame) -> DataFrame:
 
 
 def account_questions(entries: DataFrame) -> DataFrame:
-    """Each entry's three ``ACCOUNT_KEY`` values, numbered by ``preference``."""
+    """Each distinct name and id with its three ``ACCOUNT_KEY`` values, numbered by ``preference``."""
     keys = {CACHE: player_blob_name(*LADDER_IDENTITY), BY_NAME: F.col("summoner_name"), BY_ID: F.col("summoner_id")}
     ways = F.posexplode(F.create_map(*(part for source, key in keys.items() for part in (F.lit(source), key))))
-    return entries.select(*LADDER_IDENTITY, ways.alias("preference", "source", "key"))
+    return entries.select(*LADDER_IDENTITY).distinct().select("*", ways.alias("preference", "source", "key"))
 
 
 def keyed_cache(player_blobs: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def keyed_lookups(lookups: DataFrame) -> DataFrame:
     return asked.withColumns({"source": F.col("lookup_by"), "key": F.col("lookup_key")})
 
 
-def resolve(entries: DataFrame, cached: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each distinct name and id with its ``puuid`` and ``summoner_level``, their ``source`` and its ``lookup_id``.
+def resolve(questions: DataFrame, cached: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each name and id in question with its ``puuid`` and ``summoner_level``, their ``source`` and its ``lookup_id``.
 
     The cache comes first, then the latest answer for the name, then that for the id. Both
     values always come from the same document. ``cached`` and ``answers`` are keyed and accepted rows.
@@ -60,7 +60,7 @@ def resolve(entries: DataFrame, cached: DataFrame, answers: DataFrame) -> DataFr
     latest = first_row(known, ACCOUNT_KEY, F.desc("fetched_at"), F.desc("lookup_id")).selectExpr(
         *ACCOUNT_KEY, "document.puuid", "document.summonerLevel as summoner_level", "lookup_id"
     )
-    found = account_questions(entries.select(*LADDER_IDENTITY).distinct()).join(latest, ACCOUNT_KEY, "left")
+    found = questions.join(latest, ACCOUNT_KEY, "left")
     is_missing = F.col("puuid").isNull()
     return first_row(found, LADDER_IDENTITY, is_missing, "preference").select(
         *LADDER_IDENTITY,
@@ -75,7 +75,7 @@ def resolve_from(entries: DataFrame, player_blobs: DataFrame, lookups: DataFrame
     """``resolve`` against an unchecked cache and unchecked lookups, materialized. Only the entries' own are parsed."""
     asked = WantedKeys(account_questions(entries), ACCOUNT_KEY)
     cached = accepted(check_accounts(asked.screen(keyed_cache(player_blobs))))
-    return materialize(resolve(entries, cached, accepted(check_lookups(asked.screen(keyed_lookups(lookups))))))
+    return materialize(resolve(asked.rows, cached, accepted(check_lookups(asked.screen(keyed_lookups(lookups))))))
 
 
 def cache_accounts(draft: Draft, entries: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.blob_names import ranked_history_puuid, ranked_history_window, match_blob_name
 from matchmill.functions.clock import from_epoch_millis
-from matchmill.operators.checkpoints import materialize
 from matchmill.operators.joins import WantedKeys, attach
 from matchmill.plans.ingest.histories import HISTORY_KEY, with_window_key
 from matchmill.plans.ingest.lake import Lake
@@ -77,25 +76,25 @@ def load_listed_matches(draft: Draft, gate: Gate, lake: Lake, wanted_histories:
     """Append each match once per run whose histories list it.
 
     Args:
-        wanted_histories: ``run_id``, ``run_time`` and the ``blob_name`` of each history to follow. Read twice.
+        wanted_histories: ``run_id``, ``run_time`` and the ``blob_name`` of each history to follow.
 
     Returns:
         One row per ``run_id`` and listed match with its ``participants``, null if it could not be loaded.
     """
-    wanted_histories = wanted_histories.select("run_id", "run_time", "blob_name")
     # Blobs are picked by name first, so only the documents that these runs need are parsed.
-    names = WantedKeys(with_window_key(wanted_histories), HISTORY_KEY)
-    listed = materialize(
-        gate.admit(HISTORY_BLOBS, with_window_key(lake.history_blobs), names)
-        .join(wanted_histories.distinct(), "blob_name")
+    names = with_window_key(wanted_histories.select("run_id", "run_time", "blob_name").distinct())
+    followed = WantedKeys(names, HISTORY_KEY)
+    listed = WantedKeys(
+        followed.attach_to(gate.admit(HISTORY_BLOBS, with_window_key(lake.history_blobs), followed))
         .select("run_id", "run_time", F.explode("document").alias("match_id"))
         .select("run_id", F.col("run_time").alias("retrieve_time"), match_blob_name("match_id").alias("blob_name"))
-        .distinct()
+        .distinct(),
+        ["blob_name"],
     )
-    sound = gate.admit(MATCH_BLOBS, lake.match_blobs, WantedKeys(listed, ["blob_name"]))
-    draft.append(RAW_MATCHES, participants_of(listed.join(sound, "blob_name")))
+    sound = gate.admit(MATCH_BLOBS, lake.match_blobs, listed)
+    draft.append(RAW_MATCHES, participants_of(listed.attach_to(sound)))
     sizes = sound.select("blob_name", F.size("document.info.participants").alias("participants"))
-    return listed.join(sizes, "blob_name", "left").select("run_id", "participants")
+    return listed.rows.join(sizes, "blob_name", "left").select("run_id", "participants")
 
 
 def landed_histories_of(puuids: DataFrame, runs: DataFrame, history_blobs: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def landed_histories_of(puuids: DataFrame, runs: DataFrame, history_blobs: DataF
     )
     windows = with_window(runs).select("run_id", "run_time", "window")
     own_names = attach(names, puuids.toDF("puuid").distinct(), ["puuid"], "left_semi")
-    return materialize(attach(own_names, windows, ["window"]))
+    return attach(own_names, windows, ["window"])
 
 
 def append_matches_of(warehouse: Warehouse, lake: Lake, puuids: DataFrame, runs: DataFrame) -> None:

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.operators.checkpoints import materialize
 from matchmill.plans.ladder.snapshots import of_members
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, write_game_statistics
 from matchmill.plans.marts.matches import MATCHES, write_matches
@@ -19,9 +18,6 @@ from matchmill.sources.warehouse import Warehouse
 # Each mart with the column whose sum is compared from one build to the next.
 _CONTROL_COLUMNS = {MATCHES: "kills", PLAYERS: "lp", GAME_STATISTICS: "games_played"}
 MARTS = tuple(_CONTROL_COLUMNS)
-_READ_FROM_MATCHES = (
-    "summoner_puuid match_id game_start_time duration_min champion lane kills deaths assits cs gold damage_dealt"
-).split()
 
 
 def build_marts(
@@ -35,8 +31,7 @@ def build_marts(
     """
     with warehouse.draft() as draft:
         write_matches(draft, raw_matches)
-        # The mart's many hourly files are opened once, for the few columns that all later steps need.
-        matches = materialize(draft.read(MATCHES).select(*_READ_FROM_MATCHES))
+        matches = draft.read(MATCHES)
         write_players(draft, snapshot, of_members(matches, snapshot))
         write_game_statistics(draft, matches)
         if database:
