@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +15,20 @@ from matchmill.llm.arrays import bounds_of, numbers, ranges, segment_sums
 from matchmill.llm.text import Words, slice_bounds, slices
 
 _SLICE_BYTES = 4 * 1024**2
-_CALL_BYTES = 256 * 1024
+_CALL_BYTES = 16 * 1024
+_SEPARATOR = b"\x01 "
 _REMEMBERED_BYTES = 40 * 1024**2
 # Has every kind of ASCII white space, next to letters, digits, marks and apostrophes.
 _PROBE = " It's  a\ttest ,\n\nof 12 3\r\n's é \N{COMBINING ACUTE ACCENT}x\vy\f!? ! "
 
+# The ids of some texts in a row, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _joined(parts: list[Encoded]) -> Encoded:
+    ids, counts = zip((np.empty(0, np.uint32), np.empty(0, np.int32)), *parts)
+    return np.concatenate(ids), np.concatenate(counts, dtype=np.int32)
+
 
 class Encoder:
     """A tokenizer's ids for many texts at once.
@@ -37,31 +45,42 @@ class Encoder:
         probe = pa.array([_PROBE])
         self._by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_words(probe)[0])
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All the texts' ids in a row, and how many each text has."""
+    def __call__(self, texts: pa.Array) -> Encoded:
         return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
-        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int32)
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, np.uint32)], []
-        for start, stop in slice_bounds(texts, _CALL_BYTES):
-            some = [(text or b"").decode(errors="replace") for text in texts[start:stop].cast(pa.binary()).to_pylist()]
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            counts += map(len, encoded)
-        return np.concatenate(ids), np.array(counts, np.int32)
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._ids, self._counts = _joined([])
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        # A batch of one skips the tracking of offsets, and keeps the tokenizer to the task's one core.
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
+
+    def _encode_whole(self, texts: pa.Array) -> Encoded:
+        encoded = [self._ids_of(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+        return _joined([(ids, [len(ids)]) for ids in encoded])
+
+    def _encode_new_words(self, words: pa.Array) -> Encoded:
+        """A call costs more than a word, so words go in together, each followed by a separator to cut the ids at."""
+        parts, marks = [], self._ids_of(_SEPARATOR)
+        for start, stop in slice_bounds(words, _CALL_BYTES):
+            ids = self._ids_of(_SEPARATOR.join([*words[start:stop].to_pylist(), b""]))
+            ends = np.flatnonzero(ids == marks) if len(marks) == 1 else ()
+            if len(ends) == stop - start:
+                parts.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+            else:
+                parts.append(self._encode_whole(words[start:stop]))
+        return _joined(parts)
+
+    def _encode_words(self, texts: pa.Array) -> Encoded:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         words, known = Words(texts), len(self._words)
         numbered = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
-        new_ids, new_counts = self._encode_whole(numbered.dictionary[known:])
+        new = self._encode_new_words(numbered.dictionary[known:])
+        self._ids, self._counts = _joined([(self._ids, self._counts), new])
         self._words = numbered.dictionary
-        self._ids, self._counts = np.append(self._ids, new_ids), np.append(self._counts, new_counts)
         codes = numbered.indices[known:]
         ids = pa.LargeListArray.from_arrays(bounds_of(self._counts), self._ids).take(codes).flatten()
         return numbers(ids), segment_sums(self._counts[numbers(codes)], words.bounds)
