@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmill.functions.clock import day_number, hour_number
+from matchmill.functions.clock import date_of, hour_number
+from matchmill.operators.checkpoints import collect_at_most, materialize
 from matchmill.plans.marts.matches import has_lane
 from matchmill.sources.layout import Table, by_day, by_id_range
 from matchmill.sources.tables import RAW_MATCHES, load
-from matchmill.sources.upsert import partitions_of
+from matchmill.sources.upsert import MAX_PARTITIONS, partitions_of
 from matchmill.sources.warehouse import Draft, Warehouse
 from matchmill.streaming.first_sightings import first_sightings
 from matchmill.streaming.runner import process_landed, replay
@@ -24,6 +25,11 @@ SESSIONS = Table(
     by_day("last_start"),
     ("summoner_puuid",),
 )
+SESSION_REACH = Table(
+    "live.session_reach",
+    "For each partition of the sessions, the first and last day on which a game could extend one of them.",
+    "label string, first_day string, last_day string",
+)
 SEEN_GAMES = Table(
     "live.seen_games",
     "The participants that the sessions already count.",
@@ -71,12 +77,21 @@ def _join_touching(sessions: DataFrame) -> DataFrame:
 
 def _partitions_within_reach(draft: Draft, days: set[str]) -> set[str]:
     """The partitions with a stored session that a game on one of the days could extend."""
-    earliest = (datetime.fromisoformat(min(days)) - SESSION_GAP).date().isoformat()
-    candidates = {label for label in draft.partitions(SESSIONS) if label >= earliest}
-    gap = F.lit(SESSION_GAP)
-    reached = F.sequence(day_number(F.col("first_start") - gap), day_number(F.col("last_start") + gap))
-    stored = draft.read(SESSIONS, candidates).select("last_start", F.explode(reached).alias("day"))
-    return partitions_of(SESSIONS, stored.where(F.date_from_unix_date("day").cast("string").isin(*days)))
+    reaches = collect_at_most(draft.read(SESSION_REACH), MAX_PARTITIONS, "days")
+    return {label for label, first_day, last_day in reaches if any(first_day <= day <= last_day for day in days)}
+
+
+def _replace_sessions(draft: Draft, sessions: DataFrame, partitions: set[str]) -> None:
+    sessions, gap = materialize(sessions), F.lit(SESSION_GAP)
+    reaches = sessions.dropna(subset="last_start").select(
+        SESSIONS.partitioning.label.alias("label"),
+        date_of(F.col("first_start") - gap).cast("string").alias("first_day"),
+        date_of(F.col("last_start") + gap).cast("string").alias("last_day"),
+    )
+    reaches = reaches.union(draft.read(SESSION_REACH).where(~F.col("label").isin(*partitions)))
+    widest = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    draft.replace(SESSIONS, sessions, partitions)
+    draft.replace(SESSION_REACH, reaches.groupBy("label").agg(*widest))
 
 
 def follow_sessions(warehouse: Warehouse, raw_matches: DataFrame) -> None:
@@ -89,7 +104,7 @@ def follow_sessions(warehouse: Warehouse, raw_matches: DataFrame) -> None:
             # Games of one clock hour always share a session. Folding them before the shuffle
             # leaves even the busiest account 24 rows a day to be sorted.
             pieces = _fold(singles, hour_number("first_start"))
-            draft.replace(SESSIONS, _join_touching(draft.read(SESSIONS, nearby).unionByName(pieces)), nearby)
+            _replace_sessions(draft, _join_touching(draft.read(SESSIONS, nearby).unionByName(pieces)), nearby)
 
     process_landed(warehouse, "sessions", raw_matches.where(has_lane()).select(*_INPUTS).drop("lane"), apply)
 
