@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Every stage but the last returns the columns of ``documents``. Its result is written to the shared folder as
-Parquet and read again, so a lost executor never costs more than the stage under way.
+Parquet and read again, so a lost executor never costs more than the stage under way. Extra columns pass through
+under any name, texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -38,12 +39,18 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole documents so that each source has its weight. A repeat keeps its ``doc_id``."""
+    """Drop or repeat whole documents so that each source has its weight. A repeat keeps its ``doc_id``.
+
+    Null is a source like any other, and texts without words go.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. Repeats are packed again."""
+    """One row per piece of a document, with its token ids and its place in a sequence. Repeats are packed again.
+
+    A null or empty text is just the id that ends a document.
+    """
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
