@@ -5,15 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.game import LANES
 from matchmill.functions.stats import probability
 from matchmill.operators.checkpoints import materialize
+from matchmill.operators.joins import attach
 from matchmill.operators.vectors import gram_matrix
 from matchmill.plans.marts.groupings import full_lobbies, is_short
 from matchmill.plans.marts.matches import load_matches
@@ -83,9 +84,12 @@ def _winners_lead(training: DataFrame, later: DataFrame, ridge: float) -> DataFr
     counter = CountVectorizer(inputCol="picks", outputCol="features", vocabSize=_ANY_NUMBER).fit(examples)
     # An evenly split game has a variance of a quarter, and the learner's penalty is per example.
     learner = LogisticRegression(regParam=ridge / 4 / examples.count(), fitIntercept=False, standardization=False)
-    scored = learner.fit(counter.transform(examples)).transform(counter.transform(_from_both_sides(later)))
-    for_the_winners = (2 * F.col("label") - 1) * vector_to_array(F.col("rawPrediction"))[1]
-    return scored.groupBy("match_id").agg(F.avg(for_the_winners).alias("lead"))
+    weights = learner.fit(counter.transform(examples)).coefficients.toArray().tolist()
+    # Joined as a table: the fitted model holds on to its session, which cannot always be sent to executors.
+    effects = training.sparkSession.createDataFrame(pa.table({"pick": counter.vocabulary, "effect": weights}))
+    picks = _from_both_sides(later).select("match_id", "label", F.explode_outer("picks").alias("pick"))
+    for_the_winners = (F.col("label") - 0.5) * F.coalesce("effect", F.lit(0.0))
+    return attach(picks, effects, ["pick"], "left").groupBy("match_id").agg(F.sum(for_the_winners).alias("lead"))
 
 
 def score_drafts(matches: DataFrame, train_before: datetime = TRAIN_BEFORE, ridge: float = 80.0) -> DataFrame:
