@@ -14,7 +14,7 @@ from matchmill.operators.checkpoints import materialize
 from matchmill.sources.compaction import TARGET_FILE_BYTES, compact, partition_files
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS, load
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.warehouse import Warehouse, batched_listing
 
 # Each raw table's load time, its account column, and the column whose sum is compared from load to load.
 _CONTROLS = {
@@ -50,7 +50,8 @@ def control_totals(spark: SparkSession, database: str) -> DataFrame:
         )
         for table, (loaded, account, control) in _CONTROLS.items()
     )
-    return reduce(DataFrame.union, reports)
+    with batched_listing(spark):
+        return reduce(DataFrame.union, reports)
 
 
 def publish_raw_tables(
