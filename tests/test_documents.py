@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchmill.functions import blob_names
 from matchmill.plans.ingest.matches import participants_as_landed
 from matchmill.sources.documents import accepted, check_accounts, check_histories, check_matches
-from matchmill.sources.files import read_landed_files
+from matchmill.sources.files import Bucket
 from matchmill.sources.tables import MATCH_BLOBS, PLAYER_BLOBS
 from tests.building import at, blob, frame, match_document, participant
 from tests.comparing import assert_same_rows
@@ -133,5 +133,5 @@ def test_files_are_read_whole_and_keep_their_names(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
 
-    landed = read_landed_files(spark.read, str(tmp_path), PLAYER_BLOBS)
+    landed = Bucket(str(tmp_path)).read(spark.read, PLAYER_BLOBS)
     assert dict(landed.select("blob_name", "payload").collect()) == files
