@@ -2,7 +2,7 @@
 
 Follow-the-regularised-leader (McMahan and others, 2013) keeps two running sums per weight, from which the
 weight follows in closed form under an elastic-net penalty. In each epoch every shard of the examples
-advances the sums in its own task, and Spark averages the shards' steps. The driver holds only the
+advances the sums in its own task, and Spark averages the shards' steps. Spark's driver holds only the
 model, whose size is fixed by the numbers of features and classes.
 """
 

@@ -3,7 +3,7 @@
 The blocks of the whole mix go to the sources by highest quotients. A source's documents are dealt to shards
 of bounded size, and its blocks go to those shards in the same way, so a huge source is just many shards,
 each with a whole-number quota. A shard lays its documents in a ring in seeded order and takes its quota
-of blocks from a seeded block on, going round again where the source is to be repeated.
+of blocks from a seeded block on, going around again where the source is to be repeated.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ Source = str | None
 # A weight per source, or a function that weighs the sources found, which it gets by code point with null last.
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
-# Bounds the table of sources, the only thing that the driver sees and broadcasts. More raise an error.
+# Bounds the table of sources, the only thing that Spark's driver sees and broadcasts. More raise an error.
 _MOST_SOURCES = 250_000
 _LEAST_BLOCKS = 256
 # One task apportions a source's shards. Beyond this many they grow instead, and spill if they must.

@@ -85,7 +85,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn a scorer from the ``text`` of unlabelled documents; those without words are left out.
 
-    The labellers' accuracies are estimated from the votes on all documents, of which the driver sees one count
+    The labellers' accuracies are estimated from the votes on all documents, of which Spark's driver sees one count
     per combination of votes. The scorer is fitted on about ``training_rows`` rows, drawn by ``doc_id`` and text;
     a repeated row is one example.
     """

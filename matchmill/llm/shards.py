@@ -2,7 +2,7 @@
 
 A shard that is too large is split by k-means, and each of its points goes to its few nearest centres, so
 that close points on either side of a border still meet. This repeats until all shards are small. Centres are
-fitted on a sample and joined to their shard's rows in parts; nothing passes through the driver.
+fitted on a sample and joined to their shard's rows in parts; nothing passes through Spark's driver.
 """
 
 from __future__ import annotations

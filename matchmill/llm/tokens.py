@@ -91,7 +91,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, longest
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit integers). A null or empty text is just the end id. Every row is a document,
-    even if its id is null or repeated. The tokenizer's file is read on the driver only.
+    even if its id is null or repeated. The tokenizer's file is read on Spark's driver only.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
