@@ -3,12 +3,16 @@
 Some matches are secrets on their own. Others are weak: ``user=alice``, a random-looking word or a host name
 is harmless alone, but together they are a login. A weak match is reported only if an interval join
 finds a complementary part close by in the same scope, a block of lines or a section of a settings file.
-Only the matches are ever shuffled.
+Finding them shuffles only the matches and the documents' keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,11 +25,15 @@ IDENTIFIER, SECRET, ENDPOINT, BOUNDARY = "identifier", "secret", "endpoint", "bo
 
 @dataclass(frozen=True)
 class Detector:
-    """Leftmost, non-overlapping matches of ``pattern``; those in which ``demand`` is not found are dropped."""
+    """Leftmost, non-overlapping matches of ``pattern``; those in which ``demand`` is not found are dropped.
+
+    Every match that stays must hold one of the ``cues``, so a text without any is spared the slower pattern.
+    """
 
     kind: str
     role: str
     pattern: str
+    cues: Sequence[str] = ("",)
     demand: str = ""
     weak: bool = False
 
@@ -40,6 +48,7 @@ DETECTORS = (
         "assign",
         SECRET,
         rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}+",
+        cues=":=",
         demand=rf"^[A-Za-z_]+{_IS}{_VALUE}{{8}}",
     ),
     Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}"),
@@ -48,23 +57,26 @@ DETECTORS = (
         "account",
         IDENTIFIER,
         rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:client|account|app|key)_?id){_IS}{_UNQUOTED}{{3,}}",
+        cues=":=",
         weak=True,
     ),
     Detector(
         "passcode",
         SECRET,
         rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin|secret|token|key){_IS}(?!\[){_UNQUOTED}{{4,}}",
+        cues=":=",
         weak=True,
     ),
-    Detector("opaque", SECRET, r"[A-Za-z0-9+/_-]{24,}={0,2}", demand=_LOOKS_RANDOM, weak=True),
-    Detector("userinfo", SECRET, r"(?<=://)[^\s/:@]+:[^\s/@]+(?=@)", weak=True),
+    Detector("opaque", SECRET, r"[A-Za-z0-9+/_-]{24,}={0,2}", cues=digits, demand=_LOOKS_RANDOM, weak=True),
+    Detector("userinfo", SECRET, r"(?<=://)[^\s/:@]+:[^\s/@]+(?=@)", cues=["://"], weak=True),
     Detector(
         "endpoint",
         ENDPOINT,
         rf"(?i)(?<![a-z0-9])(?:[a-z][a-z0-9+]{{1,15}}+://|(?:host(?:name)?|server|endpoint){_IS}){_UNQUOTED}+",
+        cues=":=",
         weak=True,
     ),
-    Detector("address", ENDPOINT, r"\d(?<![\d.]\d)\d{0,2}(?:\.\d{1,3}){3}:\d{2,5}", weak=True),
+    Detector("address", ENDPOINT, r"\d(?<![\d.]\d)\d{0,2}(?:\.\d{1,3}){3}:\d{2,5}", cues=":", weak=True),
 )
 # A blank line, a rule or a section heading ends a scope.
 _SCOPE_END = Detector("scope", BOUNDARY, r"\n[\x20\t]*(?:-{3,}|\[[\w .-]+\])?[\x20\t\r]*(?=\n)", weak=True)
@@ -85,8 +97,9 @@ def _matches(detector: Detector, rank: int) -> Column:
             ),
         )
 
+    is_cued = reduce(or_, map(F.col("text").contains, detector.cues))
     return let(
-        F.regexp_extract_all("text", F.lit(detector.pattern), 0),
+        F.when(is_cued, F.regexp_extract_all("text", F.lit(detector.pattern), 0)),
         lambda matches: F.when(
             F.size(matches) > 0, let(F.split("text", detector.pattern), lambda gaps: described(matches, gaps))
         ).otherwise(F.array()),
@@ -95,10 +108,13 @@ def _matches(detector: Detector, rank: int) -> Column:
 
 def _candidates(documents: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
     """The valid matches with their document's ``key``, their ``scope``, ``start`` and ``end``."""
-    detectors = (*detectors, _SCOPE_END)
-    matches = F.concat(*(_matches(detector, rank) for rank, detector in enumerate(detectors)))
+    # Scopes matter only where two parts could be linked.
+    matches = let(
+        F.concat(*(_matches(detector, rank) for rank, detector in enumerate(detectors))),
+        lambda parts: F.when(F.size(parts) > 1, F.concat(parts, _matches(_SCOPE_END, len(detectors)))).otherwise(parts),
+    )
     traits = {
-        trait: F.lit([getattr(detector, trait) for detector in detectors])[F.col("rank")]
+        trait: F.lit([getattr(detector, trait) for detector in (*detectors, _SCOPE_END)])[F.col("rank")]
         for trait in ("kind", "role", "weak")
     }
     of_its_kind = Window.partitionBy("key", "rank").orderBy("nth")
