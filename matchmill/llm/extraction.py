@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ _UNITS_PER_NAT = 1_000
 
 
 class Weights(NamedTuple):
-    """The classifier's log odds per unit of each feature, and the costs of cutting the two kinds of edge."""
+    """The classifier's log odds per unit of each feature, and the costs of cutting the two kinds of edge.
+
+    The defaults are the prior from which ``train_block_classifier`` starts.
+    """
 
     bias: float = -2.5
     log_length: float = 0.5
@@ -45,21 +49,29 @@ class Weights(NamedTuple):
     sibling: float = 0.75
 
 
-def _log_odds(block: Block, regions: Regions, weights: Weights) -> float:
-    element, is_headline = block.element, block.element is regions.headline
-    in_article, in_body = element in regions.article, element in regions.body
-    return (
-        weights.bias
-        + weights.log_length * max(-1.5, min(math.log(len(block.text) / 50), 3.0))
-        + weights.sentence * block.text.endswith(_SENTENCE_ENDS)
-        + weights.prose_tag * (element.tag in _PROSE_TAGS)
-        + weights.link_share * block.link_share**2
-        + weights.surrounding * (element in regions.surrounding and not is_headline)
-        + weights.in_article * in_article
-        + weights.in_body * in_body
-        + weights.elsewhere * (not (in_article or in_body or is_headline))
-        + weights.headline * is_headline
-    )
+BLOCK_FEATURES = Weights._fields[: Weights._fields.index("adjacent")]
+
+
+def block_features(page: Page, regions: Regions) -> np.ndarray:
+    """One row per block and one column per name in ``BLOCK_FEATURES``."""
+
+    def describe(block: Block) -> tuple[float, ...]:
+        element, is_headline = block.element, block.element is regions.headline
+        in_article, in_body = element in regions.article, element in regions.body
+        return Weights(
+            bias=1.0,
+            log_length=max(-1.5, min(math.log(len(block.text) / 50), 3.0)),
+            sentence=block.text.endswith(_SENTENCE_ENDS),
+            prose_tag=element.tag in _PROSE_TAGS,
+            link_share=block.link_share**2,
+            surrounding=element in regions.surrounding and not is_headline,
+            in_article=in_article,
+            in_body=in_body,
+            elsewhere=not (in_article or in_body or is_headline),
+            headline=is_headline,
+        )[: len(BLOCK_FEATURES)]
+
+    return np.array(list(map(describe, page.blocks)), float).reshape(-1, len(BLOCK_FEATURES))
 
 
 def _tree_distance(one: Element, other: Element) -> int:
@@ -84,8 +96,8 @@ def _smoothness(blocks: list[Block], weights: Weights) -> Iterator[tuple[int, in
 def main_text(source: str, weights: Weights = Weights()) -> str:
     """One page's content blocks in page order, with a blank line between them."""
     page = Page(source)
-    regions = Regions(page)
-    terminals = [round(_UNITS_PER_NAT * _log_odds(block, regions, weights)) for block in page.blocks]
+    log_odds = block_features(page, Regions(page)) @ weights[: len(BLOCK_FEATURES)]
+    terminals = np.rint(_UNITS_PER_NAT * log_odds).astype(int).tolist()
     edges = ((one, other, round(_UNITS_PER_NAT * cost)) for one, other, cost in _smoothness(page.blocks, weights))
     return "\n\n".join(block.text for block, content in zip(page.blocks, source_side(terminals, edges)) if content)
 

@@ -37,6 +37,14 @@ def _above(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
+def erase_hints(page: Page) -> None:
+    """Turn the page into what it would be on a site without semantic tags or telling class names."""
+    for element in page.elements:
+        element.names = frozenset()
+        if element.tag in _SURROUNDING_TAGS or element.tag in _ARTICLE_TAGS:
+            element.tag = "div"
+
+
 class Regions:
     """Sets of a page's elements, each with everything inside it, and the page's ``headline`` if it has one.
 

@@ -9,6 +9,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.llm.block_classifier import train_block_classifier
 from matchmill.llm.credentials import find_secrets
 from matchmill.llm.embeddings import near_duplicate_vectors
 from matchmill.llm.extraction import extract_main_text
@@ -48,8 +49,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the main text of every page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    """Learn what content looks like from pages that mark it, and extract the main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_block_classifier(pages))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
