@@ -100,6 +100,11 @@ class WantedKeys:
         self._on, self._keys = list(on), self.rows.select(*on)
         self._broadcasts = self._measured["size"] <= setting(wanted.sparkSession, BROADCAST_BYTES)
 
+    @property
+    def count(self) -> int:
+        """How many ``rows`` there are."""
+        return self._measured["count"]
+
     def screen(self, rows: DataFrame) -> DataFrame:
         """Without a shuffle: all rows with a wanted key, and a few others if the keys are too many to broadcast.
 
@@ -110,7 +115,7 @@ class WantedKeys:
         if self._broadcasts:
             return rows.join(F.broadcast(self._keys), self._on, "left_semi").select(*rows.columns)
         drawn = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._keys.schema))
-        word = F.shiftrightunsigned(drawn, 32) % min(self._measured["count"] // _KEYS_PER_WORD + 1, _MOST_WORDS)
+        word = F.shiftrightunsigned(drawn, 32) % min(self.count // _KEYS_PER_WORD + 1, _MOST_WORDS)
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(drawn, F.lit(nth))) for nth in range(3))
         mask = reduce(Column.bitwiseOR, bits)
         bloom = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))

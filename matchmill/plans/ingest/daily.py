@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.blob_names import RANKED, history_blob_name
-from matchmill.operators.checkpoints import materialize_with
+from matchmill.operators.joins import WantedKeys
 from matchmill.plans.ingest.fetch import fetch_missing
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.matches import load_listed_matches
@@ -54,16 +54,16 @@ def carry_out_runs(warehouse: Warehouse, lake: Lake, runs: DataFrame, match_type
     loaded or still open. A run without players fails, appends nothing and stays open.
     """
     finished = warehouse.read(RUN_LOG).where(F.col("status") == OK)
-    open_runs, found = materialize_with(with_window(runs.join(finished, "run_id", "left_anti")), runs=F.count("*"))
-    if found["runs"]:
+    open_runs = WantedKeys(with_window(runs.join(finished, "run_id", "left_anti")), ["run_id"])
+    if open_runs.count:
         gate = Gate()
         with warehouse.draft() as draft:
             players = load_players(draft, gate, lake, open_runs)
             history = history_blob_name("summonerpuuid", F.lit(match_type), F.col("window")).alias("blob_name")
             listed = load_listed_matches(draft, gate, lake, players.select("run_id", "run_time", history))
             gate.quarantine(draft)
-            other_runs = draft.read(RUN_LOG).join(open_runs, "run_id", "left_anti")
-            draft.replace(RUN_LOG, other_runs.unionByName(_log_of(open_runs, players, listed)))
+            other_runs = draft.read(RUN_LOG).join(open_runs.rows, "run_id", "left_anti")
+            draft.replace(RUN_LOG, other_runs.unionByName(_log_of(open_runs.rows, players, listed)))
     return warehouse.read(RUN_LOG).join(runs, "run_id", "left_semi")
 
 

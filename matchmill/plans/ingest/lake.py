@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmill.plans.ingest.quarantine import DOCUMENT_TABLES
-from matchmill.sources.tables import export_name, load_documents
+from matchmill.sources.tables import MATCH_BLOBS, export_name, load, load_documents
 
 
 @dataclass(frozen=True)
@@ -22,5 +22,9 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Lake:
-        """The lake of a warehouse or of a folder of exports."""
-        return cls(**{export_name(table): load_documents(spark, data_dir, table) for table in DOCUMENT_TABLES})
+        """The lake of a warehouse or of a folder of exports.
+
+        Only match documents are long enough to be worth spreading over idle cores before they are parsed.
+        """
+        readers = dict.fromkeys(DOCUMENT_TABLES, load) | {MATCH_BLOBS: load_documents}
+        return cls(**{export_name(table): read(spark, data_dir, table) for table, read in readers.items()})

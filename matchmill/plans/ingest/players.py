@@ -33,22 +33,20 @@ ENTRY_RESOLUTION = Table(
 )
 
 
-def load_players(draft: Draft, gate: Gate, lake: Lake, runs: DataFrame) -> DataFrame:
+def load_players(draft: Draft, gate: Gate, lake: Lake, runs: WantedKeys) -> DataFrame:
     """Append the runs' ladder entries that have an account. Returns those rows with their run's columns."""
-    own_runs = WantedKeys(runs, ["run_id"])
-    entries = entries_of(gate.admit(LADDER_DOCS, lake.ladder_docs, own_runs))
+    entries = entries_of(gate.admit(LADDER_DOCS, lake.ladder_docs, runs))
     # Only what the cache and the lookups say about these very entries is parsed.
     asked = WantedKeys(account_questions(entries), ACCOUNT_KEY)
     cached = gate.admit(PLAYER_BLOBS, keyed_cache(lake.player_blobs), asked)
     answers = gate.admit(SUMMONER_LOOKUPS, keyed_lookups(lake.summoner_lookups), asked)
     accounts = resolve(asked.rows, cached, answers).select(*LADDER_IDENTITY, "puuid", "summoner_level")
     counts = {"entries": F.count("*"), "resolved": F.count("puuid")}
-    entries, found = materialize_with(attach(entries, accounts, LADDER_IDENTITY, "left"), **counts)
+    entries, found = materialize_with(runs.attach_to(attach(entries, accounts, LADDER_IDENTITY, "left")), **counts)
     _log.info("Resolved %d of %d ladder entries", found["resolved"], found["entries"])
     games = F.try_add("wins", "losses")
-    resolved = entries.where(F.col("puuid").isNotNull())
-    snapshots = own_runs.attach_to(resolved).select(
-        *runs.columns,
+    snapshots = entries.where(F.col("puuid").isNotNull()).select(
+        *runs.rows.columns,
         F.col("summoner_id").alias("summonerid"),
         F.col("summoner_name").alias("summonername"),
         "leaguepoints",
@@ -70,7 +68,7 @@ def append_ladders(warehouse: Warehouse, lake: Lake, runs: DataFrame) -> None:
     """Append the runs' landed ladders to the raw players table, without loading their matches."""
     gate = Gate()
     with warehouse.draft() as draft:
-        load_players(draft, gate, lake, runs)
+        load_players(draft, gate, lake, WantedKeys(runs, ["run_id"]))
         gate.quarantine(draft)
 
 
