@@ -78,8 +78,8 @@ DETECTORS = (
     ),
     Detector("address", ENDPOINT, r"\d(?<![\d.]\d)\d{0,2}(?:\.\d{1,3}){3}:\d{2,5}", cues=":", weak=True),
 )
-# A blank line, a rule or a section heading ends a scope.
-_SCOPE_END = Detector("scope", BOUNDARY, r"\n[\x20\t]*(?:-{3,}|\[[\w .-]+\])?[\x20\t\r]*(?=\n)", weak=True)
+# A blank line, a rule or a section heading ends a scope. Backtracking into the indentation would take quadratic time.
+_SCOPE_END = Detector("scope", BOUNDARY, r"\n[\x20\t]*+(?:-{3,}|\[[\w .-]+\])?[\x20\t\r]*(?=\n)", weak=True)
 
 
 def _matches(detector: Detector, rank: int) -> Column:

@@ -57,6 +57,8 @@ def test_weak_parts_count_only_beside_a_complementary_one_in_their_scope(spark):
         "user=alice\r\n[other]\r\npwd=hunter2": [],
         f"user=alice{' ' * 200}pwd=hunter2": ["user=alice", "pwd=hunter2"],
         f"user=alice{' ' * 201}pwd=hunter2": [],
+        "user=alice\n \t--- \npwd=hunter2": [],
+        f"deeply indented\n{' ' * 1_000_000}user=alice pwd=hunter2": ["user=alice", "pwd=hunter2"],
     }
 
     found = dict(find_secrets(documents(spark, enumerate(cases))).collect())
