@@ -34,6 +34,32 @@ def byte_size(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
+def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    if not hot or _SALT in rows.columns:
+        return rows
+    # The partition number spreads exact copies too, and a retried task draws the same salts.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(hot.pieces))
+    return rows.withColumn(_SALT, F.when(hot.is_hot, salt).otherwise(0))
+
+
+def _for_every_salt(values: DataFrame, hot: HotKeys) -> DataFrame:
+    if not hot:
+        return values
+    last_salt = F.when(hot.is_hot, hot.pieces - 1).otherwise(0)
+    return values.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def salted_join(rows: DataFrame, values: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join on ``hot.keys``. The rows of a hot key are dealt to pieces, and its values are copied to every piece."""
+    on = [*hot.keys, _SALT] if hot else list(hot.keys)
+    return _salted(rows, hot).join(_for_every_salt(values, hot), on, how).drop(_SALT)
+
+
+def spread_join(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``salted_join`` of two stored tables, whose sizes Spark knows. The rows' keys are read once more for it."""
+    return salted_join(rows, values, find_hot_keys(rows, on), how)
+
+
 class KeyJoin:
     """A way to join ``rows`` to tables of up to ``values_bytes``, chosen once so that a loop can reuse it."""
 
@@ -46,29 +72,20 @@ class KeyJoin:
         """Join; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._broadcasts:
             return rows.join(F.broadcast(values), self._on, how)
-        if self._hot:
-            last_salt = F.when(self._hot.is_hot, self._hot.pieces - 1).otherwise(0)
-            values = values.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return self._salted(rows).join(values.hint("merge"), self._on, how).drop(_SALT)
+        values = _for_every_salt(values, self._hot).hint("merge")
+        return _salted(rows, self._hot).join(values, self._on, how).drop(_SALT)
 
     @contextmanager
     def pinned(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Cache the rows laid out for this join, so that repeating it moves only the values."""
         if not self._broadcasts:
-            rows = self._salted(rows).repartition(*self._on).sortWithinPartitions(*self._on)
+            rows = _salted(rows, self._hot).repartition(*self._on).sortWithinPartitions(*self._on)
         cached = rows.persist()
         try:
             yield cached
         finally:
             cached.unpersist()
 
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        if not self._hot or _SALT in rows.columns:
-            return rows
-        # The partition number spreads exact copies too, and a retried task draws the same salts.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self._hot.pieces))
-        return rows.withColumn(_SALT, F.when(self._hot.is_hot, salt).otherwise(0))
-
 
 def attach(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``values`` to ``rows``, any share of which may have the same key.
