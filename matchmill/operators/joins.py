@@ -109,12 +109,16 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 class WantedKeys:
-    """Stored and measured ``rows`` whose keys pick rows out of much larger tables."""
+    """Stored and measured ``rows`` whose keys pick rows out of much larger tables.
 
-    def __init__(self, wanted: DataFrame, on: Sequence[str]):
+    Picked rows also get the ``attached`` columns, which spares them a second join. Keys must be unique for that.
+    """
+
+    def __init__(self, wanted: DataFrame, on: Sequence[str], attached: Sequence[str] = ()):
         figures = {"count": F.count("*"), "size": byte_size(wanted), "low": F.min(on[0]), "high": F.max(on[0])}
         self.rows, self._measured = materialize_with(wanted, **figures)
-        self._on, self._keys = list(on), self.rows.select(*on)
+        self.attached, self._on, self._keys = list(attached), list(on), self.rows.select(*on)
+        self._values, self._how = self.rows.select(*on, *attached), "inner" if attached else "left_semi"
         self._broadcasts = self._measured["size"] <= setting(wanted.sparkSession, BROADCAST_BYTES)
 
     @property
@@ -130,7 +134,7 @@ class WantedKeys:
         """
         rows = rows.where(F.col(self._on[0]).between(self._measured["low"], self._measured["high"]))
         if self._broadcasts:
-            return rows.join(F.broadcast(self._keys), self._on, "left_semi").select(*rows.columns)
+            return rows.join(F.broadcast(self._values), self._on, self._how).select(*rows.columns, *self.attached)
         drawn = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._keys.schema))
         word = F.shiftrightunsigned(drawn, 32) % min(self.count // _KEYS_PER_WORD + 1, _MOST_WORDS)
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(drawn, F.lit(nth))) for nth in range(3))
@@ -140,15 +144,15 @@ class WantedKeys:
         return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
 
     def confirm(self, screened: DataFrame) -> DataFrame:
-        """Exactly the screened rows with a wanted key. This may shuffle them, so make wide rows narrow first."""
+        """Exactly the screened rows with a wanted key, with the ``attached`` columns.
+
+        This may shuffle them, so make wide rows narrow first.
+        """
         if self._broadcasts:
             return screened
         join = KeyJoin(screened, self._on, self._measured["size"])
-        return join(screened, self._keys.distinct(), "left_semi").select(*screened.columns)
-
-    def attach_to(self, picked: DataFrame) -> DataFrame:
-        """Join each picked row with the rows that wanted it."""
-        return KeyJoin(picked, self._on, self._measured["size"])(picked, self.rows)
+        values = self._values if self.attached else self._keys.distinct()
+        return join(screened, values, self._how).select(*screened.columns, *self.attached)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -20,10 +20,11 @@ ACCOUNT_KEY = ["key", "source"]
 CACHE, BY_NAME, BY_ID, UNRESOLVED = "cache", "name", "id", "none"
 
 
-def entries_of(ladders: DataFrame) -> DataFrame:
-    """One row per entry of accepted ladder documents, repeats included."""
-    return ladders.select("run_id", F.explode("document.entries").alias("entry")).selectExpr(
+def entries_of(ladders: DataFrame, *kept: str) -> DataFrame:
+    """One row per entry of accepted ladder documents, repeats included, with the ``kept`` columns of its document."""
+    return ladders.select("run_id", *kept, F.explode("document.entries").alias("entry")).selectExpr(
         "run_id",
+        *kept,
         "entry.summonerName as summoner_name",
         "entry.summonerId as summoner_id",
         "entry.leaguePoints as leaguepoints",

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.blob_names import RANKED, history_blob_name
-from matchmill.operators.joins import WantedKeys
 from matchmill.plans.ingest.fetch import fetch_missing
 from matchmill.plans.ingest.lake import Lake
 from matchmill.plans.ingest.matches import load_listed_matches
-from matchmill.plans.ingest.players import load_players
+from matchmill.plans.ingest.players import load_players, wanted_runs
 from matchmill.plans.ingest.quarantine import Gate
 from matchmill.plans.ingest.runs import describe_run, register_run, with_window
 from matchmill.sources.layout import Table
@@ -33,7 +32,7 @@ def _log_of(runs: DataFrame, players: DataFrame, listed: DataFrame) -> DataFrame
     return (
         runs.select("run_id", "window_start", "window_end")
         .unionByName(players.selectExpr("run_id", "true as is_player"), allowMissingColumns=True)
-        .unionByName(listed.selectExpr("run_id", "true as is_listed", "participants"), allowMissingColumns=True)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
             F.max("window_start").alias("window_start"),
@@ -53,8 +52,9 @@ def carry_out_runs(warehouse: Warehouse, lake: Lake, runs: DataFrame, match_type
     Both raw tables and the log are published together, so after a stop a run is either wholly
     loaded or still open. A run without players fails, appends nothing and stays open.
     """
-    finished = warehouse.read(RUN_LOG).where(F.col("status") == OK)
-    open_runs = WantedKeys(with_window(runs.join(finished, "run_id", "left_anti")), ["run_id"])
+    before = warehouse.current()
+    finished = before.read(RUN_LOG).where(F.col("status") == OK)
+    open_runs = wanted_runs(with_window(runs.join(finished, "run_id", "left_anti")))
     if open_runs.count:
         gate = Gate()
         with warehouse.draft() as draft:
@@ -64,7 +64,8 @@ def carry_out_runs(warehouse: Warehouse, lake: Lake, runs: DataFrame, match_type
             gate.quarantine(draft)
             other_runs = draft.read(RUN_LOG).join(open_runs.rows, "run_id", "left_anti")
             draft.replace(RUN_LOG, other_runs.unionByName(_log_of(open_runs.rows, players, listed)))
-    return warehouse.read(RUN_LOG).join(runs, "run_id", "left_semi")
+    log = warehouse.read(RUN_LOG)
+    return log.join(runs, "run_id", "left_semi") if before.has(RUN_LOG) else log
 
 
 def ingest(

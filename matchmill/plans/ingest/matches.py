@@ -79,22 +79,26 @@ def load_listed_matches(draft: Draft, gate: Gate, lake: Lake, wanted_histories:
         wanted_histories: ``run_id``, ``run_time`` and the ``blob_name`` of each history to follow.
 
     Returns:
-        One row per ``run_id`` and listed match with its ``participants``, null if it could not be loaded.
+        For each ``run_id``, a row that ``is_listed`` per listed match and one with ``participants`` per loaded match.
     """
-    # Blobs are picked by name first, so only the documents that these runs need are parsed.
-    names = with_window_key(wanted_histories.select("run_id", "run_time", "blob_name").distinct())
-    followed = WantedKeys(names, HISTORY_KEY)
+    # Blobs are picked by name first, so only the documents that these runs need are parsed. A name brings
+    # along the few runs that want it, so a parsed document is joined at most once.
+    run = F.struct("run_id", F.col("run_time").alias("retrieve_time"))
+    names = with_window_key(wanted_histories.groupBy("blob_name").agg(F.collect_set(run).alias("runs")))
+    histories = gate.admit(HISTORY_BLOBS, with_window_key(lake.history_blobs), WantedKeys(names, HISTORY_KEY, ["runs"]))
     listed = WantedKeys(
-        followed.attach_to(gate.admit(HISTORY_BLOBS, with_window_key(lake.history_blobs), followed))
-        .select("run_id", "run_time", F.explode("document").alias("match_id"))
-        .select("run_id", F.col("run_time").alias("retrieve_time"), match_blob_name("match_id").alias("blob_name"))
-        .distinct(),
+        histories.select("document", F.explode("runs").alias("run"))
+        .select("run", F.explode("document").alias("match_id"))
+        .groupBy(match_blob_name("match_id").alias("blob_name"))
+        .agg(F.collect_set("run").alias("runs")),
         ["blob_name"],
+        ["runs"],
     )
-    sound = gate.admit(MATCH_BLOBS, lake.match_blobs, listed)
-    draft.append(RAW_MATCHES, participants_of(listed.attach_to(sound)))
-    sizes = sound.select("blob_name", F.size("document.info.participants").alias("participants"))
-    return listed.rows.join(sizes, "blob_name", "left").select("run_id", "participants")
+    loads = gate.admit(MATCH_BLOBS, lake.match_blobs, listed).select("document", F.inline("runs"))
+    draft.append(RAW_MATCHES, participants_of(loads))
+    listings = listed.rows.selectExpr("explode(runs.run_id) as run_id", "true as is_listed")
+    sizes = loads.select("run_id", F.size("document.info.participants").alias("participants"))
+    return listings.unionByName(sizes, allowMissingColumns=True)
 
 
 def landed_histories_of(puuids: DataFrame, runs: DataFrame, history_blobs: DataFrame) -> DataFrame:

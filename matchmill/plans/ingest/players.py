@@ -33,16 +33,21 @@ ENTRY_RESOLUTION = Table(
 )
 
 
+def wanted_runs(runs: DataFrame) -> WantedKeys:
+    """Runs as the keys that pick their ladder documents and hand them all their columns."""
+    return WantedKeys(runs, ["run_id"], runs.drop("run_id").columns)
+
+
 def load_players(draft: Draft, gate: Gate, lake: Lake, runs: WantedKeys) -> DataFrame:
-    """Append the runs' ladder entries that have an account. Returns those rows with their run's columns."""
-    entries = entries_of(gate.admit(LADDER_DOCS, lake.ladder_docs, runs))
+    """Append the ladder entries of ``wanted_runs`` that have an account. Returns them with their run's columns."""
+    entries = entries_of(gate.admit(LADDER_DOCS, lake.ladder_docs, runs), *runs.attached)
     # Only what the cache and the lookups say about these very entries is parsed.
     asked = WantedKeys(account_questions(entries), ACCOUNT_KEY)
     cached = gate.admit(PLAYER_BLOBS, keyed_cache(lake.player_blobs), asked)
     answers = gate.admit(SUMMONER_LOOKUPS, keyed_lookups(lake.summoner_lookups), asked)
     accounts = resolve(asked.rows, cached, answers).select(*LADDER_IDENTITY, "puuid", "summoner_level")
     counts = {"entries": F.count("*"), "resolved": F.count("puuid")}
-    entries, found = materialize_with(runs.attach_to(attach(entries, accounts, LADDER_IDENTITY, "left")), **counts)
+    entries, found = materialize_with(attach(entries, accounts, LADDER_IDENTITY, "left"), **counts)
     _log.info("Resolved %d of %d ladder entries", found["resolved"], found["entries"])
     games = F.try_add("wins", "losses")
     snapshots = entries.where(F.col("puuid").isNotNull()).select(
@@ -68,7 +73,7 @@ def append_ladders(warehouse: Warehouse, lake: Lake, runs: DataFrame) -> None:
     """Append the runs' landed ladders to the raw players table, without loading their matches."""
     gate = Gate()
     with warehouse.draft() as draft:
-        load_players(draft, gate, lake, WantedKeys(runs, ["run_id"]))
+        load_players(draft, gate, lake, wanted_runs(runs))
         gate.quarantine(draft)
 
 

@@ -15,7 +15,7 @@ from matchmill.operators.checkpoints import collect_at_most, materialize_with
 from matchmill.operators.graphs import connected_components, pagerank
 from matchmill.operators.hot_keys import find_hot_keys
 from matchmill.operators.intervals import interval_join, with_latest_run
-from matchmill.operators.joins import WantedKeys, attach, restrict
+from matchmill.operators.joins import WantedKeys, attach, restrict, spread_join
 from matchmill.operators.ordered import OrderedGroups
 from matchmill.operators.ranks import medians, percent_ranks
 from matchmill.session import BROADCAST_BYTES, HOT_KEY_ROWS, scoped_setting
@@ -51,11 +51,12 @@ def test_only_the_hot_key_is_found(spark):
 
 @pytest.mark.usefixtures("at_any_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_attach_is_a_plain_join(spark, how):
+def test_attach_and_spread_join_are_plain_joins(spark, how):
     rows = _skewed(spark, 300).withColumn("key", F.nullif("key", F.lit(2)))
     values = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c"), (None, "d"), (999, "e")], "key long, label string")
 
     assert_same_rows(attach(rows, values, ["key"], how), rows.join(values, "key", how))
+    assert_same_rows(spread_join(rows, values, ["key"], how), rows.join(values, "key", how))
 
 
 def test_attach_broadcasts_only_what_it_has_measured_to_be_small(spark):
@@ -73,6 +74,7 @@ def test_no_task_gets_a_whole_hot_key(spark):
 
     assert _largest_task_share(rows.repartition("key")) > 1 / 3
     assert _largest_task_share(attach(copies, spark.range(201).toDF("key"), ["key"])) < 1 / 4
+    assert _largest_task_share(spread_join(rows, spark.range(201).toDF("key"), ["key"])) < 1 / 4
     assert _largest_task_share(OrderedGroups(rows, ["key"], ["id"]).scan(sums={"before": F.lit(1)})) < 1 / 4
     assert _largest_task_share(percent_ranks(rows.withColumn("key", F.lit(0)), ["key"], ["value"])) < 1 / 4
 
@@ -95,6 +97,17 @@ def test_keys_too_many_to_broadcast_still_screen_out_nearly_all_other_rows(spark
     assert_same_rows(keys.confirm(screened), spark.range(0, 100_000, 50))
 
 
+@pytest.mark.usefixtures("at_any_scale")
+def test_picked_rows_get_the_attached_columns_in_at_most_one_shuffled_join(spark):
+    wanted = spark.range(0, 1_000, 50).selectExpr("id", "array(id, 1) as asked_by")
+    keys = WantedKeys(wanted, ["id"], ["asked_by"])
+
+    picked = keys.confirm(keys.screen(spark.range(1_000)))
+
+    assert plan_of(picked).count("SortMergeJoin") <= 1
+    assert_same_rows(picked, wanted)
+
+
 @pytest.mark.usefixtures("at_any_scale")
 def test_ordered_groups_are_plain_windows(spark):
     rows, value = _skewed(spark, 900), F.col("value")
