@@ -6,6 +6,8 @@
    What is found is verified in double precision, and just enough links to connect it leave the task.
 4. The links give components. Within each, links are counted exactly, in tiles.
 5. The counts of a sample are audited against brute force. If recall is too low, all is repeated with more effort.
+
+Every join on a shard, a component or a vector is salted where one of them holds many rows.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from matchmill.llm.tiles import TILE, tiles
 from matchmill.llm.vamana import BATCH, NONE, build_graph, medoids, padded, range_search
 from matchmill.operators.checkpoints import Store, materialize, scratch_tables
 from matchmill.operators.graphs import connected_components
+from matchmill.operators.hot_keys import find_hot_keys
+from matchmill.operators.joins import salted_join, spread_join
 
 _log = logging.getLogger(__name__)
 
@@ -114,20 +118,21 @@ def _link_counts(points: DataFrame, components: DataFrame, search: GraphSearch,
     """
     members = store(points.join(components.withColumnRenamed("component", "group"), "node"))
     groups = store(members.groupBy("group").agg(F.count("*").alias("nodes"), F.min("first_id").alias("component_id")))
-    drawn = members.join(groups, "group").where(lot("node") * F.col("nodes") < _SAMPLED_PER_CENTRE)
+    crowds = find_hot_keys(members, ["group"])
+    drawn = salted_join(members, groups, crowds).where(lot("node") * F.col("nodes") < _SAMPLED_PER_CENTRE)
     vectors = F.col("vectors")
     total = F.aggregate(vectors, vectors[0], lambda so_far, vector: F.zip_with(so_far, vector, lambda x, y: x + y))
     centres = drawn.groupBy("group", "component_id").agg(F.collect_list("vector").alias("vectors"))
     centres = store(centres.select("group", "component_id", let(total, _unit).alias("centre")))
 
     central = _dot(F.col("vector"), F.col("centre")) > math.sqrt((1 + search.threshold) / 2) + 1e-12
-    members = members.join(centres, "group").withColumn("settled", F.coalesce(central, F.lit(False)))
+    members = salted_join(members, centres, crowds).withColumn("settled", F.coalesce(central, F.lit(False)))
     members = store(members.selectExpr("group", "node", "vector", "copies", "component_id", "settled", "1 as size"))
     cores = store(members.where("settled").groupBy("group").agg(F.sum("copies").alias("core")))
     by_tile = tiles(members, search.shard_rows, store).groupBy(*TILE)
     counts = by_tile.applyInArrow(lambda tile: _count_in_tile(tile, search.threshold), "node long, counted long")
     return (
-        members.join(cores, "group", "left")
+        salted_join(members, cores, crowds, "left")
         .join(counts.groupBy("node").agg(F.sum("counted").alias("counted")), "node", "left")
         .selectExpr("node", "component_id", "coalesce(counted, 0) + if(settled, core - copies, 0) as linked")
     )
@@ -196,7 +201,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
         )
         linked = materialize(linked.where("n_links > 0"))
     component_id = F.coalesce("lead", "vec_id").cast("long")
-    return rows.join(linked, ["label", "embedding"], "left").select(
+    return spread_join(rows, linked, ["label", "embedding"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

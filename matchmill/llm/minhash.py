@@ -6,6 +6,7 @@ weighted Jaccard similarity reaches the threshold. Classes are the connected com
 No bucket is capped, and none is expanded into pairs. Each text is first compared with one central text
 of its buckets, which settles a large family of copies in linear time. Only where a bucket is then
 still divided do its members meet in tiles, which compare every remaining candidate pair.
+Every join on a bucket, a leader, a text or a class is salted where one of them holds many rows.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from matchmill.llm.shingles import text_node, tfidf_vectors
 from matchmill.llm.tiles import TILE, tiles
 from matchmill.operators.checkpoints import Store, materialize, scratch_tables
 from matchmill.operators.graphs import connected_components
+from matchmill.operators.hot_keys import find_hot_keys
+from matchmill.operators.joins import salted_join, spread_join
 
 _POOL_BITS = 18
 _SHINGLES_AT_ONCE = 512
@@ -106,10 +109,10 @@ def _memberships(signed: DataFrame, store: Store) -> DataFrame:
     entries = signed.select("node", "oddness", "size", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min(F.struct("oddness", "node")).alias("leader"), F.count("*").alias("n"))
     shared = store(buckets.where("n > 1").drop("n"))
-    return store(entries.join(shared, "bucket").select("leader", "node", "size").distinct())
+    return store(spread_join(entries, shared, ["bucket"]).select("leader", "node", "size").distinct())
 
 
-def _links_to_leaders(memberships: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _links_to_leaders(memberships: DataFrame, vectors: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Link each text, as ``source``, to its least odd leader if the two are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +125,10 @@ def _links_to_leaders(memberships: DataFrame, vectors: DataFrame, threshold: flo
             yield batch.select(["source", "target"]).filter(np.array(similar, bool))
 
     leaders = vectors.selectExpr("node as target", "shingles as leader_shingles", "weights as leader_weights")
-    return (
-        memberships.groupBy(F.col("node").alias("source"))
-        .agg(F.min("leader")["node"].alias("target"))
-        .where("source != target")
-        .join(vectors.selectExpr("node as source", "shingles", "weights"), "source")
-        .join(leaders, "target")
-        .mapInArrow(verify, "source binary, target binary")
-    )
+    pairs = memberships.groupBy(F.col("node").alias("source")).agg(F.min("leader")["node"].alias("target"))
+    pairs = store(pairs.where("source != target"))
+    followers = pairs.join(vectors.selectExpr("node as source", "shingles", "weights"), "source")
+    return salted_join(followers, leaders, find_hot_keys(pairs, ["target"])).mapInArrow(verify, pairs.schema)
 
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -166,14 +165,17 @@ def _links(documents: DataFrame, settings: MinHash, store: Store) -> DataFrame:
     vectors = store(tfidf_vectors(documents, settings.shingle_words, least_shared=threshold))
     signed = store(_band_keys(vectors, settings))
     memberships = _memberships(signed, store)
-    to_leaders = store(_links_to_leaders(memberships, vectors, threshold))
+    to_leaders = store(_links_to_leaders(memberships, vectors, threshold, store))
 
-    members = memberships.join(to_leaders.withColumnRenamed("source", "node"), "node", "left").select(
-        F.col("leader.node").alias("group"), "node", "size", F.coalesce("target", "node").alias("label")
+    members = memberships.select(F.col("leader.node").alias("group"), "node", "size")
+    large_groups = find_hot_keys(members, ["group"])
+    members = members.join(to_leaders.withColumnRenamed("source", "node"), "node", "left").select(
+        *members.columns, F.coalesce("target", "node").alias("label")
     )
     label_counts = members.groupBy("group", "label").count()
     majorities = label_counts.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("majority"))
-    members = store(members.join(store(majorities), "group").withColumn("settled", F.expr("label = majority")))
+    members = salted_join(members, store(majorities), large_groups)
+    members = store(members.withColumn("settled", F.expr("label = majority")))
     tiled = tiles(members, settings.tile_shingles, store).join(vectors, "node").join(signed["node", "bands"], "node")
     by_tile = dealt(tiled, *TILE).groupBy(*TILE)
     in_tiles = by_tile.applyInArrow(lambda tile: _links_in_tile(tile, threshold), to_leaders.schema)
@@ -183,13 +185,13 @@ def _links(documents: DataFrame, settings: MinHash, store: Store) -> DataFrame:
 def _classified(documents: DataFrame, settings: MinHash) -> DataFrame:
     with scratch_tables(documents.sparkSession) as store:
         components = connected_components(_links(documents, settings, store))
-        rows = documents.select("doc_id", document_key().alias("key"), text_node().alias("node"))
-        rows = rows.join(store(components), "node", "left")
+        rows = store(documents.select("doc_id", document_key().alias("key"), text_node().alias("node")))
+        rows = spread_join(rows, store(components), ["node"], "left")
         rows = store(rows.select("doc_id", "key", F.coalesce("component", "node").alias("component")))
         first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
         classes = store(rows.groupBy("component").agg(first.alias("first"), F.count("*").alias("class_size")))
         return materialize(
-            rows.join(classes, "component").selectExpr(
+            spread_join(rows, classes, ["component"]).selectExpr(
                 "key", "doc_id", "first.doc_id as class_id", "class_size", "key = first.key as kept"
             )
         )
@@ -209,6 +211,6 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The ``kept`` document of every class, with all its columns; once, even if its row is repeated."""
-    kept = _classified(documents, settings).where("kept")
+    kept = _classified(documents, settings).where("kept").select("key").distinct()
     rows = enclosed(documents, key=document_key()).dropDuplicates(["key"])
     return rows.join(kept, "key", "left_semi").select("row.*")

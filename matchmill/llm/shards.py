@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from matchmill.llm.arrays import matrix, nest_rows, numbers, scramble
 from matchmill.llm.rows import lot
 from matchmill.operators.checkpoints import Store
+from matchmill.operators.hot_keys import find_hot_keys
+from matchmill.operators.joins import salted_join
 
 _MOST_CENTRES_PER_SPLIT = 512
 _SAMPLED_PER_CENTRE = 32
@@ -70,8 +72,9 @@ def overlapping_shards(points: DataFrame, shard_rows: int, overlap: int, store:
         large = store(points.groupBy("shard").count().where(size > shard_rows).withColumns(split))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, finished, points)
-        finished.append(points.join(large, "shard", "left_anti"))
-        rows = points.join(large, "shard").withColumn("lot", lot("node", "shard"))
+        hot = find_hot_keys(points, ["shard"])
+        finished.append(salted_join(points, large, hot, "left_anti"))
+        rows = salted_join(points, large, hot).withColumn("lot", lot("node", "shard"))
         models = (
             rows.where(F.col("lot") * size < _SAMPLED_PER_CENTRE * F.col("centres"))
             .groupBy("shard")

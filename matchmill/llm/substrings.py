@@ -8,7 +8,7 @@ bytes, so no hash decides a result (Deorowicz and others, "KMC 2", 2015).
 
 Two things keep buckets small under skew. A run that its own slice of the input already shows in an
 earlier document never travels. And very frequent grams are not used as minimisers; windows made of
-nothing else are settled by a partially aggregated minimum instead of in a bucket.
+nothing else are settled by a partially aggregated minimum and a salted join instead of in a bucket.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from matchmill.llm.arrays import numbers, positions_in, ranges, run_bounds, scra
 from matchmill.llm.rows import corpus_size, dealt, group_count
 from matchmill.llm.text import Words, gram_hashes, slices
 from matchmill.operators.checkpoints import materialize, scratch_tables
+from matchmill.operators.joins import spread_join
 
 _SLICE_BYTES = 3 * 1024**2
 _SAMPLED_PER_FREQUENT_GRAM = 16
@@ -211,7 +212,7 @@ def remove_repeated_passages(
         findings = store(by_bucket.applyInArrow(lambda bucket: plan.judge(bucket), from_arrow_schema(_FINDING)))
         undecided = findings.where(F.col("window").isNotNull())
         earliest = store(undecided.groupBy("window").agg(F.min("doc_id").alias("earliest")))
-        later = undecided.join(earliest, "window").where("doc_id > earliest").drop("earliest")
+        later = spread_join(undecided, earliest, ["window"]).where("doc_id > earliest").drop("earliest")
         removed = findings.where(F.col("window").isNull()).unionByName(later)
         spans = materialize(removed.groupBy("doc_id", "variant").agg(F.collect_set("span").alias("spans")))
     return (

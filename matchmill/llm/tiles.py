@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.operators.checkpoints import Store
+from matchmill.operators.joins import spread_join
 
 TILE = ("group", "low_block", "high_block")
 
 
 def tiles(members: DataFrame, capacity: int, store: Store) -> DataFrame:
-    """Copy the rows (``group``, ``node``, ``size``, ``settled``) to the tiles in which they have to be compared.
+    """Copy the stored rows (``group``, ``node``, ``size``, ``settled``) to the tiles in which they must be compared.
 
     A group is cut into blocks whose sizes add up to about ``capacity``, and a tile holds one block or two.
     Settled members are known to match one another, so no tile is made of them alone: a huge group
@@ -32,7 +33,7 @@ def tiles(members: DataFrame, capacity: int, store: Store) -> DataFrame:
     own_block = F.when(settled & (blocks > 1), open_blocks + F.pmod(drawn, blocks - open_blocks))
     last_partner = F.when(block < open_blocks, blocks).otherwise(open_blocks) - 1
     return (
-        members.join(store(layouts.where(open_blocks > 0)), "group")
+        spread_join(members, store(layouts.where(open_blocks > 0)), ["group"])
         .withColumn("block", own_block.otherwise(F.pmod(drawn, open_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .select(

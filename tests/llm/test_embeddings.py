@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from matchmill.llm import embeddings
 from matchmill.llm.embeddings import GraphSearch, near_duplicate_vectors
 from matchmill.llm.shards import overlapping_shards
 from matchmill.llm.vamana import NONE, build_graph, medoids, range_search, robust_prune
 from matchmill.operators.checkpoints import scratch_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import with_clashes
 from tests.stopping import losing_executors
 
@@ -94,6 +95,19 @@ def test_odd_vectors_copies_and_chains(spark):
         assert_same_rows(near_duplicate_vectors(_table(spark, rows)).select(COLUMNS), expected)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_crowd_a_much_copied_vector_and_many_nulls_are_salted(spark):
+    crowd = [(number, [1.0, number / 10_000], 0) for number in range(60)]
+    copies = [(number, [0.0 if number % 2 else -0.0, 1.0], 0) for number in range(60, 120)]
+    nulls = [(number, None, None) for number in range(120, 180)]
+
+    found = near_duplicate_vectors(_table(spark, crowd + copies + nulls), GraphSearch(shard_rows=50))
+
+    linked = [(number, 59, number // 60 * 60, number % 60 == 0) for number in range(120)]
+    assert_same_rows(found.select(COLUMNS), linked + [(number, 0, number, True) for number, *_ in nulls])
+    assert "_salt" in plan_of(found)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(_table(spark, [])).isEmpty()
 

@@ -69,15 +69,28 @@ def test_weights_count_every_text_and_the_texts_are_shuffled_once(spark):
     assert "ReusedExchange" in plan_of(vectors)
 
 
+def _brute_force_rows(rows: list[tuple]) -> list[tuple]:
+    classes = _brute_force_classes(rows)
+    sizes = Counter(classes.values())
+    return [(doc_id, label, sizes[label], doc_id == label) for doc_id, label in classes.items()]
+
+
 @pytest.mark.parametrize("tile_shingles", [250_000, 2_000])
 def test_classes_are_those_of_brute_force(spark, tile_shingles):
     rows = _families()
-    classes = _brute_force_classes(rows)
-    sizes = Counter(classes.values())
 
     found = near_duplicate_classes(documents(spark, rows), MinHash(tile_shingles=tile_shingles))
 
-    assert_same_rows(found, [(doc_id, label, sizes[label], doc_id == label) for doc_id, label in classes.items()])
+    assert_same_rows(found, _brute_force_rows(rows))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_salting_a_large_family_and_a_much_copied_text_changes_no_class(spark):
+    rows = _families() + [(doc_id, prose(5, 30)) for doc_id in range(1_000, 1_070)]
+
+    found = near_duplicate_classes(documents(spark, rows), MinHash(tile_shingles=2_000))
+
+    assert_same_rows(found, _brute_force_rows(rows))
 
 
 LONG = prose(4, 60_000)

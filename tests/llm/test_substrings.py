@@ -59,6 +59,13 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, frequent_from):
     assert_same_rows(cleaned, _brute_force(rows, 13))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_window_that_every_document_holds_stays_only_in_the_first(spark):
+    rows = [(seed, f"{prose(seed + 9, 3)} {prose(1, 13)} {prose(seed + 500, 3)}") for seed in range(200)]
+
+    assert_same_rows(remove_repeated_passages(documents(spark, rows), frequent_from=3), _brute_force(rows, 13))
+
+
 @pytest.mark.parametrize("window", [1, 6])
 def test_a_tiny_vocabulary_in_which_minimisers_tie_everywhere(spark, window):
     random = Random(0)
