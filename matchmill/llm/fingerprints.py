@@ -6,14 +6,14 @@ of its digests and of their checksums. Subtracting two tables cancels the common
 there are. A cell that is left with a single digest gives it away; taking that digest out frees further cells,
 and so on. If this peeling gets stuck, both texts are sketched again in larger tables.
 
-These are column expressions: they shuffle nothing, and every row stands alone, repeated or not. A paragraph is
+All is done by column expressions: nothing is shuffled, and every row stands alone, repeated or not. A paragraph is
 a line that is not blank, without the white space around it. Null, empty and blank texts have none.
 Texts of any length are read whole, and a fingerprint never has more than ``3 * width`` cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.llm.rows import let
@@ -112,10 +112,29 @@ def _with_likeness(outcome: Column, old_paragraphs: Column) -> Column:
     return let(outcome, complete)
 
 
+def _paragraphs(text: Column) -> Column:
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
+    return F.array_remove(lines, "")
+
+
 def paragraph_digests(text: Column) -> Column:
     """The 64-bit digests of a text's distinct paragraphs."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda paragraph: F.xxhash64(paragraph)))
+    return F.array_distinct(F.transform(_paragraphs(text), lambda paragraph: F.xxhash64(paragraph)))
+
+
+def paragraphs_with(text: Column, digests: Column) -> Column:
+    """The text's distinct paragraphs that have one of these distinct digests, in the order of the text."""
+
+    def entry(digest: Column, place: Column, paragraph: Column) -> Column:
+        return F.struct(digest.alias("digest"), F.struct(place.alias("place"), paragraph.alias("text")).alias("held"))
+
+    def behind_a_mark(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, nth: F.get(ordered, nth - 1)["digest"] == one["digest"])
+
+    # Sorting puts a paragraph right behind the mark of its digest. Looking each one up would take quadratic time.
+    marks = F.transform(digests, lambda digest: entry(digest, F.lit(-1), F.lit("")))
+    own = F.transform(F.array_distinct(_paragraphs(text)), lambda one, nth: entry(F.xxhash64(one), nth, one))
+    return F.sort_array(let(F.sort_array(F.concat(marks, own)), behind_a_mark)["held"])["text"]
 
 
 def sketch(text: Column, width: int = WIDTH) -> Column:
@@ -164,3 +183,26 @@ def reconcile(old: Column, new: Column, width: int = WIDTH) -> Column:
     widths = F.lit([width * _GROWTH**attempt for attempt in range(1, _RETRIES + 1)])
     outcome = F.aggregate(widths, _peel(_subtract(old["cells"], new["cells"]), F.lit(width)), retry)
     return _with_likeness(outcome, F.size(old["digests"]))
+
+
+def compare_versions(documents: DataFrame, *versions: str, width: int = WIDTH) -> DataFrame:
+    """Fingerprint each row's ``text`` and the texts in the ``versions`` columns, and tell how each differs from it.
+
+    Returns for each row ``doc_id``, those texts and the ``fingerprint`` of ``text``. For a version ``v`` follow
+    ``v_fingerprint``, ``v_likeness`` (see ``reconcile``) and the paragraphs that were ``v_removed`` and ``v_added``.
+    No other column is read, whatever its name. A null text counts as empty, ids may be null or repeated, and
+    an empty table stays empty.
+    """
+    texts = documents.select("doc_id", "text", *versions)
+    rows = texts.withColumns({f"{name}_sketch": sketch(F.col(name), width) for name in ("text", *versions)})
+    results = {"fingerprint": fingerprint(F.col("text_sketch"))}
+    for name in versions:
+        sketched, outcome = F.col(f"{name}_sketch"), F.col(f"{name}_outcome")
+        rows = rows.withColumn(f"{name}_outcome", reconcile(F.col("text_sketch"), sketched, width))
+        results |= {
+            f"{name}_fingerprint": fingerprint(sketched),
+            f"{name}_likeness": outcome["likeness"],
+            f"{name}_removed": paragraphs_with(F.col("text"), outcome["removed"]),
+            f"{name}_added": paragraphs_with(F.col(name), outcome["added"]),
+        }
+    return rows.select(*texts.columns, *(result.alias(name) for name, result in results.items()))

@@ -7,7 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matchmill.llm.fingerprints import WIDTH, compare_fingerprints, fingerprint, paragraph_digests, reconcile, sketch
+from matchmill.llm.fingerprints import (
+    WIDTH,
+    compare_fingerprints,
+    compare_versions,
+    fingerprint,
+    paragraph_digests,
+    reconcile,
+    sketch,
+)
 from tests.comparing import plan_of
 from tests.llm.corpus import with_clashes
 
@@ -79,6 +87,24 @@ def test_stored_fingerprints_settle_small_edits_of_any_text_and_admit_large_ones
         assert row.stored.likeness == (row.retried.likeness if row.stored.decoded else None)
 
 
+def test_a_table_of_versions_gives_the_changed_paragraphs_in_their_order(spark):
+    def only_in(text: str | None, other: str | None) -> list[str]:
+        wanted = _paragraphs(text) - _paragraphs(other)
+        return [line for line in dict.fromkeys(map(str.strip, (text or "").split("\n"))) if line in wanted]
+
+    rows = [(nth % 3 or None, *texts) for nth, texts in enumerate([*VERSIONS, ("b\na\nb\nc", "z\nc\ny\nz")])]
+    table = with_clashes(spark.createDataFrame(rows, "doc_id long, text string, new string"))
+    table = table.withColumns(dict.fromkeys(["fingerprint", "new_sketch"], F.lit(0)))
+
+    found = compare_versions(table, "new").collect()
+
+    assert [row[:3] for row in found] == rows
+    for row in found:
+        assert (row.new_removed, row.new_added) == (only_in(row.text, row.new), only_in(row.new, row.text))
+        assert (row.fingerprint == row.new_fingerprint) == (row.new_likeness == 1)
+    assert compare_versions(table.limit(0), "new").collect() == []
+
+
 def test_an_empty_table_and_a_plan_without_python_or_shuffles(spark):
     assert _compared(spark, []).collect() == []
     assert not re.search("Exchange|Python|Arrow", plan_of(_compared(spark, VERSIONS[:1])))
