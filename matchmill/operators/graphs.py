@@ -22,14 +22,12 @@ def _relabel(edges: DataFrame, labels: DataFrame, labels_bytes: int) -> DataFram
     return relabelled
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with, as its ``component``, whichever of itself and its neighbours draws the smallest lot."""
-    lots = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in _ENDS)
-    return (
-        edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*lots).alias("drawn"))
-        .groupBy("node")
-        .agg(F.min("drawn")["node"].alias("component"))
-    )
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with, as its ``component``, the neighbour with the smallest lot. In even steps it draws too."""
+    lots = [F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("node")) for end in _ENDS]
+    drawn = reversed(lots) if step % 2 else [F.least(*lots)] * 2
+    offers = (F.struct(F.col(end).alias("node"), lot.alias("drawn")) for end, lot in zip(_ENDS, drawn))
+    return edges.select(F.inline(F.array(*offers))).groupBy("node").agg(F.min("drawn")["node"].alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,13 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the smallest hash. The graph shrinks by a constant factor per step, so even
-    a long chain takes a logarithmic number of steps. The label is some node of the component.
-    The edges are read several times and should be materialized.
+    a long chain takes a logarithmic number of steps. In every other step no node may pick itself,
+    which unites all the leaves of a hub: a star of any size takes at most three steps.
+    The label is some node of the component. The edges are read several times and should be materialized.
     """
     merges = []
     with scratch_tables(edges.sparkSession) as store:
         while not merges or not edges.isEmpty():
-            leaders = _leaders(edges, seed=len(merges))
+            leaders = _leaders(edges, step=len(merges))
             leaders, measured = materialize_with(leaders, size=byte_size(leaders))
             merges.append(leaders)
             edges = store(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import statistics
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmill.operators import neighbours
+from matchmill.operators import graphs, neighbours
 from matchmill.operators.checkpoints import collect_at_most, materialize_with
 from matchmill.operators.graphs import connected_components, pagerank
 from matchmill.operators.hot_keys import find_hot_keys
@@ -108,6 +109,17 @@ def test_picked_rows_get_the_attached_columns_in_at_most_one_shuffled_join(spark
     assert_same_rows(picked, wanted)
 
 
+def test_large_stars_are_contracted_in_three_steps(spark):
+    stars = spark.range(5, 20_000).selectExpr("id as source", "id % 5 as target")
+
+    with patch.object(graphs, "_leaders", wraps=graphs._leaders) as step:
+        labels = connected_components(stars)
+
+    assert step.call_count <= 3
+    sizes = labels.groupBy("component").agg(F.count("*"), F.count_distinct(F.col("node") % 5))
+    assert_same_rows(sizes.drop("component"), [(4_000, 1)] * 5)
+
+
 @pytest.mark.usefixtures("at_any_scale")
 def test_ordered_groups_are_plain_windows(spark):
     rows, value = _skewed(spark, 900), F.col("value")
