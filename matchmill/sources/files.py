@@ -1,20 +1,24 @@
 """Read a bucket in which documents were landed as one JSON file each.
 
-Spark's reader takes nearly all of them. It passes over empty files and names that begin with ``_`` or ``.``, and
-cannot open names with a colon. Those are listed and read inside tasks, through Arrow's file systems, which take
-their credentials from the executors' environment. A bucket whose names are escaped needs that only for empty files.
+Spark's own reader holds every name in one process, passes over empty files and names that begin with ``_`` or ``.``,
+and cannot open names with a colon. So the names are a DataFrame here, and Spark deals them out to the tasks that read
+the files. Tasks use Arrow's file systems, which take their credentials from the executors' environment.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from matchmill.functions.blob_names import modernised
 from matchmill.functions.clock import from_epoch_millis
@@ -25,7 +29,10 @@ from matchmill.sources.tables import HISTORY_BLOBS, MATCH_BLOBS, PLAYER_BLOBS
 # The folder of a bucket in which each kind of document lies.
 FOLDERS = {PLAYER_BLOBS: "players", HISTORY_BLOBS: "match-history", MATCH_BLOBS: "matches"}
 
-_FILES_PER_BATCH = 256
+_FILES_PER_BATCH, _NAMES_PER_BATCH = 256, 10_000
+_LONGEST_FILE_NAME = 255
+# Percent-encoding leaves no "@" in a name, so a digest cannot be mistaken for one.
+_DIGEST, _NAME_SUFFIX = re.compile("@[0-9a-f]{64}"), ".name"
 
 
 def open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -33,36 +40,65 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _list_passed_over(uri: str) -> Iterator[pa.RecordBatch]:
+def escaped_files(name: str, content: bytes) -> dict[str, bytes]:
+    """The files, by their names, that hold a document of any name in a folder of an escaped bucket.
+
+    The name is percent-encoded. If that is empty or too long for a file system, the document lies
+    in ``@DIGEST`` instead, and its encoded name beside it in ``@DIGEST.name``.
+    """
+    escaped = quote(name, safe="")
+    if escaped.startswith(("_", ".")):
+        escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
+    if 0 < len(escaped) <= _LONGEST_FILE_NAME:
+        return {escaped: content}
+    digest = f"@{hashlib.sha256(name.encode()).hexdigest()}"
+    return {digest + _NAME_SUFFIX: escaped.encode(), digest: content}
+
+
+def _content(file_system: FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as file:
+        return file.read()
+
+
+def _files_in(file_system: FileSystem, folder: str) -> Iterator[tuple[str, int]]:
+    """Each file's name and time in nanoseconds. A mounted folder's listing is streamed."""
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.stat().st_mtime_ns) for entry in entries if entry.is_file())
+    else:
+        infos = file_system.get_file_info(FileSelector(folder))
+        yield from ((info.base_name, info.mtime_ns) for info in infos if info.is_file)
+
+
+def _documents_in(uri: str, escaped: bool) -> Iterator[dict]:
     file_system, folder = open_folder(uri)
-    files = [
-        {"path": info.path, "file_name": info.base_name, "modified": info.mtime_ns // 1_000_000}
-        for info in file_system.get_file_info(FileSelector(folder))
-        if info.is_file and info.extension != "crc"
-        if not info.size or info.base_name.startswith(("_", ".")) or ":" in info.base_name
-    ]
-    yield from pa.Table.from_pylist(files).to_batches(_FILES_PER_BATCH)
+    for file_name, modified in _files_in(file_system, folder):
+        is_checksum = file_name.startswith(".") and file_name.endswith(".crc")
+        is_digest = escaped and _DIGEST.fullmatch(file_name.removesuffix(_NAME_SUFFIX))
+        if is_checksum or (is_digest and file_name.endswith(_NAME_SUFFIX)):
+            continue
+        name = _content(file_system, f"{folder}/{file_name}{_NAME_SUFFIX}").decode() if is_digest else file_name
+        yield {"file_name": file_name, "name": unquote(name) if escaped else name, "modified": modified // 1_000_000}
 
 
-def _read_whole(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, _ = open_folder(uri)
+def _list(uri: str, escaped: bool) -> Iterator[pa.RecordBatch]:
+    documents = _documents_in(uri, escaped)
+    while some := list(islice(documents, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
 
-    def content(path: str) -> bytes:
-        with file_system.open_input_file(path) as file:
-            return file.read()
 
+def _read_whole(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = open_folder(uri)
     for batch in batches:
         for start in range(0, len(batch), _FILES_PER_BATCH):
             some = batch.slice(start, _FILES_PER_BATCH)
-            yield some.append_column("content", pa.array(map(content, some["path"].to_pylist()), pa.binary()))
+            contents = [_content(file_system, f"{folder}/{name}") for name in some["file_name"].to_pylist()]
+            yield some.append_column("content", pa.array(contents, pa.binary()))
 
 
 @dataclass(frozen=True)
 class Bucket:
-    """A ``location`` with the ``FOLDERS``. If it is ``escaped``, the names of its files are percent-encoded.
-
-    Files become rows of their blob table, with one more column: ``old_name``, their name in the bucket.
-    """
+    """A ``location`` with the ``FOLDERS``. If it is ``escaped``, its files are named as by ``escaped_files``."""
 
     location: str
     escaped: bool = False
@@ -72,40 +108,30 @@ class Bucket:
         present = Folders(spark).children(self.location)
         return [table for table, folder in FOLDERS.items() if folder in present]
 
-    def read(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
-        """The files that Spark takes. Pass ``spark.read`` for all of them, or a stream reader for each new one once.
-
-        Files are read whole, because documents are indented and a history is a bare list.
-        """
-        in_uri = F.substring_index("_metadata.file_path", "/", -1)
-        files = (
-            reader.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .load(f"{self.location}/{FOLDERS[table]}")
-            .where(~in_uri.rlike("^[_.]|:"))
-        )
-        name, modified = _unescaped(in_uri), F.unix_millis("modificationTime")
-        return files.select(*self._described(table, name, modified), F.col("content").cast("string").alias("payload"))
-
-    def read_passed_over(self, table: Table, known: DataFrame) -> DataFrame:
-        """The files that ``read`` leaves out, unless they are among the ``known`` blobs."""
-        spark = known.sparkSession
-        uri = Folders(spark).uri(f"{self.location}/{FOLDERS[table]}")
-        new = (
+    def files(self, spark: SparkSession, table: Table) -> DataFrame:
+        """Each of the table's documents: ``blob_name``, ``old_name`` in the bucket, ``landed_at`` and ``file_name``."""
+        uri, escaped = self._uri(spark, table), self.escaped
+        old_name = F.concat(F.lit(f"{FOLDERS[table]}/"), "name")
+        landed_at = from_epoch_millis(F.col("modified")).alias("landed_at")
+        return (
             spark.range(1, numPartitions=1)
-            .mapInArrow(lambda _: _list_passed_over(uri), "path string, file_name string, modified long")
-            .select(*self._described(table, F.col("file_name"), F.col("modified")), "path")
-            .join(known, "blob_name", "left_anti")
-            .repartition(spark.sparkContext.defaultParallelism, "path")
+            .mapInArrow(lambda _: _list(uri, escaped), "file_name string, name string, modified long")
+            .repartition(spark.sparkContext.defaultParallelism, "file_name")
+            .select(modernised(old_name).alias("blob_name"), old_name.alias("old_name"), landed_at, "file_name")
         )
-        files = new.mapInArrow(lambda batches: _read_whole(uri, batches), f"{new.schema.toDDL()}, content binary")
-        return files.withColumn("payload", F.col("content").cast("string")).drop("path", "content")
-
-    def _described(self, table: Table, file_name: Column, modified_millis: Column) -> list[Column]:
-        old_name = F.concat(F.lit(f"{FOLDERS[table]}/"), _unescaped(file_name) if self.escaped else file_name)
-        landed_at = from_epoch_millis(modified_millis).alias("landed_at")
-        return [modernised(old_name).alias("blob_name"), old_name.alias("old_name"), landed_at]
 
+    def read(self, table: Table, files: DataFrame) -> DataFrame:
+        """Some of the table's ``files`` as its rows.
 
-def _unescaped(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        Files are read whole, because documents are indented and a history is a bare list.
+        """
+        spark = files.sparkSession
+        uri = self._uri(spark, table)
+        # Names are small compared with the work of opening their files, so the tasks are not left to be coalesced.
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        files = files.select("blob_name", "landed_at", "file_name").repartition(tasks, "file_name")
+        read = files.mapInArrow(lambda batches: _read_whole(uri, batches), f"{files.schema.toDDL()}, content binary")
+        return read.select("blob_name", "landed_at", F.col("content").cast("string").alias("payload"))
+
+    def _uri(self, spark: SparkSession, table: Table) -> str:
+        return Folders(spark).uri(f"{self.location}/{FOLDERS[table]}")

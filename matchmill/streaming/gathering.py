@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from matchmill.operators.top import first_row
 from matchmill.sources.files import Bucket
 from matchmill.sources.layout import Table
 from matchmill.sources.tables import BLOB_TABLES
-from matchmill.sources.upsert import overwrite_keys
+from matchmill.sources.upsert import overwrite_keys, partitions_holding, stored_rows
 from matchmill.sources.warehouse import Draft, Warehouse
-from matchmill.streaming.runner import file_stream, process_landed
 
 OLD_NAMES = Table(
     "lake.old_names",
@@ -22,15 +21,27 @@ OLD_NAMES = Table(
     "blob_name string, old_name string",
     clustering=("blob_name",),
 )
+GATHERED_FILES = Table(
+    "lake.gathered_files",
+    "The bucket's names of all files that have been dealt with, so that none is taken again after its blob expires.",
+    "old_name string",
+    clustering=("old_name",),
+)
 
 
-def _land(table: Table, draft: Draft, files: DataFrame) -> None:
-    """A bucket may hold a history under both forms of its name; the later file counts."""
-    blobs = materialize(first_row(files, ["blob_name"], F.desc("landed_at"), "old_name"))
-    overwrite_keys(draft, table, blobs.drop("old_name"), ["blob_name"])
-    renamed = blobs.where(F.col("old_name") != F.col("blob_name"))
+def _land(draft: Draft, bucket: Bucket, table: Table, files: DataFrame) -> None:
+    """A bucket may hold a history under both forms of its name, or a blob that the lake has; the later one counts."""
+    latest = first_row(files, ["blob_name"], F.desc("landed_at"), "old_name")
+    stored = stored_rows(draft, table, files, ["blob_name"]).groupBy("blob_name").agg(F.max("landed_at").alias("held"))
+    taken = materialize(latest.join(stored, "blob_name", "left").where("held is null or landed_at > held"))
+    if not taken.isEmpty():
+        partitions = partitions_holding(draft, table, taken, ["blob_name"])
+        blobs = bucket.read(table, taken)
+        overwrite_keys(draft, table, materialize(blobs) if partitions else blobs, ["blob_name"], partitions)
+    renamed = taken.where(F.col("old_name") != F.col("blob_name"))
     if not renamed.isEmpty():
         draft.append(OLD_NAMES, renamed.join(draft.read(OLD_NAMES), "blob_name", "left_anti"))
+    draft.append(GATHERED_FILES, files)
 
 
 def gather_files(warehouse: Warehouse, bucket: Bucket) -> None:
@@ -39,12 +50,11 @@ def gather_files(warehouse: Warehouse, bucket: Bucket) -> None:
     Histories with names in the older form are renamed. The bucket is only read, and a stopped job can run again.
     """
     for table in bucket.kinds(warehouse.spark):
-        files = bucket.read(file_stream(warehouse.spark), table)
-        process_landed(warehouse, f"files_{table.short_name}", files, partial(_land, table))
-        others = materialize(bucket.read_passed_over(table, known=warehouse.read(table)))
-        if not others.isEmpty():
+        files = bucket.files(warehouse.spark, table)
+        new = materialize(files.join(warehouse.read(GATHERED_FILES), "old_name", "left_anti"))
+        if not new.isEmpty():
             with warehouse.draft() as draft:
-                _land(table, draft, others)
+                _land(draft, bucket, table, new)
 
 
 def lake_inventory(warehouse: Warehouse) -> DataFrame:
