@@ -61,10 +61,13 @@ def spread_join(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str
 
 
 class KeyJoin:
-    """A way to join ``rows`` to tables of up to ``values_bytes``, chosen once so that a loop can reuse it."""
+    """A way to join ``rows`` to tables of up to ``values_bytes``, chosen once so that a loop can reuse it.
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], values_bytes: int):
-        self._broadcasts = values_bytes <= setting(rows.sparkSession, BROADCAST_BYTES)
+    Every broadcast passes through one process, so the limit holds for all of a loop's ``steps`` together.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], values_bytes: int, steps: int = 1):
+        self._broadcasts = steps * values_bytes <= setting(rows.sparkSession, BROADCAST_BYTES)
         self._hot = HotKeys(on) if self._broadcasts else find_hot_keys(rows, on)
         self._on = [*on, _SALT] if self._hot else list(on)
 

@@ -68,9 +68,10 @@ def weekly_ratings(matches: DataFrame, k_factor: float = 64.0) -> DataFrame:
     ratings, measured = matches.sparkSession.sql(no_rows_query(_RECORD)), {"size": 0}
     with scratch_tables(matches.sparkSession) as store:
         seats = store(seats.hint("rebalance", "week"), "week")
-        for (week,) in sorted(collect_at_most(seats.select("week").distinct(), _MAX_WEEKS, "weeks")):
+        weeks = sorted(collect_at_most(seats.select("week").distinct(), _MAX_WEEKS, "weeks"))
+        for (week,) in weeks:
             played = seats.where(F.col("week") == week).drop("week")
-            join = KeyJoin(played, ["summoner_puuid"], measured["size"])
+            join = KeyJoin(played, ["summoner_puuid"], measured["size"], len(weeks))
             ratings = _after_week(ratings, join(played, ratings.select("summoner_puuid", "rating"), "left"), k_factor)
             ratings, measured = materialize_with(ratings, size=byte_size(ratings))
     return ratings

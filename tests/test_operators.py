@@ -196,6 +196,16 @@ def test_pagerank_of_a_chain_into_a_dead_end(spark):
     assert scores == pytest.approx(proportions / proportions.mean())
 
 
+def test_pagerank_does_not_broadcast_in_every_step_what_fits_the_limit_only_once(spark):
+    ring = spark.range(100).selectExpr("id as source", "(id + 1) % 100 as target", "1 as weight")
+
+    with scoped_setting(spark, BROADCAST_BYTES, 10_000), patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        scores = [row.score for row in pagerank(ring).collect()]
+
+    assert scores == pytest.approx([1.0] * 100)
+    assert not [call for call in broadcast.call_args_list if "score" in call.args[0].columns]
+
+
 def test_neighbours_among_many_equal_vectors_and_in_tiled_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_QUERIES", 3)
     monkeypatch.setattr(neighbours, "_TILE_MEMBERS", 4)
