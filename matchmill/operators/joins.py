@@ -111,6 +111,29 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(wanted), list(on), "left_semi")
 
 
+def _bloom_filter(keys: DataFrame, count: int) -> tuple[DataFrame, Column]:
+    """The filter of ``count`` keys, and the condition on which a row that may have one of them joins it."""
+    drawn = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
+    word = F.shiftrightunsigned(drawn, 32) % min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(drawn, F.lit(nth))) for nth in range(3))
+    mask = reduce(Column.bitwiseOR, bits)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return bloom, (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows without a shuffle into those whose key may occur in ``wanted``, and those whose key does not.
+
+    Rows with equal keys stay together, and null equals null. Each part reads the rows anew.
+    """
+    keys, measured = materialize_with(wanted.select(*on).distinct(), count=F.count("*"))
+    if not measured["count"]:
+        return rows.limit(0), rows
+    bloom, may_be_wanted = _bloom_filter(keys, measured["count"])
+    bloom = F.broadcast(bloom)
+    return rows.join(bloom, may_be_wanted, "left_semi"), rows.join(bloom, may_be_wanted, "left_anti")
+
+
 class WantedKeys:
     """Stored and measured ``rows`` whose keys pick rows out of much larger tables.
 
@@ -138,12 +161,7 @@ class WantedKeys:
         rows = rows.where(F.col(self._on[0]).between(self._measured["low"], self._measured["high"]))
         if self._broadcasts:
             return rows.join(F.broadcast(self._values), self._on, self._how).select(*rows.columns, *self.attached)
-        drawn = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._keys.schema))
-        word = F.shiftrightunsigned(drawn, 32) % min(self.count // _KEYS_PER_WORD + 1, _MOST_WORDS)
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(drawn, F.lit(nth))) for nth in range(3))
-        mask = reduce(Column.bitwiseOR, bits)
-        bloom = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        may_be_wanted = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+        bloom, may_be_wanted = _bloom_filter(self._keys, self.count)
         return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
 
     def confirm(self, screened: DataFrame) -> DataFrame:

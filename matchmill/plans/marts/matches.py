@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import as_utc, timestamp
 from matchmill.operators.hot_keys import colocate
+from matchmill.operators.joins import sift
 from matchmill.operators.top import first_row
 from matchmill.sources.layout import Table, by_hour, by_id_range
 from matchmill.sources.tables import PARTICIPANT_COLUMNS, PARTICIPANT_SCHEMA, RAW_MATCHES, load
@@ -25,7 +26,7 @@ MATCHES = Table(
 )
 MERGED_COPIES = Table(
     "marts.merged_copies",
-    "The load and start time of every copy that the matches mart has taken since its last rebuild. Merges use it.",
+    "For merges: the start times of each match in the mart, and the load of every copy merged since its last rebuild.",
     """match_id string, summoner_puuid string,
     retrieve_time timestamp_ntz, from_lake boolean, game_start_time timestamp_ntz""",
     by_id_range("match_id"),
@@ -54,6 +55,16 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     return first_copies(copies, *newest_first(copies))
 
 
+def without_older_copies(copies: DataFrame) -> DataFrame:
+    """``latest_copies`` for wide rows that are cheap to read again: only matches with a repeated player are shuffled.
+
+    Hashes of the players point those matches out. A collision costs one more match's shuffle and changes no row.
+    """
+    seats = copies.groupBy("match_id", F.hash("summoner_puuid")).count()
+    contested, single = sift(copies, seats.where(F.col("count") > 1), ["match_id"])
+    return single.unionByName(latest_copies(contested))
+
+
 def kept_rows(raw_matches: DataFrame) -> DataFrame:
     """The mart's rows. Copies without a lane go first, so a blank reload never hides a good row."""
     return latest_copies(raw_matches.where(has_lane())).select(*PARTICIPANT_COLUMNS)
@@ -75,7 +86,7 @@ def kept_copies(raw_matches: DataFrame) -> DataFrame:
     """``kept_rows`` as the mart stores them: with the load that each came from."""
     if "from_lake" not in raw_matches.columns:
         raw_matches = raw_matches.withColumn("from_lake", F.lit(None).cast("boolean"))
-    return MATCHES.conform(latest_copies(raw_matches.where(has_lane())))
+    return MATCHES.conform(without_older_copies(raw_matches.where(has_lane())))
 
 
 def write_matches(draft: Draft, raw_matches: DataFrame) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import timestamp
 from matchmill.operators.checkpoints import materialize
-from matchmill.operators.joins import restrict
-from matchmill.plans.marts.matches import MATCHES, MERGED_COPIES, kept_copies, latest_copies, write_matches
+from matchmill.operators.joins import restrict, sift
+from matchmill.plans.marts.matches import MATCHES, MERGED_COPIES, kept_copies, write_matches
 from matchmill.sources.tables import PARTICIPANT_COLUMNS, PARTICIPANT_KEY, RAW_MATCHES, load
 from matchmill.sources.upsert import overwrite_keys, partitions_of, stored_rows
 from matchmill.sources.warehouse import Warehouse
@@ -20,9 +20,9 @@ def merge_into_matches(warehouse: Warehouse, new_copies: DataFrame) -> DataFrame
     """Merge raw rows into the mart, and report the ``action`` for each player and match.
 
     Batches may come in any order, and more than once: a copy that is older than the mart's is ``superseded``.
-    The mart's hours and load times are looked up by match id in ``MERGED_COPIES``, which the first merge after a
-    rebuild fills. So only the hours that hold the batch's matches are opened, and only those that lose or change
-    a row are rewritten; inserts become new files.
+    The mart's hours are looked up by match id in ``MERGED_COPIES``, which the first merge after a rebuild fills.
+    So only the hours that hold the batch's matches are opened, and only those that lose or change a row are
+    rewritten; inserts become new files. That table also remembers the later loads of rows that stayed unchanged.
     """
     batch = materialize(kept_copies(new_copies))
     row, load_order = F.struct(*PARTICIPANT_COLUMNS), F.struct("retrieve_time", "from_lake")
@@ -34,17 +34,23 @@ def merge_into_matches(warehouse: Warehouse, new_copies: DataFrame) -> DataFrame
     )
     with warehouse.draft() as draft:
         if not draft.partitions(MERGED_COPIES):
-            draft.replace(MERGED_COPIES, draft.read(MATCHES, hidden=True))
-        known = materialize(latest_copies(stored_rows(draft, MERGED_COPIES, batch, ["match_id"])))
-        nearby = restrict(draft.read(MATCHES, partitions_of(MATCHES, known)), known, ["match_id"])
-        changes = materialize(
-            batch.join(nearby.select(*PARTICIPANT_KEY, row.alias("old")), PARTICIPANT_KEY, "left")
-            .join(known.select(*PARTICIPANT_KEY, load_order.alias("old_load")), PARTICIPANT_KEY, "left")
-            .withColumn("action", action)
+            starts = draft.read(MATCHES).select("match_id", "game_start_time").distinct()
+            draft.replace(MERGED_COPIES, draft.read(MERGED_COPIES).unionByName(starts, allowMissingColumns=True))
+        known = materialize(stored_rows(draft, MERGED_COPIES, batch, ["match_id"]))
+        merged = known.dropna(subset="retrieve_time").groupBy(*PARTICIPANT_KEY).agg(F.max(load_order).alias("merged"))
+        nearby = restrict(draft.read(MATCHES, partitions_of(MATCHES, known), hidden=True), known, ["match_id"])
+        nearby = nearby.select(*PARTICIPANT_KEY, row.alias("old"), load_order.alias("old_load"))
+        familiar, new = sift(batch, known, ["match_id"])
+        compared = materialize(
+            familiar.join(nearby, PARTICIPANT_KEY, "left")
+            .join(merged, PARTICIPANT_KEY, "left")
+            .withColumn("old_load", F.greatest("old_load", "merged"))
         )
-        outdated = partitions_of(MATCHES, changes.where(F.col("action") == "update").select("old.*"))
-        changed = changes.where(F.col("action").isin("insert", "update")).select(*batch.columns)
-        overwrite_keys(draft, MATCHES, changed, PARTICIPANT_KEY, outdated)
+        changes = compared.unionByName(new, allowMissingColumns=True).withColumn("action", action)
+        updates, inserts = compared.where(action == "update"), changes.where(F.col("action") == "insert")
+        outdated = partitions_of(MATCHES, updates.select("old.*"))
+        overwrite_keys(draft, MATCHES, updates.select(*batch.columns), PARTICIPANT_KEY, outdated)
+        draft.append(MATCHES, inserts)
         draft.append(MERGED_COPIES, changes.where(F.col("old_load").isNull() | (load_order > F.col("old_load"))))
     old_start = F.col("old.game_start_time").alias("old_game_start_time")
     return changes.select(*PARTICIPANT_KEY, "action", "game_start_time", old_start)

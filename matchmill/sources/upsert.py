@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from matchmill.operators.checkpoints import collect_at_most
-from matchmill.operators.joins import restrict
+from matchmill.operators.joins import restrict, sift
 from matchmill.sources.layout import Table
 from matchmill.sources.warehouse import Draft, Release
 
@@ -36,6 +36,16 @@ def partitions_holding(release: Release, table: Table, batch: DataFrame, on: Seq
     return partitions_of(table, stored_rows(release, table, batch, on))
 
 
+def _take_out(draft: Draft, table: Table, batch: DataFrame, on: Sequence[str], partitions: set[str]) -> DataFrame:
+    """Remove and return the partitions' rows that may have one of the batch's keys. No others are shuffled."""
+    stored = draft.read(table, partitions, hidden=True)
+    if not partitions:
+        return stored
+    taken, others = sift(stored, batch, on)
+    draft.retain(table, others, partitions)
+    return taken
+
+
 def upsert(
     draft: Draft, table: Table, batch: DataFrame, on: Sequence[str], fold: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -57,5 +67,5 @@ def overwrite_keys(
     """
     if partitions is None:
         partitions = partitions_holding(draft, table, batch, on)
-    untouched = draft.read(table, partitions, hidden=True).join(batch, list(on), "left_anti")
-    draft.replace(table, untouched.unionByName(batch), partitions)
+    untouched = _take_out(draft, table, batch, on, partitions).join(batch, list(on), "left_anti")
+    draft.append(table, untouched.unionByName(batch))

@@ -18,6 +18,7 @@ from matchmill.sources.compaction import compact
 from matchmill.sources.tables import RAW_MATCHES, RAW_PLAYERS
 from tests.building import at, copy, frame, standing
 from tests.comparing import assert_same_rows, plan_of
+from tests.measuring import NAME_BYTES, heavy_copies, shuffled_bytes
 from tests.stopping import stopped
 
 _FIELDS = ("game_start_time", "duration_min", "champion", "kills", "lane", "cs", "retrieve_time")
@@ -171,3 +172,15 @@ def test_batches_merged_in_any_order_equal_a_rebuild_and_the_view_follows(spark,
 
     rebuilt = kept_rows(frame(spark, RAW_MATCHES, sum(loads, [])))
     assert_same_rows(spark.table("merged_marts.matches").drop("hour"), rebuilt)
+
+
+def test_a_build_shuffles_rows_once_and_a_merge_does_not_shuffle_their_neighbours(spark, warehouse):
+    rows, correction = heavy_copies(range(200)), [copy("a", "M7", kills=99, retrieve_time=at(96))]
+
+    def build_and_merge() -> None:
+        with warehouse.draft() as draft:
+            write_matches(draft, frame(spark, RAW_MATCHES, rows + rows[:3]))
+        merge_into_matches(warehouse, frame(spark, RAW_MATCHES, correction))
+
+    assert 0.8 < shuffled_bytes(spark, build_and_merge) / (len(rows) * NAME_BYTES) < 1.3
+    assert_same_rows(warehouse.read(MATCHES), kept_rows(frame(spark, RAW_MATCHES, rows + correction)))

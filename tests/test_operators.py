@@ -16,7 +16,7 @@ from matchmill.operators.checkpoints import collect_at_most, materialize_with
 from matchmill.operators.graphs import connected_components, pagerank
 from matchmill.operators.hot_keys import find_hot_keys
 from matchmill.operators.intervals import interval_join, with_latest_run
-from matchmill.operators.joins import WantedKeys, attach, restrict, spread_join
+from matchmill.operators.joins import WantedKeys, attach, restrict, sift, spread_join
 from matchmill.operators.ordered import OrderedGroups
 from matchmill.operators.ranks import medians, percent_ranks
 from matchmill.session import BROADCAST_BYTES, HOT_KEY_ROWS, scoped_setting
@@ -188,6 +188,16 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(nodes for _, nodes in found) == [list(chain), list(star), list(pair)]
 
 
+def test_sifting_loses_no_row_and_keeps_equal_keys_together_null_among_them(spark):
+    rows = spark.range(3_000).selectExpr("id", "nullif(id % 1000, 0) as key")
+
+    possible, others = sift(rows, rows.where("id < 100"), ["key"])
+
+    assert_same_rows(possible.union(others), rows)
+    assert others.where("key is null or key < 100").isEmpty() and others.count() > 2_500
+    assert possible.join(others, "key").isEmpty()
+
+
 def test_pagerank_of_a_chain_into_a_dead_end(spark):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 7)], "source string, target string, weight long")
     proportions = np.array([1, 1 + 0.85, 1 + 0.85 + 0.85**2])
