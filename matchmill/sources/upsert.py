@@ -52,10 +52,11 @@ def upsert(
     """Add a batch to a table; ``fold`` reduces the stored and new rows of each key to those that stay.
 
     A row may move to another partition. Rows with new keys go to new files, so a batch
-    without known keys rewrites nothing. The batch is read twice and should be cheap to read.
+    without known keys rewrites nothing. The batch is read several times and should be cheap to read.
+    Hardly any stored rows of other keys reach ``fold``, and it must leave those as they are.
     """
     partitions = partitions_holding(draft, table, batch, on)
-    draft.replace(table, fold(draft.read(table, partitions, hidden=True).unionByName(batch)), partitions)
+    draft.append(table, fold(_take_out(draft, table, batch, on, partitions).unionByName(batch)))
 
 
 def overwrite_keys(

@@ -11,7 +11,7 @@ from matchmill.functions.game import start_hour
 from matchmill.functions.stats import exact
 from matchmill.operators.checkpoints import materialize
 from matchmill.plans.marts.game_statistics import GAME_STATISTICS, averaged_measures
-from matchmill.plans.marts.matches import has_lane, latest_copies
+from matchmill.plans.marts.matches import has_lane, latest_copies, without_older_copies
 from matchmill.sources.layout import Table, by_id_range
 from matchmill.sources.tables import COPY_COLUMNS, COPY_SCHEMA, RAW_MATCHES, load
 from matchmill.sources.upsert import stored_rows, upsert
@@ -46,7 +46,8 @@ def follow_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
     """Upsert newly landed raw rows into the live matches mart."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        upsert(draft, LIVE_MATCHES, batch.where(has_lane()).select(*LIVE_MATCHES.columns), ["match_id"], latest_copies)
+        usable = batch.where(has_lane()).select(*LIVE_MATCHES.columns)
+        upsert(draft, LIVE_MATCHES, usable, ["match_id"], without_older_copies)
 
     process_landed(warehouse, "matches", raw_matches, apply)
 

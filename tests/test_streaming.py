@@ -34,6 +34,7 @@ from matchmill.streaming.runner import process_landed, replay, watch, watch_tabl
 from matchmill.streaming.sessions import SEEN_GAMES, SESSIONS, follow_sessions
 from tests.building import at, copy, frame, history_name, match_blob, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, query
+from tests.measuring import NAME_BYTES, heavy_copies, shuffled_bytes
 from tests.stopping import stopped
 
 
@@ -165,6 +166,20 @@ def test_a_backlog_is_worked_off_in_batches_and_new_matches_rewrite_nothing(spar
     assert warehouse.read(LIVE_MATCHES).count() == 2 and not warehouse.unlisted_folders(LIVE_MATCHES)
 
 
+def test_a_batch_shuffles_its_own_rows_once_and_not_the_rest_of_their_bucket(spark, warehouse):
+    inbox, stored = Inbox(warehouse, RAW_MATCHES), heavy_copies(range(200))
+    batch = [*heavy_copies(range(200, 300)), copy("a", "M7", kills=99, retrieve_time=at(96))]
+    inbox.land(stored)
+    follow_matches(warehouse, inbox.stream())
+    inbox.land(batch)
+
+    shuffled = shuffled_bytes(spark, lambda: follow_matches(warehouse, inbox.stream()))
+
+    assert 0.8 < shuffled / (len(batch) * NAME_BYTES) < 1.3
+    rebuilt = kept_rows(frame(spark, RAW_MATCHES, stored + batch))
+    assert_same_rows(warehouse.read(LIVE_MATCHES).select(*rebuilt.columns), rebuilt)
+
+
 def test_a_file_that_was_written_long_before_it_lands_still_counts(warehouse):
     inbox = Inbox(warehouse, RAW_MATCHES)
     inbox.land([copy("a", "M1")])
