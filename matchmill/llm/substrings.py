@@ -76,13 +76,16 @@ class _Partitioning:
             repeated = _seen_earlier(runs, doc_ids)
             stays = repeated | (minimisers == _NO_MINIMISER)
 
-            found = np.flatnonzero(stays)
+            # Neighbouring repeats are one finding, so a copied passage costs one row whatever its length.
+            stretches = run_bounds(owners, np.where(repeated, -1, starts))
+            heads, tails = stretches[:-1], stretches[1:] - 1
+            found, last = heads[stays[heads]], tails[stays[heads]]
             yield from _table(
                 _PARCEL,
                 bucket=scramble(doc_ids[found] + found) % self.buckets,
                 doc_id=doc_ids[found],
                 variant=variants[found],
-                span=spans[found],
+                span=(spans[found] >> 32) << 32 | (starts[last] + counts[last] - starts[found]),
                 window=runs.take(pa.array(found, mask=repeated[found])),
             ).to_batches()
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from matchmill.llm.substrings import remove_repeated_passages
+from matchmill.llm.substrings import _Partitioning, remove_repeated_passages
+from matchmill.llm.text import Words, gram_hashes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, words_of
 from tests.stopping import losing_executors
@@ -66,6 +68,19 @@ def test_a_window_that_every_document_holds_stays_only_in_the_first(spark):
     assert_same_rows(remove_repeated_passages(documents(spark, rows), frequent_from=3), _brute_force(rows, 13))
 
 
+@pytest.mark.parametrize("is_frequent", [False, True])
+def test_each_further_copy_of_a_long_passage_sends_one_row(spark, is_frequent):
+    passage = prose(1, 500)
+    grams = gram_hashes(Words(pa.array([passage])).hashes(), 4)
+    plan = _Partitioning(13, 4, 8, spark.sparkContext.broadcast(grams if is_frequent else grams[:0]))
+
+    def rows_sent(copies: int) -> int:
+        batch = pa.record_batch({"doc_id": list(range(copies)), "variant": [0] * copies, "text": [passage] * copies})
+        return sum(map(len, plan.send(iter([batch]))))
+
+    assert rows_sent(101) - rows_sent(1) == 100
+
+
 @pytest.mark.parametrize("window", [1, 6])
 def test_a_tiny_vocabulary_in_which_minimisers_tie_everywhere(spark, window):
     random = Random(0)
