@@ -17,8 +17,9 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from matchmill.functions.blob_names import modernised
 from matchmill.functions.clock import from_epoch_millis
@@ -108,19 +109,36 @@ class Bucket:
         present = Folders(spark).children(self.location)
         return [table for table, folder in FOLDERS.items() if folder in present]
 
+    def read(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
+        """The files that Spark's own reader takes, as rows of their table with their ``old_name`` in the bucket.
+
+        Pass ``spark.read`` for all of them, or a stream reader for each new one once. Use ``files`` and ``blobs``
+        to get the empty and the oddly named ones too.
+        """
+        in_uri = F.substring_index("_metadata.file_path", "/", -1)
+        name = _unescaped(in_uri)
+        files = (
+            reader.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .load(f"{self.location}/{FOLDERS[table]}")
+            .where(~in_uri.rlike("^[_.]|:"))
+        )
+        if self.escaped:
+            files, name = files.where(~name.rlike(f"^{_DIGEST.pattern}")), _unescaped(name)
+        described = _described(table, name, F.unix_millis("modificationTime"))
+        return files.select(*described, F.col("content").cast("string").alias("payload"))
+
     def files(self, spark: SparkSession, table: Table) -> DataFrame:
         """Each of the table's documents: ``blob_name``, ``old_name`` in the bucket, ``landed_at`` and ``file_name``."""
         uri, escaped = self._uri(spark, table), self.escaped
-        old_name = F.concat(F.lit(f"{FOLDERS[table]}/"), "name")
-        landed_at = from_epoch_millis(F.col("modified")).alias("landed_at")
         return (
             spark.range(1, numPartitions=1)
             .mapInArrow(lambda _: _list(uri, escaped), "file_name string, name string, modified long")
             .repartition(spark.sparkContext.defaultParallelism, "file_name")
-            .select(modernised(old_name).alias("blob_name"), old_name.alias("old_name"), landed_at, "file_name")
+            .select(*_described(table, F.col("name"), F.col("modified")), "file_name")
         )
 
-    def read(self, table: Table, files: DataFrame) -> DataFrame:
+    def blobs(self, table: Table, files: DataFrame) -> DataFrame:
         """Some of the table's ``files`` as its rows.
 
         Files are read whole, because documents are indented and a history is a bare list.
@@ -135,3 +153,13 @@ class Bucket:
 
     def _uri(self, spark: SparkSession, table: Table) -> str:
         return Folders(spark).uri(f"{self.location}/{FOLDERS[table]}")
+
+
+def _described(table: Table, name: Column, modified_millis: Column) -> list[Column]:
+    old_name = F.concat(F.lit(f"{FOLDERS[table]}/"), name)
+    landed_at = from_epoch_millis(modified_millis).alias("landed_at")
+    return [modernised(old_name).alias("blob_name"), old_name.alias("old_name"), landed_at]
+
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

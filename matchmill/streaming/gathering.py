@@ -36,7 +36,7 @@ def _land(draft: Draft, bucket: Bucket, table: Table, files: DataFrame) -> None:
     taken = materialize(latest.join(stored, "blob_name", "left").where("held is null or landed_at > held"))
     if not taken.isEmpty():
         partitions = partitions_holding(draft, table, taken, ["blob_name"])
-        blobs = bucket.read(table, taken)
+        blobs = bucket.blobs(table, taken)
         overwrite_keys(draft, table, materialize(blobs) if partitions else blobs, ["blob_name"], partitions)
     renamed = taken.where(F.col("old_name") != F.col("blob_name"))
     if not renamed.isEmpty():
